@@ -50,7 +50,7 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
         file = files.next().getPath()
         if not file.getName().startswith(("_", ".")) and file.getParent().getName() != "_spark_metadata":
             return file.getName().endswith(".parquet")
-    return False
+    raise InputError(f"There is no input at {path}: the folder holds no data file")
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
