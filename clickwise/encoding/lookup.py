@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from clickwise.operators.sketches import dominant_values
 # What an entry costs in a broadcast beyond the text of its category: key, figures and hash table slot.
 ENTRY_OVERHEAD_BYTES = 96
 
+# A lookup of up to this size may be fetched, so that it can travel with tasks.
+MAX_FETCHED_BYTES = 8 * 2**20
+
 # In a shuffled join, the rows of any category above this share are spread over all tasks.
 HOT_SHARE = 0.002
 
@@ -40,6 +44,15 @@ class CategoryLookup:
         measured = aggregate(table, ["column_name"], {"bytes": size, **totals}).collect()
         return cls(table, {row.column_name: row.bytes for row in measured}), {row[0]: row for row in measured}
 
+    def fetch(self, entry: str) -> dict[str, dict[str | None, Any]] | None:
+        """The expression ``entry`` by column and category, or None if the table is too large for that."""
+        if sum(self.sizes.values()) > MAX_FETCHED_BYTES:
+            return None
+        fetched: dict[str, dict[str | None, Any]] = {name: {} for name in self.sizes}
+        for name, category, value in self.table.selectExpr("column_name", "category", entry).collect():
+            fetched[name][category] = value
+        return fetched
+
     def attach(self, frame: DataFrame, entry: str, outputs: Mapping[str, str]) -> DataFrame:
         """For each column in ``outputs``, add the expression ``entry`` of the row's category, or null.
 

@@ -11,17 +11,6 @@ from clickwise.stages import FittedStage, Stage
 CONVENTIONS = ("sample", "population")
 
 
-def scaled(number: str, deviation: float, convention: str) -> str:
-    """The expression ``number`` divided by ``deviation``.
-
-    The conventions differ on a deviation of 0. 'sample' gives 0, as Spark's ``StandardScaler`` does,
-    while 'population' leaves the number as it is.
-    """
-    if deviation > 0:
-        return f"DOUBLE({number}) / {literal(deviation)}"
-    return f"IF({number} IS NULL, NULL, 0D)" if convention == "sample" else f"DOUBLE({number})"
-
-
 @dataclass(eq=False)
 class DeviationScaler(Stage):
     """Measures the sample and the population deviation of each column's non-missing values."""
@@ -53,8 +42,16 @@ class DeviationScalerModel(FittedStage):
     convention: str
 
     def expression(self, column: str, convention: str | None = None) -> str:
+        """The column divided by its deviation.
+
+        The conventions differ on a deviation of 0. 'sample' gives 0, as Spark's ``StandardScaler`` does,
+        while 'population' leaves the number as it is.
+        """
         convention = convention or self.convention
-        return scaled(quoted(column), self.deviations[column][convention], convention)
+        number, deviation = f"DOUBLE({quoted(column)})", self.deviations[column][convention]
+        if deviation > 0:
+            return f"{number} / {literal(deviation)}"
+        return f"IF({number} IS NULL, NULL, 0D)" if convention == "sample" else number
 
     def both_conventions(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row and column, the raw value beside its scaled value under each convention."""

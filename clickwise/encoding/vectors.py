@@ -1,71 +1,90 @@
-"""From encoded columns to what consumes them: named Spark ML vectors, or NumPy matrices inside tasks."""
+"""Features as Spark ML vectors with named slots, built without leaving the JVM."""
 
-from abc import abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from typing import NamedTuple
+import re
+from collections.abc import Sequence
+from itertools import groupby
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.errors import require_columns
-from clickwise.functions.calendar import add_time_features, source_columns
-from clickwise.functions.sql import derive, literals, quoted
-from clickwise.schema import ROLES
-from clickwise.stages import FittedStage
+from clickwise.encoding.slots import Coded, Indicators, Number, Slots, names_of
+from clickwise.functions.sql import as_text, derive, literal, literals, quoted, unfused
+from clickwise.operators.counts import column_types
+from clickwise.schema import INTEGER_TYPES
+from clickwise.sources.tables import small_table
 
 FEATURES = "features"
-INPUTS = "_inputs"
 
-# Turns a batch of the ``INPUTS`` column into a matrix with one row per row and one column per feature.
-Reader = Callable[[pa.StructArray], np.ndarray]
+# Up to this many categories are searched as a constant list; more are joined as a hash table.
+MAX_SEARCHED_CATEGORIES = 128
 
+_PLAIN_INTEGER = re.compile("0|-?[1-9][0-9]{0,18}")
 
-class Slots(NamedTuple):
-    """A stretch of a feature vector and the SQL that fills it.
 
-    That is one number or, for ``indicators``, the position of the single 1, which is null for none.
-    """
+def assemble(frame: DataFrame, layout: Sequence[Slots], output: str = FEATURES) -> DataFrame:
+    """Add one vector per row, with the slot names in its metadata. It is sparse if that is shorter."""
+    layout, parts = [slots for slots in layout if slots.names], []
+    for sparse, stretch in groupby(layout, lambda slots: isinstance(slots, Indicators)):
+        members, part = list(stretch), f"_part{len(parts)}"
+        frame = _named((_with_indicators if sparse else _with_numbers)(frame, members, part), part, members)
+        parts.append(part)
+    if len(parts) == 1:
+        return frame.drop(output).withColumnRenamed(parts[0], output)
+    assembler = VectorAssembler(inputCols=parts, outputCol=output, handleInvalid="keep")
+    return _named(assembler.transform(frame.drop(output)).drop(*parts), output, layout)
+
+
+def position_among(frame: DataFrame, column: str, categories: Sequence[str | None]) -> str:
+    """Where the column's value stands in a short list, from 0; the list's length for any other value."""
+    listed, value = list(map(literal, categories)), as_text(column)
+    if column_types(frame, [column])[column] in INTEGER_TYPES:
+        listed = [text if _PLAIN_INTEGER.fullmatch(text or "") else "NULL" for text in categories]
+        value = quoted(column)
+    found = f"array_position(array({', '.join([*listed, 'NULL'])}), {value})"
+    if_null = categories.index(None) if None in categories else len(categories)
+    return f"coalesce(INT(pmod({found} - 1, {len(categories) + 1})), {if_null})"
+
+
+def _named(frame: DataFrame, vector: str, layout: Sequence[Slots]) -> DataFrame:
+    slots = [{"idx": slot, "name": name} for slot, name in enumerate(names_of(layout))]
+    return frame.withMetadata(vector, {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}})
+
+
+def _with_numbers(frame: DataFrame, layout: Sequence[Number | Coded], output: str) -> DataFrame:
+    numbers, looked_up = [], []
+    for slots in layout:
+        if isinstance(slots, Number):
+            numbers.append(f"coalesce(DOUBLE({slots.sql}), DOUBLE('NaN'))")
+        elif len(slots.categories) <= MAX_SEARCHED_CATEGORIES and not slots.fold:
+            position = position_among(frame, slots.column, slots.categories)
+            numbers += [f"get(array({literals(codes)}), {position})" for codes in slots.codes.T]
+        else:
+            looked_up.append(f"_codes{len(looked_up)}")
+            frame = _join_codes(frame, slots, looked_up[-1])
+            choices = [quoted(slots.fold)] if slots.fold else range(len(slots.names))
+            numbers += [f"coalesce({looked_up[-1]}, array({literals(slots.codes[-1])}))[{n}]" for n in choices]
+    vector = array_to_vector(F.expr(unfused(f"array({', '.join(numbers)})")))
+    return frame.withColumn(output, vector).drop(*looked_up)
 
-    names: tuple[str, ...]
-    sql: str
-    indicators: bool = False
 
+def _join_codes(frame: DataFrame, slots: Coded, output: str) -> DataFrame:
+    # Encoders put codes into a layout only after checking that they are few enough to travel with tasks.
+    rows = zip(slots.categories, slots.codes[:-1], strict=True)
+    codes = F.broadcast(small_table(frame.sparkSession, rows, f"_category string, {output} array<double>"))
+    return frame.join(codes, F.expr(f"{as_text(slots.column)} <=> _category"), "left").drop("_category")
 
-def assemble(frame: DataFrame, layout: Sequence[Slots], output: str = FEATURES) -> DataFrame:
-    """Add one vector per row, with the slot names in its metadata. A null number becomes NaN."""
-    layout = [slots for slots in layout if slots.names]
-    if any(slots.indicators for slots in layout):
-        assembled = _assemble_sparse(frame.drop(output), layout, output)
-    else:
-        numbers = ", ".join(f"coalesce(DOUBLE({slots.sql}), DOUBLE('NaN'))" for slots in layout)
-        assembled = frame.withColumn(output, array_to_vector(F.expr(f"array({numbers})")))
-    slot_list = [name for slots in layout for name in slots.names]
-    attributes = [{"idx": slot, "name": name} for slot, name in enumerate(slot_list)]
-    return assembled.withMetadata(output, {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}})
-
-
-def _assemble_sparse(frame: DataFrame, layout: Sequence[Slots], output: str) -> DataFrame:
-    columns, spread = {}, {}
-    for place, slots in enumerate(layout):
-        name = f"_part{place}"
-        if slots.indicators:
-            # "None" is one more category, which the encoder drops. Stating their number spares it a scan.
-            categories = {"ml_attr": {"type": "nominal", "num_vals": len(slots.names) + 1}}
-            columns[name] = F.expr(f"coalesce({slots.sql}, {len(slots.names)})").alias(name, metadata=categories)
-            spread[name] = f"_spread{place}"
-        else:
-            columns[name] = F.expr(f"DOUBLE({slots.sql}) AS {name}")
-    parts = frame.select("*", *columns.values())
-    parts = OneHotEncoder(inputCols=list(spread), outputCols=list(spread.values())).fit(parts).transform(parts)
-    inputs = [spread.get(name, name) for name in columns]
-    assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")
-    return assembler.transform(parts).drop(*columns, *spread.values())
+
+def _with_indicators(frame: DataFrame, layout: Sequence[Indicators], output: str) -> DataFrame:
+    """A row is a bag of the slots it sets, so one pass makes the sparse vector of all columns."""
+    tokens, vocabulary, start = [], [], 0
+    for slots in layout:
+        tokens.append(f"STRING({start} + {position_among(frame, slots.column, slots.categories)})")
+        vocabulary += map(str, range(start, start + len(slots.names)))
+        start += len(slots.categories) + 1
+    bags = derive(frame, {"_bag": unfused(f"array({', '.join(tokens)})")})
+    return CountVectorizerModel.from_vocabulary(vocabulary, "_bag", output).transform(bags).drop("_bag")
 
 
 def slot_names(frame: DataFrame, vector: str = FEATURES) -> list[str]:
@@ -87,66 +106,3 @@ def vector_entries(frame: DataFrame, keep: Sequence[str], vector: str = FEATURES
     placed = derive(entries.where("encoded != 0"), {"slot": "coalesce(get(indices, _place), _place)"})
     feature = f"array({literals(slot_names(frame, vector))})[slot] AS feature"
     return placed.selectExpr(*map(quoted, keep), "slot", feature, "encoded")
-
-
-def _fill_matrix(widths: Sequence[int | None], inputs: pa.StructArray) -> np.ndarray:
-    """``widths`` has the number of indicators of each field of ``inputs``, or None for a plain number."""
-    matrix = np.zeros((len(inputs), sum(1 if width is None else width for width in widths)))
-    start = 0
-    for width, column in zip(widths, inputs.flatten(), strict=True):
-        if width is None:
-            matrix[:, start] = column.to_numpy(zero_copy_only=False)
-            start += 1
-        else:
-            positions = column.fill_null(-1).to_numpy()
-            rows = np.flatnonzero(positions >= 0)
-            matrix[rows, start + positions[rows]] = 1
-            start += width
-    return matrix
-
-
-@dataclass(eq=False)
-class FeatureEncoder(FittedStage):
-    """A fitted mapping from log rows to feature vectors; ``transform`` adds them as ``features``.
-
-    Networks bypass the vector objects: ``with_inputs`` adds one compact struct per row, which ``reader``
-    expands inside a task. Time features that a frame lacks are derived from its ``hour`` column.
-    """
-
-    hour: str = field(default=ROLES.hour, kw_only=True)
-
-    @abstractmethod
-    def sources(self) -> list[str]:
-        """The columns that the features are made from."""
-
-    @abstractmethod
-    def layout(self) -> list[Slots]:
-        """The stretches of the vector, in order, over the columns of ``_joined``."""
-
-    def _joined(self, frame: DataFrame) -> DataFrame:
-        """``frame`` with whatever must be looked up in other tables."""
-        return frame
-
-    def for_training_rows(self) -> "FeatureEncoder":
-        """The encoder to use on the very rows that this one was fitted on."""
-        return self
-
-    def feature_names(self) -> list[str]:
-        return [name for slots in self.layout() for name in slots.names]
-
-    def with_inputs(self, frame: DataFrame) -> DataFrame:
-        fields = ", ".join(f"{'INT' if slots.indicators else 'DOUBLE'}({slots.sql})" for slots in self.layout())
-        joined = self._joined(self._with_sources(frame))
-        return joined.selectExpr(*map(quoted, frame.columns), f"struct({fields}) AS {INPUTS}")
-
-    def reader(self) -> Reader:
-        return partial(_fill_matrix, [len(slots.names) if slots.indicators else None for slots in self.layout()])
-
-    def _transform(self, frame: DataFrame) -> DataFrame:
-        assembled = assemble(self._joined(self._with_sources(frame)), self.layout())
-        return assembled.select(*map(quoted, dict.fromkeys([*frame.columns, FEATURES])))
-
-    def _with_sources(self, frame: DataFrame) -> DataFrame:
-        absent = [name for name in self.sources() if name not in frame.columns]
-        require_columns(frame, source_columns(absent, self.hour), "The input of the model")
-        return add_time_features(frame, absent, self.hour)

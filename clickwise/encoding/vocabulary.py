@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from clickwise.functions.sql import aggregate, as_text, literals
+from clickwise.execution import cached
+from clickwise.functions.sql import aggregate, literals
 from clickwise.operators.counts import value_counts
 from clickwise.operators.ordering import top_rows
 
@@ -28,11 +29,11 @@ def fit_vocabularies(
     """The first ``limit`` values of each column under ``order``, from one pass over ``frame``."""
     if not columns:
         return {}
-    counts = value_counts(frame, columns)
-    leading = top_rows(counts, ["column_name"], order, limit, "place")
-    totals = aggregate(counts, ["column_name"], {"row_count": "sum(row_count)", "n_unique": "count(category)"})
+    with cached(value_counts(frame, columns)) as counts:
+        leading = top_rows(counts, ["column_name"], order, limit, "place")
+        totals = aggregate(counts, ["column_name"], {"row_count": "sum(row_count)", "n_unique": "count(category)"})
+        found = leading.unionByName(totals, allowMissingColumns=True).collect()
     vocabularies = {name: Vocabulary({}, 0, 0) for name in columns}
-    found = leading.unionByName(totals, allowMissingColumns=True).toArrow().to_pylist()
     for row in sorted(found, key=lambda row: row["place"] or 0):
         vocabulary = vocabularies[row["column_name"]]
         if row["place"] is None:
@@ -42,14 +43,6 @@ def fit_vocabularies(
     return vocabularies
 
 
-def position_among(column: str, values: Sequence[str], otherwise: str) -> str:
-    """The position from 0 of the column's value in a short list, or the expression ``otherwise``."""
-    if not values:
-        return f"INT({otherwise})"
-    found = f"coalesce(INT(array_position(array({literals(values)}), {as_text(column)})), 0)"
-    return f"array(INT({otherwise}), {literals(range(len(values)))})[{found}]"
-
-
 def coverage(training: DataFrame, new: DataFrame, columns: Sequence[str], keep: int = 100) -> DataFrame:
     """How the rows of ``new`` fare under a vocabulary of each column's ``keep`` commonest training values.
 

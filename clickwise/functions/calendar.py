@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from clickwise.functions.sql import as_text, derive, literal, literals
+from clickwise.functions.sql import as_text, derive, literals, quoted
 
 # The four six-hour parts of the day from midnight on, each with its display label.
 DAY_PARTS = {
@@ -14,43 +14,41 @@ DAY_PARTS = {
     "noche": "Noche (18-23h)",
 }
 
-_HOUR_CODE = r"\A[0-9]{1,8}\z"
+_ANY_YEAR, _LEAP_YEAR = "[0-9][0-9]", "(?:[02468][048]|[13579][26])"
+_UP_TO_28TH = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
+_29TH_OR_30TH = "(?:0[13-9]|1[0-2])(?:29|30)"
+_31ST = "(?:0[13578]|1[02])31"
+_REAL_DATE = f"(?:{_ANY_YEAR}(?:{_UP_TO_28TH}|{_29TH_OR_30TH}|{_31ST})|{_LEAP_YEAR}0229)"
 
-_FROM_MOMENT = {
-    "event_timestamp": "_moment",
-    "event_date": "CAST(_moment AS DATE)",
-    "event_day": "dayofmonth(_moment)",
-    "event_hour": "hour(_moment)",
-    "day_of_week": "weekday(_moment)",
-    "day_of_week_sunday1": "dayofweek(_moment)",
-    "is_weekend": "IF(weekday(_moment) >= 5, 1, 0)",
-    "is_business_hour": "IF(hour(_moment) >= 8 AND hour(_moment) <= 18, 1, 0)",
-    "time_bucket": f"get(array({literals(DAY_PARTS)}), INT(hour(_moment) DIV 6))",
-    "franja_horaria": f"get(array({literals(DAY_PARTS.values())}), INT(hour(_moment) DIV 6))",
+# Spark's lenient date functions throw and catch an exception for every bad value; a pattern does not.
+_REAL_HOUR = f"^{_REAL_DATE}(?:[01][0-9]|2[0-3])"
+
+_DATE_AND_HOUR = {
+    "_date": "make_date(2000 + _code DIV 1000000, _code DIV 10000 % 100, _code DIV 100 % 100)",
+    "_hour": "_code % 100",
+}
+_DERIVED = {
+    "event_timestamp": "CAST(_date AS TIMESTAMP_NTZ) + _hour * INTERVAL '1' HOUR",
+    "event_date": "_date",
+    "event_day": "dayofmonth(_date)",
+    "event_hour": "_hour",
+    "day_of_week": "weekday(_date)",
+    "day_of_week_sunday1": "dayofweek(_date)",
+    "is_weekend": "IF(weekday(_date) >= 5, 1, 0)",
+    "is_business_hour": "IF(_hour >= 8 AND _hour <= 18, 1, 0)",
+    "time_bucket": f"get(array({literals(DAY_PARTS)}), INT(_hour DIV 6))",
+    "franja_horaria": f"get(array({literals(DAY_PARTS.values())}), INT(_hour DIV 6))",
 }
 
-TIME_COLUMNS = tuple(_FROM_MOMENT)
+TIME_COLUMNS = tuple(_DERIVED)
 TIME_FEATURES = ("event_day", "event_hour", "day_of_week", "is_weekend", "is_business_hour", "time_bucket")
 LABELLED_TIME_FEATURES = (*TIME_FEATURES, "franja_horaria")
 
 
-def parse_hour(column: str = "hour") -> str:
-    """The hour code as a timestamp in 20YY, or null unless it is 1 to 8 digits that name a real hour.
-
-    Short codes count as left-padded with zeros. The result has no time zone, so daylight saving cannot
-    shift it.
-    """
-    code = f"TRY_CAST({as_text(column)} AS INT)"
-    year = f"2000 + INT({code} DIV 1000000)"
-    month, day, hour = (f"INT({code} DIV {unit} % 100)" for unit in (10000, 100, 1))
-    return (
-        f"CASE WHEN {as_text(column)} RLIKE {literal(_HOUR_CODE)} "
-        f"THEN try_make_timestamp_ntz({year}, {month}, {day}, {hour}, 0, 0) END"
-    )
-
-
 def has_valid_hour(column: str = "hour") -> str:
-    return f"({parse_hour(column)}) IS NOT NULL"
+    """Whether the code is 1 to 8 digits that, left-padded with zeros, name a real hour in 20YY."""
+    text = as_text(column)
+    return f"({text} IS NOT NULL AND octet_length({text}) <= 8 AND lpad({text}, 8, '0') RLIKE '{_REAL_HOUR}')"
 
 
 def add_time_features(
@@ -60,13 +58,15 @@ def add_time_features(
 
     ``day_of_week`` counts from Monday 0 and ``day_of_week_sunday1`` from Sunday 1. Business hours are 8
     to 18 inclusive on any day. Without a valid hour both flags are 0 and everything else is null.
+    ``event_timestamp`` has no time zone, so daylight saving cannot shift it.
     """
-    wanted = {name: _FROM_MOMENT[name] for name in features if name in _FROM_MOMENT}
+    wanted = {name: _DERIVED[name] for name in features if name in _DERIVED}
     if not wanted:
         return frame
-    return derive(derive(frame, {"_moment": parse_hour(hour)}), wanted).drop("_moment")
+    coded = derive(frame, {"_code": f"IF({has_valid_hour(hour)}, TRY_CAST({quoted(hour)} AS INT), NULL)"})
+    return derive(derive(coded, _DATE_AND_HOUR), wanted).drop("_code", *_DATE_AND_HOUR)
 
 
 def source_columns(columns: Iterable[str], hour: str = "hour") -> list[str]:
     """The log columns that must be read to get ``columns``: time features all come from the hour."""
-    return list(dict.fromkeys(hour if name in _FROM_MOMENT else name for name in columns))
+    return list(dict.fromkeys(hour if name in _DERIVED else name for name in columns))

@@ -57,6 +57,15 @@ def is_finite(column: str) -> str:
     return f"abs({quoted(column)}) < DOUBLE('inf')"
 
 
+def unfused(expression: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Spark fuses a stage into one method, which the JVM will not compile beyond 8,000 bytes, so dozens of
+    lookups in one stage run ten times slower. A projection with a lambda gets many small methods instead.
+    """
+    return f"IF(exists(array(TRUE), flag -> flag), {expression}, NULL)"
+
+
 def over(partition: Sequence[str], order: str = "", rows: str = "") -> str:
     """A window clause: ``partition`` names columns; ``order`` and the ``rows`` frame are SQL."""
     clauses = {"PARTITION BY": names(partition), "ORDER BY": order, "ROWS BETWEEN": rows}

@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.execution import checkpointed, concurrently
-from clickwise.functions.sql import aggregate, ddl, derive, names
+from clickwise.functions.sql import aggregate, derive, names
 from clickwise.jobs.common import write_tables
 from clickwise.schema import IMPRESSIONS
 from clickwise.sources.incremental import IncrementalTable

@@ -1,25 +1,31 @@
-"""Encoded rows kept on the executors as NumPy matrices, for work that passes over them many times."""
+"""Encoded rows kept on the executors as NumPy arrays, for work that passes over them many times."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from clickwise.encoding.vectors import INPUTS, Reader
+from clickwise.encoding.encoder import INPUTS
+from clickwise.encoding.matrices import MatrixReader
 from clickwise.functions.sql import quoted
 
 # No process adds up more than about this many partial results at once.
 TREE_FAN_IN = 32
 
-# A matrix of inputs, followed by one vector for each further column.
-Block = tuple[np.ndarray, ...]
 Sums = list[np.ndarray]
 
 
+class Block(NamedTuple):
+    """Some thousand rows: ``inputs(rows)`` is the feature matrix of those chosen by a slice or by indexes."""
+
+    inputs: Callable[[slice | np.ndarray], np.ndarray]
+    columns: np.ndarray
+
+
 def _add(left: Sums | None, right: Sums | None) -> Sums | None:
     if left is None or right is None:
         return right if left is None else left
@@ -27,23 +33,21 @@ def _add(left: Sums | None, right: Sums | None) -> Sums | None:
 
 
 class RowBlocks:
-    """The ``INPUTS`` and the numeric ``columns`` of a frame, encoded once and cached in blocks.
+    """The ``INPUTS`` and the numeric ``columns`` of a frame, encoded once and cached in packed blocks.
 
     Use it as a context manager. Blocks spill to disk, and those of a lost executor are recomputed. They
     are held in an RDD because each pass is an imperative loop over one partition whose results need a
     tree reduction, and because a hundred passes should not each be planned as a query.
     """
 
-    def __init__(self, frame: DataFrame, read: Reader, columns: Sequence[str], dtype: type):
-        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                inputs = read(batch.column(0)).astype(dtype, order="C")
-                extras = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]], dtype)
-                yield pa.record_batch({"rows": [len(inputs)], "inputs": [inputs.tobytes()], "extras": [extras.tobytes()]})
+    def __init__(self, frame: DataFrame, reader: MatrixReader, columns: Sequence[str], dtype: type):
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for inputs, *others in (batch.columns for batch in batches if batch.num_rows):
+                numbers = np.vstack([*(other.to_numpy(zero_copy_only=False) for other in others), reader.pack(inputs)])
+                yield pa.record_batch({"rows": [len(inputs)], "numbers": [numbers.astype(dtype).tobytes()]})
 
-        encoded = frame.select(INPUTS, *map(quoted, columns)).mapInArrow(encode, "rows long, inputs binary, extras binary")
-        self._blocks = encoded.rdd
-        self._dtype = dtype
+        self._blocks = frame.selectExpr(INPUTS, *map(quoted, columns)).mapInArrow(pack, "rows long, numbers binary").rdd
+        self._expand, self._columns, self._dtype = reader.expander(dtype), len(columns), dtype
 
     def __enter__(self) -> Self:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -54,15 +58,14 @@ class RowBlocks:
 
     def sum(self, measure: Callable[[int, Iterator[Block]], Sums]) -> Sums | None:
         """Call ``measure`` with every partition's number and blocks, and add up the arrays it returns."""
-        dtype = self._dtype
-
-        def run(partition: int, stored: Iterable[tuple[int, bytes, bytes]]) -> Iterator[Sums]:
-            blocks = (
-                (np.frombuffer(inputs, dtype).reshape(rows, -1), *np.frombuffer(extras, dtype).reshape(-1, rows))
-                for rows, inputs, extras in stored
-                if rows
-            )
-            yield measure(partition, blocks)
+        expand, columns, dtype = self._expand, self._columns, self._dtype
+
+        def unpack(rows: int, stored: bytes) -> Block:
+            numbers = np.frombuffer(stored, dtype).reshape(-1, rows)
+            return Block(lambda chosen: expand(numbers[columns:, chosen]), numbers[:columns])
+
+        def run(partition: int, stored: Iterable[tuple[int, bytes]]) -> Iterator[Sums]:
+            yield measure(partition, (unpack(*block) for block in stored))
 
         depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), TREE_FAN_IN))
         return self._blocks.mapPartitionsWithIndex(run).treeAggregate(None, _add, _add, depth)

@@ -1,5 +1,6 @@
 """Click models: a feature encoder and a network, fitted, saved and applied as one."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -10,8 +11,9 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.encoding.encoder import INPUTS, FeatureEncoder
 from clickwise.encoding.feature_sets import FeatureSet, MixedFeatures
-from clickwise.encoding.vectors import FEATURES, INPUTS, FeatureEncoder
+from clickwise.encoding.vectors import FEATURES
 from clickwise.errors import InputError
 from clickwise.execution import cached, timed
 from clickwise.functions.metrics import predicted_class
@@ -21,7 +23,7 @@ from clickwise.models.spec import REGULARIZED, NetworkSpec
 from clickwise.models.training import HELD_BACK, Fit, train_networks
 from clickwise.operators.random_order import RandomOrder
 from clickwise.operators.sampling import even_parts
-from clickwise.schema import SEED
+from clickwise.schema import SEED, ColumnRoles
 from clickwise.stages import FittedStage, Stage
 
 CROSS_FIT_FOLDS = 5
@@ -59,22 +61,53 @@ class ClickModel(FittedStage):
         return derive(scored, {"prediction": predicted_class("score")}).drop("scores")
 
 
-class TrainingSet:
-    """Distinct labelled rows with the encoder fitted on them, ready for any number of networks.
+class Folds:
+    """Distinct labelled rows divided into ``count`` stratified folds, and every fold into tenths.
 
-    One stratified division into tenths serves twice: its first part is held back for early stopping, and
-    its pairs of parts are the folds for cross-fitting. The rows are read several times, so cache them.
+    The tenths serve twice: the first is held back for early stopping, and their pairs are the parts for
+    cross-fitting. The rows are read several times, so cache them.
     """
 
-    def __init__(self, rows: DataFrame, features: FeatureSet, seed: int = SEED):
-        self.roles, self.seed = features.roles, seed
-        order = RandomOrder(rows, self.roles.key, self.roles.label, seed, "training parts", distinct_keys=True)
-        self.size = order.sizes.total()
-        if not self.size:
+    def __init__(self, rows: DataFrame, features: FeatureSet, count: int, seed: int = SEED):
+        self.features, self.seed = features, seed
+        order = RandomOrder(rows, features.roles.key, features.roles.label, seed, "training parts", distinct_keys=True)
+        folds, tenths = even_parts(order.sizes, count), {label: [] for label in order.sizes}
+        self.sizes = []
+        for fold in range(count):
+            classes = Counter({label: lengths[fold] for label, lengths in folds.items()})
+            self.sizes.append(classes.total())
+            for label, lengths in even_parts(classes, 10).items():
+                tenths[label] += lengths
+        self._rows = order.cut_several({"_test_fold": folds, "_tenth": tenths})
+
+    def rows_of(self, fold: int) -> DataFrame:
+        return self._rows.where(f"_test_fold = {fold}")
+
+    def training_set(self, without: int | None = None) -> "TrainingSet":
+        """Fit the encoder on the rows of all folds, or of all but one."""
+        size = sum(size for fold, size in enumerate(self.sizes) if fold != without)
+        if not size:
             raise InputError("There are no labelled rows to train on")
-        tenths = order.cut(even_parts(order.sizes, 2 * CROSS_FIT_FOLDS), "_tenth")
-        self.rows = derive(tenths, {"_fold": f"_tenth % {CROSS_FIT_FOLDS}", HELD_BACK: "_tenth = 0"})
-        self.encoder: FeatureEncoder = features.with_folds("_fold", CROSS_FIT_FOLDS).fit(self.rows)
+        rows = self._rows if without is None else self._rows.where(f"_test_fold != {without}")
+        rows = derive(rows, {"_fold": f"_tenth % {CROSS_FIT_FOLDS}", HELD_BACK: "_tenth % 10 = 0"})
+        encoder = self.features.with_folds("_fold", CROSS_FIT_FOLDS).fit(rows)
+        return TrainingSet(rows, size, encoder, self.features.roles, self.seed)
+
+
+@dataclass
+class TrainingSet:
+    """Labelled rows with the encoder fitted on them, ready for any number of networks."""
+
+    rows: DataFrame
+    size: int
+    encoder: FeatureEncoder
+    roles: ColumnRoles
+    seed: int
+
+    @staticmethod
+    def prepare(rows: DataFrame, features: FeatureSet, seed: int = SEED) -> "TrainingSet":
+        """The set of all the given rows, which must be distinct and should be cached."""
+        return Folds(rows, features, 1, seed).training_set()
 
     def fit(self, specs: Sequence[NetworkSpec]) -> Iterator[Fit]:
         """Train all ``specs``, yielding each fit as it ends. Specs that cannot differ share a fit."""
@@ -117,6 +150,6 @@ class ClickClassifier(Stage):
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> ClickModel:
-        training = TrainingSet(rows, self.features, self.seed)
+        training = TrainingSet.prepare(rows, self.features, self.seed)
         [fit] = training.fit([self.spec])
         return training.model(fit)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from clickwise.encoding.vectors import FeatureEncoder
+from clickwise.encoding.encoder import FeatureEncoder
 from clickwise.execution import parallelism
 from clickwise.functions.calendar import source_columns
 from clickwise.functions.sql import aggregate, quoted
@@ -45,7 +45,7 @@ def descend(
     """
     sources = source_columns(encoder.sources(), encoder.hour)
     merged = aggregate(labelled(log, label), sources, {"_clicks": f"sum({quoted(label)})", "_rows": "count(*)"})
-    spread = merged.repartition(parallelism(log.sparkSession), *map(quoted, sources))
+    spread = merged.repartition(parallelism(log.sparkSession))
     network = replace(saved.network, parameters=saved.network.parameters.copy())
     listed, history = list(saved.places.values()), []
     with RowBlocks(encoder.with_inputs(spread), encoder.reader(), ["_clicks", "_rows"], np.float64) as blocks:
@@ -62,10 +62,11 @@ def descend(
 
 def _measure(network: Network, partition: int, blocks: Iterator[Block]) -> Sums:
     totals, gradient = np.zeros(3), np.zeros_like(network.parameters)
-    for block in blocks:
-        for start in range(0, len(block[0]), SLICE_ROWS):
-            inputs, clicks, rows = (part[start : start + SLICE_ROWS] for part in block)
-            slope, log_odds = network.gradient(inputs, clicks, rows)
+    for inputs, columns in blocks:
+        for start in range(0, columns.shape[1], SLICE_ROWS):
+            chosen = slice(start, start + SLICE_ROWS)
+            clicks, rows = columns[:, chosen]
+            slope, log_odds = network.gradient(inputs(chosen), clicks, rows)
             gradient += slope
             totals += rows.sum(), total_log_loss(log_odds, clicks, rows), rows @ sigmoid(log_odds)
     return [totals, gradient]

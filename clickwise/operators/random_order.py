@@ -20,6 +20,9 @@ from clickwise.functions.sql import aggregate, derive, quoted
 BITS_PER_PASS = 10
 MAX_FETCHED_KEYS = 8192
 
+# The lengths of consecutive parts, by class.
+Lengths = Mapping[int, Sequence[int]]
+
 # Number of keys by class and leading bits of the hash.
 _Histogram = Mapping[tuple[int, int], int]
 
@@ -65,23 +68,29 @@ class RandomOrder:
         for (class_, _), keys in sorted(self._first_histogram.items()):
             self.sizes[class_] += keys
 
-    def cut(self, lengths: Mapping[int, Sequence[int]], output: str) -> DataFrame:
+    def cut(self, lengths: Lengths, output: str) -> DataFrame:
         """Cut each class into consecutive parts of the given lengths and put a row's part in ``output``.
 
         Parts count from 0. Keys beyond the given lengths form one more part.
         """
-        starts = {label: list(accumulate(lengths[label])) for label in self.sizes}
-        inner = {(label, at) for label, ats in starts.items() for at in ats if 0 < at < self.sizes[label]}
-        points = self._points_at(inner)
+        return self.cut_several({output: lengths})
+
+    def cut_several(self, cuts: Mapping[str, Lengths]) -> DataFrame:
+        """``cut`` for several output columns at the cost of one."""
+        starts = {
+            output: {label: list(accumulate(lengths[label])) for label in self.sizes} for output, lengths in cuts.items()
+        }
+        positions = {(label, at) for by_class in starts.values() for label, ats in by_class.items() for at in ats}
+        reaches = self._reaching({(label, at) for label, at in positions if 0 < at < self.sizes[label]})
 
-        def reaches(label: int, start: int) -> str:
-            if (label, start) not in points:
-                return "1" if start == 0 else "0"
-            draw, tie = points[label, start]
-            return f"INT(_draw > {draw} OR (_draw = {draw} AND _tie >= {tie}))"
+        def part(label: int, ats: Sequence[int]) -> str:
+            return " + ".join([str(ats.count(0)), *(f"INT({reaches[label, at]})" for at in ats if (label, at) in reaches)])
 
-        parts = [" + ".join(reaches(label, start) for start in starts.get(label, [])) or "0" for label in (0, 1)]
-        return derive(self._rows, {output: f"IF(_class = 0, {parts[0]}, {parts[1]})"}).drop(*self._point)
+        parts = {
+            output: f"IF(_class = 0, {part(0, by_class.get(0, []))}, {part(1, by_class.get(1, []))})"
+            for output, by_class in starts.items()
+        }
+        return derive(self._rows, parts).drop(*self._point)
 
     def _points(self, condition: str) -> DataFrame:
         points = self._rows.select(*self._point).where(condition)
@@ -92,8 +101,8 @@ class RandomOrder:
         counted = aggregate(prefixes, ["_class", "_prefix"], {"keys": "count(*)"})
         return {(label, prefix): keys for label, prefix, keys in counted.collect()}
 
-    def _points_at(self, positions: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
-        """The pair of hashes at each class and position."""
+    def _reaching(self, positions: set[tuple[int, int]]) -> dict[tuple[int, int], str]:
+        """For each class and position, the condition that a key of that class stands there or later."""
         if not positions:
             return {}
         slices = {(label, position): _Slice(label, 0, position) for label, position in positions}
@@ -110,4 +119,11 @@ class RandomOrder:
         fetched = defaultdict(list)
         for label, draw, tie in sorted(self._points(inside).collect()):
             fetched[label, draw >> shift].append((draw, tie))
-        return {position: fetched[label, prefix][offset] for position, (label, prefix, offset) in slices.items()}
+        return {position: _from(fetched[label, prefix], offset) for position, (label, prefix, offset) in slices.items()}
+
+
+def _from(points: Sequence[tuple[int, int]], first: int) -> str:
+    draw, tie = points[first]
+    if first and points[first - 1][0] == draw:
+        return f"_draw > {draw} OR (_draw = {draw} AND _tie >= {tie})"
+    return f"_draw >= {draw}"

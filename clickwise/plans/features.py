@@ -8,8 +8,9 @@ from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures
 from clickwise.encoding.indexing import CategoryIndexer
 from clickwise.encoding.one_hot import InfrequentOneHot
 from clickwise.encoding.scaling import DeviationScaler
+from clickwise.encoding.slots import Number
 from clickwise.encoding.target import TargetEncoder
-from clickwise.encoding.vectors import FEATURES, Slots, assemble, vector_columns, vector_entries
+from clickwise.encoding.vectors import FEATURES, assemble, vector_columns, vector_entries
 from clickwise.encoding.vocabulary import coverage
 from clickwise.execution import checkpointed, run_folder
 from clickwise.functions.calendar import add_time_features
@@ -92,7 +93,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's category numbers and numeric features as one array; its metadata names the slots."""
     log, requests = _both_logs(spark, data_dir)
     rows = requests.select("id", *ROLES.indexed, *ROLES.numeric).distinct()
-    layout = [Slots((name,), f"{name}_idx") for name in ROLES.indexed] + [Slots((n,), n) for n in ROLES.numeric]
+    layout = [Number(name, f"{name}_idx") for name in ROLES.indexed] + [Number(name, name) for name in ROLES.numeric]
     vectors = assemble(CategoryIndexer(ROLES.indexed).fit(log).transform(rows), layout)
     return vectors.select("id", vector_to_array(FEATURES).alias(FEATURES, metadata=vectors.schema[FEATURES].metadata))
 

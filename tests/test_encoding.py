@@ -6,12 +6,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
 from clickwise.encoding.capping import CardinalityCap
+from clickwise.encoding.encoder import INPUTS
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures, MixedFeaturesModel
 from clickwise.encoding.indexing import CategoryIndexer
 from clickwise.encoding.one_hot import InfrequentOneHot
 from clickwise.encoding.scaling import DeviationScaler
 from clickwise.encoding.target import TargetEncoder
-from clickwise.encoding.vectors import INPUTS, slot_names
+from clickwise.encoding.vectors import slot_names
 from clickwise.errors import InputError
 from clickwise.models.saved import load_encoder
 from clickwise.operators.columns import indexed_rows, mixed_rows

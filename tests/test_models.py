@@ -40,7 +40,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def prepared(rows):
-    return TrainingSet(rows, MixedFeatures(TOY))
+    return TrainingSet.prepare(rows, MixedFeatures(TOY))
 
 
 def held_out_auc(spark, model):
@@ -118,7 +118,7 @@ def test_losing_the_cached_rows_between_epochs_changes_nothing(prepared, monkeyp
 
 
 def test_sparks_own_solver_is_fitted_once_for_all_step_sizes(spark, rows):
-    prepared = TrainingSet(rows, IndexedFeatures(TOY))
+    prepared = TrainingSet.prepare(rows, IndexedFeatures(TOY))
     [fit] = prepared.fit(grid(replace(SIGMOID, hidden_layers=(5, 3), solver="l-bfgs", max_iter=8), step_size=[0.1, 0.01]))
     assert len(fit.specs) == 2
     vectors = prepared.encoder.transform(rows)
