@@ -14,14 +14,19 @@ from clickwise.functions.sql import quoted
 from clickwise.schema import ROLES
 from clickwise.stages import FittedStage
 
-INPUTS = "_inputs"
+_INPUT = "_network_input"
+
+
+def input_columns(frame: DataFrame) -> list[str]:
+    """The columns that ``with_inputs`` has added."""
+    return [name for name in frame.columns if name.startswith(_INPUT)]
 
 
 @dataclass(eq=False)
 class FeatureEncoder(FittedStage):
     """A fitted mapping from log rows to feature vectors; ``transform`` adds them as ``features``.
 
-    Networks bypass the vector objects: ``with_inputs`` adds one compact struct per row, which ``reader``
+    Networks bypass the vector objects: ``with_inputs`` adds a few compact columns, which ``reader``
     expands inside a task. Time features that a frame lacks are derived from its ``hour`` column.
     """
 
@@ -48,7 +53,8 @@ class FeatureEncoder(FittedStage):
 
     def with_inputs(self, frame: DataFrame) -> DataFrame:
         joined = self._joined(self._with_sources(frame))
-        return joined.selectExpr(*map(quoted, frame.columns), f"{raw_inputs(joined, self.layout())} AS {INPUTS}")
+        inputs = [f"{value} AS {_INPUT}{place}" for place, value in enumerate(raw_inputs(joined, self.layout()))]
+        return joined.selectExpr(*map(quoted, frame.columns), *inputs)
 
     def reader(self) -> MatrixReader:
         return MatrixReader(self.layout())

@@ -1,6 +1,5 @@
 """Per-category tables of any size, and joining them onto heavily skewed rows."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -8,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.execution import checkpointed, parallelism
+from clickwise.execution import checkpointed, parallelism, size_setting
 from clickwise.functions.sql import aggregate, as_text, derive, literals, names, quoted
 from clickwise.operators.counts import only
 from clickwise.operators.sketches import dominant_values
@@ -23,12 +22,6 @@ MAX_FETCHED_BYTES = 8 * 2**20
 HOT_SHARE = 0.002
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-
-
 @dataclass
 class CategoryLookup:
     """A table with one row per ``column_name`` and ``category``, and its measured bytes per column."""
@@ -79,7 +72,7 @@ class CategoryLookup:
         return joined.drop(*(f"_key{place}" for place in range(len(small))))
 
     def _fitting_broadcast(self, spark: SparkSession, columns: Sequence[str]) -> list[str]:
-        room, chosen = _broadcast_limit(spark), []
+        room, chosen = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold"), []
         for name in sorted(columns, key=lambda name: self.sizes.get(name, 0)):
             room -= self.sizes.get(name, 0)
             if room >= 0:

@@ -4,7 +4,7 @@ Rows reach Python as their few raw columns rather than as wide vectors. There th
 number for each entry of the layout, which is also how they are cached, and *expanded* a batch at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,23 +17,31 @@ from clickwise.functions.sql import as_text, quoted
 from clickwise.operators.counts import column_types
 from clickwise.schema import INTEGER_TYPES
 
+# Matrices of this many rows, and a network's signals for them, stay in the processor's cache.
+SLICE_ROWS = 1024
+
 # Turns packed rows, one column per row, into a matrix with one row per row and one column per feature.
 Expander = Callable[[np.ndarray], np.ndarray]
 
 
-def raw_inputs(frame: DataFrame, layout: Sequence[Slots]) -> str:
-    """The struct of what a ``MatrixReader`` of this layout needs from a row of ``frame``."""
+def raw_inputs(frame: DataFrame, layout: Sequence[Slots]) -> list[str]:
+    """The expressions over ``frame`` whose values a ``MatrixReader`` of this layout takes."""
     types = column_types(frame, [slots.column for slots in layout if not isinstance(slots, Number)])
-    fields = []
-    for place, slots in enumerate(layout):
+
+    def value(slots: Slots) -> str:
         if isinstance(slots, Number):
-            value = f"DOUBLE({slots.sql})"
-        else:
-            value = quoted(slots.column) if types[slots.column] in INTEGER_TYPES else as_text(slots.column)
-        fields.append(f"{value} AS value{place}")
-        if isinstance(slots, Coded) and slots.fold:
-            fields.append(f"{quoted(slots.fold)} AS fold{place}")
-    return f"struct({', '.join(fields)})"
+            return f"DOUBLE({slots.sql})"
+        return quoted(slots.column) if types[slots.column] in INTEGER_TYPES else as_text(slots.column)
+
+    return [*map(value, layout), *map(quoted, _fold_columns(layout))]
+
+
+def _fold_columns(layout: Sequence[Slots]) -> list[str]:
+    return sorted({slots.fold for slots in layout if isinstance(slots, Coded) and slots.fold})
+
+
+def row_slices(rows: int) -> list[slice]:
+    return [slice(start, start + SLICE_ROWS) for start in range(0, rows, SLICE_ROWS)]
 
 
 class MatrixReader:
@@ -41,16 +49,22 @@ class MatrixReader:
 
     def __init__(self, layout: Sequence[Slots]):
         self._layout = [slots.as_codes() if isinstance(slots, Indicators) else slots for slots in layout]
+        self._fold_places = {name: len(layout) + place for place, name in enumerate(_fold_columns(layout))}
         self._categories = {
             place: pa.array(slots.categories, pa.string())
             for place, slots in enumerate(self._layout)
             if isinstance(slots, Coded)
         }
 
-    def __call__(self, inputs: pa.StructArray) -> np.ndarray:
+    def __call__(self, inputs: Sequence[pa.Array]) -> np.ndarray:
         return self.expander(np.float64)(self.pack(inputs))
 
-    def pack(self, inputs: pa.StructArray) -> np.ndarray:
+    def in_slices(self, inputs: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+        """The same matrix, ``SLICE_ROWS`` rows at a time."""
+        expand, packed = self.expander(np.float64), self.pack(inputs)
+        return (expand(packed[:, rows]) for rows in row_slices(packed.shape[1]))
+
+    def pack(self, inputs: Sequence[pa.Array]) -> np.ndarray:
         """For each entry of the layout, every row's value if it is one slot, or else its row of codes."""
         return np.array([self._pack_entry(place, inputs) for place in range(len(self._layout))], np.float64)
 
@@ -58,14 +72,13 @@ class MatrixReader:
         tables = [None if len(slots.names) == 1 else slots.codes.astype(dtype) for slots in self._layout]
         return partial(_expand, tables)
 
-    def _pack_entry(self, place: int, inputs: pa.StructArray) -> np.ndarray:
-        slots, values = self._layout[place], inputs.field(f"value{place}")
+    def _pack_entry(self, place: int, inputs: Sequence[pa.Array]) -> np.ndarray:
         if place not in self._categories:
-            return values.to_numpy(zero_copy_only=False)
-        rows = _positions(values, self._categories[place])
+            return inputs[place].to_numpy(zero_copy_only=False)
+        slots, rows = self._layout[place], _positions(inputs[place], self._categories[place])
         if len(slots.names) != 1:
             return rows
-        return slots.codes[rows, inputs.field(f"fold{place}").to_numpy() if slots.fold else 0]
+        return slots.codes[rows, inputs[self._fold_places[slots.fold]].to_numpy() if slots.fold else 0]
 
 
 def _positions(values: pa.Array, categories: pa.Array) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Small helpers for running Spark actions: caching, timing, overlapping them and cutting lineage."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import time
@@ -67,9 +68,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as '128MB' in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent actions together, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -23,12 +23,10 @@ _REAL_DATE = f"(?:{_ANY_YEAR}(?:{_UP_TO_28TH}|{_29TH_OR_30TH}|{_31ST})|{_LEAP_YE
 # Spark's lenient date functions throw and catch an exception for every bad value; a pattern does not.
 _REAL_HOUR = f"^{_REAL_DATE}(?:[01][0-9]|2[0-3])"
 
-_DATE_AND_HOUR = {
-    "_date": "make_date(2000 + _code DIV 1000000, _code DIV 10000 % 100, _code DIV 100 % 100)",
-    "_hour": "_code % 100",
-}
+_YEAR_MONTH_DAY = "2000 + _code DIV 1000000, _code DIV 10000 % 100, _code DIV 100 % 100"
+_DATE_AND_HOUR = {"_date": f"make_date({_YEAR_MONTH_DAY})", "_hour": "_code % 100"}
 _DERIVED = {
-    "event_timestamp": "CAST(_date AS TIMESTAMP_NTZ) + _hour * INTERVAL '1' HOUR",
+    "event_timestamp": f"make_timestamp_ntz({_YEAR_MONTH_DAY}, _hour, 0, 0)",
     "event_date": "_date",
     "event_day": "dayofmonth(_date)",
     "event_hour": "_hour",

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from clickwise.encoding.encoder import INPUTS
+from clickwise.encoding.encoder import input_columns
 from clickwise.encoding.matrices import MatrixReader
 from clickwise.functions.sql import quoted
 
@@ -33,7 +33,7 @@ def _add(left: Sums | None, right: Sums | None) -> Sums | None:
 
 
 class RowBlocks:
-    """The ``INPUTS`` and the numeric ``columns`` of a frame, encoded once and cached in packed blocks.
+    """The network inputs and the numeric ``columns`` of a frame, encoded once and cached in packed blocks.
 
     Use it as a context manager. Blocks spill to disk, and those of a lost executor are recomputed. They
     are held in an RDD because each pass is an imperative loop over one partition whose results need a
@@ -42,11 +42,13 @@ class RowBlocks:
 
     def __init__(self, frame: DataFrame, reader: MatrixReader, columns: Sequence[str], dtype: type):
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for inputs, *others in (batch.columns for batch in batches if batch.num_rows):
-                numbers = np.vstack([*(other.to_numpy(zero_copy_only=False) for other in others), reader.pack(inputs)])
-                yield pa.record_batch({"rows": [len(inputs)], "numbers": [numbers.astype(dtype).tobytes()]})
+            for batch in (batch for batch in batches if batch.num_rows):
+                others = [column.to_numpy(zero_copy_only=False) for column in batch.columns[: len(columns)]]
+                numbers = np.vstack([*others, reader.pack(batch.columns[len(columns) :])], dtype=dtype)
+                yield pa.record_batch({"rows": [batch.num_rows], "numbers": [numbers.tobytes()]})
 
-        self._blocks = frame.selectExpr(INPUTS, *map(quoted, columns)).mapInArrow(pack, "rows long, numbers binary").rdd
+        needed = frame.selectExpr(*map(quoted, columns), *input_columns(frame))
+        self._blocks = needed.mapInArrow(pack, "rows long, numbers binary").rdd
         self._expand, self._columns, self._dtype = reader.expander(dtype), len(columns), dtype
 
     def __enter__(self) -> Self:

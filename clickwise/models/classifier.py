@@ -11,7 +11,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.encoding.encoder import INPUTS, FeatureEncoder
+from clickwise.encoding.encoder import FeatureEncoder, input_columns
 from clickwise.encoding.feature_sets import FeatureSet, MixedFeatures
 from clickwise.encoding.vectors import FEATURES
 from clickwise.errors import InputError
@@ -31,17 +31,18 @@ CROSS_FIT_FOLDS = 5
 
 def score_networks(frame: DataFrame, encoder: FeatureEncoder, networks: Sequence[Network]) -> DataFrame:
     """Add ``scores``, each network's click probability in turn. The rows are encoded once for all."""
-    read = encoder.reader()
+    reader, encoded = encoder.reader(), encoder.with_inputs(frame)
 
     @F.arrow_udf("array<double>")
-    def scores(inputs: pa.Array) -> pa.Array:
-        matrix = read(inputs)
-        values = np.column_stack([network.scores(matrix) for network in networks])
+    def scores(*inputs: pa.Array) -> pa.Array:
+        parts = [np.column_stack([net.scores(matrix) for net in networks]) for matrix in reader.in_slices(inputs)]
+        values = np.concatenate([np.empty((0, len(networks))), *parts])
         offsets = np.arange(0, values.size + 1, len(networks), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
 
     # The mark keeps the optimizer from running the networks again for a filter on their result.
-    return encoder.with_inputs(frame).withColumn("scores", scores.asNondeterministic()(INPUTS)).drop(INPUTS)
+    scored = encoded.withColumn("scores", scores.asNondeterministic()(*input_columns(encoded)))
+    return scored.drop(*input_columns(encoded))
 
 
 @dataclass(eq=False)

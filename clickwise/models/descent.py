@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from clickwise.encoding.encoder import FeatureEncoder
+from clickwise.encoding.matrices import row_slices
 from clickwise.execution import parallelism
 from clickwise.functions.calendar import source_columns
 from clickwise.functions.sql import aggregate, quoted
@@ -17,9 +18,6 @@ from clickwise.models.network import Network, sigmoid, total_log_loss
 from clickwise.models.saved import SavedNetwork
 from clickwise.operators.columns import labelled
 
-# Slices of this many rows keep a layer's signals in the processor's cache.
-SLICE_ROWS = 1024
-
 
 class Step(NamedTuple):
     """The model after ``step_no`` steps."""
@@ -63,8 +61,7 @@ def descend(
 def _measure(network: Network, partition: int, blocks: Iterator[Block]) -> Sums:
     totals, gradient = np.zeros(3), np.zeros_like(network.parameters)
     for inputs, columns in blocks:
-        for start in range(0, columns.shape[1], SLICE_ROWS):
-            chosen = slice(start, start + SLICE_ROWS)
+        for chosen in row_slices(columns.shape[1]):
             clicks, rows = columns[:, chosen]
             slope, log_odds = network.gradient(inputs(chosen), clicks, rows)
             gradient += slope

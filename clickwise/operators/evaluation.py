@@ -115,7 +115,7 @@ def segment_metrics(predictions: DataFrame, log: DataFrame, segment: str) -> Dat
 
     Copies count once in both tables; they are removed before the join, so no id can multiply.
     """
-    rows = judged(predictions).distinct().join(log.select("id", quoted(segment)).distinct(), "id")
+    rows = judged(predictions).distinct().join(log.select("id", quoted(segment)).dropDuplicates(["id"]), "id")
     counts = {
         "row_count": "count(*)",
         "positives": "count_if(y_true = 1)",

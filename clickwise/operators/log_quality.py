@@ -10,8 +10,7 @@ from clickwise.functions.sql import aggregate, derive, literal, over, quoted
 from clickwise.schema import IMPRESSIONS, Layout
 from clickwise.sources.log_files import IS_RECORD, STATUS, STATUSES, split_fields
 from clickwise.sources.tables import small_table
-
-LINES_PER_BLOCK = 8192
+from clickwise.sources.text import LINES_PER_BLOCK
 
 
 def file_quality(lines: DataFrame) -> DataFrame:

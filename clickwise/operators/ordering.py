@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.execution import checkpointed, parallelism
 from clickwise.functions.sql import aggregate, derive, names, over, quoted
+from clickwise.operators.sketches import merged_sketches, quantile_sketch, quantiles_of
 
 BANDS_PER_TASK = 4
 MAX_BANDS = 4096
@@ -51,9 +52,9 @@ def even_edges(spark: SparkSession) -> list[float]:
 def quantile_edges(frame: DataFrame, column: str) -> list[float]:
     """Edges that cut a numeric column into bands of about equally many rows. Costs one scan."""
     shares = even_edges(frame.sparkSession)
-    values = frame.selectExpr(f"DOUBLE({quoted(column)}) AS value")
-    quantiles = values.approxQuantile("value", shares, shares[0] / 4)
-    return sorted({edge + 0.0 for edge in quantiles if math.isfinite(edge)}) or [0.0]
+    sketch = quantile_sketch(f"nanvl(DOUBLE({quoted(column)}), NULL)", rank_error=shares[0])
+    [[quantiles]] = merged_sketches(frame, [], {"sketch": sketch}).selectExpr(quantiles_of("sketch", shares)).collect()
+    return sorted({edge + 0.0 for edge in quantiles or () if math.isfinite(edge)}) or [0.0]
 
 
 def in_bands(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from clickwise.functions.metrics import is_binary
 from clickwise.functions.sql import aggregate, derive, over, quoted
 from clickwise.operators.ordering import CELL, even_edges, in_bands, quantile_edges, running
+from clickwise.operators.sketches import count_of, merged_sketches, quantile_sketch, quantiles_of
 
 BY_MODEL = ("model_name",)
 
@@ -158,14 +159,18 @@ def approx_roc_auc(
     Either class is represented by ``points`` evenly spaced quantiles of its scores. Since these follow
     ranks rather than values, the bound holds for tied and tightly clustered scores too.
     """
-    shares = f"from_json('{[(point + 0.5) / points for point in range(points)]}', 'array<double>')"
+    shares = [(point + 0.5) / points for point in range(points)]
     sketches = {
-        name: f"percentile_approx(IF({quoted(actual)} = {label}, {_threshold(score)}, NULL), {shares}, {4 * points})"
+        name: quantile_sketch(f"IF({quoted(actual)} = {label}, {_threshold(score)}, NULL)", 1 / points)
         for name, label in (("_high", 1), ("_low", 0))
     }
     group = [*by, "positives", "negatives"]
-    stand_ins = aggregate(predictions, by, scored_classes(actual, score) | sketches).selectExpr(
-        *map(quoted, group), "posexplode_outer(concat(_high, _low)) AS (_place, threshold)"
+    both = f"concat({quantiles_of('_high', shares)}, {quantiles_of('_low', shares)})"
+    stand_ins = merged_sketches(predictions, by, sketches).selectExpr(
+        *map(quoted, by),
+        f"{count_of('_high')} AS positives",
+        f"{count_of('_low')} AS negatives",
+        f"posexplode_outer({both}) AS (_place, threshold)",
     )
     classes = {"_positives": f"count_if(_place < {points})", "_negatives": f"count_if(_place >= {points})"}
     steps = derive(aggregate(stand_ins, [*group, "threshold"], classes), _TIES_COUNT_HALF)

@@ -53,17 +53,20 @@ def cost_summary(runs: DataFrame) -> DataFrame:
     """
     used = runs.where(f"{is_finite('roc_auc')} AND {is_finite('training_seconds')}")
     moment = ["search_id", "training_seconds"]
-    steps = aggregate(used, moment, {"top": "max(roc_auc)"})
+    steps = aggregate(used, moment, {"roc_auc": "max(roc_auc)"})
     banded = in_bands(steps, ["search_id"], "training_seconds", quantile_edges(used, "training_seconds"))
-    records = running(banded, "training_seconds", ["top"], how="max")
+    records = running(banded, "training_seconds", ["roc_auc"], how="max")
+    # Counting equal runs first leaves one row per configuration for each key of the join.
+    alike = aggregate(used, [*moment, "roc_auc", *RUN_PARAMETERS], {"runs": "count(*)"})
+    is_record = "roc_auc_total IS NOT NULL AND (roc_auc_before IS NULL OR roc_auc > roc_auc_before)"
     measures = {
-        "run_count": "count(*)",
-        "best_runs": "count_if(roc_auc = top_total)",
-        "efficient_runs": "count_if(roc_auc = top AND (top_before IS NULL OR roc_auc > top_before))",
-        "mean_roc_auc": "avg(roc_auc)",
-        "mean_training_seconds": "avg(training_seconds)",
+        "run_count": "sum(runs)",
+        "best_runs": "sum(IF(roc_auc = roc_auc_total, runs, 0))",
+        "efficient_runs": f"sum(IF({is_record}, runs, 0))",
+        "mean_roc_auc": "sum(runs * roc_auc) / sum(runs)",
+        "mean_training_seconds": "sum(runs * training_seconds) / sum(runs)",
     }
-    return aggregate(used.join(records, moment), RUN_PARAMETERS, measures)
+    return aggregate(alike.join(records, [*moment, "roc_auc"], "left"), RUN_PARAMETERS, measures)
 
 
 def metrics_long(

@@ -1,54 +1,81 @@
 """Approximate reports from fixed-size sketches: one scan, and no shuffle that grows with the values."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from clickwise.functions.sql import as_text, literal, literals, nan_as_null, quoted
+from clickwise.functions.sql import aggregate, as_text, derive, literal, literals, nan_as_null, quoted
 from clickwise.operators.counts import column_types
 
+# The sketches of this many tasks are merged first, so that no task has to fetch those of a whole scan.
+MERGE_FAN_IN = 512
 
-def _per_column(frame: DataFrame, columns: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
-    """One row per column from a single aggregation; ``measures`` lists a column's aliased aggregates."""
-    entries = ", ".join(f"struct({literal(name)} AS column_name, {measures(name)})" for name in columns)
-    return frame.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
 
+class Sketch(NamedTuple):
+    """An aggregate over rows, and the name of the aggregate function that merges its results."""
 
-def approx_cardinality(frame: DataFrame, columns: Sequence[str], cap: int = 100) -> DataFrame:
-    """Each column's distinct count to about 1% (HyperLogLog), and whether it exceeds ``cap``."""
+    of_rows: str
+    merge: str
+
+
+def merged_sketches(frame: DataFrame, by: Sequence[str], sketches: Mapping[str, Sketch]) -> DataFrame:
+    """Each group's sketches, merged in two levels."""
+    tasks = derive(frame, {"_tasks": f"spark_partition_id() DIV {MERGE_FAN_IN}"})
+    partly = aggregate(tasks, [*by, "_tasks"], {name: sketch.of_rows for name, sketch in sketches.items()})
+    return aggregate(partly, by, {name: f"{sketch.merge}({quoted(name)})" for name, sketch in sketches.items()})
+
+
+def quantile_sketch(number: str, rank_error: float) -> Sketch:
+    """A KLL sketch (Karnin et al., 2016), sized so that a third of ``rank_error`` is rarely exceeded."""
+    size = min(max(math.ceil(10 / rank_error), 200), 2**16 - 1)
+    return Sketch(f"kll_sketch_agg_double(DOUBLE({number}), {size})", "kll_merge_agg_double")
+
+
+def count_of(sketch: str) -> str:
+    """The exact number of values behind the quantile sketch in a column."""
+    return f"kll_sketch_get_n_double({quoted(sketch)})"
+
+
+def quantiles_of(sketch: str, shares: Sequence[float]) -> str:
+    """The array of values at ``shares`` of the quantile sketch in a column; null if it is empty."""
+    # As one JSON text, thousands of shares cost the SQL parser no more than one.
+    wanted = f"from_json('{list(shares)}', 'array<double>')"
+    return f"IF({count_of(sketch)} > 0, kll_sketch_get_quantile_double({quoted(sketch)}, {wanted}), NULL)"
 
-    def measures(name: str) -> str:
-        # The sketch skips empty strings, so it is given hashes.
-        value = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({value}, 14)) AS approx_unique"
 
-    return _per_column(frame, columns, measures).selectExpr("*", f"approx_unique > {cap} AS needs_capping")
+def _per_column(summary: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """One row per column of the original table; ``figures`` lists the aliased expressions for each."""
+    entries = ", ".join(f"struct({literal(name)} AS column_name, {listed})" for name, listed in figures.items())
+    return summary.selectExpr(f"inline(array({entries}))")
+
+
+def approx_cardinality(frame: DataFrame, columns: Sequence[str], cap: int = 100) -> DataFrame:
+    """Each column's distinct count to about 1% (HyperLogLog), and whether it exceeds ``cap``."""
+    # The sketch skips empty strings, so it is given hashes.
+    hashes = {name: f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in columns}
+    sketches = {name: Sketch(f"hll_sketch_agg({quoted(name)}, 14)", "hll_union_agg") for name in columns}
+    estimates = {name: f"hll_sketch_estimate({quoted(name)}) AS approx_unique" for name in columns}
+    found = _per_column(merged_sketches(derive(frame, hashes), [], sketches), estimates)
+    return derive(found, {"needs_capping": f"approx_unique > {cap}"})
 
 
 def approx_percentiles(
     frame: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
     """Values of each column whose rank is within ``rank_error`` of the given percentiles."""
-    types = column_types(frame, columns)
-    shares = literals(percent / 100 for percent in percents)
-    # Merging the sketches of many tasks loosens their bound, hence the margin.
-    accuracy = math.ceil(4 / rank_error)
-
-    def measures(name: str) -> str:
-        value = f"DOUBLE({nan_as_null(name, types[name])})"
-        return f"count({value}) AS value_count, percentile_approx({value}, array({shares}), {accuracy}) AS found"
-
+    types, shares = column_types(frame, columns), [percent / 100 for percent in percents]
+    sketches = {name: quantile_sketch(nan_as_null(name, kind), rank_error) for name, kind in types.items()}
+    figures = {name: f"{count_of(name)} AS value_count, {quantiles_of(name, shares)} AS found" for name in columns}
     return (
-        _per_column(frame, columns, measures)
+        _per_column(merged_sketches(frame, [], sketches), figures)
         .selectExpr("*", f"posexplode(array({literals(percents)})) AS (place, percentile_no)")
         .selectExpr("column_name", "percentile_no", "value_count", "get(found, place) AS estimate")
     )
 
 
-def dominant_values(
-    frame: DataFrame, columns: Sequence[str], share: float = 0.005, error: float = 0.001
-) -> DataFrame:
+def dominant_values(frame: DataFrame, columns: Sequence[str], share: float = 0.005, error: float = 0.001) -> DataFrame:
     """Every non-null value with more than ``share`` of the rows, and none below ``share - error``.
 
     ``approx_rows`` is within ``error`` times the table's size of the true count.
@@ -58,13 +85,15 @@ def dominant_values(
     listed = math.ceil(1 / (share - error)) + 1
     # A sketch that tracks m values is off by at most 3.5 / m of the rows; this keeps it under error / 2.
     tracked = max(listed, math.ceil(7 / error))
-
-    def measures(name: str) -> str:
-        return f"count(*) AS row_count, approx_top_k({as_text(name)}, {listed}, {tracked}) AS found"
-
+    sketches = {
+        name: Sketch(f"approx_top_k_accumulate({as_text(name)}, {tracked})", "approx_top_k_combine") for name in columns
+    }
+    # These sketches cannot be merged from nothing; with a grouping, an empty table yields no row at all.
+    summary = merged_sketches(derive(frame, {"_all": "TRUE"}), ["_all"], {**sketches, "_rows": Sketch("count(*)", "sum")})
+    figures = {name: f"_rows, approx_top_k_estimate({quoted(name)}, {listed}) AS found" for name in columns}
     return (
-        _per_column(frame, columns, measures)
-        .selectExpr("column_name", "row_count", "inline(found) AS (category, approx_rows)")
-        .where(f"category IS NOT NULL AND approx_rows >= {literal(share - error / 2)} * row_count")
-        .drop("row_count")
+        _per_column(summary, figures)
+        .selectExpr("column_name", "_rows", "inline(found) AS (category, approx_rows)")
+        .where(f"category IS NOT NULL AND approx_rows >= {literal(share - error / 2)} * _rows")
+        .drop("_rows")
     )

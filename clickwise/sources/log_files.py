@@ -12,15 +12,13 @@ from clickwise.functions.sql import aggregate, derive, literal, literals, quoted
 from clickwise.schema import CODE_COLUMNS, IMPRESSIONS, TABLES, Layout
 from clickwise.sources.files import holds_parquet
 from clickwise.sources.tables import read_table
+from clickwise.sources.text import LINE_NO, is_oversized, spread_out
 
 _ANY_FIELD = "[^,]*+"
 _ID = {"id": "[0-9]{1,20}+"}
 _CLICK = {"click": "[01]"}
 _CODES = dict.fromkeys(CODE_COLUMNS, "(?:-?[0-9]{1,9}+)?+")
 
-# The low bits of a monotonically increasing id count the rows of its task.
-_ROWS_PER_TASK = 2**33
-
 # Every line gets the first of these that applies.
 STATUSES = ("skipped", "bad_width", "bad_id", "bad_click", "bad_code", "accepted")
 
@@ -48,13 +46,20 @@ def read_lines(spark: SparkSession, path: str, file_names: Sequence[str] | None
     ``received_at`` is the modification time, and ``line_no`` rises through a file but may skip numbers,
     which lets many tasks read one large file. With ``file_names``, other files are not opened.
     """
-    wanted = "TRUE" if file_names is None else f"file_name IN ({literals(file_names)})"
     if holds_parquet(spark, path):
-        return read_table(spark, path, TABLES["log_lines"]).where(wanted)
-    text = spark.read.text(path)
-    lines = text.selectExpr(*delivery_columns(text), "_metadata.file_block_start", "value").where(wanted)
-    line_no = f"file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK} + 1 AS line_no"
-    return lines.selectExpr("file_name", line_no, "received_at", "value AS raw_line")
+        return read_table(spark, path, TABLES["log_lines"]).where(_among("file_name", file_names))
+    text, oversized = spark.read.text(path), is_oversized(spark)
+    columns = [*delivery_columns(text), f"{LINE_NO} AS line_no", "value AS raw_line"]
+
+    def lines(files: str) -> DataFrame:
+        chosen = text.where(f"{files} AND {_among(_file_name(text), file_names)}")
+        return chosen.selectExpr(*columns).select(*TABLES["log_lines"])
+
+    return lines(f"NOT {oversized}").union(spread_out(lines(oversized)))
+
+
+def _among(name: str, file_names: Sequence[str] | None) -> str:
+    return "TRUE" if file_names is None else f"{name} IN ({literals(file_names)})"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -68,15 +73,20 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delivery_columns(files: DataFrame) -> list[str]:
-    """Name and UTC time of the file behind each row. One that came in parts is a folder ``file_name=...``."""
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    """``file_name`` and ``received_at``, in UTC, of the file behind each row."""
     modified = "unix_micros(_metadata.file_modification_time)"
     return [
-        f"{'STRING(file_name)' if 'file_name' in files.columns else own_name} AS file_name",
+        f"{_file_name(files)} AS file_name",
         f"TIMESTAMP_NTZ'1970-01-01' + {modified} * INTERVAL '0.000001' SECOND AS received_at",
     ]
 
 
+def _file_name(files: DataFrame) -> str:
+    """A file that came in parts is a folder ``file_name=...``."""
+    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return "STRING(file_name)" if "file_name" in files.columns else own_name
+
+
 def split_fields(lines: DataFrame, layout: Layout = IMPRESSIONS, keep: tuple[str, ...] = ()) -> DataFrame:
     """The columns ``keep``, then the fields that ``layout`` names. Empty and absent fields are null."""
     position = {name: index for index, name in enumerate(IMPRESSIONS)}

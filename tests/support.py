@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from clickwise.encoding.encoder import FeatureEncoder, input_columns
 from clickwise.schema import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "DOUBLE[]": "array<double>"}
@@ -71,3 +72,15 @@ def auc(actual, scores) -> float:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def network_inputs(encoder: FeatureEncoder, frame: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The ids in order, and the matrix that a network would see for them."""
+    encoded = encoder.with_inputs(frame)
+    table = encoded.orderBy("id").toArrow()
+    return table["id"].to_pylist(), encoder.reader()([table[name].combine_chunks() for name in input_columns(encoded)])
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    return frame.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts(normalize=True).max()

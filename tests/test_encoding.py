@@ -6,7 +6,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
 from clickwise.encoding.capping import CardinalityCap
-from clickwise.encoding.encoder import INPUTS
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures, MixedFeaturesModel
 from clickwise.encoding.indexing import CategoryIndexer
 from clickwise.encoding.one_hot import InfrequentOneHot
@@ -19,7 +18,7 @@ from clickwise.operators.columns import indexed_rows, mixed_rows
 from clickwise.plans import features, features_sql
 from clickwise.schema import ROLES
 from clickwise.sources.tables import load, small_table
-from tests.support import assert_matches_sql, assert_rows, fetch, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_rows, fetch, network_inputs, physical_plan, rows_of
 
 
 def values(spark, *items, kind="string"):
@@ -30,10 +29,6 @@ def vectors_of(frame):
     return np.array([row.features.toArray() for row in frame.orderBy("id").select("features").collect()])
 
 
-def matrix_of(encoder, frame):
-    return encoder.reader()(encoder.with_inputs(frame).orderBy("id").toArrow()[INPUTS].combine_chunks())
-
-
 def test_capping_breaks_ties_by_value_and_gives_null_no_place(spark):
     frame = values(spark, "c", "c", "a", "b", None, None, None)
     cap = CardinalityCap(["x"], keep=2).fit(frame)
@@ -129,7 +124,7 @@ def test_networks_see_the_same_numbers_as_the_vectors_hold(spark, odd_dir):
         load_encoder(spark, odd_dir),
     ]
     for encoder in encoders:
-        np.testing.assert_array_equal(matrix_of(encoder, requests), vectors_of(encoder.transform(requests)))
+        np.testing.assert_array_equal(network_inputs(encoder, requests)[1], vectors_of(encoder.transform(requests)))
 
 
 def test_stages_are_saved_and_loaded_inside_a_spark_pipeline(spark, odd_dir, tmp_path):

@@ -17,7 +17,7 @@ from clickwise.sources.log_files import list_files, read_lines, scan
 from clickwise.sources.predictions import read_predictions, write_predictions
 from clickwise.sources.tables import load, read_csv, read_table, small_table, write_csv
 from tests.made_up import HEADER, impression, line
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, largest_task_share, rows_of
 
 
 @pytest.fixture
@@ -127,3 +127,31 @@ def test_incremental_table_merges_compacts_and_ignores_unfinished_updates(spark,
 
     (tmp_path / "update-000000007" / "_SUCCESS").unlink()
     assert_rows(table.read(), [(0, 12), (1, 9)])
+
+
+@pytest.fixture
+def large_gzip(tmp_path, setting, monkeypatch):
+    """A folder with a short plain file and a gzip file that is too large for one task."""
+    setting("spark.sql.files.maxPartitionBytes", "1k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("clickwise.sources.text.LINES_PER_BLOCK", 20)
+    lines = [HEADER.upper(), *(line(impression(number, c14=None)) for number in range(1, 3000)), ""]
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\n".join([*lines, line(impression(3000, app_id='"a,""b"'))]).encode()))
+    (tmp_path / "small.csv").write_text(f"{HEADER}\n{line(impression(0))}")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("read", [partial(read_table, layout=IMPRESSIONS), read_lines], ids=["table", "lines"])
+def test_a_large_gzip_file_is_shared_among_tasks_and_reads_the_same(spark, large_gzip, setting, read):
+    spread = read(spark, large_gzip).drop("line_no")
+    assert largest_task_share(spread) < 1 / 4
+    found = rows_of(spread)
+    setting("spark.sql.files.maxPartitionBytes", "1g")
+    assert found == rows_of(read(spark, large_gzip).drop("line_no")) and len(found) > 3000
+
+
+def test_a_large_gzip_file_with_another_header_is_refused(spark, large_gzip, tmp_path):
+    content = gzip.decompress((tmp_path / "large.csv.gz").read_bytes())
+    (tmp_path / "other.csv.gz").write_bytes(gzip.compress(content.replace(b"ID,CLICK", b"CLICK,ID")[:-20_000]))
+    with pytest.raises(Exception, match="header differs"):
+        read_table(spark, large_gzip, IMPRESSIONS).collect()
