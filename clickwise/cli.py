@@ -1,70 +1,164 @@
-"""The command line: ``python -m clickwise <job> ...``. Master and resources come from Spark's own settings."""
+"""The command line: ``python -m clickwise <command> ...``. Master and resources come from Spark's settings.
+
+Every command is a function of a session. Its further parameters are its arguments, the keyword-only ones
+are its options, and its docstring is its help.
+"""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.errors import InputError
 from clickwise.jobs.common import open_log
+from clickwise.jobs.comparison import write_comparison
 from clickwise.jobs.explain import explain_worst_errors
 from clickwise.jobs.ingest import ImpressionTable, ingest_files
 from clickwise.jobs.profile import profile_log
+from clickwise.jobs.sample import stored_sample
 from clickwise.jobs.scoring import score_requests
 from clickwise.jobs.study import STAGES, Study
+from clickwise.jobs.training import refresh_saved_model
 from clickwise.models.saved import load_model
+from clickwise.plans.catalog import named_queries
+from clickwise.schema import IMPRESSIONS, REQUESTS, TABLES
 from clickwise.settings import SettingsError, load_settings
+from clickwise.sources.tables import read_table, write_parquet
+from clickwise.streaming.jobs import HourlyClickRates, LogIngest, ModelMonitor, RequestScoring, TargetLookup
+from clickwise.streaming.runtime import await_all, read_line_stream, read_stream
+
+
+def ingest(spark: SparkSession, source: str, output: str) -> None:
+    """Load delivered log files into a typed table, and set malformed lines aside."""
+    ingest_files(spark, source, output)
+
+
+def merge(spark: SparkSession, source: str, table: str) -> None:
+    """Merge the files not yet applied into the impression table."""
+    print(f"Applied {ImpressionTable(spark, table).merge_new_files(source)} new file(s)")
+
+
+def profile(spark: SparkSession, log: str, output: str) -> None:
+    """Write the exploratory report of a log."""
+    profile_log(spark, log, output)
+
+
+def sample(spark: SparkSession, log: str, output: str, *, size: int = 1_000_000) -> None:
+    """Store a stratified training sample, unless a usable one is there already."""
+    stored_sample(spark, log, output, size)
+
+
+def study(spark: SparkSession, settings: str, *, stage: str | None = None) -> DataFrame | None:
+    """Run a study, or one stage with what it needs, from a settings file. Finished stages are skipped."""
+    chosen, stages = Study(spark, load_settings(settings)), [stage] if stage else list(STAGES)
+    chosen.run(stages)
+    return chosen.comparison() if "comparison" in stages else None
+
+
+def score(spark: SparkSession, requests: str, model: str, output: str) -> None:
+    """Score unlabelled requests with a saved model."""
+    score_requests(spark, requests, model, output)
+
+
+def explain(spark: SparkSession, log: str, model: str, output: str) -> DataFrame:
+    """Explain a saved model's worst mistakes on a log."""
+    return explain_worst_errors(load_model(spark, model), open_log(spark, log), output)
+
+
+def refresh(spark: SparkSession, log: str, model: str, output: str, *, steps: int = 100) -> DataFrame:
+    """Continue training a model that is kept as tables, and store the result as a new model."""
+    return refresh_saved_model(read_table(spark, log, IMPRESSIONS), model, output, steps)
 
-# The purpose and the path arguments of every job but the study.
-_PATHS = {
-    "ingest": ("load delivered log files into a typed table and a quarantine", ["source", "output"]),
-    "merge": ("merge the files not yet applied into the impression table", ["source", "table"]),
-    "profile": ("write the exploratory report of a log", ["log", "output"]),
-    "score": ("score unlabelled requests with a saved model", ["requests", "model", "output"]),
-    "explain": ("explain a saved model's worst mistakes on a log", ["log", "model", "output"]),
-}
+
+def compare(spark: SparkSession, predictions: str, metrics: str, output: str) -> DataFrame:
+    """Set models side by side from their stored predictions and filed metrics."""
+    stored = read_table(spark, predictions, TABLES["stored_predictions"])
+    return write_comparison(stored, read_table(spark, metrics, TABLES["model_metrics"]), output)
+
+
+def stream_ingest(spark: SparkSession, source: str, output: str, *, interval: str | None = None) -> None:
+    """Append the records of arriving log files to a typed table, without resent ones."""
+    await_all(LogIngest(spark, output).start(read_line_stream(spark, source), interval))
+
+
+def stream_hourly(spark: SparkSession, log: str, output: str, *, interval: str | None = None) -> DataFrame:
+    """Keep traffic and click rate per hour and banner position current."""
+    job = HourlyClickRates(spark, output)
+    await_all(job.start(read_stream(spark, log, IMPRESSIONS), interval))
+    return job.read()
+
+
+def stream_encoding(spark: SparkSession, log: str, output: str, *, interval: str | None = None) -> DataFrame:
+    """Keep the smoothed click rate of every wide category current."""
+    job = TargetLookup(spark, output)
+    await_all(job.start(read_stream(spark, log, IMPRESSIONS), interval))
+    return job.read()
+
+
+def stream_score(spark: SparkSession, requests: str, model: str, output: str, *, interval: str | None = None) -> None:
+    """Score arriving requests with a saved model, each of them once."""
+    arriving = read_stream(spark, requests, REQUESTS)
+    await_all(RequestScoring(spark, output).start(arriving, load_model(spark, model), interval))
+
+
+def stream_monitor(
+    spark: SparkSession, predictions: str, log: str, output: str, *, interval: str | None = None
+) -> DataFrame:
+    """Match arriving predictions with arriving outcomes, and keep each model's daily quality current."""
+    job, guesses = ModelMonitor(spark, output), read_stream(spark, predictions, TABLES["stored_predictions"])
+    await_all(job.start(guesses, read_stream(spark, log, IMPRESSIONS), interval))
+    return job.read()
+
+
+def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run a named query on a folder of standard tables, and optionally store its result as Parquet."""
+    if name not in named_queries():
+        raise InputError(f"There is no query {name!r}; 'query --help' lists them")
+    result = named_queries()[name](spark, data_dir)
+    return write_parquet(result, output) if output else result
+
+
+BATCH_JOBS = (ingest, merge, profile, sample, study, score, explain, refresh, compare)
+STREAM_JOBS = (stream_ingest, stream_hourly, stream_encoding, stream_score, stream_monitor)
 
 
 def _parser() -> argparse.ArgumentParser:
+    notes = {
+        study: f"The stages are {', '.join(STAGES)}.",
+        query: "\n".join(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}" for name, plan in named_queries().items()),
+        **dict.fromkeys(STREAM_JOBS, "Without an interval such as '1 minute', the job ends once it has caught up."),
+    }
     parser = argparse.ArgumentParser(prog="clickwise", description="Click-through-rate jobs on Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True)
-    study = jobs.add_parser("study", help="run a study from a settings file, skipping finished stages")
-    study.add_argument("settings")
-    study.add_argument("--stage", action="append", choices=STAGES, help="only this stage and what it needs")
-    for name, (purpose, paths) in _PATHS.items():
-        job = jobs.add_parser(name, help=purpose)
-        for path in paths:
-            job.add_argument(path)
+    commands = parser.add_subparsers(metavar="command", required=True)
+    for command in (*BATCH_JOBS, *STREAM_JOBS, query):
+        arguments = commands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=notes.get(command),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        arguments.set_defaults(command=command)
+        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                kind = int if parameter.annotation is int else str
+                arguments.add_argument(f"--{name}", type=kind, default=parameter.default)
+            else:
+                arguments.add_argument(name)
     return parser
 
 
-def _run(args: argparse.Namespace) -> None:
-    settings = load_settings(args.settings) if args.job == "study" else None
-    spark = SparkSession.builder.appName(f"clickwise {args.job}").getOrCreate()
-    match args.job:
-        case "study":
-            study, stages = Study(spark, settings), args.stage or list(STAGES)
-            study.run(stages)
-            if "comparison" in stages:
-                study.comparison().show(truncate=False)
-        case "ingest":
-            ingest_files(spark, args.source, args.output)
-        case "merge":
-            print(f"Applied {ImpressionTable(spark, args.table).merge_new_files(args.source)} new file(s)")
-        case "profile":
-            profile_log(spark, args.log, args.output)
-        case "score":
-            score_requests(spark, args.requests, args.model, args.output)
-        case "explain":
-            explain_worst_errors(load_model(spark, args.model), open_log(spark, args.log), args.output)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
+    arguments = vars(parser.parse_args(argv))
+    command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clickwise").setLevel(logging.INFO)
     try:
-        _run(parser.parse_args(argv))
+        result = command(SparkSession.builder.appName(f"clickwise {command.__name__}").getOrCreate(), **arguments)
     except (InputError, SettingsError) as error:
         parser.exit(2, f"clickwise: {error}\n")
+    if result is not None:
+        result.show(truncate=False)

@@ -68,7 +68,8 @@ class ModelFolder:
     def save_metrics(self, metrics: Row, **figures: float) -> None:
         """``figures`` are the timings and the data size, which ``binary_metrics`` cannot know."""
         values = {**metrics.asDict(), **figures, "model_name": self.model_name}
-        write_figures(self.spark, [[values[name] for name in METRICS_LAYOUT]], ddl(METRICS_LAYOUT), f"{self.path}/metrics")
+        row = [values[name] for name in METRICS_LAYOUT]
+        write_figures(self.spark, [row], ddl(METRICS_LAYOUT), f"{self.path}/metrics")
 
     def metrics(self) -> DataFrame:
         return read_csv(self.spark, f"{self.path}/metrics", METRICS_LAYOUT)

@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.execution import checkpointed, concurrently
+from clickwise.execution import checkpointed
 from clickwise.functions.sql import aggregate, derive, names
 from clickwise.jobs.common import write_tables
 from clickwise.schema import IMPRESSIONS
 from clickwise.sources.incremental import IncrementalTable
 from clickwise.sources.log_files import list_files, malformed, read_lines, records
-from clickwise.sources.tables import small_table, write_parquet
+from clickwise.sources.tables import small_table
 
 MAX_FILES_PER_RUN = 10_000
 
@@ -87,7 +86,7 @@ class ImpressionTable:
         lines = read_lines(self.spark, source, file_names)
         listed = small_table(self.spark, [(name,) for name in file_names], "file_name string").coalesce(1)
         notes = {"files": listed, "quarantine": malformed(lines)}
-        concurrently(self.spark, [partial(write_parquet, notes[name], f"{self.path}/{name}/run={run}") for name in notes])
+        write_tables(self.spark, self.path, {f"{name}/run={run}": table for name, table in notes.items()})
         history = {"versions": "1L", "lowest_click": "click", "highest_click": "click"}
         self._rows.update(run, _latest_per_id(derive(records(lines, keep=tuple(_PRECEDENCE)), history)))
 

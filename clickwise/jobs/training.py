@@ -1,10 +1,12 @@
 """Jobs that train one network, or one network twice, and score the rows they were given."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from clickwise.execution import cached, timed
+from clickwise.errors import InputError
+from clickwise.execution import cached, concurrently, timed
 from clickwise.functions.metrics import predicted_class
 from clickwise.functions.sql import derive, literal, quoted
 from clickwise.jobs.common import report
@@ -13,7 +15,7 @@ from clickwise.models.descent import descend
 from clickwise.models.saved import load_parts
 from clickwise.operators.evaluation import binary_metrics
 from clickwise.operators.sampling import mark_stratified_sample, stratified_split
-from clickwise.sources.tables import small_table, table_path, write_csv, write_parquet
+from clickwise.sources.tables import load, small_table, table_path, write_csv, write_parquet
 
 
 def train_and_score(rows: DataFrame, classifier: ClickClassifier, output: str) -> DataFrame:
@@ -55,7 +57,6 @@ def compare_sample_with_full(
     The models are trained one after the other so that their timings are comparable.
     """
     roles, seed = classifier.features.roles, classifier.seed
-    key, label = quoted(roles.key), quoted(roles.label)
     with cached(rows):
         split = stratified_split(rows, test_fraction, roles, seed, distinct_keys=True)
         train, test = split.where("split = 'train'"), split.where("split = 'test'")
@@ -63,30 +64,48 @@ def compare_sample_with_full(
         scored = derive(marked, {"split": "IF(_drawn, 'sample', split)"}).drop("_drawn").union(test)
         costs = {}
         for name, part in {"sample": marked.where("_drawn"), "full": train}.items():
-            model, training_seconds = timed(partial(classifier.fit, part))
-            _, prediction_seconds = timed(model.transform(test).selectExpr("count(score)").collect)
-            costs[name] = (part.count(), training_seconds, prediction_seconds)
+            model, costs[name] = _fit_and_time(classifier, part, test)
             scored = model.transform(scored).withColumnRenamed("score", f"score_{name}").drop("prediction")
-        stored = write_parquet(scored.select(key, label, "split", "score_sample", "score_full"), f"{output}/scores")
-    models = ", ".join(f"{literal(name)}, score_{name}" for name in costs)
-    tested = stored.where("split = 'test'").selectExpr(f"{label} AS y_true", f"stack(2, {models}) AS (model_name, y_score)")
-    metrics = binary_metrics(derive(tested, {"y_pred": predicted_class("y_score")}), fresh=True)
-    schema = "model_name string, training_rows bigint, training_seconds double, prediction_seconds double"
-    figures = small_table(rows.sparkSession, [(name, *cost) for name, cost in costs.items()], schema)
-    write_csv(metrics.join(figures, "model_name"), f"{output}/comparison")
+        columns = [quoted(roles.key), quoted(roles.label), "split", "score_sample", "score_full"]
+        stored = write_parquet(scored.select(columns), f"{output}/scores")
+    write_csv(_side_by_side(stored.where("split = 'test'"), roles.label, costs), f"{output}/comparison")
     return stored
 
 
+class _Cost(NamedTuple):
+    training_rows: int
+    training_seconds: float
+    prediction_seconds: float
+
+
+def _fit_and_time(classifier: ClickClassifier, train: DataFrame, test: DataFrame) -> tuple[ClickModel, _Cost]:
+    model, training_seconds = timed(partial(classifier.fit, train))
+    _, prediction_seconds = timed(model.transform(test).selectExpr("count(score)").collect)
+    return model, _Cost(model.training_rows, training_seconds, prediction_seconds)
+
+
+def _side_by_side(test: DataFrame, label: str, costs: dict[str, _Cost]) -> DataFrame:
+    scores = ", ".join(f"{literal(name)}, score_{name}" for name in costs)
+    stacked = test.selectExpr(f"{quoted(label)} AS y_true", f"stack({len(costs)}, {scores}) AS (model_name, y_score)")
+    metrics = binary_metrics(derive(stacked, {"y_pred": predicted_class("y_score")}), fresh=True)
+    schema = "model_name string, training_rows bigint, training_seconds double, prediction_seconds double"
+    figures = small_table(test.sparkSession, [(name, *cost) for name, cost in costs.items()], schema)
+    return metrics.join(figures, "model_name")
+
+
 def refresh_saved_model(
     log: DataFrame, model_folder: str, output: str, steps: int = 100, step_size: float = 0.1
 ) -> DataFrame:
     """Continue training the saved model on ``log``, and return its loss before and after every step.
 
-    The new weights go to ``output`` as ``saved_weights``; the model in ``model_folder`` is left as it is.
+    ``output`` becomes a model of its own, with new ``saved_weights`` beside copies of the other two tables.
+    The model in ``model_folder`` is left as it is.
     """
     if output.rstrip("/") == model_folder.rstrip("/"):
-        raise ValueError("The refreshed weights must go to another folder than the saved model")
+        raise InputError("The refreshed weights must go to another folder than the saved model")
     spark = log.sparkSession
     refreshed, history = descend(log, *load_parts(spark, model_folder), steps, step_size)
-    write_parquet(refreshed.table(spark).coalesce(1), table_path(output, "saved_weights"))
+    tables = {name: load(spark, model_folder, name) for name in ("saved_inputs", "saved_codes")}
+    tables["saved_weights"] = refreshed.table(spark).coalesce(1)
+    concurrently(spark, [partial(write_parquet, table, table_path(output, name)) for name, table in tables.items()])
     return small_table(spark, history, "step_no int, log_loss double, mean_score double, weight_norm double")

@@ -56,6 +56,7 @@ class ClickModel(FittedStage):
     encoder: FeatureEncoder
     network: Network
     validation_scores: Sequence[float] = ()
+    training_rows: int | None = None
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         scored = derive(score_networks(frame, self.encoder, [self.network]), {"score": "scores[0]"})
@@ -119,7 +120,7 @@ class TrainingSet:
             yield from self._fit_built_in(built_in)
 
     def model(self, fit: Fit) -> ClickModel:
-        return ClickModel(self.encoder, fit.network, fit.validation_scores)
+        return ClickModel(self.encoder, fit.network, fit.validation_scores, self.size)
 
     def _fit_built_in(self, specs: Sequence[NetworkSpec]) -> Iterator[Fit]:
         alike: dict[NetworkSpec, list[NetworkSpec]] = {}

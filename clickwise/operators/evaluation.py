@@ -113,9 +113,11 @@ def calibration(predictions: DataFrame, bins: int = 10, by: Sequence[str] = BY_M
 def segment_metrics(predictions: DataFrame, log: DataFrame, segment: str) -> DataFrame:
     """Each model's size, errors and ROC AUC within every value of the log column ``segment``.
 
-    Copies count once in both tables; they are removed before the join, so no id can multiply.
+    Copies count once in both tables; they are removed before the join, so no id can multiply. Both
+    sides grow with the log, hence the hint against a broadcast.
     """
-    rows = judged(predictions).distinct().join(log.select("id", quoted(segment)).dropDuplicates(["id"]), "id")
+    segments = log.select("id", quoted(segment)).dropDuplicates(["id"])
+    rows = judged(predictions).distinct().join(segments.hint("merge"), "id")
     counts = {
         "row_count": "count(*)",
         "positives": "count_if(y_true = 1)",

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwise.functions.calendar import has_valid_hour
-from clickwise.functions.sql import aggregate, derive, literal, over, quoted
+from clickwise.functions.sql import aggregate, derive, literal, over
 from clickwise.schema import IMPRESSIONS, Layout
 from clickwise.sources.log_files import IS_RECORD, STATUS, STATUSES, split_fields
 from clickwise.sources.tables import small_table
 from clickwise.sources.text import LINES_PER_BLOCK
 
+_BLOCK = ["file_name", "block"]
+
 
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per file, its lines by status, and its accepted lines with an invalid hour or an id seen before.
@@ -39,35 +41,35 @@ def preview(
 ) -> DataFrame:
     """The first ``rows`` records by file name and line, typed and numbered from 1 in ``row_no``.
 
-    ``types`` overrides the types of the log's layout. Records are counted per block of lines first, so
-    that only the blocks which reach into the preview are parsed and sorted.
+    ``types`` overrides the types of the log's layout. Lines are counted per block first, so that only the
+    blocks which reach into the preview are validated, parsed and sorted.
     """
     chosen = {name: (types or {}).get(name, IMPRESSIONS.get(name, "string")) for name in columns or IMPRESSIONS}
-    block = ["file_name", "block"]
-    found = derive(lines.where(IS_RECORD), {"block": f"line_no DIV {LINES_PER_BLOCK}"})
-    # Every block holds a record, so at most ``rows`` blocks are needed, fetched and broadcast.
-    leading = aggregate(found, block, {"records": "count(*)"}).orderBy(*block).limit(rows)
-    starts = leading.selectExpr(*block, f"sum(records) {over([], ', '.join(block))} - records AS earlier")
-    needed = starts.where(f"earlier < {rows}").collect()
-    offsets = small_table(lines.sparkSession, needed, "file_name string, block bigint, earlier bigint")
-    last_file = max((row.file_name for row in needed), default="")
-    candidates = found.where(f"file_name <= {literal(last_file)}").join(F.broadcast(offsets), block)
-    numbered = derive(candidates, {"row_no": f"earlier + row_number() {over(block, 'line_no')}"})
+    found, blocks = _leading_records(derive(lines, {"block": f"line_no DIV {LINES_PER_BLOCK}"}), rows)
+    offsets = small_table(lines.sparkSession, blocks, "file_name string, block bigint, size bigint, through bigint")
+    row_no = f"through - size + row_number() {over(_BLOCK, 'line_no')}"
+    numbered = derive(found.join(F.broadcast(offsets), _BLOCK), {"row_no": row_no})
     return split_fields(numbered.where(f"row_no <= {rows}"), chosen, keep=("row_no",))
 
 
-def infer_types(frame: DataFrame) -> DataFrame:
-    """Turn each text column into the first of int, bigint and double that all its values fit.
+def _leading_records(lines: DataFrame, rows: int) -> tuple[DataFrame, list[Row]]:
+    """Records that include the first ``rows``, and the blocks of those.
 
-    A column stays text if it is empty or if a number would lose digits, as long ids would.
+    Twice as many lines are tried first. Only if most of them are malformed is the whole input validated.
     """
-    text = [name for name, kind in frame.dtypes if kind == "string"]
+    tried = _leading_blocks(lines, 2 * rows)
+    if tried and tried[-1].through >= 2 * rows:
+        name, block = literal(tried[-1].file_name), tried[-1].block
+        found = lines.where(f"file_name < {name} OR (file_name = {name} AND block <= {block})").where(IS_RECORD)
+        blocks = _leading_blocks(found, rows)
+        if blocks and blocks[-1].through >= rows:
+            return found, blocks
+    found = lines.where(IS_RECORD)
+    return found, _leading_blocks(found, rows)
 
-    def best_type(name: str) -> str:
-        fits = {kind: f"count(TRY_CAST({name} AS {kind})) = count({name})" for kind in ("INT", "BIGINT", "DOUBLE")}
-        fits["DOUBLE"] += f" AND NOT bool_or({name} RLIKE {literal('^[-+]?[0-9]{16}|[dfDF]$')})"
-        cases = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in fits.items())
-        return f"CASE WHEN count({name}) = 0 THEN 'STRING' {cases} ELSE 'STRING' END"
 
-    kinds = frame.selectExpr(*(best_type(quoted(name)) for name in text)).first() if text else ()
-    return derive(frame, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in zip(text, kinds, strict=True)})
+def _leading_blocks(lines: DataFrame, count: int) -> list[Row]:
+    """The blocks that hold the first ``count`` lines, in order. None is empty, so they are at most as many."""
+    leading = aggregate(lines, _BLOCK, {"size": "count(*)"}).orderBy(*_BLOCK).limit(count)
+    placed = derive(leading, {"through": f"sum(size) {over([], ', '.join(_BLOCK))}"})
+    return sorted(placed.where(f"through - size < {count}").collect(), key=lambda block: block.through)

@@ -78,18 +78,18 @@ class RandomOrder:
     def cut_several(self, cuts: Mapping[str, Lengths]) -> DataFrame:
         """``cut`` for several output columns at the cost of one."""
         starts = {
-            output: {label: list(accumulate(lengths[label])) for label in self.sizes} for output, lengths in cuts.items()
+            (output, label): list(accumulate(lengths[label])) if self.sizes[label] else []
+            for output, lengths in cuts.items()
+            for label in (0, 1)
         }
-        positions = {(label, at) for by_class in starts.values() for label, ats in by_class.items() for at in ats}
-        reaches = self._reaching({(label, at) for label, at in positions if 0 < at < self.sizes[label]})
+        inner = {(label, at) for (_, label), ats in starts.items() for at in ats if 0 < at < self.sizes[label]}
+        reaches = self._reaching(inner)
 
-        def part(label: int, ats: Sequence[int]) -> str:
-            return " + ".join([str(ats.count(0)), *(f"INT({reaches[label, at]})" for at in ats if (label, at) in reaches)])
+        def part(output: str, label: int) -> str:
+            passed = [f"INT({reaches[label, at]})" for at in starts[output, label] if (label, at) in reaches]
+            return " + ".join([str(starts[output, label].count(0)), *passed])
 
-        parts = {
-            output: f"IF(_class = 0, {part(0, by_class.get(0, []))}, {part(1, by_class.get(1, []))})"
-            for output, by_class in starts.items()
-        }
+        parts = {output: f"IF(_class = 0, {part(output, 0)}, {part(output, 1)})" for output in cuts}
         return derive(self._rows, parts).drop(*self._point)
 
     def _points(self, condition: str) -> DataFrame:

@@ -174,7 +174,8 @@ def holdout_balance(log: DataFrame, predictions: DataFrame, roles: ColumnRoles =
     The rest is the whole log minus the test set, so the log is not repeated for every model.
     """
     classes = aggregate(labelled(log, roles.label), [roles.key], {"_class": f"max({quoted(roles.label)})"})
-    tested = predictions.select("model_name", quoted(roles.key)).distinct().join(classes, roles.key, "left")
+    predicted = predictions.select("model_name", quoted(roles.key)).distinct()
+    tested = predicted.join(classes.hint("merge"), roles.key, "left")
     counts = "struct(count_if(_class = 1) AS positives, count_if(_class = 0) AS negatives)"
     per_model = aggregate(tested, ["model_name"], {"test": counts})
     splits = per_model.withColumn("log", classes.selectExpr(counts).scalar()).selectExpr(

@@ -88,8 +88,9 @@ def dominant_values(frame: DataFrame, columns: Sequence[str], share: float = 0.0
     sketches = {
         name: Sketch(f"approx_top_k_accumulate({as_text(name)}, {tracked})", "approx_top_k_combine") for name in columns
     }
+    sketches["_rows"] = Sketch("count(*)", "sum")
     # These sketches cannot be merged from nothing; with a grouping, an empty table yields no row at all.
-    summary = merged_sketches(derive(frame, {"_all": "TRUE"}), ["_all"], {**sketches, "_rows": Sketch("count(*)", "sum")})
+    summary = merged_sketches(derive(frame, {"_all": "TRUE"}), ["_all"], sketches)
     figures = {name: f"_rows, approx_top_k_estimate({quoted(name)}, {listed}) AS found" for name in columns}
     return (
         _per_column(summary, figures)

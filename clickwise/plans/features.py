@@ -39,6 +39,12 @@ def cap_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.transform(log).select("id", *ROLES.indexed)
 
 
+def capped_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What capping does to each indexed column: its values before and after, and the rows that become OTHER."""
+    cap = CardinalityCap(ROLES.indexed).fit(add_time_features(load(spark, data_dir, "impressions")))
+    return cap.effects(spark)
+
+
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the requests each column's 100 commonest training values keep, fold away or miss."""
     return coverage(*_both_logs(spark, data_dir), ROLES.indexed)

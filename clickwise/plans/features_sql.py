@@ -42,6 +42,15 @@ CAP_CARDINALITY = f"""
 SELECT id, {_wide(_CAPPED, ROLES.indexed)}
 FROM {_placed(cells(_numbered(LOG), ROLES.indexed, "id, row_no"), _LOG_RANKING)} GROUP BY id, row_no"""
 
+CAPPED_CARDINALITY = f"""
+SELECT column_name,
+    count(DISTINCT category) AS values_before,
+    count(DISTINCT {_CAPPED}) FILTER (id IS NOT NULL) AS values_after,
+    count(id) FILTER (width > 100 AND coalesce(place >= 100, true)) AS folded_rows
+FROM (SELECT unnest({list(ROLES.indexed)}) AS column_name)
+LEFT JOIN {_placed(cells(LOG, ROLES.indexed, "id"), _LOG_RANKING)} USING (column_name)
+GROUP BY column_name"""
+
 VOCABULARY_COVERAGE = f"""
 SELECT n.column_name,
     (SELECT count(*) FROM {_LOG_RANKING} r WHERE r.column_name = n.column_name) AS known_values,

@@ -1,8 +1,10 @@
 """Shaping the log for modelling: time features, types, complete rows, samples, splits and folds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.execution import run_folder
+from clickwise.execution import checkpointed, run_folder
 from clickwise.functions.calendar import TIME_COLUMNS, add_time_features
 from clickwise.jobs.common import report, split_sizes
 from clickwise.jobs.sample import stored_sample
@@ -72,3 +74,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled id assigned to one of three equally large folds with equal class shares."""
     return sampling.stratified_folds(load(spark, data_dir, "impressions").select("id", "click")).distinct()
+
+
+def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and class balance of both sets under a random and a stratified split, to show what stratifying gains."""
+    rows = checkpointed(columns.labelled(load(spark, data_dir, "impressions")).select("id", "click").distinct())
+    splits = {"random": sampling.random_split(rows), "stratified": sampling.stratified_split(rows, distinct_keys=True)}
+    both = reduce(DataFrame.union, (split.selectExpr(f"'{name}' AS method", "*") for name, split in splits.items()))
+    return sampling.class_balance(both, by=["method", "split"])

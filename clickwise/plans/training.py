@@ -36,7 +36,8 @@ def mlp_train_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete impression scored by a penalised network on the mixed features of a stratified 80%."""
     with cached(mixed_rows(load(spark, data_dir, "impressions"))) as rows:
         split = stratified_split(rows, distinct_keys=True)
-        return training.train_and_score(split, ClickClassifier(MixedFeatures(), REGULARIZED), run_folder(spark, "network"))
+        classifier = ClickClassifier(MixedFeatures(), REGULARIZED)
+        return training.train_and_score(split, classifier, run_folder(spark, "network"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,9 +100,27 @@ def split_fields(lines: DataFrame, layout: Layout = IMPRESSIONS, keep: tuple[str
     return derive(lines, {"_fields": "split(raw_line, ',')"}).selectExpr(*map(quoted, keep), *fields)
 
 
-def scan(lines: DataFrame) -> DataFrame:
-    """Every line but headers and blanks as the log's columns, all text. Nothing is rejected."""
-    return split_fields(lines.where(f"NOT {IS_SKIPPED}"), dict.fromkeys(IMPRESSIONS, "string"))
+def scan(lines: DataFrame, infer: bool = False) -> DataFrame:
+    """Every line but headers and blanks as the log's columns, all text unless ``infer``. Nothing is rejected."""
+    fields = split_fields(lines.where(f"NOT {IS_SKIPPED}"), dict.fromkeys(IMPRESSIONS, "string"))
+    return infer_types(fields) if infer else fields
+
+
+def infer_types(frame: DataFrame) -> DataFrame:
+    """Turn each text column into the first of int, bigint and double that all its values fit.
+
+    A column stays text if it is empty or if a number would lose digits, as long ids would.
+    """
+    text = [name for name, kind in frame.dtypes if kind == "string"]
+
+    def best_type(name: str) -> str:
+        fits = {kind: f"count(TRY_CAST({name} AS {kind})) = count({name})" for kind in ("INT", "BIGINT", "DOUBLE")}
+        fits["DOUBLE"] += f" AND NOT bool_or({name} RLIKE {literal('^[-+]?[0-9]{16}|[dfDF]$')})"
+        cases = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in fits.items())
+        return f"CASE WHEN count({name}) = 0 THEN 'STRING' {cases} ELSE 'STRING' END"
+
+    kinds = frame.selectExpr(*(best_type(quoted(name)) for name in text)).first() if text else ()
+    return derive(frame, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in zip(text, kinds, strict=True)})
 
 
 def records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

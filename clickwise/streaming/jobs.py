@@ -131,7 +131,9 @@ class ModelMonitor(_CountingJob):
     KEY = {"model_name": "string", "event_date": "date"}
     COUNTS = tuple(CELLS)
 
-    def start(self, predictions: DataFrame, impressions: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, predictions: DataFrame, impressions: DataFrame, interval: str | None = None
+    ) -> list[StreamingQuery]:
         guesses = predictions.where(is_binary("y_pred")).select("id", "model_name", "y_pred")
         dated = add_time_features(labelled(impressions).where(has_valid_hour()), ["event_date"])
         outcomes = without_copies(dated.select("id", "event_date", "click"), ["id"])

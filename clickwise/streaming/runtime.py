@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from clickwise.execution import parallelism, size_setting
 from clickwise.functions.sql import ddl
 from clickwise.schema import Layout
 from clickwise.sources.files import is_file
@@ -37,7 +38,11 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """A backlog is taken in batches of about one split per task, so that a stop loses little work."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = parallelism(spark) * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
 def _as_source(spark: SparkSession, path: str) -> str:
@@ -57,7 +62,8 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = pa.table(batch.select(key)).append_column("_place", pa.array(np.arange(len(batch))))
-            yield batch.take(places.group_by(key, use_threads=False).aggregate([("_place", "min")])["_place_min"].to_numpy())
+            first = places.group_by(key, use_threads=False).aggregate([("_place", "min")])["_place_min"]
+            yield batch.take(first.to_numpy())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
 

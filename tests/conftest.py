@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone whose clocks change within the logged days, to show that no result depends on it.

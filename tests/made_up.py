@@ -23,7 +23,9 @@ ARROW_TYPES = {
 HEADER = ",".join(IMPRESSIONS)
 
 ODD_TEXT = ["", " ", "OTHER", "null", "AB", "ab", "ab ", 'a,"b"', "it's", "a\\b", "${x}", "señal", "señal", "📱", "～"]
-ODD_HOURS = [None, "", "0", "10100", "23022900", "24022923", "23032424", "230324001", " 2303240", "2303240\n", "2303241０"]
+ODD_HOURS = [
+    None, "", "0", "10100", "23022900", "24022923", "23032424", "230324001", " 2303240", "2303240\n", "2303241０",
+]
 MODEL_NAMES = ["wide", "Wide", "otoño v.2/a=b", "no scores", "one class", "unjudged"]
 
 

@@ -84,3 +84,10 @@ def network_inputs(encoder: FeatureEncoder, frame: DataFrame) -> tuple[list[str]
 def largest_task_share(frame: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     return frame.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts(normalize=True).max()
+
+
+def longest_generated_method(executed: DataFrame) -> int:
+    """The bytes of the longest method among the fused stages of a query that has run."""
+    debug = executed.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debug.codegenStringSeq(executed._jdf.queryExecution().executedPlan())
+    return max((stages.apply(stage)._3().maxMethodCodeSize() for stage in range(stages.size())), default=0)

@@ -38,7 +38,8 @@ def test_capping_breaks_ties_by_value_and_gives_null_no_place(spark):
 
 def test_indexing_by_frequency(spark):
     indexer = CategoryIndexer(["x"]).fit(values(spark, "c", "c", "a", "b", None))
-    assert_rows(indexer.transform(values(spark, "c", "a", "b", None, "z")), zip(["c", "a", "b", None, "z"], [0, 1, 2, 3, 3]))
+    expected = {"c": 0, "a": 1, "b": 2, None: 3, "z": 3}
+    assert_rows(indexer.transform(values(spark, *expected)), expected.items())
 
 
 def test_rare_and_unseen_values_share_an_indicator_if_there_is_one(spark):
@@ -56,7 +57,10 @@ def test_target_encoding_by_hand(spark):
     assert_rows(encoded, [("a", 0.5, 4), ("b", 11 / 38, 4), ("c", 1.0, 2), ("z", 0.5, 0)])
 
 
-@pytest.mark.parametrize(("convention", "expected"), [("sample", [(2**-0.5, 0.0), (3 * 2**-0.5, 0.0)]), ("population", [(1.0, 5.0), (3.0, 5.0)])])
+@pytest.mark.parametrize(
+    ("convention", "expected"),
+    [("sample", [(2**-0.5, 0.0), (3 * 2**-0.5, 0.0)]), ("population", [(1.0, 5.0), (3.0, 5.0)])],
+)
 def test_scaling_conventions(spark, convention, expected):
     frame = small_table(spark, [(1, 5), (3, 5)], "x int, flat int")
     assert_rows(DeviationScaler(["x", "flat"], convention).fit(frame).transform(frame).drop("x", "flat"), expected)
@@ -127,6 +131,18 @@ def test_networks_see_the_same_numbers_as_the_vectors_hold(spark, odd_dir):
         np.testing.assert_array_equal(network_inputs(encoder, requests)[1], vectors_of(encoder.transform(requests)))
 
 
+def test_target_rates_are_the_same_whether_they_are_carried_or_joined(spark, odd_dir, monkeypatch):
+    rows = mixed_rows(load(spark, odd_dir, "impressions")).selectExpr("*", "pmod(hash(id), 3) AS part").checkpoint()
+    encoder = MixedFeatures(fold="part", folds=3).fit(rows)
+    carried = encoder.for_training_rows()
+    expected = network_inputs(carried, rows)[1]
+    np.testing.assert_array_equal(vectors_of(carried.transform(rows)), expected)
+    monkeypatch.setattr("clickwise.encoding.lookup.MAX_FETCHED_BYTES", 0)
+    joined = encoder.for_training_rows()
+    np.testing.assert_array_equal(network_inputs(joined, rows)[1], expected)
+    assert ["Join" in physical_plan(each.with_inputs(rows)) for each in (carried, joined)] == [False, True]
+
+
 def test_stages_are_saved_and_loaded_inside_a_spark_pipeline(spark, odd_dir, tmp_path):
     rows = mixed_rows(load(spark, odd_dir, "impressions"))
     stages = [CardinalityCap(["c14"], 5), CategoryIndexer(["c14", "app_category"]), MixedFeatures()]

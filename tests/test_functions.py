@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -39,6 +40,18 @@ def test_integer_codes_are_padded(spark):
     assert features_of(spark, [9010100], "int")[9010100].event_timestamp == datetime(2009, 1, 1)
 
 
+def test_exactly_the_real_dates_and_hours_are_valid(spark):
+    def moment(year, month, day, hour):
+        try:
+            return datetime(2000 + year, month, day, hour)
+        except ValueError:
+            return None
+
+    parts = [*product(range(100), range(14), range(33), [5]), *product([23], [3], [4], range(100))]
+    expected = {"".join(f"{part:02}" for part in code): moment(*code) for code in parts}
+    assert {code: row.event_timestamp for code, row in features_of(spark, expected).items()} == expected
+
+
 def test_invalid_codes_give_nulls_and_zero_flags(spark):
     codes = ["14139900", "14102124", "14022900", "141021001", "1410210\n", "+4102100", "1410210０", "", None]
     for row in features_of(spark, codes).values():
@@ -60,7 +73,8 @@ def test_quoted_names(spark):
 @pytest.mark.parametrize("decimals", [1, 4])
 def test_fixed_decimals_follow_the_binary_value(spark, decimals):
     values = [halves / (2 * 10**decimals) for halves in range(-30, 3000)] + [1250.45, 0.03125, math.pi * 1e9]
-    shown = small_table(spark, [(value,) for value in values], "x double").selectExpr("x", fixed_decimals("x", decimals))
+    numbers = small_table(spark, [(value,) for value in values], "x double")
+    shown = numbers.selectExpr("x", fixed_decimals("x", decimals))
     assert [(value, text) for value, text in shown.collect() if text != f"{value:.{decimals}f}"] == []
 
 
@@ -71,6 +85,7 @@ def test_plain_decimal_has_no_exponent(spark):
 
 def test_rates_from_counts(spark):
     schema = "true_negative long, false_positive long, false_negative long, true_positive long"
-    usual, never_positive = derive(small_table(spark, [(164945, 1094, 32397, 1563), (5, 0, 0, 0)], schema), RATES).collect()
+    counts = small_table(spark, [(164945, 1094, 32397, 1563), (5, 0, 0, 0)], schema)
+    usual, never_positive = derive(counts, RATES).collect()
     assert [round(usual[name], 4) for name in RATES] == [0.8325, 0.5883, 0.046, 0.0854]
     assert [never_positive[name] for name in RATES] == [1, 0, 0, 0]

@@ -9,6 +9,7 @@ from clickwise.errors import InputError
 from clickwise.jobs.comparison import write_comparison
 from clickwise.jobs.ingest import ImpressionTable, ingest_files
 from clickwise.jobs.sample import stored_sample
+from clickwise.models.saved import load_model
 from clickwise.plans import ingestion_sql, preparation
 from clickwise.plans.shared_sql import LOG, LOG_COLUMNS, RECORDS
 from clickwise.sources.incremental import IncrementalTable
@@ -118,7 +119,8 @@ def test_scoring_a_gzip_log_reports_its_rows(spark, small_dir, tmp_path):
 def test_the_comparison_has_curves_of_just_the_models_with_an_area(spark, odd_dir, tmp_path):
     table = write_comparison(*load_all(spark, odd_dir, "stored_predictions", "model_metrics"), str(tmp_path))
     curves, timings = (spark.read.parquet(str(tmp_path / name)) for name in ("roc_curves", "timings"))
-    assert rows_of(curves.select("model_name").distinct()) == rows_of(table.where("judged_rows > 0 AND roc_auc >= 0").select("model_name"))
+    with_area = table.where("judged_rows > 0 AND roc_auc >= 0")
+    assert rows_of(curves.select("model_name").distinct()) == rows_of(with_area.select("model_name"))
     assert timings.count() == 2 * table.count()
 
 
@@ -126,3 +128,21 @@ def test_the_command_line_explains_a_missing_input(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["profile", str(tmp_path / "absent"), str(tmp_path / "out")])
     assert "There is no input at" in capsys.readouterr().err
+
+
+def test_a_refreshed_model_can_score_and_the_old_one_is_protected(spark, odd_dir, tmp_path):
+    log, refreshed = table_path(odd_dir, "impressions"), str(tmp_path / "refreshed")
+    main(["refresh", log, odd_dir, refreshed, "--steps", "2"])
+    requests = load(spark, odd_dir, "ad_requests")
+    before, after = (rows_of(load_model(spark, folder).transform(requests)) for folder in (odd_dir, refreshed))
+    assert len(before) == len(after) and before != after
+    with pytest.raises(SystemExit):
+        main(["refresh", log, odd_dir, odd_dir])
+
+
+def test_any_named_query_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
+    main(["query", "log_quarantine", small_dir, "--output", str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), small_dir, ingestion_sql.LOG_QUARANTINE)
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "The click rate in each hour of the day" in capsys.readouterr().out

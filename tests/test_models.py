@@ -27,9 +27,9 @@ SMALL = NetworkSpec(hidden_layers=(8,), step_size=0.05, max_iter=6, batch_size=6
 
 def toy_rows(spark, start, count):
     """A label that needs a hidden layer: mostly 1 if exactly one of ``a`` and ``b`` is 1."""
-    draws = spark.range(start, start + count).selectExpr(
-        "id", *(f"pmod(hash(id, '{name}'), {size}) AS {name}" for name, size in {"a": 2, "b": 2, "x": 9, "noise": 3000}.items())
-    )
+    sizes = {"a": 2, "b": 2, "x": 9, "noise": 3000}
+    columns = [f"pmod(hash(id, '{name}'), {size}) AS {name}" for name, size in sizes.items()]
+    draws = spark.range(start, start + count).selectExpr("id", *columns)
     return draws.selectExpr("*", "INT((a != b) != (pmod(hash(id), 10) = 0)) AS click")
 
 
@@ -98,6 +98,15 @@ def test_early_stopping_keeps_the_best_epoch(prepared, metric):
         assert loss == pytest.approx(min(fit.validation_scores), abs=1e-5)
 
 
+def test_no_fold_trains_on_its_own_rows(rows):
+    folds = classifier.Folds(rows, IndexedFeatures(TOY), 3)
+    for fold in range(3):
+        training_set, tested = folds.training_set(without=fold), folds.rows_of(fold).toPandas()
+        trained = training_set.rows.toPandas()
+        assert sorted([*trained.id, *tested.id]) == list(range(4000)) and len(trained) == training_set.size
+        assert len(tested) in (1333, 1334) and abs(trained[training.HELD_BACK].sum() - len(trained) / 10) <= 2
+
+
 def test_many_shards_are_added_up_in_a_tree(spark, rows, monkeypatch):
     monkeypatch.setattr(training, "MAX_SHARD_ROWS", 200)
     monkeypatch.setattr("clickwise.models.blocks.TREE_FAN_IN", 5)
@@ -119,7 +128,8 @@ def test_losing_the_cached_rows_between_epochs_changes_nothing(prepared, monkeyp
 
 def test_sparks_own_solver_is_fitted_once_for_all_step_sizes(spark, rows):
     prepared = TrainingSet.prepare(rows, IndexedFeatures(TOY))
-    [fit] = prepared.fit(grid(replace(SIGMOID, hidden_layers=(5, 3), solver="l-bfgs", max_iter=8), step_size=[0.1, 0.01]))
+    spec = replace(SIGMOID, hidden_layers=(5, 3), solver="l-bfgs", max_iter=8)
+    [fit] = prepared.fit(grid(spec, step_size=[0.1, 0.01]))
     assert len(fit.specs) == 2
     vectors = prepared.encoder.transform(rows)
     direct = MultilayerPerceptronClassifier(labelCol="click", layers=[3, 5, 3, 2], maxIter=8, seed=42).fit(vectors)
@@ -210,7 +220,8 @@ def test_descent_equals_finite_differences_on_the_listed_weights(spark, odd_dir)
         assert step[1:] == pytest.approx((loss(weights), scores(weights).mean(), np.linalg.norm(weights)), rel=1e-7)
     assert len(history) == 4
     for network, expected in ((refreshed, weights), (original, table.weight)):
-        np.testing.assert_allclose(network.table(spark).orderBy("layer", "unit", "origin").toPandas().weight, expected, atol=1e-7)
+        stored = network.table(spark).orderBy("layer", "unit", "origin").toPandas()
+        np.testing.assert_allclose(stored.weight, expected, atol=1e-7)
 
 
 def test_refreshing_on_an_empty_log_reports_no_step(spark, empty_dir):

@@ -4,21 +4,29 @@ import importlib
 
 import pytest
 
-from tests.support import assert_matches_sql
+from clickwise.plans.catalog import named_queries
+from tests.support import assert_matches_sql, longest_generated_method, physical_plan
 
-AREAS = ("ingestion", "preparation", "profiling", "features", "training", "evaluation", "explanation", "streams")
+# The JVM leaves longer methods to its interpreter.
+COMPILED_METHOD_BYTES = 8000
 
 
 def stated_queries():
-    for area in AREAS:
-        queries, statements = (importlib.import_module(f"clickwise.plans.{area}{end}") for end in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in named_queries().items():
+        if sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
+
+
+def assert_scalable(executed):
+    plan = physical_plan(executed)
+    assert [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan] == []
+    assert longest_generated_method(executed) <= COMPILED_METHOD_BYTES
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 def test_query_matches_sql(spark, request, tables, query, sql):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, sql)
+    assert_scalable(result)

@@ -11,7 +11,7 @@ from clickwise.operators import sampling
 from clickwise.operators.random_order import RandomOrder
 from clickwise.plans import preparation
 from clickwise.sources.tables import load
-from tests.support import fetch, physical_plan, rows_of
+from tests.support import assert_rows, fetch, physical_plan, rows_of
 
 SAMPLERS = {
     "stratified sample": lambda log: sampling.stratified_sample(log, 100),
@@ -66,7 +66,8 @@ def test_approx_stratified_sample(spark, data_dir):
 
 
 def test_fixed_size_sample(spark, data_dir):
-    population, sample = distinct_rows(data_dir, labelled=False), preparation.fixed_size_sample(spark, data_dir).collect()
+    population = distinct_rows(data_dir, labelled=False)
+    sample = preparation.fixed_size_sample(spark, data_dir).collect()
     assert len(sample) == min(1500, len(population))
     assert_distinct_log_rows(spark, data_dir, sample)
     assert_unbiased(population, [row.id for row in sample], len(sample) / len(population))
@@ -88,6 +89,16 @@ def test_random_split_keeps_every_row_and_copies_together(spark, data_dir):
     assert_unbiased(distinct_rows(data_dir, labelled=False), split.id[split.split == "test"], 0.2)
 
 
+def test_split_balance_describes_the_two_splits(spark, odd_dir):
+    expected = []
+    for method, query in (("random", preparation.random_split), ("stratified", preparation.stratified_split)):
+        rows = query(spark, odd_dir).toPandas().drop_duplicates().query("click in (0, 1)")
+        for split, clicks in rows.groupby("split").click:
+            size, positives = len(clicks), int(clicks.sum())
+            expected.append((method, split, size, positives, size - positives, positives / size, size / positives - 1))
+    assert_rows(preparation.split_balance(spark, odd_dir), expected)
+
+
 def test_stratified_folds(spark, data_dir):
     folds = preparation.stratified_folds(spark, data_dir).toPandas()
     assert sorted(folds.id) == sorted(distinct_rows(data_dir).id)
@@ -110,6 +121,15 @@ def test_cuts_found_over_several_passes_equal_those_of_a_sort(spark, monkeypatch
     assert list(parts.sort_values(["click", "draw"]).part) == [1] * 300 + [2] + [3] * 556 + [0] * 100 + [1] * 43
 
 
+def test_cuts_are_exact_although_hashes_collide(spark, monkeypatch):
+    def coarse_draw(key, seed, purpose):
+        return random_draw(key, seed, purpose) + ("" if purpose.endswith("ties") else " % 3")
+
+    monkeypatch.setattr("clickwise.operators.random_order.random_draw", coarse_draw)
+    parts = RandomOrder(spark.range(500), "id", None, 1, "test").cut({0: [7, 250]}, "part")
+    assert Counter(row.part for row in parts.collect()) == {0: 7, 1: 250, 2: 243}
+
+
 def test_a_split_does_not_shuffle_the_rows(spark, small_dir):
     assert "Exchange" not in physical_plan(sampling.stratified_split(load(spark, small_dir, "impressions")))
 
@@ -121,7 +141,8 @@ def test_a_rare_class_is_represented(spark):
 
 
 def test_a_sample_keeps_the_label_and_never_exceeds_its_input(spark):
-    sample = sampling.stratified_sample(spark.range(30).selectExpr("id", "1 AS x", "id % 2 AS click"), 99, columns=["x"])
+    rows = spark.range(30).selectExpr("id", "1 AS x", "id % 2 AS click")
+    sample = sampling.stratified_sample(rows, 99, columns=["x"])
     assert sample.columns == ["x", "click"] and sample.count() == 30
 
 

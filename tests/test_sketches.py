@@ -14,6 +14,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def merge_in_two_levels(monkeypatch):
+    monkeypatch.setattr("clickwise.operators.sketches.MERGE_FAN_IN", 2)
+
+
 @pytest.fixture
 def exact(data_dir):
     with database(data_dir) as connection:
@@ -33,14 +38,16 @@ def test_approx_quartiles(spark, data_dir, exact):
     assert len(rows) == 39
     for name, percent, count, estimate in rows:
         values = f"SELECT {name}::DOUBLE AS v FROM {'stored_predictions' if name == 'y_score' else 'impressions'}"
-        ranks = f"SELECT count(*), count(*) FILTER (v < $1), count(*) FILTER (v <= $1) FROM ({values}) WHERE NOT isnan(v)"
+        counts = "count(*), count(*) FILTER (v < $1), count(*) FILTER (v <= $1)"
+        ranks = f"SELECT {counts} FROM ({values}) WHERE NOT isnan(v)"
         [(size, below, through)] = exact(ranks, estimate)
         assert count == size and (through > below if size else estimate is None)
         assert below <= (percent / 100 + 0.001) * size + 1 and through >= (percent / 100 - 0.001) * size - 1
 
 
 def test_approx_top_categories(spark, data_dir, exact):
-    rows, [(size,)] = profiling.approx_top_categories(spark, data_dir).collect(), exact("SELECT count(*) FROM impressions")
+    rows = profiling.approx_top_categories(spark, data_dir).collect()
+    [(size,)] = exact("SELECT count(*) FROM impressions")
     for column in profiling.SKEWED_COLUMNS:
         true = dict(exact(f"SELECT {column}, count(*) FROM impressions WHERE {column} IS NOT NULL GROUP BY ALL"))
         found = {row.category: row.approx_rows for row in rows if row.column_name == column}

@@ -9,11 +9,11 @@ import pytest
 
 from clickwise.errors import InputError
 from clickwise.functions.sql import aggregate, ddl
-from clickwise.operators.log_quality import infer_types, preview
+from clickwise.operators.log_quality import preview
 from clickwise.schema import IMPRESSIONS, TABLES
 from clickwise.sources.files import read_note, write_note
 from clickwise.sources.incremental import IncrementalTable
-from clickwise.sources.log_files import list_files, read_lines, scan
+from clickwise.sources.log_files import infer_types, list_files, read_lines, scan
 from clickwise.sources.predictions import read_predictions, write_predictions
 from clickwise.sources.tables import load, read_csv, read_table, small_table, write_csv
 from tests.made_up import HEADER, impression, line
@@ -23,7 +23,8 @@ from tests.support import assert_rows, largest_task_share, rows_of
 @pytest.fixture
 def delivered(tmp_path):
     (tmp_path / "a+1 %41.csv").write_text("\n".join([HEADER, line(impression(1, id="007")), "", "1,2", HEADER]))
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n{line(impression(2, c14=None))},extra\r\n".encode()))
+    too_wide = f"{HEADER}\r\n{line(impression(2, c14=None))},extra\r\n"
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(too_wide.encode()))
     os.utime(tmp_path / "b.csv.gz", (0, 86400))
     return str(tmp_path)
 
@@ -33,6 +34,10 @@ def test_lenient_scan_reads_plain_and_gzip_files_alike(spark, delivered):
     assert_rows(scanned, [("007", "0", "1", "1"), ("1", "2", None, None), ("2", "0", None, "1")])
 
 
+def test_the_scan_can_infer_types(spark, delivered):
+    assert dict(scan(read_lines(spark, delivered), infer=True).dtypes).items() >= {("c14", "int"), ("app_id", "string")}
+
+
 def test_files_are_listed_and_chosen_by_their_exact_name(spark, delivered):
     listed = dict(list_files(spark, delivered).collect())
     assert listed.keys() == {"a+1 %41.csv", "b.csv.gz"} and listed["b.csv.gz"] == datetime(1970, 1, 2)
@@ -59,6 +64,12 @@ def test_a_short_preview_is_the_start_of_a_long_one(spark, odd_dir):
     assert rows_of(preview(lines, 131)) == rows_of(preview(lines).where("row_no <= 131"))
 
 
+def test_a_preview_looks_further_if_the_first_files_are_mostly_malformed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Made up for the test: not a record.\n" * 50 + line(impression(1)))
+    (tmp_path / "b.csv").write_text("\n".join(line(impression(number)) for number in range(2, 9)))
+    assert_rows(preview(read_lines(spark, str(tmp_path)), 3, columns=["id"]), [(1, "1"), (2, "2"), (3, "3")])
+
+
 def test_inferred_types_lose_nothing(spark):
     rows = [("1", "3000000000", "1.5", "18446744073709551615", "1234567f", None), (None, "1", "2", "1", "1", None)]
     inferred = infer_types(small_table(spark, rows, ", ".join(f"c{n} string" for n in range(6))))
@@ -136,7 +147,8 @@ def large_gzip(tmp_path, setting, monkeypatch):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("clickwise.sources.text.LINES_PER_BLOCK", 20)
     lines = [HEADER.upper(), *(line(impression(number, c14=None)) for number in range(1, 3000)), ""]
-    (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\n".join([*lines, line(impression(3000, app_id='"a,""b"'))]).encode()))
+    lines.append(line(impression(3000, app_id='"a,""b"')))
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     (tmp_path / "small.csv").write_text(f"{HEADER}\n{line(impression(0))}")
     return str(tmp_path)
 

@@ -4,9 +4,11 @@ import gzip
 
 import pytest
 
+from clickwise.cli import main
 from clickwise.models.saved import load_model
 from clickwise.plans import ingestion_sql, streams_sql
 from clickwise.schema import TABLES
+from clickwise.sources.tables import table_path
 from clickwise.streaming.jobs import HourlyClickRates, LogIngest, ModelMonitor, RequestScoring, TargetLookup
 from clickwise.streaming.runtime import await_all, read_line_stream, read_stream
 from tests import made_up
@@ -48,10 +50,11 @@ def test_pieces_restarts_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp
 def test_a_running_job_picks_up_plain_and_gzip_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     inbox, job, before = tmp_path / "inbox", LogIngest(spark, str(tmp_path / "job")), spark.conf.getAll
     first, second = (made_up.line(made_up.impression(number)) for number in (1, 2))
+    files = {"a.csv": f"{first}\noops".encode(), "b.csv.gz": gzip.compress(f"{first}\n{second}".encode())}
     inbox.mkdir()
     queries = job.start(read_line_stream(spark, str(inbox), files_per_batch=1), interval="100 milliseconds")
     try:
-        for name, content in {"a.csv": f"{first}\noops".encode(), "b.csv.gz": gzip.compress(f"{first}\n{second}".encode())}.items():
+        for name, content in files.items():
             (tmp_path / name).write_bytes(content)
             (tmp_path / name).rename(inbox / name)
         for query in queries:
@@ -62,3 +65,10 @@ def test_a_running_job_picks_up_plain_and_gzip_files_and_leaves_the_session_as_i
     assert_rows(job.read().select("id"), [("1",), ("2",)])
     assert_rows(job.quarantine(), [("a.csv", "oops", "bad_width")])
     assert spark.conf.getAll == before
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, odd_dir, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2k")
+    main(["stream-encoding", table_path(odd_dir, "impressions"), str(tmp_path)])
+    assert len(list(tmp_path.glob("checkpoints/counts/commits/[0-9]*"))) == 3
+    assert_matches_sql(TargetLookup(spark, str(tmp_path)).read(), odd_dir, streams_sql.STREAM_TARGET_ENCODING)

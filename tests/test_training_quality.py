@@ -28,7 +28,8 @@ def complete(usable):
 
 
 def yardstick(train, test):
-    return auc(test.click, test.site_category.map(train.groupby("site_category").click.mean()).fillna(train.click.mean()))
+    rates = train.groupby("site_category").click.mean()
+    return auc(test.click, test.site_category.map(rates).fillna(train.click.mean()))
 
 
 def lead(scored, population, score="score"):
@@ -77,7 +78,7 @@ def test_cross_validated_search(spark, medium_dir, complete):
 @pytest.mark.parametrize("search", [training.full_log_training, training.holdout_grid_search])
 def test_holdout_searches(spark, medium_dir, usable, search):
     table = search(spark, medium_dir).toPandas()
-    ranked = table.sort_values(["roc_auc", "hidden_width", "max_iter", "step_size"], ascending=[False, True, True, True])
+    ranked = table.assign(loss=-table.roc_auc).sort_values(["loss", "hidden_width", "max_iter", "step_size"])
     assert list(ranked.auc_rank) == list(range(1, 13)) and (table.usable_rows == len(usable)).all()
     assert table[list(CONFUSION_COUNTS)].sum(axis=1).nunique() == 1
     assert (table.training_seconds > 0).all() and (table.prediction_seconds > 0).all()
