@@ -47,7 +47,7 @@ def profile(spark: SparkSession, log: str, output: str) -> None:
 
 def sample(spark: SparkSession, log: str, output: str, *, size: int = 1_000_000) -> None:
     """Store a stratified training sample, unless a usable one is there already."""
-    stored_sample(spark, log, output, size)
+    stored_sample(spark, log, f"{output}/sample", size)
 
 
 def study(spark: SparkSession, settings: str, *, stage: str | None = None) -> DataFrame | None:
@@ -113,11 +113,11 @@ def stream_monitor(
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run a named query on a folder of standard tables, and optionally store its result as Parquet."""
+    """Run a named query on a folder of standard tables, and optionally store its result in the output folder."""
     if name not in named_queries():
         raise InputError(f"There is no query {name!r}; 'query --help' lists them")
     result = named_queries()[name](spark, data_dir)
-    return write_parquet(result, output) if output else result
+    return write_parquet(result, f"{output}/{name}") if output else result
 
 
 BATCH_JOBS = (ingest, merge, profile, sample, study, score, explain, refresh, compare)

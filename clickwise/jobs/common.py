@@ -20,10 +20,18 @@ logger = logging.getLogger("clickwise")
 METRICS_LAYOUT = {**TABLES["model_metrics"], **dict.fromkeys(CONFUSION_COUNTS, "bigint")}
 
 
+def parquet_log(spark: SparkSession, path: str) -> str:
+    """Where the impression log at ``path`` is as Parquet. CSV is first converted into the shared folder."""
+    if holds_parquet(spark, path):
+        return path
+    converted = run_folder(spark, "log")
+    write_parquet(read_table(spark, path, IMPRESSIONS), converted)
+    return converted
+
+
 def open_log(spark: SparkSession, path: str) -> DataFrame:
-    """An impression log for a job that reads it repeatedly. CSV is converted to Parquet once."""
-    log = read_table(spark, path, IMPRESSIONS)
-    return log if holds_parquet(spark, path) else write_parquet(log, run_folder(spark, "log"))
+    """An impression log for a job that reads it repeatedly, and so should not parse text each time."""
+    return read_table(spark, parquet_log(spark, path), IMPRESSIONS)
 
 
 def report(spark: SparkSession, folder: str, **figures: Any) -> None:

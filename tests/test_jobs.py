@@ -142,7 +142,8 @@ def test_a_refreshed_model_can_score_and_the_old_one_is_protected(spark, odd_dir
 
 def test_any_named_query_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
     main(["query", "log_quarantine", small_dir, "--output", str(tmp_path / "out")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), small_dir, ingestion_sql.LOG_QUARANTINE)
+    stored = spark.read.parquet(str(tmp_path / "out" / "log_quarantine"))
+    assert_matches_sql(stored, small_dir, ingestion_sql.LOG_QUARANTINE)
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "The click rate in each hour of the day" in capsys.readouterr().out
