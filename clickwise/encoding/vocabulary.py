@@ -1,11 +1,13 @@
 """The most frequent values of columns: a bounded list, however many values there are."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clickwise.execution import cached
+from clickwise.execution import cached, concurrently
 from clickwise.functions.sql import aggregate, literals
 from clickwise.operators.counts import value_counts
 from clickwise.operators.ordering import top_rows
@@ -23,24 +25,25 @@ class Vocabulary:
     rows: int
 
 
-def fit_vocabularies(
-    frame: DataFrame, columns: Sequence[str], limit: int, order: str = BY_FREQUENCY
-) -> dict[str, Vocabulary]:
-    """The first ``limit`` values of each column under ``order``, from one pass over ``frame``."""
+def leading_values(counts: DataFrame, limit: int, order: str) -> dict[str, dict[str | None, int]]:
+    """Each column's first ``limit`` values under ``order``, with their rows, from a table of value counts."""
+    found = top_rows(counts, ["column_name"], order, limit, "place").collect()
+    leading = defaultdict(dict)
+    for row in sorted(found, key=lambda row: row.place):
+        leading[row.column_name][row.category] = row.row_count
+    return leading
+
+
+def fit_vocabularies(frame: DataFrame, columns: Sequence[str], limit: int) -> dict[str, Vocabulary]:
+    """The ``limit`` most frequent values of each column, from one pass over ``frame``."""
     if not columns:
         return {}
     with cached(value_counts(frame, columns)) as counts:
-        leading = top_rows(counts, ["column_name"], order, limit, "place")
-        totals = aggregate(counts, ["column_name"], {"row_count": "sum(row_count)", "n_unique": "count(category)"})
-        found = leading.unionByName(totals, allowMissingColumns=True).collect()
-    vocabularies = {name: Vocabulary({}, 0, 0) for name in columns}
-    for row in sorted(found, key=lambda row: row["place"] or 0):
-        vocabulary = vocabularies[row["column_name"]]
-        if row["place"] is None:
-            vocabulary.distinct, vocabulary.rows = row["n_unique"], row["row_count"]
-        else:
-            vocabulary.counts[row["category"]] = row["row_count"]
-    return vocabularies
+        sizes = aggregate(counts, ["column_name"], {"n_unique": "count(category)", "row_count": "sum(row_count)"})
+        reads = [partial(leading_values, counts, limit, BY_FREQUENCY), sizes.collect]
+        leading, measured = concurrently(frame.sparkSession, reads)
+    totals = {name: (distinct, rows) for name, distinct, rows in measured}
+    return {name: Vocabulary(leading[name], *totals.get(name, (0, 0))) for name in columns}
 
 
 def coverage(training: DataFrame, new: DataFrame, columns: Sequence[str], keep: int = 100) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from clickwise.jobs.common import write_tables
 from clickwise.schema import IMPRESSIONS
 from clickwise.sources.incremental import IncrementalTable
 from clickwise.sources.log_files import list_files, malformed, read_lines, records
-from clickwise.sources.tables import small_table
+from clickwise.sources.tables import small_table, write_parquet
 
 MAX_FILES_PER_RUN = 10_000
 
@@ -86,9 +87,9 @@ class ImpressionTable:
         lines = read_lines(self.spark, source, file_names)
         listed = small_table(self.spark, [(name,) for name in file_names], "file_name string").coalesce(1)
         notes = {"files": listed, "quarantine": malformed(lines)}
-        write_tables(self.spark, self.path, {f"{name}/run={run}": table for name, table in notes.items()})
+        writes = [partial(write_parquet, table, f"{self.path}/{name}/run={run}") for name, table in notes.items()]
         history = {"versions": "1L", "lowest_click": "click", "highest_click": "click"}
-        self._rows.update(run, _latest_per_id(derive(records(lines, keep=tuple(_PRECEDENCE)), history)))
+        self._rows.update(run, _latest_per_id(derive(records(lines, keep=tuple(_PRECEDENCE)), history)), writes)
 
     def _committed(self, name: str, schema: str) -> DataFrame:
         schema, version = f"{schema}, run int", self._rows.version()

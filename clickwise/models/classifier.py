@@ -90,7 +90,8 @@ class Folds:
         size = sum(size for fold, size in enumerate(self.sizes) if fold != without)
         if not size:
             raise InputError("There are no labelled rows to train on")
-        rows = self._rows if without is None else self._rows.where(f"_test_fold != {without}")
+        # Inside an array the number stays out of the generated code, which all folds can then share.
+        rows = self._rows.where(f"NOT array_contains(array({-1 if without is None else without}), _test_fold)")
         rows = derive(rows, {"_fold": f"_tenth % {CROSS_FIT_FOLDS}", HELD_BACK: "_tenth % 10 = 0"})
         encoder = self.features.with_folds("_fold", CROSS_FIT_FOLDS).fit(rows)
         return TrainingSet(rows, size, encoder, self.features.roles, self.seed)

@@ -1,19 +1,23 @@
 """A keyed Parquet table that takes updates without being rewritten each time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwise.execution import concurrently
 from clickwise.functions.sql import ddl
 from clickwise.schema import Layout
-from clickwise.sources.files import is_complete
+from clickwise.sources.files import exists, write_note
 from clickwise.sources.tables import small_table
 
 # Every 8th update absorbs the 7 before it, every 64th the 63 before it, and so on. A row is thus rewritten
 # a logarithmic number of times, and a reader opens a logarithmic number of folders.
 FAN_IN = 8
 
+_COMMITTED = "_COMMITTED"
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -33,25 +37,26 @@ class IncrementalTable:
         """The number of the last finished update; 0 for a table that is still empty."""
         finished, step = 0, 1
         while step:
-            if is_complete(self.spark, self._folder(finished + step)):
+            if self._is_committed(finished + step):
                 finished, step = finished + step, step * 2
             else:
                 step //= 2
         return finished
 
-    def update(self, number: int, changes: DataFrame) -> bool:
+    def update(self, number: int, changes: DataFrame, alongside: Sequence[Callable[[], object]] = ()) -> bool:
         """Store ``changes``, one row per key, as update ``number``; False if that update exists already.
 
-        Numbers count from 1 without gaps.
+        Numbers count from 1 without gaps. The writes ``alongside`` run at the same time, and the update
+        takes effect only once they have finished too.
         """
-        if is_complete(self.spark, self._folder(number)):
+        if self._is_committed(number):
             return False
         rows = changes.select(*self.layout)
         absorbed = _covering(number - 1, after=number - _span(number))
         if absorbed:
             rows = self.merge(rows.unionByName(self._read(absorbed))).select(*self.layout)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(number), mode="overwrite")
+        concurrently(self.spark, [partial(rows.write.parquet, self._folder(number), mode="overwrite"), *alongside])
+        write_note(self.spark, f"{self._folder(number)}/{_COMMITTED}", {})
         return True
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -71,6 +76,9 @@ class IncrementalTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/update-{number:09d}"
 
+    def _is_committed(self, number: int) -> bool:
+        return exists(self.spark, f"{self._folder(number)}/{_COMMITTED}")
+
     def _read(self, numbers: list[int]) -> DataFrame:
         return self.spark.read.schema(ddl(self.layout)).parquet(*map(self._folder, numbers))
 

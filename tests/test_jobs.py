@@ -12,7 +12,6 @@ from clickwise.jobs.sample import stored_sample
 from clickwise.models.saved import load_model
 from clickwise.plans import ingestion_sql, preparation
 from clickwise.plans.shared_sql import LOG, LOG_COLUMNS, RECORDS
-from clickwise.sources.incremental import IncrementalTable
 from clickwise.sources.tables import load, load_all, table_path
 from tests import made_up
 from tests.support import assert_matches_sql, rows_of
@@ -57,7 +56,7 @@ def test_merging_survives_any_order_a_stop_and_a_rerun(spark, odd_dir, deliverie
 
     deliver(tmp_path / "inbox", deliveries, names[:3])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(IncrementalTable, "update", stop)
+        patch.setattr("clickwise.sources.incremental.write_note", stop)
         table.merge_new_files(source)
     assert (rows_of(table.read()), rows_of(table.quarantine())) == before
 

@@ -136,7 +136,7 @@ def test_incremental_table_merges_compacts_and_ignores_unfinished_updates(spark,
     assert_rows(table.read(version=3), [(0, 2), (1, 4)])
     assert [int(folder[-9:]) for folder in table.superseded_folders()] == [1, 2, 3, 5]
 
-    (tmp_path / "update-000000007" / "_SUCCESS").unlink()
+    (tmp_path / "update-000000007" / "_COMMITTED").unlink()
     assert_rows(table.read(), [(0, 12), (1, 9)])
 
 
