@@ -22,7 +22,7 @@ MAX_WINDOW_ROWS = 200_000
 # One band of one group. The group's columns are packed into a struct, in which null equals null.
 CELL = ["_band", "_group"]
 
-_ROWS_BEFORE = "UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_BEFORE = "UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def top_rows(frame: DataFrame, by: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
@@ -81,10 +81,10 @@ def running(banded: DataFrame, order: str, columns: Sequence[str], how: str = "s
     per_band = aggregate(banded, CELL, {name: f"{how}({name})" for name in columns})
     carried = per_band.selectExpr(
         *CELL,
-        *(f"{how}({name}) {over(['_group'], '_band', _ROWS_BEFORE)} AS {name}_before" for name in columns),
+        *(f"{how}({name}) {over(['_group'], '_band', ROWS_BEFORE)} AS {name}_before" for name in columns),
         *(f"{how}({name}) {over(['_group'])} AS {name}_total" for name in columns),
     )
-    within_band = over(CELL, order, _ROWS_BEFORE)
+    within_band = over(CELL, order, ROWS_BEFORE)
     return derive(
         banded.join(carried, CELL),
         {f"{name}_before": combine.format(f"{name}_before", f"{how}({name}) {within_band}") for name in columns},

@@ -9,9 +9,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from clickwise.functions.metrics import is_binary
 from clickwise.functions.sql import aggregate, derive, over, quoted
-from clickwise.operators.ordering import CELL, even_edges, in_bands, quantile_edges, running
+from clickwise.operators.ordering import CELL, ROWS_BEFORE, even_edges, in_bands, quantile_edges
 from clickwise.operators.sketches import count_of, merged_sketches, quantile_sketch, quantiles_of
 
 BY_MODEL = ("model_name",)
@@ -20,6 +19,7 @@ BY_MODEL = ("model_name",)
 # the hardware.
 SCORE_DECIMALS = 9
 
+_CLASSES = ("_positives", "_negatives")
 _FALLING = "threshold DESC"
 _ROWS_THROUGH = "UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -50,7 +50,7 @@ def _merge_steps(steps: DataFrame, by: Sequence[str], order: str, also: Sequence
     """Merge consecutive stretches of a curve, adding up ``_wins``: pairs in which the positive is ahead."""
     ahead = f"sum(_positives) {over(by, order, _ROWS_THROUGH)} - _positives"
     credited = derive(steps, {"_wins": f"_wins + DOUBLE(_negatives) * ({ahead})"})
-    return aggregate(credited, by, {name: f"sum({name})" for name in ("_positives", "_negatives", "_wins", *also)})
+    return aggregate(credited, by, {name: f"sum({name})" for name in (*_CLASSES, "_wins", *also)})
 
 
 _TIES_COUNT_HALF = {"_wins": "DOUBLE(_positives) * _negatives / 2"}
@@ -94,40 +94,54 @@ def scored_classes(actual: str = "y_true", score: str = "y_score") -> dict[str,
     }
 
 
-def _scored(predictions: DataFrame, actual: str, score: str) -> DataFrame:
-    return predictions.where(f"{is_binary(actual)} AND {_threshold(score)} IS NOT NULL")
-
-
-def _with_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Turn running counts into the points of a curve, and put the origin before each curve's first."""
-    point = """struct(
-        _listed_before + 1 AS point_no, threshold,
-        _positives_before + _positives AS true_positive, _negatives_before + _negatives AS false_positive)"""
-    origin = "struct(0L AS point_no, DOUBLE(NULL) AS threshold, 0L AS true_positive, 0L AS false_positive)"
-    listed = points.where("_listed = 1").selectExpr(
-        *map(quoted, by),
-        "_positives_total",
-        "_negatives_total",
-        f"inline(IF(_listed_before = 0, array({origin}, {point}), array({point})))",
+def _walk_bands(steps: DataFrame) -> DataFrame:
+    """What each step's own band can tell: its place, the counts so far, and whether the next step is alike."""
+    within, so_far = over(CELL, _FALLING), over(CELL, _FALLING, _ROWS_THROUGH)
+    walked = steps.selectExpr(
+        *CELL,
+        "threshold",
+        *_CLASSES,
+        f"row_number() {within} AS _place",
+        f"sum(_positives) {so_far} AS _true",
+        f"sum(_negatives) {so_far} AS _false",
+        f"lead(_positives) {within} IS NULL AS _is_last",
+        f"_positives <=> lead(_positives) {within} AND _negatives <=> lead(_negatives) {within} AS _repeats",
     )
-    rates = {
-        "tpr": "try_divide(true_positive, _positives_total)",
-        "fpr": "try_divide(false_positive, _negatives_total)",
+    return walked.selectExpr("*", f"_place - sum(INT(_repeats)) {so_far} AS _corner_no")
+
+
+def _link_bands(walked: DataFrame) -> DataFrame:
+    """One row per band with what its steps need to know about the group's other bands."""
+    own = {
+        **{name: f"sum({name})" for name in _CLASSES},
+        **{f"_first{name}": f"max(IF(_place = 1, {name}, NULL))" for name in _CLASSES},
+        **{f"_last{name}": f"max(IF(_is_last, {name}, NULL))" for name in _CLASSES},
+        "_wins": "sum(_negatives * (_true - _positives / 2))",
+        "_steps": "count(*)",
+        "_corners": "count_if(NOT _repeats)",
+        "_first_repeats": "bool_or(_place = 1 AND _repeats)",
+    }
+    ordered, whole, earlier = over(["_group"], "_band"), over(["_group"]), over(["_group"], "_band", ROWS_BEFORE)
+    neighbours = {
+        "_last_repeats": " AND ".join(f"_last{name} <=> lead(_first{name}) {ordered}" for name in _CLASSES),
+        **{f"{name}_before": f"coalesce(sum({name}) {earlier}, 0)" for name in (*_CLASSES, "_steps")},
     }
-    return derive(listed, rates).drop("_positives_total", "_negatives_total")
+    return derive(aggregate(walked, CELL, own), neighbours).selectExpr(
+        *CELL,
+        *neighbours,
+        *(f"sum({name}) {whole} AS {name}_total" for name in _CLASSES),
+        f"sum(_wins + DOUBLE(_negatives) * _positives_before) {whole} AS _wins_total",
+        f"coalesce(sum(_corners - INT(_last_repeats)) {earlier}, 0) AS _corners_before",
+        f"first(IF(_steps = 1, _last_repeats, _first_repeats)) {ordered} AS _top_repeats",
+    )
 
 
-def _mark_corners(steps: DataFrame) -> DataFrame:
-    """Set ``_listed`` to 0 for inner scores whose step equals the next one, across bands too."""
-    step = "struct(_positives, _negatives)"
-    bands = over(["_group"], "_band")
-    neighbours = aggregate(steps, CELL, {"_first": f"max_by({step}, threshold)"}).selectExpr(
-        *CELL, f"lead(_first) {bands} AS _next_band", f"row_number() {bands} = 1 AS _top_band"
-    )
-    within = over(CELL, _FALLING)
-    is_highest = f"_top_band AND row_number() {within} = 1"
-    repeats = f"{step} <=> coalesce(lead({step}) {within}, _next_band)"
-    return derive(steps.join(neighbours, CELL), {"_listed": f"INT({is_highest} OR NOT ({repeats}))"})
+def _numbered_points(linked: DataFrame, thin: bool) -> DataFrame:
+    if not thin:
+        return linked.selectExpr("*", "_steps_before + _place AS point_no")
+    is_top = "_steps_before + _place = 1"
+    corners = linked.where(f"{is_top} OR NOT IF(_is_last, _last_repeats, _repeats)")
+    return corners.selectExpr("*", f"IF({is_top}, 1, _corners_before + _corner_no + INT(_top_repeats)) AS point_no")
 
 
 def roc_curve(
@@ -136,15 +150,26 @@ def roc_curve(
     actual: str = "y_true",
     score: str = "y_score",
     thin: bool = False,
-    edges: Sequence[float] | None = None,
+    with_area: bool = False,
 ) -> DataFrame:
     """Each group's origin, ``point_no`` 0, and then one point per distinct score from the highest down.
 
-    ``thin`` leaves out a point in the middle of two equal steps, which changes neither shape nor area.
+    ``thin`` keeps only the corners, leaving out a point in the middle of two equal steps unless it is the
+    highest; that changes neither shape nor area. ``with_area`` repeats ``roc_auc`` on every point.
     """
-    steps = _score_counts(_scored(predictions, actual, score), by, actual, score, edges=edges)
-    marked = _mark_corners(steps) if thin else derive(steps, {"_listed": "1"})
-    return _with_origin(running(marked, _FALLING, ["_positives", "_negatives", "_listed"]), by)
+    walked = _walk_bands(_score_counts(predictions, by, actual, score).where("_positives + _negatives > 0"))
+    numbered = _numbered_points(walked.join(_link_bands(walked), CELL), thin)
+    point = """struct(point_no, threshold,
+        _positives_before + _true AS true_positive, _negatives_before + _false AS false_positive)"""
+    origin = "struct(0L AS point_no, DOUBLE(NULL) AS threshold, 0L AS true_positive, 0L AS false_positive)"
+    points = numbered.selectExpr("*", f"explode(IF(point_no = 1, array({origin}, {point}), array({point}))) AS point")
+    return points.selectExpr(
+        *(f"_group.{quoted(name)}" for name in by),
+        "point.*",
+        "try_divide(point.true_positive, _positives_total) AS tpr",
+        "try_divide(point.false_positive, _negatives_total) AS fpr",
+        *(["try_divide(_wins_total, DOUBLE(_positives_total) * _negatives_total) AS roc_auc"] if with_area else []),
+    )
 
 
 def approx_roc_auc(

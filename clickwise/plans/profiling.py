@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.execution import concurrently, run_folder
-from clickwise.functions.calendar import add_time_features
+from clickwise.functions.calendar import LABELLED_TIME_FEATURES, add_time_features
 from clickwise.jobs import profile
 from clickwise.operators import profiling, sketches, statistics
 from clickwise.operators.counts import log_counts, value_counts
@@ -73,7 +73,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, click rate, kinds of columns and missing cells of the log with its time features."""
-    return profile.headline_figures(_log(spark, data_dir))
+    return profiling.dataset_summary(add_time_features(_log(spark, data_dir), LABELLED_TIME_FEATURES))
 
 
 def ctr_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from clickwise.cli import main
 from clickwise.errors import InputError
 from clickwise.jobs.comparison import write_comparison
 from clickwise.jobs.ingest import ImpressionTable, ingest_files
+from clickwise.jobs.profile import profile_log
 from clickwise.jobs.sample import stored_sample
 from clickwise.models.saved import load_model
-from clickwise.plans import ingestion_sql, preparation
+from clickwise.plans import ingestion_sql, preparation, profiling_sql
 from clickwise.plans.shared_sql import LOG, LOG_COLUMNS, RECORDS
 from clickwise.sources.tables import load, load_all, table_path
 from tests import made_up
@@ -109,6 +110,21 @@ def test_profile_of_a_gzip_log_writes_every_table(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "summary")).first().row_count == log.count()
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_the_further_tables_of_a_profile_match_sql(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    profile_log(spark, table_path(data_dir, "impressions"), str(tmp_path))
+    statements = {
+        "summary": profiling_sql.DATASET_SUMMARY,
+        "numeric_statistics": profiling_sql.DESCRIBE_NUMERIC_COLUMNS,
+        "histograms": profiling_sql.NUMERIC_HISTOGRAMS,
+        "correlations": profiling_sql.CORRELATION_MATRIX,
+        "top_volume_ctr": profiling_sql.TOP_VOLUME_CTR,
+    }
+    for name, sql in statements.items():
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), data_dir, sql)
+
+
 def test_scoring_a_gzip_log_reports_its_rows(spark, small_dir, tmp_path):
     requests = load(spark, small_dir, "ad_requests")
     main(["score", as_gzip_csv(requests, tmp_path / "requests"), small_dir, str(tmp_path / "out")])

@@ -1,7 +1,9 @@
+import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures
@@ -126,6 +128,20 @@ def test_losing_the_cached_rows_between_epochs_changes_nothing(prepared, monkeyp
     np.testing.assert_array_equal(recomputed.network.parameters, unbroken.network.parameters)
 
 
+def test_a_worker_that_dies_in_every_pass_changes_nothing(prepared, monkeypatch):
+    [unbroken], one_pass = prepared.fit([SMALL]), training._pass
+
+    def dying_pass(work, centre, seed, shard, blocks):
+        sums = one_pass(work, centre, seed, shard, blocks)
+        if shard == 3 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return sums
+
+    monkeypatch.setattr(training, "_pass", dying_pass)
+    [retried] = prepared.fit([SMALL])
+    np.testing.assert_array_equal(retried.network.parameters, unbroken.network.parameters)
+
+
 def test_sparks_own_solver_is_fitted_once_for_all_step_sizes(spark, rows):
     prepared = TrainingSet.prepare(rows, IndexedFeatures(TOY))
     spec = replace(SIGMOID, hidden_layers=(5, 3), solver="l-bfgs", max_iter=8)
