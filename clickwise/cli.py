@@ -151,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show the first rows of its result if it has one."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")

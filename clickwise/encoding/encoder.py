@@ -52,11 +52,13 @@ class FeatureEncoder(FittedStage):
         return names_of(self.layout())
 
     def with_inputs(self, frame: DataFrame) -> DataFrame:
+        """``frame`` with the ``input_columns`` that ``reader`` takes."""
         joined = self._joined(self._with_sources(frame))
         inputs = [f"{value} AS {_INPUT}{place}" for place, value in enumerate(raw_inputs(joined, self.layout()))]
         return joined.selectExpr(*map(quoted, frame.columns), *inputs)
 
     def reader(self) -> MatrixReader:
+        """What turns those columns into a feature matrix. Unlike the encoder, it can be sent to tasks."""
         return MatrixReader(self.layout())
 
     def _transform(self, frame: DataFrame) -> DataFrame:

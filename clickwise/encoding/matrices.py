@@ -69,6 +69,7 @@ class MatrixReader:
         return np.array([self._pack_entry(place, inputs) for place in range(len(self._layout))], np.float64)
 
     def expander(self, dtype: type) -> Expander:
+        """The second half of reading, which needs none of the long category lists."""
         tables = [None if len(slots.names) == 1 else slots.codes.astype(dtype) for slots in self._layout]
         return partial(_expand, tables)
 

@@ -44,6 +44,7 @@ class Indicators(NamedTuple):
     categories: Sequence[str | None]
 
     def as_codes(self) -> Coded:
+        """The same slots, with the rows of an identity matrix as codes."""
         return Coded(self.names, self.column, self.categories, np.eye(len(self.categories) + 1, len(self.names)))
 
 

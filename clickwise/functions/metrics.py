@@ -14,10 +14,12 @@ CELLS = {
 
 
 def is_binary(*columns: str) -> str:
+    """The condition that every one of ``columns`` is 0 or 1."""
     return " AND ".join(f"{quoted(column)} IN (0, 1)" for column in columns)
 
 
 def predicted_class(score: str, threshold: float = DECISION_THRESHOLD) -> str:
+    """1 for a score strictly above the threshold, else 0."""
     return f"INT({quoted(score)} > {literal(float(threshold))})"
 
 

@@ -45,6 +45,7 @@ def literals(values: Iterable[str | int | float | None]) -> str:
 
 
 def ddl(layout: Layout) -> str:
+    """A layout as the schema text that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in layout.items())
 
 
@@ -54,6 +55,7 @@ def nan_as_null(column: str, kind: str = "double") -> str:
 
 
 def is_finite(column: str) -> str:
+    """False for NaN too, which Spark orders above infinity."""
     return f"abs({quoted(column)}) < DOUBLE('inf')"
 
 

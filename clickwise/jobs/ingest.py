@@ -62,9 +62,11 @@ class ImpressionTable:
         return self._rows.read().selectExpr(*IMPRESSIONS, "file_name", "versions", changed)
 
     def applied_files(self) -> DataFrame:
+        """The name of every merged file, with the ``run`` that merged it."""
         return self._committed("files", "file_name string")
 
     def quarantine(self) -> DataFrame:
+        """The malformed lines of the merged files, with the reason for each."""
         return self._committed("quarantine", "file_name string, raw_line string, reason string")
 
     def merge_new_files(self, source: str, runs: int = 1) -> int:

@@ -52,8 +52,9 @@ class Network:
         return self._forward(inputs)[1]
 
     def scores(self, inputs: np.ndarray) -> np.ndarray:
-        """Each row's probability of a click."""
-        return np.exp(-np.logaddexp(0, -self.log_odds(inputs)))
+        """Each row's probability of a click; NaN for a row with a missing input."""
+        with np.errstate(invalid="ignore"):
+            return np.exp(-np.logaddexp(0, -self.log_odds(inputs)))
 
     def gradient(
         self, inputs: np.ndarray, clicks: np.ndarray, rows: np.ndarray | int = 1

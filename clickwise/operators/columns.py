@@ -78,6 +78,8 @@ def mixed_rows(log: DataFrame, roles: ColumnRoles = ROLES, distinct: bool = True
 
 
 class NarrowType(NamedTuple):
+    """A column's smallest type, and the extremes that it has to hold."""
+
     column_name: str
     narrow_type: str
     min_value: float | None

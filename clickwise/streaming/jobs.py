@@ -66,6 +66,7 @@ class LogIngest(_StreamJob):
         ]
 
     def read(self) -> DataFrame:
+        """The distinct records so far."""
         return self._appended("impressions", ddl(IMPRESSIONS))
 
     def quarantine(self) -> DataFrame:
@@ -81,6 +82,7 @@ class RequestScoring(_StreamJob):
         return [self._append(predictions, "predictions", interval)]
 
     def read(self) -> DataFrame:
+        """The predictions so far."""
         return self._appended("predictions", "id string, event_timestamp timestamp_ntz, score double, prediction int")
 
 
@@ -99,6 +101,7 @@ class HourlyClickRates(_CountingJob):
         return aggregate(batch, list(self.KEY), counts)
 
     def read(self) -> DataFrame:
+        """One row per hour and position so far, with its ``ctr``."""
         return derive(self._table().read(), {"ctr": "try_divide(positives, volume)"})
 
 
@@ -120,6 +123,7 @@ class TargetLookup(_CountingJob):
         return per_category(batch, self.roles.target_encoded, counts)
 
     def read(self) -> DataFrame:
+        """One row per category so far, with its ``encoded`` value."""
         counts = self._table().read()
         rated = counts.withColumn("prior", counts.selectExpr("try_divide(sum(positives), sum(row_count))").scalar())
         return derive(rated, {"encoded": smoothed_rate("row_count", "positives", "prior")}).drop("prior")
@@ -143,4 +147,5 @@ class ModelMonitor(_CountingJob):
         return aggregate(batch, list(self.KEY), confusion_counts(actual="click"))
 
     def read(self) -> DataFrame:
+        """One row per model and date so far, with accuracy, precision and recall."""
         return derive(self._table().read(), RATES).drop("f1")

@@ -101,6 +101,6 @@ def test_a_csv_log_is_converted_once_for_all_stages(spark, small_dir, tmp_path,
     log.write.csv(str(tmp_path / "log"), header=True, escape='"', compression="gzip")
     monkeypatch.setattr(study_module, "profile_log", lambda _, source, output: opened.append(source))
     monkeypatch.setattr(study_module, "train_on_full_log", lambda _, settings: opened.append(settings.log))
-    settings = Settings(str(tmp_path / "log"), str(tmp_path / "study"), overlap_stages=False)
+    settings = Settings(str(tmp_path / "log"), str(tmp_path / "study"))
     assert Study(spark, settings).run(["profile", "full"]) == ["profile", "full"]
     assert opened[0] == opened[1] and spark.read.parquet(opened[0]).count() == log.count()
