@@ -1,14 +1,13 @@
 """Sources, sinks and deduplication that the streaming jobs share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from clickwise.execution import parallelism, size_setting
+from clickwise.execution import default_settings, parallelism, size_setting
 from clickwise.functions.sql import ddl
 from clickwise.schema import Layout
 from clickwise.sources.files import is_file
@@ -92,23 +91,11 @@ def merge_into(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_settings(spark):
+    # A query copies the session's settings when it starts, so they need to hold only that long.
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
