@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from clickwise.functions.metrics import CELLS, RATES, confusion_counts, is_binary
 from clickwise.functions.sql import aggregate, derive, literals, nan_as_null, over, quoted
 from clickwise.operators.ordering import quantile_edges, top_rows
-from clickwise.operators.roc import BY_MODEL, fresh_roc_auc, roc_auc
+from clickwise.operators.roc import BY_MODEL, SCORE_DECIMALS, fresh_roc_auc, roc_auc
 
 ERROR_TYPES = ("fp", "fn")
 
@@ -129,7 +129,7 @@ def segment_metrics(predictions: DataFrame, log: DataFrame, segment: str) -> Dat
 def period_metrics(predictions: DataFrame, period: str) -> DataFrame:
     """Confusion counts, click rate, mean score and ROC AUC of freshly scored rows in each ``period``."""
     sums = {**confusion_counts(), "row_count": "count(*)", "score_sum": "sum(y_score)"}
-    measured = fresh_roc_auc(predictions, [period], also=sums)
+    measured = fresh_roc_auc(predictions, [period], also=sums, decimals=SCORE_DECIMALS)
     return measured.selectExpr(
         quoted(period),
         *CELLS,

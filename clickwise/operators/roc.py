@@ -15,8 +15,8 @@ from clickwise.operators.sketches import count_of, merged_sketches, quantile_ske
 
 BY_MODEL = ("model_name",)
 
-# Freshly computed scores that agree to this many decimals count as tied: beyond that they may differ with
-# the hardware.
+# Reports on a saved model count scores that agree to this many decimals as tied: beyond that they may differ
+# with the hardware.
 SCORE_DECIMALS = 9
 
 _CLASSES = ("_positives", "_negatives")
@@ -77,13 +77,17 @@ def roc_auc(
     return groups.selectExpr(*map(quoted, [*by, *also]), f"{_AREA} AS roc_auc")
 
 
-def fresh_roc_auc(predictions: DataFrame, by: Sequence[str], also: Mapping[str, str] | None = None) -> DataFrame:
-    """``roc_auc`` of probabilities that are computed on the fly, which are thus read only once.
+def fresh_roc_auc(
+    predictions: DataFrame, by: Sequence[str], also: Mapping[str, str] | None = None, decimals: int | None = None
+) -> DataFrame:
+    """``roc_auc`` of probabilities that are computed on the fly. Equally wide bands let them be read only once.
 
-    Rounded to ``SCORE_DECIMALS``, they have few enough values for equally wide bands.
+    The scores are compared exactly, or rounded to ``decimals``.
     """
-    rounded = derive(predictions, {"_rounded": f"rint(y_score * 1e{SCORE_DECIMALS}) / 1e{SCORE_DECIMALS}"})
-    return roc_auc(rounded, by, score="_rounded", also=also, edges=even_edges(predictions.sparkSession))
+    if decimals is not None:
+        predictions = derive(predictions, {"_rounded": f"rint(y_score * 1e{decimals}) / 1e{decimals}"})
+    score = "y_score" if decimals is None else "_rounded"
+    return roc_auc(predictions, by, score=score, also=also, edges=even_edges(predictions.sparkSession))
 
 
 def scored_classes(actual: str = "y_true", score: str = "y_score") -> dict[str, str]:
