@@ -1,6 +1,6 @@
 """Per-category tables of any size, and joining them onto heavily skewed rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -63,7 +63,8 @@ class CategoryLookup:
         small = self._fitting_broadcast(frame.sparkSession, columns)
         large = {name: keys[name] for name in columns if name not in small}
         joined = frame.drop(*outputs.values())
-        for name, hot in _hot_keys(frame, large).items():
+        hot_keys = self._once_hot_keys(key, large) if frame.isStreaming else _hot_keys(frame, large)
+        for name, hot in hot_keys.items():
             joined = _salted_join(joined, entries([name]), keys[name], hot).withColumnRenamed("_entry", outputs[name])
         shared = F.broadcast(entries(small)) if small else None
         for place, name in enumerate(small):
@@ -71,6 +72,15 @@ class CategoryLookup:
             joined = joined.join(side, F.expr(f"{keys[name]} = _key{place}"), "left")
         return joined.drop(*(f"_key{place}" for place in range(len(small))))
 
+    def _once_hot_keys(self, key: str, columns: Iterable[str]) -> dict[str, list[str]]:
+        """A stream cannot be measured, so it is taken to resemble the rows that the lookup has counted, if any."""
+        hot: dict[str, list[str]] = {name: [] for name in columns}
+        for name in hot if "row_count" in self.table.columns else ():
+            counted = only(self.table, [name])
+            least = counted.selectExpr(f"{HOT_SHARE} * sum(row_count)").scalar()
+            hot[name] = [value for (value,) in counted.where(F.col("row_count") > least).selectExpr(key).collect()]
+        return hot
+
     def _fitting_broadcast(self, spark: SparkSession, columns: Sequence[str]) -> list[str]:
         room, chosen = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold"), []
         for name in sorted(columns, key=lambda name: self.sizes.get(name, 0)):
@@ -83,7 +93,7 @@ class CategoryLookup:
 def _hot_keys(frame: DataFrame, keys: Mapping[str, str]) -> dict[str, list[str]]:
     """The dominant values of each key expression among the rows to be joined; at most a thousand each."""
     hot: dict[str, list[str]] = {name: [] for name in keys}
-    if keys and not frame.isStreaming:
+    if keys:
         keyed = frame.selectExpr(*(f"{key} AS {quoted(name)}" for name, key in keys.items()))
         for name, value, _ in dominant_values(keyed, list(keys), HOT_SHARE, HOT_SHARE / 2).collect():
             hot[name].append(value)
