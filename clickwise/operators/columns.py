@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from clickwise.functions.calendar import TIME_COLUMNS, add_time_features, has_valid_hour, source_columns
 from clickwise.functions.metrics import is_binary
 from clickwise.functions.sql import derive, is_finite, literal, nan_as_null, quoted
+from clickwise.operators.copies import thin_copies
 from clickwise.operators.counts import column_types
 from clickwise.schema import FLOAT_TYPES, INTEGER_TYPES, ROLES, ColumnRoles
 
@@ -55,26 +56,38 @@ def complete_cases(log: DataFrame, columns: Sequence[str], hour: str = "hour") -
 
 
 def _model_rows(
-    log: DataFrame, features: Sequence[str], required: Sequence[str], roles: ColumnRoles, distinct: bool
+    log: DataFrame,
+    features: Sequence[str],
+    required: Sequence[str],
+    roles: ColumnRoles,
+    distinct: bool,
+    shards: int | None,
 ) -> DataFrame:
     label = present(log, [roles.label])
     rows = complete_cases(labelled(log, roles.label) if label else log, required, roles.hour)
     rows = rows.select(*map(quoted, source_columns([roles.key, *label, *features], roles.hour)))
+    if shards:
+        rows = (thin_copies(rows, [roles.key]) if distinct else rows).repartition(shards, quoted(roles.key))
     return add_time_features(rows.distinct() if distinct else rows, features, roles.hour)
 
 
-def indexed_rows(log: DataFrame, roles: ColumnRoles = ROLES, distinct: bool = True) -> DataFrame:
+def indexed_rows(
+    log: DataFrame, roles: ColumnRoles = ROLES, distinct: bool = True, shards: int | None = None
+) -> DataFrame:
     """Key, label and indexed feature set of the rows that have all numeric features.
 
-    A log with a label column yields only its labelled rows. Categories may be null.
+    A log with a label column yields only its labelled rows. Categories may be null. Given the ``shards`` of a
+    network's spec, one shuffle both removes the copies and deals the rows out for its training.
     """
-    return _model_rows(log, roles.indexed + roles.numeric, roles.numeric, roles, distinct)
+    return _model_rows(log, roles.indexed + roles.numeric, roles.numeric, roles, distinct, shards)
 
 
-def mixed_rows(log: DataFrame, roles: ColumnRoles = ROLES, distinct: bool = True) -> DataFrame:
+def mixed_rows(
+    log: DataFrame, roles: ColumnRoles = ROLES, distinct: bool = True, shards: int | None = None
+) -> DataFrame:
     """Key, label and mixed feature set of the rows in which none of them is missing."""
     features = roles.target_encoded + roles.one_hot + roles.numeric
-    return _model_rows(log, features, features, roles, distinct)
+    return _model_rows(log, features, features, roles, distinct, shards)
 
 
 class NarrowType(NamedTuple):
