@@ -11,8 +11,9 @@ from clickwise.execution import concurrently, run_folder
 from clickwise.functions.sql import ddl, literal
 from clickwise.models.classifier import ClickModel
 from clickwise.operators.sampling import class_balance
-from clickwise.schema import CONFUSION_COUNTS, IMPRESSIONS, TABLES
+from clickwise.schema import CONFUSION_COUNTS, TABLES
 from clickwise.sources.files import holds_parquet, write_note
+from clickwise.sources.log_files import FEED, LineFormat, malformed, read_lines, records, refuse_foreign_headers
 from clickwise.sources.tables import read_csv, read_table, write_figures, write_parquet
 
 logger = logging.getLogger("clickwise")
@@ -20,18 +21,23 @@ logger = logging.getLogger("clickwise")
 METRICS_LAYOUT = {**TABLES["model_metrics"], **dict.fromkeys(CONFUSION_COUNTS, "bigint")}
 
 
-def parquet_log(spark: SparkSession, path: str) -> str:
-    """Where the impression log at ``path`` is as Parquet. CSV is first converted into the shared folder."""
+def parquet_log(spark: SparkSession, path: str, form: LineFormat = FEED) -> str:
+    """Where the log at ``path`` is as Parquet.
+
+    CSV is first validated into the shared folder, and a warning tells where its malformed lines were set aside.
+    """
     if holds_parquet(spark, path):
         return path
-    converted = run_folder(spark, "log")
-    write_parquet(read_table(spark, path, IMPRESSIONS), converted)
-    return converted
+    folder, lines = run_folder(spark, "log"), refuse_foreign_headers(read_lines(spark, path), form)
+    stored = write_tables(spark, folder, {"rows": records(lines, form=form), "quarantine": malformed(lines, form=form)})
+    if rejected := stored["quarantine"].count():
+        logger.warning("%d malformed line(s) of %s are in %s/quarantine", rejected, path, folder)
+    return f"{folder}/rows"
 
 
-def open_log(spark: SparkSession, path: str) -> DataFrame:
-    """An impression log for a job that reads it repeatedly, and so should not parse text each time."""
-    return read_table(spark, parquet_log(spark, path), IMPRESSIONS)
+def open_log(spark: SparkSession, path: str, form: LineFormat = FEED) -> DataFrame:
+    """A log for a job that reads it repeatedly, and so should not parse text each time."""
+    return read_table(spark, parquet_log(spark, path, form), form.layout)
 
 
 def report(spark: SparkSession, folder: str, **figures: Any) -> None:

@@ -7,12 +7,12 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.execution import checkpointed
+from clickwise.execution import cached, checkpointed
 from clickwise.functions.sql import aggregate, derive, names
 from clickwise.jobs.common import write_tables
 from clickwise.schema import IMPRESSIONS
 from clickwise.sources.incremental import IncrementalTable
-from clickwise.sources.log_files import list_files, malformed, read_lines, records
+from clickwise.sources.log_files import FEED, LineFormat, list_files, malformed, read_lines, records, with_status
 from clickwise.sources.tables import small_table, write_parquet
 
 MAX_FILES_PER_RUN = 10_000
@@ -22,14 +22,14 @@ _PRECEDENCE = {"received_at": "timestamp_ntz", "file_name": "string", "line_no":
 _HISTORY = {"versions": "bigint", "lowest_click": "tinyint", "highest_click": "tinyint"}
 
 
-def ingest_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+def ingest_files(spark: SparkSession, source: str, output: str, form: LineFormat = FEED) -> DataFrame:
     """Load all files at ``source``, replacing ``impressions`` and ``quarantine`` in ``output``.
 
     Every line is skipped, accepted or quarantined. Returns the accepted rows as stored, each with the
     name of its file.
     """
     lines = read_lines(spark, source)
-    tables = {"impressions": records(lines, keep=("file_name",)), "quarantine": malformed(lines)}
+    tables = {"impressions": records(lines, ["file_name"], form), "quarantine": malformed(lines, form=form)}
     return write_tables(spark, output, tables)["impressions"]
 
 
@@ -54,7 +54,8 @@ class ImpressionTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._rows = IncrementalTable(spark, f"{path}/rows", {**IMPRESSIONS, **_PRECEDENCE, **_HISTORY}, _latest_per_id)
+        layout = {**IMPRESSIONS, **_PRECEDENCE, **_HISTORY}
+        self._rows = IncrementalTable(spark, f"{path}/rows", layout, _latest_per_id, bucketed_by="id")
 
     def read(self) -> DataFrame:
         """One row per id with its winning file, its number of records and whether their clicks differ."""
@@ -86,12 +87,12 @@ class ImpressionTable:
 
     def _apply(self, source: str, file_names: Sequence[str]) -> None:
         run = self._rows.version() + 1
-        lines = read_lines(self.spark, source, file_names)
         listed = small_table(self.spark, [(name,) for name in file_names], "file_name string").coalesce(1)
-        notes = {"files": listed, "quarantine": malformed(lines)}
-        writes = [partial(write_parquet, table, f"{self.path}/{name}/run={run}") for name, table in notes.items()]
         history = {"versions": "1L", "lowest_click": "click", "highest_click": "click"}
-        self._rows.update(run, _latest_per_id(derive(records(lines, keep=tuple(_PRECEDENCE)), history)), writes)
+        with cached(with_status(read_lines(self.spark, source, file_names))) as lines:
+            notes = {"files": listed, "quarantine": malformed(lines)}
+            writes = [partial(write_parquet, table, f"{self.path}/{name}/run={run}") for name, table in notes.items()]
+            self._rows.update(run, _latest_per_id(derive(records(lines, keep=tuple(_PRECEDENCE)), history)), writes)
 
     def _committed(self, name: str, schema: str) -> DataFrame:
         schema, version = f"{schema}, run int", self._rows.version()

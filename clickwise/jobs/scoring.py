@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.execution import timed
-from clickwise.jobs.common import report
+from clickwise.jobs.common import open_log, report
 from clickwise.models.saved import load_model
 from clickwise.schema import REQUESTS
-from clickwise.sources.tables import read_table, write_parquet
+from clickwise.sources.log_files import LineFormat
+from clickwise.sources.tables import write_parquet
 
 
 def score_requests(spark: SparkSession, source: str, model_folder: str, output: str) -> DataFrame:
@@ -16,7 +17,7 @@ def score_requests(spark: SparkSession, source: str, model_folder: str, output:
 
     Requests are Parquet, or plain or gzip CSV. The report has the rows scored and the seconds taken.
     """
-    scored = load_model(spark, model_folder).transform(read_table(spark, source, REQUESTS))
+    scored = load_model(spark, model_folder).transform(open_log(spark, source, LineFormat(REQUESTS)))
     stored, seconds = timed(partial(write_parquet, scored.select("id", "score", "prediction"), f"{output}/predictions"))
     report(spark, output, rows_scored=stored.count(), seconds=seconds)
     return stored

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickwise.execution import checkpointed
 from clickwise.functions.calendar import has_valid_hour
 from clickwise.functions.sql import aggregate, derive, literal, over
+from clickwise.operators.columns import narrow_types
 from clickwise.schema import IMPRESSIONS, Layout
-from clickwise.sources.log_files import IS_RECORD, STATUS, STATUSES, split_fields
+from clickwise.sources.log_files import FEED, STATUSES
 from clickwise.sources.tables import small_table
 from clickwise.sources.text import LINES_PER_BLOCK
 
@@ -27,8 +29,8 @@ def file_quality(lines: DataFrame) -> DataFrame:
         **{status: f"count_if(status = '{status}')" for status in STATUSES},
         "invalid_hours": f"count_if(status = 'accepted' AND NOT {has_valid_hour('hour')})",
     }
-    per_file = aggregate(derive(lines, {"status": STATUS, "hour": hour}), ["file_name"], measures)
-    ids = derive(lines.where(IS_RECORD), {"id": "substring_index(raw_line, ',', 1)"})
+    per_file = aggregate(derive(lines, {"status": FEED.status(), "hour": hour}), ["file_name"], measures)
+    ids = derive(lines.where(FEED.is_record()), {"id": "substring_index(raw_line, ',', 1)"})
     origins = aggregate(ids, ["id"], {"file_name": "min(struct(received_at, file_name)).file_name"})
     new_ids = aggregate(origins, ["file_name"], {"new_ids": "count(*)"})
     return per_file.join(new_ids, "file_name", "left").selectExpr(
@@ -37,19 +39,24 @@ def file_quality(lines: DataFrame) -> DataFrame:
 
 
 def preview(
-    lines: DataFrame, rows: int = 100_000, columns: Sequence[str] | None = None, types: Layout | None = None
+    lines: DataFrame,
+    rows: int = 100_000,
+    columns: Sequence[str] | None = None,
+    types: Layout | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """The first ``rows`` records by file name and line, typed and numbered from 1 in ``row_no``.
 
-    ``types`` overrides the types of the log's layout. Lines are counted per block first, so that only the
-    blocks which reach into the preview are validated, parsed and sorted.
+    ``types`` overrides the types of the log's layout, and ``narrow`` then gives numbers the smallest that fit.
+    Lines are counted per block first, so that only the blocks which reach into the preview are parsed and sorted.
     """
     chosen = {name: (types or {}).get(name, IMPRESSIONS.get(name, "string")) for name in columns or IMPRESSIONS}
     found, blocks = _leading_records(derive(lines, {"block": f"line_no DIV {LINES_PER_BLOCK}"}), rows)
     offsets = small_table(lines.sparkSession, blocks, "file_name string, block bigint, size bigint, through bigint")
     row_no = f"through - size + row_number() {over(_BLOCK, 'line_no')}"
     numbered = derive(found.join(F.broadcast(offsets), _BLOCK), {"row_no": row_no})
-    return split_fields(numbered.where(f"row_no <= {rows}"), chosen, keep=("row_no",))
+    first = FEED.fields(numbered.where(f"row_no <= {rows}"), chosen, keep=("row_no",))
+    return narrow_types(checkpointed(first)) if narrow else first
 
 
 def _leading_records(lines: DataFrame, rows: int) -> tuple[DataFrame, list[Row]]:
@@ -60,11 +67,12 @@ def _leading_records(lines: DataFrame, rows: int) -> tuple[DataFrame, list[Row]]
     tried = _leading_blocks(lines, 2 * rows)
     if tried and tried[-1].through >= 2 * rows:
         name, block = literal(tried[-1].file_name), tried[-1].block
-        found = lines.where(f"file_name < {name} OR (file_name = {name} AND block <= {block})").where(IS_RECORD)
+        leading = lines.where(f"file_name < {name} OR (file_name = {name} AND block <= {block})")
+        found = leading.where(FEED.is_record())
         blocks = _leading_blocks(found, rows)
         if blocks and blocks[-1].through >= rows:
             return found, blocks
-    found = lines.where(IS_RECORD)
+    found = lines.where(FEED.is_record())
     return found, _leading_blocks(found, rows)
 
 

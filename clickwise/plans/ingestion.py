@@ -22,8 +22,8 @@ def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed lines themselves with file and reason, to send back to whoever runs the feed."""
-    return malformed(load(spark, data_dir, "log_lines"))
+    """The malformed lines themselves with file, line and reason, to send back to whoever runs the feed."""
+    return malformed(load(spark, data_dir, "log_lines"), keep=["file_name", "line_no"])
 
 
 def typed_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ SELECT file_name, count(*) AS line_count, {each("count(*) FILTER (status = '{c}'
 FROM {LINES} LEFT JOIN accepted USING (file_name, line_no)
 GROUP BY file_name"""
 
-LOG_QUARANTINE = f"SELECT file_name, raw_line, status AS reason FROM {LINES} WHERE status LIKE 'bad%'"
+LOG_QUARANTINE = f"SELECT file_name, line_no, raw_line, status AS reason FROM {LINES} WHERE status LIKE 'bad%'"
+
+MALFORMED_LINES = f"SELECT * EXCLUDE (line_no) FROM ({LOG_QUARANTINE})"
 
 TYPED_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, {LOG_COLUMNS}

@@ -1,6 +1,7 @@
 """File operations through Hadoop's file systems, so that any path Spark can read will do."""
 
 import json
+from itertools import takewhile
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root to the folder that holds all that a file, folder or glob names."""
+    system, location = _resolve(spark, path)
+    names = [name for name in system.makeQualified(location).toUri().getPath().split("/") if name]
+    return len(list(takewhile(set("*?[{").isdisjoint, names))) - system.isFile(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.execution import concurrently
-from clickwise.functions.sql import ddl
+from clickwise.functions.sql import ddl, quoted
 from clickwise.schema import Layout
-from clickwise.sources.files import exists, write_note
+from clickwise.sources.buckets import default_buckets, read_buckets, write_buckets
+from clickwise.sources.files import read_note, write_note
 from clickwise.sources.tables import small_table
 
 # Every 8th update absorbs the 7 before it, every 64th the 63 before it, and so on. A row is thus rewritten
@@ -26,12 +27,16 @@ class IncrementalTable:
     ``merge`` must give the same result however its input is ordered or grouped, as sums and maxima do.
     An update becomes visible only when its write has finished, and writing the same number again changes
     nothing, so a job that stops can simply repeat its last update. There must be one writer at a time.
+
+    With ``bucketed_by``, all updates are divided alike by that column of the key, so that reading them together
+    needs no shuffle. The first update fixes the number of buckets from its session's parallelism.
     """
 
     spark: SparkSession
     path: str
     layout: Layout
     merge: Callable[[DataFrame], DataFrame]
+    bucketed_by: str | None = None
 
     def version(self) -> int:
         """The number of the last finished update; 0 for a table that is still empty."""
@@ -51,12 +56,10 @@ class IncrementalTable:
         """
         if self._is_committed(number):
             return False
-        rows = changes.select(*self.layout)
-        absorbed = _covering(number - 1, after=number - _span(number))
-        if absorbed:
-            rows = self.merge(rows.unionByName(self._read(absorbed))).select(*self.layout)
-        concurrently(self.spark, [partial(rows.write.parquet, self._folder(number), mode="overwrite"), *alongside])
-        write_note(self.spark, f"{self._folder(number)}/{_COMMITTED}", {})
+        rows, absorbed = changes.select(*self.layout), _covering(number - 1, after=number - _span(number))
+        buckets = self._buckets() if number > 1 else default_buckets(self.spark)
+        concurrently(self.spark, [partial(self._write, rows, number, absorbed, buckets), *alongside])
+        write_note(self.spark, f"{self._folder(number)}/{_COMMITTED}", {"buckets": buckets})
         return True
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -64,7 +67,7 @@ class IncrementalTable:
         numbers = _covering(self.version() if version is None else version)
         if not numbers:
             return small_table(self.spark, [], ddl(self.layout))
-        rows = self._read(numbers)
+        rows = self._read(list(map(_name, numbers)), self._buckets())
         return rows if len(numbers) == 1 else self.merge(rows).select(*self.layout)
 
     def superseded_folders(self) -> list[str]:
@@ -74,13 +77,33 @@ class IncrementalTable:
         return [self._folder(number) for number in range(1, version + 1) if number not in live]
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/update-{number:09d}"
+        return f"{self.path}/{_name(number)}"
 
     def _is_committed(self, number: int) -> bool:
-        return exists(self.spark, f"{self._folder(number)}/{_COMMITTED}")
+        return read_note(self.spark, f"{self._folder(number)}/{_COMMITTED}") is not None
+
+    def _buckets(self) -> int:
+        return read_note(self.spark, f"{self._folder(1)}/{_COMMITTED}")["buckets"]
+
+    def _read(self, folders: Sequence[str], buckets: int) -> DataFrame:
+        pattern = f"{self.path}/{{{','.join(folders)}}}"
+        if self.bucketed_by:
+            return read_buckets(self.spark, pattern, ddl(self.layout), self.bucketed_by, buckets)
+        return self.spark.read.schema(ddl(self.layout)).parquet(pattern)
+
+    def _write(self, rows: DataFrame, number: int, absorbed: Sequence[int], buckets: int) -> None:
+        if self.bucketed_by:
+            rows = rows.repartition(buckets, quoted(self.bucketed_by))
+        if absorbed:
+            rows = self.merge(rows.union(self._read(list(map(_name, absorbed)), buckets))).select(*self.layout)
+        if self.bucketed_by:
+            write_buckets(rows, self._folder(number), self.bucketed_by, buckets)
+        else:
+            rows.write.parquet(self._folder(number), mode="overwrite")
+
 
-    def _read(self, numbers: list[int]) -> DataFrame:
-        return self.spark.read.schema(ddl(self.layout)).parquet(*map(self._folder, numbers))
+def _name(number: int) -> str:
+    return f"update-{number:09d}"
 
 
 def _span(number: int) -> int:

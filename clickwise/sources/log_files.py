@@ -1,20 +1,22 @@
 """Raw log files as delivered: read as lines, then scanned leniently or validated strictly.
 
-In this feed every comma separates two fields and quotes are ordinary characters. Headers may turn up
-anywhere, because files get glued together.
+Every job that takes a CSV log validates it by the rules here. Headers may turn up anywhere, because files
+get glued together.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.functions.sql import aggregate, derive, literal, literals, quoted
+from clickwise.execution import run_folder
+from clickwise.functions.sql import aggregate, ddl, derive, literal, literals, quoted
 from clickwise.schema import CODE_COLUMNS, IMPRESSIONS, TABLES, Layout
-from clickwise.sources.files import holds_parquet
-from clickwise.sources.tables import read_table
+from clickwise.sources.files import folder_depth, holds_parquet
+from clickwise.sources.tables import read_table, write_parquet
 from clickwise.sources.text import LINE_NO, is_oversized, spread_out
 
-_ANY_FIELD = "[^,]*+"
 _ID = {"id": "[0-9]{1,20}+"}
 _CLICK = {"click": "[01]"}
 _CODES = dict.fromkeys(CODE_COLUMNS, "(?:-?[0-9]{1,9}+)?+")
@@ -22,40 +24,79 @@ _CODES = dict.fromkeys(CODE_COLUMNS, "(?:-?[0-9]{1,9}+)?+")
 # Every line gets the first of these that applies.
 STATUSES = ("skipped", "bad_width", "bad_id", "bad_click", "bad_code", "accepted")
 
+_IS_BLANK = "trim(raw_line) = ''"
+IS_SKIPPED = f"(startswith(raw_line, 'id,') OR {_IS_BLANK})"
 
-def _fields_match(patterns: dict[str, str]) -> str:
-    line = ",".join(patterns.get(name, _ANY_FIELD) for name in IMPRESSIONS)
-    return "raw_line RLIKE " + literal(rf"\A{line}\z")
 
+@dataclass(frozen=True)
+class LineFormat:
+    """The columns of a log's lines, and their dialect.
 
-IS_SKIPPED = "(startswith(raw_line, 'id,') OR trim(raw_line) = '')"
-IS_RECORD = _fields_match(_ID | _CLICK | _CODES)
-STATUS = f"""CASE
-    WHEN {IS_RECORD} THEN 'accepted'
-    WHEN {IS_SKIPPED} THEN 'skipped'
-    WHEN NOT {_fields_match({})} THEN 'bad_width'
-    WHEN NOT {_fields_match(_ID)} THEN 'bad_id'
-    WHEN NOT {_fields_match(_CLICK)} THEN 'bad_click'
-    ELSE 'bad_code' END"""
-
+    By default every comma separates two fields and quotes are ordinary characters, as the feed has it. With
+    ``quotes``, a field may stand in double quotes, inside which a comma is text and a quote is doubled.
+    """
 
-def read_lines(spark: SparkSession, path: str, file_names: Sequence[str] | None = None) -> DataFrame:
+    layout: Layout = field(default_factory=lambda: IMPRESSIONS)
+    quotes: bool = False
+
+    def is_record(self) -> str:
+        return self._fields_match(_ID | _CLICK | _CODES)
+
+    def status(self) -> str:
+        return f"""CASE
+            WHEN {self.is_record()} THEN 'accepted'
+            WHEN {IS_SKIPPED} THEN 'skipped'
+            WHEN NOT {self._fields_match({})} THEN 'bad_width'
+            WHEN NOT {self._fields_match(_ID)} THEN 'bad_id'
+            WHEN NOT {self._fields_match(_CLICK)} THEN 'bad_click'
+            ELSE 'bad_code' END"""
+
+    def fields(self, lines: DataFrame, wanted: Layout | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """The columns ``keep``, then all fields or the ``wanted`` ones. Empty and absent fields are null."""
+        wanted = wanted or self.layout
+        if unknown := [name for name in wanted if name not in self.layout]:
+            raise ValueError(f"The log has no column(s) {', '.join(unknown)}")
+        if self.quotes:
+            split = f"from_csv(raw_line, '{ddl(dict.fromkeys(self.layout, 'string'))}', map('escape', '\"'))"
+            texts = {name: f"_fields.{quoted(name)}" for name in self.layout}
+        else:
+            split = "split(raw_line, ',')"
+            texts = {name: f"get(_fields, {place})" for place, name in enumerate(self.layout)}
+        typed = [f"TRY_CAST(nullif({texts[name]}, '') AS {kind}) AS {quoted(name)}" for name, kind in wanted.items()]
+        return derive(lines, {"_fields": split}).selectExpr(*map(quoted, keep), *typed)
+
+    def _fields_match(self, patterns: dict[str, str]) -> str:
+        def pattern(name: str) -> str:
+            bare, inside_quotes = patterns.get(name, "[^,]*+"), patterns.get(name, '(?:[^"]++|"")*+')
+            return f'(?:"{inside_quotes}"|(?!"){bare})' if self.quotes else bare
+
+        return "raw_line RLIKE " + literal(rf"\A{','.join(map(pattern, self.layout))}\z")
+
+
+FEED = LineFormat()
+
+
+def read_lines(
+    spark: SparkSession, path: str, file_names: Sequence[str] | None = None, spread: bool = True
+) -> DataFrame:
     """The lines of plain or gzip log files, or of a Parquet archive that holds one row per line.
 
-    The columns are ``file_name``, ``line_no``, ``received_at`` and ``raw_line``. For files,
-    ``received_at`` is the modification time, and ``line_no`` rises through a file but may skip numbers,
-    which lets many tasks read one large file. With ``file_names``, other files are not opened.
+    The columns are ``file_name``, ``line_no``, ``received_at`` and ``raw_line``. For files, ``file_name``
+    is the path below the source's folder, ``received_at`` is the modification time, and ``line_no`` rises
+    through a file but may skip numbers, which lets many tasks read one large file. With ``file_names``, other
+    files are not opened. The lines of very large gzip files are spread over all tasks before they are parsed;
+    turn ``spread`` off to look at just the first ones.
     """
     if holds_parquet(spark, path):
         return read_table(spark, path, TABLES["log_lines"]).where(_among("file_name", file_names))
-    text, oversized = spark.read.text(path), is_oversized(spark)
-    columns = [*delivery_columns(text), f"{LINE_NO} AS line_no", "value AS raw_line"]
+    text, oversized = spark.read.text(path, recursiveFileLookup=True), is_oversized(spark)
+    delivery = delivery_columns(spark, path)
 
     def lines(files: str) -> DataFrame:
-        chosen = text.where(f"{files} AND {_among(_file_name(text), file_names)}")
-        return chosen.selectExpr(*columns).select(*TABLES["log_lines"])
+        chosen = text.where(f"{files} AND {_among(delivery['file_name'], file_names)}")
+        return derive(chosen, {**delivery, "line_no": LINE_NO, "raw_line": "value"}).select(*TABLES["log_lines"])
 
-    return lines(f"NOT {oversized}").union(spread_out(lines(oversized)))
+    return lines(f"NOT {oversized}").union(spread_out(lines(oversized))) if spread else lines("TRUE")
 
 
 def _among(name: str, file_names: Sequence[str] | None) -> str:
@@ -67,45 +108,59 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     if holds_parquet(spark, path):
         found = read_lines(spark, path)
     else:
-        listing = spark.read.format("binaryFile").load(path)
-        found = listing.selectExpr(*delivery_columns(listing))
+        found = derive(spark.read.load(path, "binaryFile", recursiveFileLookup=True), delivery_columns(spark, path))
     return aggregate(found, ["file_name"], {"received_at": "min(received_at)"})
 
 
-def delivery_columns(files: DataFrame) -> list[str]:
-    """``file_name`` and ``received_at``, in UTC, of the file behind each row."""
+def delivery_columns(spark: SparkSession, source: str) -> dict[str, str]:
+    """``file_name`` and ``received_at``, in UTC, of the file behind each row that is read from ``source``."""
+    folder = literal(f"^[^:]*:(?://[^/]*)?(?:/[^/]+){{{folder_depth(spark, source)}}}/")
     modified = "unix_micros(_metadata.file_modification_time)"
-    return [
-        f"{_file_name(files)} AS file_name",
-        f"TIMESTAMP_NTZ'1970-01-01' + {modified} * INTERVAL '0.000001' SECOND AS received_at",
-    ]
+    return {
+        "file_name": f"url_decode(replace(regexp_replace(_metadata.file_path, {folder}, ''), '+', '%2B'))",
+        "received_at": f"TIMESTAMP_NTZ'1970-01-01' + {modified} * INTERVAL '0.000001' SECOND",
+    }
 
 
-def _file_name(files: DataFrame) -> str:
-    """A file that came in parts is a folder ``file_name=...``."""
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return "STRING(file_name)" if "file_name" in files.columns else own_name
+def read_log(spark: SparkSession, path: str, form: LineFormat = FEED, spread: bool = True) -> DataFrame:
+    """A log from Parquet, or the ``records`` of plain or gzip CSV files that have no foreign header."""
+    if holds_parquet(spark, path):
+        return read_table(spark, path, form.layout)
+    return records(refuse_foreign_headers(read_lines(spark, path, spread=spread), form), form=form)
 
 
-def split_fields(lines: DataFrame, layout: Layout = IMPRESSIONS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The columns ``keep``, then the fields that ``layout`` names. Empty and absent fields are null."""
-    position = {name: index for index, name in enumerate(IMPRESSIONS)}
-    unknown = [name for name in layout if name not in position]
-    if unknown:
-        raise ValueError(f"The log has no column(s) {', '.join(unknown)}")
-    fields = [
-        f"TRY_CAST(nullif(get(_fields, {position[name]}), '') AS {kind}) AS {quoted(name)}"
-        for name, kind in layout.items()
-    ]
-    return derive(lines, {"_fields": "split(raw_line, ',')"}).selectExpr(*map(quoted, keep), *fields)
+def refuse_foreign_headers(lines: DataFrame, form: LineFormat = FEED) -> DataFrame:
+    """The same lines, but reading them fails at a header that lists log columns other than those of ``form``."""
+    name, lowered = f"(?:{'|'.join(IMPRESSIONS)})", "replace(lower(raw_line), '\"')"
+    is_header = "raw_line RLIKE " + literal(rf'(?i)\A"?{name}"?(?:,"?{name}"?)+\z')
+    is_foreign = f"{is_header} AND NOT contains({literal(','.join(form.layout))}, {lowered})"
+    complaint = "raise_error(concat('The header differs from the columns expected of this log: ', file_name))"
+    return derive(lines, {"raw_line": f"IF({is_foreign}, {complaint}, raw_line)"})
 
 
 def scan(lines: DataFrame, infer: bool = False) -> DataFrame:
     """Every line but headers and blanks as the log's columns, all text unless ``infer``. Nothing is rejected."""
-    fields = split_fields(lines.where(f"NOT {IS_SKIPPED}"), dict.fromkeys(IMPRESSIONS, "string"))
+    fields = FEED.fields(lines.where(f"NOT {IS_SKIPPED}"), dict.fromkeys(IMPRESSIONS, "string"))
     return infer_types(fields) if infer else fields
 
 
+def scan_by_header(lines: DataFrame) -> DataFrame:
+    """Like ``scan``, but each file's first line names its columns, and ``header_width`` tells how many.
+
+    Names match whatever the case of A to Z. Unknown ones are ignored, and of repeated ones the first counts.
+    Blank lines and repeats of the header are skipped. The lines are read twice.
+    """
+    names = f"split(translate(header, '{ascii_uppercase}', '{ascii_lowercase}'), ',')"
+    places = f"transform(array({literals(IMPRESSIONS)}), name -> INT(array_position({names}, name)) - 1)"
+    first_lines = aggregate(lines, ["file_name"], {"header": "min_by(raw_line, line_no)"})
+    # As a stored table the headers have a known size: few are broadcast, and for many Spark splits large files.
+    headers = derive(first_lines, {"header_width": f"size({names})", "_places": places})
+    headers = write_parquet(headers, run_folder(lines.sparkSession, "headers"))
+    body = lines.join(headers, "file_name").where(f"raw_line != header AND NOT {_IS_BLANK}")
+    fields = [f"nullif(get(_fields, _places[{n}]), '') AS {quoted(name)}" for n, name in enumerate(IMPRESSIONS)]
+    return derive(body, {"_fields": "split(raw_line, ',')"}).selectExpr("header_width", *fields)
+
+
 def infer_types(frame: DataFrame) -> DataFrame:
     """Turn each text column into the first of int, bigint and double that all its values fit.
 
@@ -123,12 +178,17 @@ def infer_types(frame: DataFrame) -> DataFrame:
     return derive(frame, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in zip(text, kinds, strict=True)})
 
 
-def records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The well-formed lines as typed impressions, after the line columns named in ``keep``."""
-    return split_fields(lines.where(IS_RECORD), keep=keep)
+def with_status(lines: DataFrame, form: LineFormat = FEED) -> DataFrame:
+    """Add each line's ``status``, unless it has one. Cache the result to validate lines once for several uses."""
+    return lines if "status" in lines.columns else derive(lines, {"status": form.status()})
+
+
+def records(lines: DataFrame, keep: Sequence[str] = (), form: LineFormat = FEED) -> DataFrame:
+    """The well-formed lines as typed rows, after the line columns named in ``keep``."""
+    return form.fields(with_status(lines, form).where("status = 'accepted'"), keep=keep)
 
 
-def malformed(lines: DataFrame) -> DataFrame:
-    """The lines that are neither records nor skipped, with their file and the first rule they break."""
-    rejected = lines.where(f"NOT {IS_RECORD} AND NOT {IS_SKIPPED}")
-    return rejected.selectExpr("file_name", "raw_line", f"{STATUS} AS reason")
+def malformed(lines: DataFrame, keep: Sequence[str] = ("file_name",), form: LineFormat = FEED) -> DataFrame:
+    """The lines that are neither records nor skipped, after the columns ``keep``, with the first rule they break."""
+    rejected = with_status(lines, form).where("startswith(status, 'bad')")
+    return rejected.selectExpr(*map(quoted, keep), "raw_line", "status AS reason")

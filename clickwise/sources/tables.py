@@ -6,50 +6,34 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickwise.errors import require_columns
 from clickwise.execution import concurrently
-from clickwise.functions.sql import ddl, literal, quoted
+from clickwise.functions.sql import ddl, quoted
 from clickwise.schema import TABLES, Layout
 from clickwise.sources.files import holds_parquet
-from clickwise.sources.text import LINE_NO, is_oversized, spread_out
 
 # A quote inside a quoted field is doubled, as spreadsheets and pandas expect.
 _CSV_DIALECT = {"header": True, "escape": '"'}
 
 
-def read_table(spark: SparkSession, path: str, layout: Layout, spread: bool = True) -> DataFrame:
-    """Read Parquet, or plain or gzip CSV with headers, with exactly the columns and types of ``layout``.
+def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read Parquet, or a CSV report with headers, with exactly the columns and types of ``layout``.
 
-    Names match in any case, and a value that does not fit its type becomes null. A missing input or
-    column raises ``InputError``. The lines of very large gzip files are spread over all tasks before they
-    are parsed; turn ``spread`` off to look at just the first rows.
+    Names match in any case, and a missing input or column raises ``InputError``. A stored value that does not fit
+    its type becomes null, whereas a report with such a value or a malformed line is refused. Delivered logs have
+    rules of their own; see ``log_files``.
     """
     if holds_parquet(spark, path):
-        found = spark.read.parquet(path)
+        found, cast = spark.read.parquet(path), "TRY_CAST"
     else:
-        found = spark.read.csv(path, enforceSchema=False, **_CSV_DIALECT)
-        if spread and found.columns:
-            found = found.where(f"NOT {is_oversized(spark)}").union(_oversized_csv(spark, path, found.schema))
+        found, cast = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT), "CAST"
     if found.dtypes == list(layout.items()):
         return found
     require_columns(found, layout, f"The input at {path}")
-    return found.selectExpr(
-        *(f"TRY_CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in layout.items())
-    )
-
-
-def _oversized_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    text = spark.read.text(path).where(is_oversized(spark))
-    lines = spread_out(text.selectExpr("_metadata.file_path AS file_name", f"{LINE_NO} AS line_no", "value"))
-    is_header = f"lower(replace(value, '\"')) = lower({literal(','.join(schema.names))})"
-    other_header = "raise_error(concat('The header differs from that of the other files: ', file_name))"
-    records = lines.where(f"CASE WHEN line_no > 1 THEN trim(value) != '' WHEN NOT {is_header} THEN {other_header} END")
-    fields = F.from_csv("value", schema.toDDL(), {"escape": _CSV_DIALECT["escape"]})
-    return records.select(fields.alias("fields")).select("fields.*")
+    return found.selectExpr(*(f"{cast}({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in layout.items()))
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,14 +1,13 @@
 """Sources, sinks and deduplication that the streaming jobs share."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from clickwise.execution import default_settings, parallelism, size_setting
-from clickwise.functions.sql import ddl
+from clickwise.functions.sql import ddl, derive
+from clickwise.operators.copies import thin_copies
 from clickwise.schema import Layout
 from clickwise.sources.files import is_file
 from clickwise.sources.incremental import IncrementalTable
@@ -24,6 +23,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark silently skips files that are older than the newest one by more than a set age, by default a week.
+_ANY_AGE = "365000d"
+
 
 def read_stream(spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that are at ``path`` or will arrive there, under ``layout``."""
@@ -32,16 +34,17 @@ def read_stream(spark: SparkSession, path: str, layout: Layout, files_per_batch:
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the plain or gzip log files that are at ``path`` or will arrive there."""
-    text = _reader(spark, files_per_batch).text(_as_source(spark, path))
-    return text.selectExpr(*delivery_columns(text), "value AS raw_line")
+    text = _reader(spark, files_per_batch).text(_as_source(spark, path), recursiveFileLookup=True)
+    return derive(text, delivery_columns(spark, path)).withColumnRenamed("value", "raw_line")
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A backlog is taken in batches of about one split per task, so that a stop loses little work."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     batch_bytes = parallelism(spark) * size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def _as_source(spark: SparkSession, path: str) -> str:
@@ -56,15 +59,7 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     Spark sends all rows of a key to one task, so copies that lie close together are dropped before the
     shuffle. A row that is resent endlessly then reaches that task only once per Arrow batch.
     """
-    key = list(key)
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(key)).append_column("_place", pa.array(np.arange(len(batch))))
-            first = places.group_by(key, use_threads=False).aggregate([("_place", "min")])["_place_min"]
-            yield batch.take(first.to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
+    return thin_copies(stream, key).dropDuplicates(list(key))
 
 
 def append_to(stream: DataFrame, path: str, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -86,7 +81,8 @@ def merge_into(
             # The table has this batch already, but the stream's state moves on only if the batch is read.
             batch.write.format("noop").mode("append").save()
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(store), checkpoint, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

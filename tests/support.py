@@ -64,6 +64,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
+def as_gzip_csv(frame, path):
+    """The rows in the feed's dialect, which has no way to hold a comma in a field."""
+    fields = frame.selectExpr(*(f"translate(STRING({name}), ',', '') AS {name}" for name in frame.columns))
+    fields.write.csv(str(path), header=True, quote="", emptyValue="", compression="gzip")
+    return str(path)
+
+
 def auc(actual, scores) -> float:
     actual = np.asarray(actual) == 1
     ranks, positives = pd.Series(np.asarray(scores)).rank().to_numpy(), actual.sum()

@@ -6,16 +6,18 @@ import pytest
 
 from clickwise.cli import main
 from clickwise.errors import InputError
+from clickwise.jobs.common import open_log
 from clickwise.jobs.comparison import write_comparison
 from clickwise.jobs.ingest import ImpressionTable, ingest_files
 from clickwise.jobs.profile import profile_log
 from clickwise.jobs.sample import stored_sample
 from clickwise.models.saved import load_model
+from clickwise.operators.columns import labelled
 from clickwise.plans import ingestion_sql, preparation, profiling_sql
 from clickwise.plans.shared_sql import LOG, LOG_COLUMNS, RECORDS
 from clickwise.sources.tables import load, load_all, table_path
 from tests import made_up
-from tests.support import assert_matches_sql, rows_of
+from tests.support import as_gzip_csv, assert_matches_sql, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,7 @@ def test_ingest_accounts_for_every_line_and_replaces_its_outputs(spark, odd_dir,
     source, output = deliver(tmp_path / "inbox", deliveries, deliveries), str(tmp_path / "out")
     main(["ingest", source, output])
     assert_matches_sql(ingest_files(spark, source, output), odd_dir, f"SELECT file_name, {LOG_COLUMNS} FROM {RECORDS}")
-    assert_matches_sql(spark.read.parquet(f"{output}/quarantine"), odd_dir, ingestion_sql.LOG_QUARANTINE)
+    assert_matches_sql(spark.read.parquet(f"{output}/quarantine"), odd_dir, ingestion_sql.MALFORMED_LINES)
 
 
 def test_merging_survives_any_order_a_stop_and_a_rerun(spark, odd_dir, deliveries, tmp_path, monkeypatch):
@@ -65,7 +67,30 @@ def test_merging_survives_any_order_a_stop_and_a_rerun(spark, odd_dir, deliverie
     assert table.merge_new_files(source) == 0
     assert sorted(row.file_name for row in table.applied_files().collect()) == names
     assert_matches_sql(table.read(), odd_dir, ingestion_sql.LOG_INCREMENTAL_UPSERT)
-    assert_matches_sql(table.quarantine().drop("run"), odd_dir, ingestion_sql.LOG_QUARANTINE)
+    assert_matches_sql(table.quarantine().drop("run"), odd_dir, ingestion_sql.MALFORMED_LINES)
+
+
+def test_files_with_one_base_name_are_all_merged_and_read_without_a_shuffle(spark, tmp_path, setting):
+    table, inbox = ImpressionTable(spark, str(tmp_path / "it's a table")), tmp_path / "in box"
+    for folder, numbers in {"day=1": range(2000), "day=2": [5, 2000], "late/again": [5]}.items():
+        (inbox / folder).mkdir(parents=True)
+        (inbox / folder / "log.csv").write_text("\n".join(made_up.line(made_up.impression(n)) for n in numbers))
+        assert table.merge_new_files(str(inbox)) == 1
+        setting("spark.sql.shuffle.partitions", "99")
+    rows = table.read()
+    found = {row.id: (row.file_name, row.versions) for row in rows.collect()}
+    assert len(found) == 2001 and (found["5"], found["6"]) == (("late/again/log.csv", 3), ("day=1/log.csv", 1))
+    assert "Exchange" not in physical_plan(rows)
+
+
+def test_profile_and_ingest_see_the_same_rows_of_a_dirty_log(spark, deliveries, tmp_path, caplog):
+    source = deliver(tmp_path / "inbox", deliveries, deliveries)
+    ingested = ingest_files(spark, source, str(tmp_path / "ingest")).drop("file_name")
+    assert rows_of(open_log(spark, source)) == rows_of(ingested)
+    rejected = spark.read.parquet(str(tmp_path / "ingest" / "quarantine")).count()
+    assert f"{rejected} malformed line(s)" in caplog.text
+    from_table = rows_of(profile_log(spark, str(tmp_path / "ingest" / "impressions"), str(tmp_path / "a")))
+    assert rows_of(profile_log(spark, source, str(tmp_path / "b"))) == from_table
 
 
 def test_a_small_log_is_sampled_whole(spark, odd_dir):
@@ -96,18 +121,13 @@ def test_an_empty_log_cannot_be_sampled(spark, empty_dir):
         preparation.training_sample_build(spark, empty_dir)
 
 
-def as_gzip_csv(frame, path):
-    frame.write.csv(str(path), header=True, escape='"', compression="gzip")
-    return str(path)
-
-
 def test_profile_of_a_gzip_log_writes_every_table(spark, small_dir, tmp_path):
     log = load(spark, small_dir, "impressions")
     main(["profile", as_gzip_csv(log, tmp_path / "log"), str(tmp_path / "out")])
     sizes = {path.name: spark.read.parquet(str(path)).count() for path in (tmp_path / "out").iterdir()}
     assert sizes.items() >= {"missing": 24, "distinct": 24, "top": 60, "histograms": 150, "correlations": 36}.items()
     assert sizes.items() >= {"numeric_statistics": 13, "text_statistics": 11, "top_volume_ctr": 20}.items()
-    assert spark.read.parquet(str(tmp_path / "out" / "summary")).first().row_count == log.count()
+    assert spark.read.parquet(str(tmp_path / "out" / "summary")).first().row_count == labelled(log).count()
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])

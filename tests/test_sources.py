@@ -10,10 +10,10 @@ import pytest
 from clickwise.errors import InputError
 from clickwise.functions.sql import aggregate, ddl
 from clickwise.operators.log_quality import preview
-from clickwise.schema import IMPRESSIONS, TABLES
+from clickwise.schema import IMPRESSIONS, REQUESTS, TABLES
 from clickwise.sources.files import read_note, write_note
 from clickwise.sources.incremental import IncrementalTable
-from clickwise.sources.log_files import infer_types, list_files, read_lines, scan
+from clickwise.sources.log_files import LineFormat, infer_types, list_files, read_lines, read_log, scan, scan_by_header
 from clickwise.sources.predictions import read_predictions, write_predictions
 from clickwise.sources.tables import load, read_csv, read_table, small_table, write_csv
 from tests.made_up import HEADER, impression, line
@@ -79,11 +79,49 @@ def test_inferred_types_lose_nothing(spark):
 def test_a_gzip_log_is_read_under_the_layout_whatever_the_case_of_its_header(spark, tmp_path):
     row = impression(1, id="007", site_id='"x,""y"""')
     (tmp_path / "log.csv.gz").write_bytes(gzip.compress(f"{HEADER.upper()}\n{line(row)}\n".encode()))
-    log = read_table(spark, str(tmp_path / "log.csv.gz"), IMPRESSIONS)
+    log = read_log(spark, str(tmp_path / "log.csv.gz"), LineFormat(quotes=True))
     assert log.dtypes == list(IMPRESSIONS.items())
     assert log.first().asDict() == row | {"site_id": 'x,"y"'}
 
 
+@pytest.mark.parametrize(("quotes", "expected"), [(False, ['"open', '"b"']), (True, ["b", "c,d"])])
+def test_an_open_quote_never_swallows_the_rest_of_its_line(spark, tmp_path, quotes, expected):
+    sites = ['"open', '"b"', '"c,d"']
+    (tmp_path / "log.csv").write_text("\n".join(line(impression(1, site_id=site)) for site in sites))
+    log = read_log(spark, str(tmp_path), LineFormat(quotes=quotes))
+    assert_rows(log.select("site_id", "c21"), [(site, 1) for site in expected])
+
+
+def test_an_unlabelled_file_is_read_by_its_header_or_its_layout_and_else_refused(spark, tmp_path):
+    (tmp_path / "requests.csv").write_text(f"{','.join(REQUESTS)}\n{line(impression(7)).replace(',0,', ',', 1)}")
+    lines, row = read_lines(spark, str(tmp_path)), ("7", "23032410")
+    assert_rows(scan_by_header(lines).select("header_width", "click", "id", "hour"), [(23, None, *row)])
+    assert_rows(read_log(spark, str(tmp_path), LineFormat(REQUESTS)).select("id", "hour"), [row])
+    with pytest.raises(Exception, match="header differs.*requests.csv"):
+        read_log(spark, str(tmp_path)).collect()
+
+
+def test_each_file_is_scanned_under_its_own_header(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "100")
+    header = "Hour,extra,ID,id,clic\N{KELVIN SIGN}"
+    (tmp_path / "a.csv").write_text("\n".join([header, *["h,x,1,2,k"] * 50, " ", header, '"h', ",, 3 ,4,k,more"]))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f"click,id\n1,5\n{header}".encode()))
+    scanned = scan_by_header(read_lines(spark, str(tmp_path))).select("header_width", "id", "click", "hour")
+    others = [(5, None, None, '"h'), (5, " 3 ", None, None), (2, "5", "1", None), (2, "extra", "Hour", None)]
+    assert_rows(scanned, [(5, "1", None, "h")] * 50 + others)
+
+
+def test_a_preview_can_narrow_its_types(spark, delivered):
+    first = preview(read_lines(spark, delivered), columns=["id", "c14"], narrow=True)
+    assert first.dtypes == [("row_no", "tinyint"), ("id", "string"), ("c14", "tinyint")]
+
+
+def test_a_report_with_a_bad_value_is_refused(spark, tmp_path):
+    (tmp_path / "report.csv").write_text("name,N\na,1\nb,many")
+    with pytest.raises(Exception, match="many"):
+        read_table(spark, str(tmp_path), {"n": "int"}).collect()
+
+
 def test_missing_inputs_and_columns_are_named(spark, small_dir, tmp_path):
     with pytest.raises(InputError, match="no input at"):
         read_lines(spark, str(tmp_path / "absent"))
@@ -123,10 +161,12 @@ def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     assert read_note(spark, str(note)) is None
 
 
-def test_incremental_table_merges_compacts_and_ignores_unfinished_updates(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bucketed_by", [None, "key"])
+def test_incremental_table_merges_compacts_and_ignores_unfinished_updates(spark, tmp_path, monkeypatch, bucketed_by):
     monkeypatch.setattr("clickwise.sources.incremental.FAN_IN", 2)
     layout = {"key": "int", "n": "bigint"}
-    table = IncrementalTable(spark, str(tmp_path), layout, partial(aggregate, by=["key"], expressions={"n": "sum(n)"}))
+    add_up = partial(aggregate, by=["key"], expressions={"n": "sum(n)"})
+    table = IncrementalTable(spark, str(tmp_path), layout, add_up, bucketed_by)
     assert table.read().count() == 0
     for number in range(1, 8):
         assert table.update(number, small_table(spark, [(number % 2, number)], ddl(layout)))
@@ -153,7 +193,7 @@ def large_gzip(tmp_path, setting, monkeypatch):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("read", [partial(read_table, layout=IMPRESSIONS), read_lines], ids=["table", "lines"])
+@pytest.mark.parametrize("read", [partial(read_log, form=LineFormat(quotes=True)), read_lines], ids=["table", "lines"])
 def test_a_large_gzip_file_is_shared_among_tasks_and_reads_the_same(spark, large_gzip, setting, read):
     spread = read(spark, large_gzip).drop("line_no")
     assert largest_task_share(spread) < 1 / 4
@@ -166,4 +206,4 @@ def test_a_large_gzip_file_with_another_header_is_refused(spark, large_gzip, tmp
     content = gzip.decompress((tmp_path / "large.csv.gz").read_bytes())
     (tmp_path / "other.csv.gz").write_bytes(gzip.compress(content.replace(b"ID,CLICK", b"CLICK,ID")[:-20_000]))
     with pytest.raises(Exception, match="header differs"):
-        read_table(spark, large_gzip, IMPRESSIONS).collect()
+        read_log(spark, large_gzip).collect()
