@@ -130,7 +130,11 @@ class TargetLookup(_CountingJob):
 
 
 class ModelMonitor(_CountingJob):
-    """Each model's daily quality, from predictions matched with outcomes, whichever of them comes first."""
+    """Each model's daily quality, from predictions matched with outcomes, whichever of them comes first.
+
+    The state has one row for each id, with its outcome and its models' classes, each marked with the batch that
+    brought it. A match counts in the batch that brings its second half.
+    """
 
     KEY = {"model_name": "string", "event_date": "date"}
     COUNTS = tuple(CELLS)
@@ -138,10 +142,20 @@ class ModelMonitor(_CountingJob):
     def start(
         self, predictions: DataFrame, impressions: DataFrame, interval: str | None = None
     ) -> list[StreamingQuery]:
-        guesses = predictions.where(is_binary("y_pred")).select("id", "model_name", "y_pred")
+        # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+        batch = "current_timestamp()"
+        judged = predictions.where(is_binary("y_pred")).select("id", "model_name", "y_pred")
         dated = add_time_features(labelled(impressions).where(has_valid_hour()), ["event_date"])
-        outcomes = without_copies(dated.select("id", "event_date", "click"), ["id"])
-        return self._start(without_copies(guesses, ["id", "model_name"]).join(outcomes, "id"), interval)
+        guesses = without_copies(judged, ["id", "model_name"]).selectExpr(
+            "id", f"struct({batch} AS batch, model_name, y_pred) AS guess"
+        )
+        outcomes = dated.selectExpr("id", f"struct({batch} AS batch, event_date, click) AS outcome")
+        arrivals = guesses.unionByName(outcomes, allowMissingColumns=True)
+        known = aggregate(arrivals, ["id"], {"outcome": "min(outcome)", "guesses": "collect_list(guess)"})
+        pairs = known.where("outcome IS NOT NULL").selectExpr("outcome", "explode(guesses) AS guess")
+        new = pairs.where(f"{batch} IN (guess.batch, outcome.batch)")
+        matches = new.select("guess.model_name", "guess.y_pred", "outcome.event_date", "outcome.click")
+        return self._start(matches, interval)
 
     def _count(self, batch: DataFrame) -> DataFrame:
         return aggregate(batch, list(self.KEY), confusion_counts(actual="click"))

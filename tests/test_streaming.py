@@ -1,18 +1,21 @@
 """The streaming jobs give the batch answer when rows come in pieces and the job is stopped in between."""
 
 import gzip
+import os
+import time
 
 import pytest
 
 from clickwise.cli import main
 from clickwise.models.saved import load_model
 from clickwise.plans import ingestion_sql, streams_sql
+from clickwise.plans.shared_sql import LOG
 from clickwise.schema import TABLES
 from clickwise.sources.tables import table_path
 from clickwise.streaming.jobs import HourlyClickRates, LogIngest, ModelMonitor, RequestScoring, TargetLookup
 from clickwise.streaming.runtime import await_all, read_line_stream, read_stream
 from tests import made_up
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, fetch
 
 JOBS = {
     LogIngest: (["log_lines"], streams_sql.STREAM_LOG_INGEST),
@@ -32,19 +35,29 @@ def forget_last_commit(folder):
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_pieces_restarts_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp_path, kind):
+def test_late_pieces_restarts_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp_path, kind):
     (sources, sql), tables = JOBS[kind], made_up.odd_tables()
     job, model = kind(spark, str(tmp_path / "job")), [load_model(spark, odd_dir)] if kind is RequestScoring else []
     for piece in range(3):
         for name in sources:
             made_up.write_table(tmp_path / name / f"{piece}.parquet", name, tables[name][piece::3])
+            os.utime(tmp_path / name / f"{piece}.parquet", (0, time.time() - piece * 30 * 86400))
         await_all(job.start(*(read_stream(spark, str(tmp_path / name), TABLES[name]) for name in sources), *model))
         assert job.read().count() > 0
         if piece == 1:
             forget_last_commit(tmp_path / "job")
     assert_matches_sql(job.read(), odd_dir, sql)
     if kind is LogIngest:
-        assert_matches_sql(job.quarantine(), odd_dir, ingestion_sql.LOG_QUARANTINE)
+        assert_matches_sql(job.quarantine(), odd_dir, ingestion_sql.MALFORMED_LINES)
+
+
+def test_the_monitor_holds_each_outcome_once(spark, odd_dir, empty_dir, tmp_path):
+    sources = {"stored_predictions": empty_dir, "impressions": odd_dir}
+    streams = [read_stream(spark, table_path(folder, name), TABLES[name]) for name, folder in sources.items()]
+    await_all(queries := ModelMonitor(spark, str(tmp_path)).start(*streams))
+    stored = sum(store.numRowsUpdated for batch in queries[0].recentProgress for store in batch.stateOperators)
+    usable = f"FROM {LOG} WHERE click IN (0, 1) AND event_date IS NOT NULL"
+    assert stored == len(fetch(odd_dir, f"SELECT DISTINCT id {usable}"))
 
 
 def test_a_running_job_picks_up_plain_and_gzip_files_and_leaves_the_session_as_it_was(spark, tmp_path):
