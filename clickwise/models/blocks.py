@@ -20,7 +20,7 @@ Sums = list[np.ndarray]
 
 
 class Block(NamedTuple):
-    """Some thousand rows: ``inputs(rows)`` is the feature matrix of those chosen by a slice or by indexes."""
+    """Some rows: ``inputs(rows)`` is the feature matrix of those chosen by a slice or by indexes."""
 
     inputs: Callable[[slice | np.ndarray], np.ndarray]
     columns: np.ndarray
@@ -37,19 +37,22 @@ class RowBlocks:
 
     Use it as a context manager. Blocks spill to disk, and those of a lost executor are recomputed. They
     are held in an RDD because each pass is an imperative loop over one partition whose results need a
-    tree reduction, and because a hundred passes should not each be planned as a query.
+    tree reduction, and because a hundred passes should not each be planned as a query. With ``joined``,
+    each partition, which must then be of bounded size, is handed out as a single block.
     """
 
-    def __init__(self, frame: DataFrame, reader: MatrixReader, columns: Sequence[str], dtype: type):
+    def __init__(
+        self, frame: DataFrame, reader: MatrixReader, columns: Sequence[str], dtype: type, joined: bool = False
+    ):
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (batch for batch in batches if batch.num_rows):
                 others = [column.to_numpy(zero_copy_only=False) for column in batch.columns[: len(columns)]]
                 numbers = np.vstack([*others, reader.pack(batch.columns[len(columns) :])], dtype=dtype)
-                yield pa.record_batch({"rows": [batch.num_rows], "numbers": [numbers.tobytes()]})
+                yield pa.record_batch({"rows": [batch.num_rows], "numbers": [numbers.T.tobytes()]})
 
         needed = frame.selectExpr(*map(quoted, columns), *input_columns(frame))
         self._blocks = needed.mapInArrow(pack, "rows long, numbers binary").rdd
-        self._expand, self._columns, self._dtype = reader.expander(dtype), len(columns), dtype
+        self._expand, self._columns, self._dtype, self._joined = reader.expander(dtype), len(columns), dtype, joined
 
     def __enter__(self) -> Self:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -60,14 +63,16 @@ class RowBlocks:
 
     def sum(self, measure: Callable[[int, Iterator[Block]], Sums]) -> Sums | None:
         """Call ``measure`` with every partition's number and blocks, and add up the arrays it returns."""
-        expand, columns, dtype = self._expand, self._columns, self._dtype
+        expand, columns, dtype, joined = self._expand, self._columns, self._dtype, self._joined
 
-        def unpack(rows: int, stored: bytes) -> Block:
-            numbers = np.frombuffer(stored, dtype).reshape(-1, rows)
-            return Block(lambda chosen: expand(numbers[columns:, chosen]), numbers[:columns])
+        def as_block(numbers: np.ndarray) -> Block:
+            return Block(lambda chosen: expand(numbers[chosen].T[columns:]), numbers.T[:columns].copy())
 
         def run(partition: int, stored: Iterable[tuple[int, bytes]]) -> Iterator[Sums]:
-            yield measure(partition, (unpack(*block) for block in stored))
+            parts = (np.frombuffer(numbers, dtype).reshape(rows, -1) for rows, numbers in stored)
+            if joined and (parts := list(parts)):
+                parts = [np.concatenate(parts)]
+            yield measure(partition, map(as_block, parts))
 
         depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), TREE_FAN_IN))
         return self._blocks.mapPartitionsWithIndex(run).treeAggregate(None, _add, _add, depth)

@@ -16,11 +16,11 @@ from clickwise.encoding.feature_sets import FeatureSet, MixedFeatures
 from clickwise.encoding.vectors import FEATURES
 from clickwise.errors import InputError
 from clickwise.execution import cached, timed
-from clickwise.functions.metrics import predicted_class
+from clickwise.functions.metrics import DECISION_THRESHOLD, predicted_class
 from clickwise.functions.sql import derive, quoted
 from clickwise.models.network import READOUTS, Network
 from clickwise.models.spec import REGULARIZED, NetworkSpec
-from clickwise.models.training import HELD_BACK, Fit, train_networks
+from clickwise.models.training import TENTH, Fit, train_networks
 from clickwise.operators.random_order import RandomOrder
 from clickwise.operators.sampling import even_parts
 from clickwise.schema import SEED, ColumnRoles
@@ -47,27 +47,28 @@ def score_networks(frame: DataFrame, encoder: FeatureEncoder, networks: Sequence
 
 @dataclass(eq=False)
 class ClickModel(FittedStage):
-    """Adds ``score``, the probability of a click, and ``prediction``, which is 1 above one half.
+    """Adds ``score``, the probability of a click, and ``prediction``, which is 1 above ``threshold``.
 
     It needs no shuffle and works on streams. Both columns are null for a row whose encoding lacks a
-    number. ``validation_scores`` has the held-back score of each epoch that was run.
+    number. ``validation_scores`` tells how each epoch or iteration of the training was judged.
     """
 
     encoder: FeatureEncoder
     network: Network
     validation_scores: Sequence[float] = ()
     training_rows: int | None = None
+    threshold: float = DECISION_THRESHOLD
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         scored = derive(score_networks(frame, self.encoder, [self.network]), {"score": "scores[0]"})
-        return derive(scored, {"prediction": predicted_class("score")}).drop("scores")
+        return derive(scored, {"prediction": predicted_class("score", self.threshold)}).drop("scores")
 
 
 class Folds:
     """Distinct labelled rows divided into ``count`` stratified folds, and every fold into tenths.
 
-    The tenths serve twice: the first is held back for early stopping, and their pairs are the parts for
-    cross-fitting. The rows are read several times, so cache them.
+    The tenths serve twice: the first may be held back for early stopping, and their pairs are the parts
+    for cross-fitting. The rows are read several times, so cache them.
     """
 
     def __init__(self, rows: DataFrame, features: FeatureSet, count: int, seed: int = SEED):
@@ -80,7 +81,7 @@ class Folds:
             self.sizes.append(classes.total())
             for label, lengths in even_parts(classes, 10).items():
                 tenths[label] += lengths
-        self._rows = order.cut_several({"_test_fold": folds, "_tenth": tenths})
+        self._rows = order.cut_several({"_test_fold": folds, TENTH: tenths})
 
     def rows_of(self, fold: int) -> DataFrame:
         return self._rows.where(f"_test_fold = {fold}")
@@ -92,7 +93,7 @@ class Folds:
             raise InputError("There are no labelled rows to train on")
         # Inside an array the number stays out of the generated code, which all folds can then share.
         rows = self._rows.where(f"NOT array_contains(array({-1 if without is None else without}), _test_fold)")
-        rows = derive(rows, {"_fold": f"_tenth % {CROSS_FIT_FOLDS}", HELD_BACK: "_tenth % 10 = 0"})
+        rows = derive(rows, {"_fold": f"{TENTH} % {CROSS_FIT_FOLDS}", TENTH: f"{TENTH} % 10"})
         encoder = self.features.with_folds("_fold", CROSS_FIT_FOLDS).fit(rows)
         return TrainingSet(rows, size, encoder, self.features.roles, self.seed)
 
@@ -128,16 +129,18 @@ class TrainingSet:
         for spec in specs:
             # L-BFGS finds its own step size.
             alike.setdefault(replace(spec, step_size=1.0) if spec.solver == "l-bfgs" else spec, []).append(spec)
-        encoded = self.encoder.for_training_rows().transform(self.rows)
+        # The solver averages over blocks of neighbouring rows, so a repeatable fit needs a repeatable order.
+        key = quoted(self.roles.key)
+        ordered = self.rows.repartition(specs[0].sized_for(self.size).shards, key).sortWithinPartitions(key)
+        encoded = self.encoder.for_training_rows().transform(ordered)
         with cached(encoded.selectExpr(FEATURES, f"DOUBLE({quoted(self.roles.label)}) AS label")) as vectors:
             for spec, members in alike.items():
                 sizes = [len(self.encoder.feature_names()), *spec.hidden_layers, 2]
-                perceptron = MultilayerPerceptronClassifier(
-                    layers=sizes, solver=spec.solver, stepSize=spec.step_size, maxIter=spec.max_iter, seed=self.seed
-                )
+                perceptron = MultilayerPerceptronClassifier(layers=sizes, solver=spec.solver, seed=self.seed)
+                perceptron.setParams(stepSize=spec.step_size, maxIter=spec.max_iter, tol=spec.tolerance)
                 fitted, seconds = timed(partial(perceptron.fit, vectors))
                 network = Network(sizes, spec.activation, READOUTS[spec.output], fitted.weights.toArray())
-                yield Fit(members, network, (), seconds)
+                yield Fit(members, network, tuple(fitted.summary().objectiveHistory[1:]), seconds)
 
 
 @dataclass(eq=False)
