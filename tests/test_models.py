@@ -1,5 +1,6 @@
 import os
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,20 +9,22 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures
 from clickwise.errors import InputError
+from clickwise.execution import cached, timed
 from clickwise.models import classifier, saved, training
 from clickwise.models.adam import Learner
 from clickwise.models.blocks import RowBlocks
 from clickwise.models.classifier import ClickClassifier, ClickModel, TrainingSet
 from clickwise.models.descent import descend
 from clickwise.models.network import READOUTS, Network, parameter_count, total_log_loss
-from clickwise.models.spec import SIGMOID, NetworkSpec, grid
+from clickwise.models.spec import SIGMOID, SIGMOID_LBFGS, NetworkSpec, grid
 from clickwise.models.tuning import cross_validate
+from clickwise.operators.columns import indexed_rows
 from clickwise.plans import training as plans
 from clickwise.plans.shared_sql import LOG, saved_model_inputs
 from clickwise.plans.training_sql import REQUEST_BATCH_SCORING
 from clickwise.schema import ColumnRoles
 from clickwise.sources.tables import load
-from tests.support import assert_matches_sql, auc, fetch, rows_of
+from tests.support import assert_matches_sql, auc, fetch, physical_plan, rows_of
 
 TOY = ColumnRoles(target_encoded=("noise",), one_hot=("a", "b"), indexed=("a", "b"), numeric=("x",))
 SMALL = NetworkSpec(hidden_layers=(8,), step_size=0.05, max_iter=6, batch_size=64)
@@ -68,7 +71,7 @@ def test_the_penalty_shrinks_weights():
     inputs, clicks = rng.normal(size=(20_000, 5)).astype(np.float32), rng.integers(0, 2, 20_000).astype(np.float32)
     free, penalised = (Learner.start(replace(SMALL, alpha=alpha), 5, 0.5, seed=1) for alpha in (0, 5))
     for learner in (free, penalised):
-        learner.learn(inputs, clicks)
+        learner.learn(inputs, clicks, np.ones_like(clicks))
     assert np.linalg.norm(penalised.network().layers()[0][0]) < 0.2 * np.linalg.norm(free.network().layers()[0][0])
 
 
@@ -91,7 +94,7 @@ def test_training_is_the_same_alone_in_company_and_on_another_division(rows, pre
 def test_early_stopping_keeps_the_best_epoch(prepared, metric):
     [fit] = prepared.fit([replace(SMALL, max_iter=100, patience=2, stop_metric=metric)])
     model = ClickModel(prepared.encoder.for_training_rows(), fit.network)
-    held = model.transform(prepared.rows.where(training.HELD_BACK)).toPandas()
+    held = model.transform(prepared.rows.where(f"{training.TENTH} = 0")).toPandas()
     assert len(held) == 400 and 3 <= len(fit.validation_scores) < 100
     if metric == "accuracy":
         assert (held.prediction == held.click).mean() == pytest.approx(max(fit.validation_scores))
@@ -106,13 +109,55 @@ def test_no_fold_trains_on_its_own_rows(rows):
         training_set, tested = folds.training_set(without=fold), folds.rows_of(fold).toPandas()
         trained = training_set.rows.toPandas()
         assert sorted([*trained.id, *tested.id]) == list(range(4000)) and len(trained) == training_set.size
-        assert len(tested) in (1333, 1334) and abs(trained[training.HELD_BACK].sum() - len(trained) / 10) <= 2
+        assert len(tested) in (1333, 1334) and abs((trained[training.TENTH] == 0).sum() - len(trained) / 10) <= 2
 
 
 def test_many_shards_are_added_up_in_a_tree(spark, rows, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SHARD_ROWS", 200)
     monkeypatch.setattr("clickwise.models.blocks.TREE_FAN_IN", 5)
-    assert held_out_auc(spark, ClickClassifier(MixedFeatures(TOY), replace(SMALL, batch_size=16)).fit(rows)) > 0.87
+    spec = replace(SMALL, batch_size=16, shard_rows=200)
+    assert spec.sized_for(4000).shards == 24
+    assert held_out_auc(spark, ClickClassifier(MixedFeatures(TOY), spec).fit(rows)) > 0.87
+
+
+def test_every_row_of_a_sigmoid_fit_reaches_a_gradient(spark, prepared, monkeypatch):
+    seen, gradient = spark.sparkContext.accumulator(0), Network.gradient
+
+    def counting(network, inputs, *rest):
+        seen.add(len(inputs))
+        return gradient(network, inputs, *rest)
+
+    monkeypatch.setattr(Network, "gradient", counting)
+    [fit] = prepared.fit([replace(SIGMOID, max_iter=3)])
+    assert seen.value == 3 * 4000 and sum(fit.class_rows) == 4000
+
+
+def test_the_batch_size_counts_however_few_the_rows(prepared):
+    fits = prepared.fit(grid(SMALL, batch_size=[128, 256, 1024]))
+    assert len({fit.network.parameters.tobytes() for fit in fits}) == 3
+
+
+def test_a_fit_is_charged_as_much_in_company_as_alone(prepared, monkeypatch):
+    def a_minute_per_pass(action):
+        result, seconds = timed(action)
+        return result, 60 if TaskContext.get() is None else seconds
+
+    monkeypatch.setattr(training, "timed", a_minute_per_pass)
+    spec = replace(SMALL, max_iter=2)
+    for specs in ([spec], grid(spec, alpha=[0, 0.1, 1, 2])):
+        assert [fit.seconds for fit in prepared.fit(specs)] == pytest.approx([180] * len(specs), abs=30)
+
+
+def test_rows_that_are_already_in_shards_are_not_shuffled_again(spark, small_dir, monkeypatch):
+    frames, start = [], RowBlocks.__init__
+
+    def noting(blocks, frame, *arguments, **options):
+        frames.append(frame.mapInArrow(lambda batches: batches, frame.schema))
+        start(blocks, frame, *arguments, **options)
+
+    monkeypatch.setattr(RowBlocks, "__init__", noting)
+    with cached(indexed_rows(load(spark, small_dir, "impressions"), shards=5)) as sharded:
+        ClickClassifier(IndexedFeatures(), replace(SMALL, max_iter=1, shards=5)).fit(sharded)
+        assert "Exchange" not in physical_plan(frames[0]).partition("InMemoryTableScan")[0]
 
 
 def test_losing_the_cached_rows_between_epochs_changes_nothing(prepared, monkeypatch):
@@ -144,11 +189,12 @@ def test_a_worker_that_dies_in_every_pass_changes_nothing(prepared, monkeypatch)
 
 def test_sparks_own_solver_is_fitted_once_for_all_step_sizes(spark, rows):
     prepared = TrainingSet.prepare(rows, IndexedFeatures(TOY))
-    spec = replace(SIGMOID, hidden_layers=(5, 3), solver="l-bfgs", max_iter=8)
+    spec = replace(SIGMOID_LBFGS, hidden_layers=(5, 3), max_iter=8)
     [fit] = prepared.fit(grid(spec, step_size=[0.1, 0.01]))
     assert len(fit.specs) == 2
     vectors = prepared.encoder.transform(rows)
-    direct = MultilayerPerceptronClassifier(labelCol="click", layers=[3, 5, 3, 2], maxIter=8, seed=42).fit(vectors)
+    perceptron = MultilayerPerceptronClassifier(labelCol="click", layers=[3, 5, 3, 2], maxIter=8, seed=42)
+    direct = perceptron.fit(vectors.repartition(8, "id").sortWithinPartitions("id"))
     expected = [row.probability[1] for row in direct.transform(vectors).collect()]
     np.testing.assert_allclose(prepared.model(fit).transform(rows).toPandas().score, expected, atol=1e-6)
 
@@ -190,11 +236,16 @@ def test_a_stopped_search_goes_on_without_repeating_finished_fits(rows, tmp_path
     with pytest.raises(InterruptedError):
         cross_validate(rows, MixedFeatures(TOY), specs, folds=2, metric="f1", progress_folder=str(tmp_path))
     monkeypatch.setattr(classifier, "train_networks", note_specs)
-    resumed = cross_validate(rows, MixedFeatures(TOY), specs, folds=2, metric="f1", progress_folder=str(tmp_path))
-    assert resumed.scores == unbroken.scores
+    resume = partial(cross_validate, rows, MixedFeatures(TOY), specs, 2, "f1", progress_folder=str(tmp_path))
+    resumed, last_attempt = timed(resume)
+    assert resumed.scores == unbroken.scores and resumed.seconds > last_attempt
     assert trained == [(2000, specs[1:]), (2000, specs[1:]), (4000, [unbroken.best])]
 
     trained.clear()
+    finished = resume()
+    assert trained == [] and finished.seconds == resumed.seconds
+    assert rows_of(finished.model.transform(rows)) == rows_of(unbroken.model.transform(rows))
+
     cross_validate(rows.where("id >= 2"), MixedFeatures(TOY), specs, folds=2, progress_folder=str(tmp_path))
     assert trained[:2] == [(1999, specs)] * 2
 
