@@ -37,15 +37,20 @@ class Coded(NamedTuple):
 
 
 class Indicators(NamedTuple):
-    """A slot per category that is 1 for its rows. One more name makes a slot for every other value."""
+    """A slot per category that is 1 for its rows, or its entry of ``heights``.
+
+    One more name makes a slot for every other value.
+    """
 
     names: Sequence[str]
     column: str
     categories: Sequence[str | None]
+    heights: Sequence[float] | float = 1.0
 
     def as_codes(self) -> Coded:
-        """The same slots, with the rows of an identity matrix as codes."""
-        return Coded(self.names, self.column, self.categories, np.eye(len(self.categories) + 1, len(self.names)))
+        """The same slots, with the rows of a diagonal matrix as codes."""
+        codes = np.eye(len(self.categories) + 1, len(self.names)) * self.heights
+        return Coded(self.names, self.column, self.categories, codes)
 
 
 Slots = Number | Coded | Indicators

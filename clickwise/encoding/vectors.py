@@ -4,7 +4,8 @@ import re
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +85,11 @@ def _with_indicators(frame: DataFrame, layout: Sequence[Indicators], output: str
         vocabulary += map(str, range(start, start + len(slots.names)))
         start += len(slots.categories) + 1
     bags = derive(frame, {"_bag": unfused(f"array({', '.join(tokens)})")})
-    return CountVectorizerModel.from_vocabulary(vocabulary, "_bag", output).transform(bags).drop("_bag")
+    ones = CountVectorizerModel.from_vocabulary(vocabulary, "_bag", "_ones").transform(bags).drop("_bag")
+    heights = np.concatenate([np.broadcast_to(slots.heights, len(slots.names)) for slots in layout])
+    if (heights == 1).all():
+        return ones.withColumnRenamed("_ones", output)
+    return ElementwiseProduct(scalingVec=heights, inputCol="_ones", outputCol=output).transform(ones).drop("_ones")
 
 
 def slot_names(frame: DataFrame, vector: str = FEATURES) -> list[str]:
