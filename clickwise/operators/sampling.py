@@ -9,15 +9,22 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickwise.errors import InputError
-from clickwise.functions.hashing import draw_limit, random_draw
-from clickwise.functions.sql import aggregate, derive, quoted
+from clickwise.execution import parallelism
+from clickwise.functions.hashing import DRAW_BITS, draw_limit, random_draw
+from clickwise.functions.sql import aggregate, derive, over, quoted
 from clickwise.operators.columns import labelled
+from clickwise.operators.ordering import BANDS_PER_TASK
 from clickwise.operators.random_order import RandomOrder
 from clickwise.schema import ROLES, SEED, ColumnRoles
+from clickwise.sources.tables import small_table
+
+MAX_RANK_BANDS = 500_000
 
 
 def _share_of(total: int, fraction: float) -> int:
@@ -136,6 +143,34 @@ def stratified_split(
     return derive(parts, {"split": "IF(split = 0, 'test', 'train')"})
 
 
+def three_way_split(
+    frame: DataFrame, fraction: float = 0.2, roles: ColumnRoles = ROLES, seed: int = SEED, distinct_keys: bool = False
+) -> DataFrame:
+    """Add a stratified ``split``: 'test' and 'validation' for ``fraction`` of the keys each, rounded up, or 'train'."""
+    order = RandomOrder(frame, roles.key, roles.label, seed, "stratified split", distinct_keys)
+    size = _share_of(order.sizes.total(), fraction)
+    first = class_quotas(order.sizes, size)
+    rest = order.sizes - Counter(first)
+    second = first if Counter(first) <= rest else class_quotas(rest, size)
+    parts = order.cut({label: [first[label], second[label]] for label in first}, "split")
+    return derive(parts, {"split": "array('test', 'validation', 'train')[split]"})
+
+
+def random_ranks(frame: DataFrame, key: str, seed: int, purpose: str, output: str) -> DataFrame:
+    """Number rows with distinct keys from 0, in an order of which all are equally likely.
+
+    The order is that of the keys' hashes. Their leading bits cut it into even bands, whose sizes are fetched.
+    """
+    shift = DRAW_BITS - min(BANDS_PER_TASK * parallelism(frame.sparkSession), MAX_RANK_BANDS).bit_length()
+    draw = random_draw(key, seed, purpose)
+    banded = derive(frame, {"_draw": draw, "_band": f"shiftright({draw}, {shift})"})
+    sizes = dict(sorted(aggregate(banded, ["_band"], {"size": "count(*)"}).collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    starts = small_table(frame.sparkSession, firsts, "_band bigint, _start bigint")
+    rank = f"_start + row_number() {over(['_band'], f'_draw, {quoted(key)}')} - 1"
+    return derive(banded.join(F.broadcast(starts), "_band"), {output: rank}).drop("_band", "_draw", "_start")
+
+
 def stratified_folds(
     frame: DataFrame,
     folds: int = 3,
