@@ -8,31 +8,37 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.errors import InputError
+from clickwise.jobs.backtest import backtest_days
 from clickwise.jobs.common import open_log
 from clickwise.jobs.comparison import write_comparison
 from clickwise.jobs.explain import explain_worst_errors
+from clickwise.jobs.imbalance import compare_remedies
 from clickwise.jobs.ingest import ImpressionTable, ingest_files
 from clickwise.jobs.profile import profile_log
+from clickwise.jobs.release import release_best_model
 from clickwise.jobs.sample import stored_sample
 from clickwise.jobs.scoring import score_requests
+from clickwise.jobs.search import search_log
 from clickwise.jobs.study import STAGES, Study
 from clickwise.jobs.training import refresh_saved_model
 from clickwise.models.saved import load_model
 from clickwise.plans.catalog import named_queries
 from clickwise.schema import IMPRESSIONS, REQUESTS, TABLES
 from clickwise.settings import SettingsError, load_settings
+from clickwise.sources.log_files import LineFormat
 from clickwise.sources.tables import read_table, write_parquet
 from clickwise.streaming.jobs import HourlyClickRates, LogIngest, ModelMonitor, RequestScoring, TargetLookup
 from clickwise.streaming.runtime import await_all, read_line_stream, read_stream
 
 
-def ingest(spark: SparkSession, source: str, output: str) -> None:
+def ingest(spark: SparkSession, source: str, output: str, *, quotes: bool = False, unlabelled: bool = False) -> None:
     """Load delivered log files into a typed table, and set malformed lines aside."""
-    ingest_files(spark, source, output)
+    ingest_files(spark, source, output, LineFormat(REQUESTS if unlabelled else IMPRESSIONS, quotes))
 
 
 def merge(spark: SparkSession, source: str, table: str) -> None:
@@ -57,6 +63,27 @@ def study(spark: SparkSession, settings: str, *, stage: str | None = None) -> Da
     return chosen.comparison() if "comparison" in stages else None
 
 
+def search(spark: SparkSession, settings: str, *, metric: str = "roc_auc") -> DataFrame:
+    """Cross-validate a settings file's sampled search on the whole log. A stopped search goes on where it was."""
+    return search_log(spark, load_settings(settings), metric)
+
+
+def release(spark: SparkSession, settings: str, model: str, requests: str) -> DataFrame:
+    """Search for a new model, release it if it beats the saved one on the latest day, and score the requests."""
+    return release_best_model(spark, load_settings(settings), model, requests)
+
+
+def backtest(spark: SparkSession, settings: str, *, dates: str | None = None) -> DataFrame:
+    """Predict each of the comma-separated dates, by default the last three, from all days before it."""
+    chosen = [date.fromisoformat(text) for text in dates.split(",")] if dates else None
+    return backtest_days(spark, load_settings(settings), chosen)
+
+
+def rebalance(spark: SparkSession, settings: str) -> DataFrame:
+    """Compare a plain, a class-weighted and an oversampled network, each at its own best threshold."""
+    return compare_remedies(spark, load_settings(settings))
+
+
 def score(spark: SparkSession, requests: str, model: str, output: str) -> None:
     """Score unlabelled requests with a saved model."""
     score_requests(spark, requests, model, output)
@@ -69,7 +96,7 @@ def explain(spark: SparkSession, log: str, model: str, output: str) -> DataFrame
 
 def refresh(spark: SparkSession, log: str, model: str, output: str, *, steps: int = 100) -> DataFrame:
     """Continue training a model that is kept as tables, and store the result as a new model."""
-    return refresh_saved_model(read_table(spark, log, IMPRESSIONS), model, output, steps)
+    return refresh_saved_model(open_log(spark, log), model, output, steps)
 
 
 def compare(spark: SparkSession, predictions: str, metrics: str, output: str) -> DataFrame:
@@ -120,7 +147,8 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None =
     return write_parquet(result, f"{output}/{name}") if output else result
 
 
-BATCH_JOBS = (ingest, merge, profile, sample, study, score, explain, refresh, compare)
+DATA_JOBS = (ingest, merge, profile, sample)
+MODEL_JOBS = (study, search, release, backtest, rebalance, score, explain, refresh, compare)
 STREAM_JOBS = (stream_ingest, stream_hourly, stream_encoding, stream_score, stream_monitor)
 
 
@@ -132,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="clickwise", description="Click-through-rate jobs on Spark.")
     commands = parser.add_subparsers(metavar="command", required=True)
-    for command in (*BATCH_JOBS, *STREAM_JOBS, query):
+    for command in (*DATA_JOBS, *MODEL_JOBS, *STREAM_JOBS, query):
         arguments = commands.add_parser(
             command.__name__.replace("_", "-"),
             help=command.__doc__,
@@ -142,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
         )
         arguments.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.annotation is bool:
+                arguments.add_argument(f"--{name}", action="store_true")
+            elif parameter.kind is parameter.KEYWORD_ONLY:
                 kind = int if parameter.annotation is int else str
                 arguments.add_argument(f"--{name}", type=kind, default=parameter.default)
             else:

@@ -5,16 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures
-from clickwise.execution import cached, run_folder
+from clickwise.execution import cached, run_folder, shared_folder
+from clickwise.functions.hashing import digest
 from clickwise.jobs import training
-from clickwise.jobs.common import report
-from clickwise.jobs.full_training import search_with_validation, train_on_full_log
+from clickwise.jobs.backtest import backtest_days
+from clickwise.jobs.full_training import search_with_validation, train_on_full_log, train_one_hot_network
+from clickwise.jobs.imbalance import compare_remedies
+from clickwise.jobs.release import release_best_model
 from clickwise.jobs.sampled_training import train_on_sample
 from clickwise.jobs.scoring import score_requests
+from clickwise.jobs.search import search_log
 from clickwise.jobs.study import Study
 from clickwise.models.classifier import ClickClassifier
-from clickwise.models.spec import CV_OPTIONS, REGULARIZED, SIGMOID, grid
-from clickwise.models.tuning import cross_validate
+from clickwise.models.spec import REGULARIZED, SIGMOID
 from clickwise.operators.columns import indexed_rows, mixed_rows
 from clickwise.operators.sampling import random_split, stratified_split
 from clickwise.plans.preparation import SAMPLE_FRACTION
@@ -26,37 +29,42 @@ def _settings(spark: SparkSession, data_dir: str) -> Settings:
     return load_settings(log=table_path(data_dir, "impressions"), output=run_folder(spark, "study"))
 
 
+def _lasting_settings(spark: SparkSession, data_dir: str) -> Settings:
+    """The output folder depends on ``data_dir`` alone, so a search that was stopped goes on when it is run again."""
+    output = f"{shared_folder(spark).rstrip('/')}/searches-{digest(data_dir)}"
+    return load_settings(log=table_path(data_dir, "impressions"), output=output)
+
+
 def mlp_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable impression scored by a sigmoid network on the indexed features of a random 80%."""
-    with cached(random_split(indexed_rows(load(spark, data_dir, "impressions")))) as rows:
-        return training.train_and_score(rows, ClickClassifier(IndexedFeatures(), SIGMOID), run_folder(spark, "network"))
+    log = load(spark, data_dir, "impressions")
+    classifier = ClickClassifier(IndexedFeatures(), SIGMOID.sized_for(log.count()))
+    with cached(random_split(indexed_rows(log, shards=classifier.spec.shards))) as rows:
+        return training.train_and_score(rows, classifier, run_folder(spark, "network"))
 
 
 def mlp_train_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete impression scored by a penalised network on the mixed features of a stratified 80%."""
-    with cached(mixed_rows(load(spark, data_dir, "impressions"))) as rows:
+    log = load(spark, data_dir, "impressions")
+    classifier = ClickClassifier(MixedFeatures(), REGULARIZED.sized_for(log.count()))
+    with cached(mixed_rows(log, shards=classifier.spec.shards)) as rows:
         split = stratified_split(rows, distinct_keys=True)
-        classifier = ClickClassifier(MixedFeatures(), REGULARIZED)
         return training.train_and_score(split, classifier, run_folder(spark, "network"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests scored by a small, newly fitted model and again by its saved and reloaded copy."""
     log, requests = load_all(spark, data_dir, "impressions", "ad_requests")
-    with cached(indexed_rows(log)) as rows:
-        model = ClickClassifier(IndexedFeatures(), replace(SIGMOID, hidden_layers=(10,), max_iter=100)).fit(rows)
+    spec = replace(SIGMOID, hidden_layers=(10,), max_iter=100).sized_for(log.count())
+    with cached(indexed_rows(log, shards=spec.shards)) as rows:
+        model = ClickClassifier(IndexedFeatures(), spec).fit(rows)
     scored = training.score_before_and_after_saving(model, indexed_rows(requests), run_folder(spark, "model"))
     return scored.select("id", "score_before", "score_after", "prediction")
 
 
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eighteen networks ranked by three-fold ROC AUC on the whole log; the best is refitted and saved."""
-    output, specs = run_folder(spark, "search"), grid(REGULARIZED, **CV_OPTIONS)
-    with cached(mixed_rows(load(spark, data_dir, "impressions"))) as rows:
-        search = cross_validate(rows, MixedFeatures(), specs, progress_folder=f"{output}/progress")
-    search.model.save(f"{output}/model")
-    report(spark, output, total_seconds=search.seconds)
-    return search.table(spark)
+    return search_log(spark, _lasting_settings(spark, data_dir))
 
 
 def holdout_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +88,26 @@ def sampled_cv_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_on_sample(spark, _settings(spark, data_dir))
 
 
+def one_hot_lbfgs_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable impression scored by Spark's L-BFGS perceptron on the scaled indicators of a random 80%."""
+    return train_one_hot_network(spark, _settings(spark, data_dir))
+
+
+def imbalance_remedy_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete impression scored by a plain, a class-weighted and an oversampled network, thresholds tuned."""
+    return compare_remedies(spark, _settings(spark, data_dir))
+
+
+def next_day_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the last three days scored by a network of all days before it, and by plain click rates."""
+    return backtest_days(spark, _settings(spark, data_dir))
+
+
+def searched_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search for a new model, release it if it beats the saved one on the latest day, and score the requests."""
+    return release_best_model(spark, _lasting_settings(spark, data_dir), data_dir, table_path(data_dir, "ad_requests"))
+
+
 def study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage of the study under the packaged settings, and compare its two best models."""
     study = Study(spark, _settings(spark, data_dir))

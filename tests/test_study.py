@@ -9,9 +9,11 @@ from clickwise.jobs import study as study_module
 from clickwise.jobs.full_training import full_folder
 from clickwise.jobs.sampled_training import sampled_folder
 from clickwise.jobs.study import STAGES, Study
+from clickwise.operators.columns import labelled
+from clickwise.schema import TIMINGS
 from clickwise.settings import Settings, SettingsError, load_settings
 from clickwise.sources.tables import load, table_path
-from tests.support import auc
+from tests.support import as_gzip_csv, auc, rows_of
 
 QUICK = """
 [general]
@@ -92,15 +94,37 @@ def test_a_study_resumes_and_redoes_only_what_its_settings_affect(spark, odd_dir
     assert spark.read.parquet(f"{settings.output}/explanation/explanations").count() >= 50
     assert json.loads((tmp_path / "study/full/report.json").read_text())["cardinalities"]["c14"]["after"] == 101
 
+    unbroken = Study(spark, replace(settings, output=str(tmp_path / "unbroken")))
+    unbroken.run(["comparison"])
+    assert rows_of(study.comparison().drop(*TIMINGS)) == rows_of(unbroken.comparison().drop(*TIMINGS))
+
     changed = Study(spark, replace(settings, folds=3))
     assert [name for name in STAGES if changed.is_finished(name)] == ["profile", "full"]
 
 
+def test_the_profile_follows_the_configured_roles(spark, small_dir, tmp_path):
+    for numeric in ("event_day", "c15"):
+        path = settings_file(tmp_path, f"[columns]\nnumeric = ['{numeric}']", table_path(small_dir, "impressions"))
+        main(["study", path, "--stage", "profile"])
+        correlated = spark.read.parquet(str(tmp_path / "study/profile/correlations"))
+        assert {row[0] for row in correlated.collect()} == {"click", numeric, "c1", "banner_pos"}
+
+
+def test_a_search_from_the_command_line_leaves_a_model_and_is_not_repeated(spark, small_dir, tmp_path, monkeypatch):
+    path, folder = settings_file(tmp_path, QUICK, table_path(small_dir, "impressions")), tmp_path / "study/search"
+    main(["search", path, "--metric", "accuracy"])
+    reported = (folder / "report.json").read_text()
+    monkeypatch.delattr("clickwise.models.classifier.train_networks")
+    main(["search", path, "--metric", "accuracy"])
+    assert (folder / "report.json").read_text() == reported
+    main(["score", table_path(small_dir, "ad_requests"), str(folder / "model"), str(tmp_path / "scored")])
+
+
 def test_a_csv_log_is_converted_once_for_all_stages(spark, small_dir, tmp_path, monkeypatch):
     log, opened = load(spark, small_dir, "impressions"), []
-    log.write.csv(str(tmp_path / "log"), header=True, escape='"', compression="gzip")
-    monkeypatch.setattr(study_module, "profile_log", lambda _, source, output: opened.append(source))
+    as_gzip_csv(log, tmp_path / "log")
+    monkeypatch.setattr(study_module, "profile_log", lambda _, source, *rest: opened.append(source))
     monkeypatch.setattr(study_module, "train_on_full_log", lambda _, settings: opened.append(settings.log))
     settings = Settings(str(tmp_path / "log"), str(tmp_path / "study"))
     assert Study(spark, settings).run(["profile", "full"]) == ["profile", "full"]
-    assert opened[0] == opened[1] and spark.read.parquet(opened[0]).count() == log.count()
+    assert opened[0] == opened[1] and spark.read.parquet(opened[0]).count() == labelled(log).count()

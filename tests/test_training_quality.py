@@ -6,25 +6,40 @@ The yardstick is a model that scores each row by the training click rate of its
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from clickwise.encoding.feature_sets import IndexedFeatures
+from clickwise.execution import cached
+from clickwise.models.classifier import TrainingSet
+from clickwise.models.spec import SIGMOID, grid
+from clickwise.operators.columns import indexed_rows
 from clickwise.plans import training
 from clickwise.plans.shared_sql import LOG, REQUESTS
 from clickwise.schema import CONFUSION_COUNTS, ROLES
+from clickwise.sources.tables import load
 from tests.support import auc, fetch
 
 # On a log this small, numbered categories may trail the yardstick by this much.
 INDEXED_ALLOWANCE = 0.06
 
 
+def usable_rows(data_dir):
+    return fetch(data_dir, f"SELECT DISTINCT * FROM {LOG} WHERE click IN (0, 1) AND event_timestamp IS NOT NULL")
+
+
+def complete_rows(data_dir):
+    return usable_rows(data_dir).dropna(subset=[*ROLES.target_encoded, *ROLES.one_hot])
+
+
 @pytest.fixture(scope="module")
 def usable(medium_dir):
-    return fetch(medium_dir, f"SELECT DISTINCT * FROM {LOG} WHERE click IN (0, 1) AND event_timestamp IS NOT NULL")
+    return usable_rows(medium_dir)
 
 
 @pytest.fixture(scope="module")
-def complete(usable):
-    return usable.dropna(subset=[*ROLES.target_encoded, *ROLES.one_hot])
+def complete(medium_dir):
+    return complete_rows(medium_dir)
 
 
 def yardstick(train, test):
@@ -83,6 +98,45 @@ def test_holdout_searches(spark, medium_dir, usable, search):
     assert table[list(CONFUSION_COUNTS)].sum(axis=1).nunique() == 1
     assert (table.training_seconds > 0).all() and (table.prediction_seconds > 0).all()
     assert table.get("test_roc_auc", table.roc_auc).max() > yardstick(usable, usable) - INDEXED_ALLOWANCE
+    slowest = table.query("hidden_width == 10 and step_size == 0.01").set_index("max_iter").roc_auc
+    assert slowest[100] != slowest[200] and ("test_roc_auc" in table or slowest[200] > 0.62)
+
+
+def test_a_fit_that_has_not_converged_gains_from_more_epochs(spark, small_dir):
+    with cached(indexed_rows(load(spark, small_dir, "impressions"))) as rows:
+        short, long = TrainingSet.prepare(rows, IndexedFeatures()).fit(grid(SIGMOID, max_iter=[25, 50]))
+    assert len(long.validation_scores) == 50 and min(long.validation_scores) < min(short.validation_scores) - 0.005
+
+
+def test_on_a_large_log_both_paths_of_the_study_beat_the_yardstick(spark, large_dir):
+    table, rows = training.study_end_to_end(spark, large_dir).toPandas().set_index("model_name"), usable_rows(large_dir)
+    [labelled] = fetch(large_dir, "SELECT count(DISTINCT id) AS n FROM impressions WHERE click IN (0, 1)").n
+    assert table.dataset_size.to_dict() == {"sampled": labelled, "full": len(rows)}
+    assert (table.roc_auc > yardstick(rows, rows)).all()
+
+
+def test_on_a_large_log_the_full_model_beats_the_yardstick_and_the_sample(spark, large_dir):
+    scored, rows = training.sample_versus_full_training(spark, large_dir).toPandas(), complete_rows(large_dir)
+    assert lead(scored, rows, "score_full") > max(0, lead(scored, rows, "score_sample"))
+
+
+def least_logistic_loss(inputs, clicks):
+    inputs, weights = np.column_stack([inputs, np.ones(len(inputs))]), np.zeros(inputs.shape[1] + 1)
+    for _ in range(25):
+        scores = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = (inputs.T * scores * (1 - scores)) @ inputs + 1e-6 * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, inputs.T @ (clicks - scores))
+    return -np.log(np.where(clicks == 1, scores, 1 - scores)).mean()
+
+
+def test_lbfgs_fits_the_log_as_well_as_logistic_regression(spark, medium_dir, usable):
+    scored = training.one_hot_lbfgs_training(spark, medium_dir).toPandas()
+    assert lead(scored, usable) > -INDEXED_ALLOWANCE and 1 <= scored.iterations.max() <= 200
+    train = scored[scored.split == "train"].merge(usable.drop(columns="click"), on="id")
+    loss = -np.log(train.score.where(train.click == 1, 1 - train.score)).mean()
+    np.testing.assert_allclose(scored.training_loss, loss)
+    inputs = pd.get_dummies(train[[*ROLES.one_hot, *ROLES.numeric]], columns=list(ROLES.one_hot))
+    assert loss < least_logistic_loss(inputs.to_numpy(float), train.click.to_numpy()) + 0.002
 
 
 def test_a_reloaded_model_scores_unseen_and_null_categories_identically(spark, odd_dir):
