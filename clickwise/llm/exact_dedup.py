@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.documents import content, fold_ascii, id_order, identity, keep_documents
-from clickwise.llm.groups import with_group_totals
+from clickwise.llm.groups import split_by_filter, with_group_totals
 from clickwise.llm.storage import stored
 
 Keep = Literal["smallest", "largest"]
@@ -48,7 +48,8 @@ def _verdicts(docs: DataFrame, keep: Keep, fold_case: bool, hash_bytes: int) ->
     sized = with_group_totals(hashes.select("identity", "hash"), ["hash"], [group_size], ["identity"])
     suspects = stored(sized.where("group_size > 1").select("identity").distinct(), "suspected-copies")
 
-    members = stored(hashed(texts.join(suspects, "identity")), "suspected-texts")
+    candidates, _ = split_by_filter(texts, F.col("identity"), suspects)
+    members = stored(hashed(candidates.join(suspects.hint("merge"), "identity")), "suspected-texts")
     compared = with_group_totals(members, ["hash", "text"], [keeper.alias("keeper"), group_size], ["identity"])
     alone = hashes.join(suspects, "identity", "anti").withColumns({"keeper": F.col("identity"), "group_size": F.lit(1)})
     return alone.unionByName(compared.drop("text")).select(

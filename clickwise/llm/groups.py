@@ -1,11 +1,15 @@
-"""Aggregates handed back to the rows of their group, however large the group is."""
+"""Joins that stay even however large a group is, and that leave most long texts where they are."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.llm.documents import unused_name
+
 SALTS = 256
+# The filter is broadcast as rows of 64 bits, so there are at most two million of those.
+FILTER_BITS = 1 << 27
 
 
 def with_group_totals(
@@ -19,3 +23,22 @@ def with_group_totals(
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     groups = salted.groupBy(*keys).agg(*totals, F.collect_set("salt").alias("salt"))
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+
+
+def split_by_filter(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the single column of ``wanted``, and those whose key certainly is not.
+
+    Only the first need to be shuffled for an exact join. The test is a Bloom filter of fixed size, which lets more
+    rows through once there are tens of millions of keys, but never too few.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+        return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+
+    word, mask = place(wanted[0])
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    name, (word, mask) = unused_name(rows), place(key)
+    is_marked = (F.col(name)["word"] == word) & (F.col(name)["bits"].bitwiseAND(mask) != 0)
+    bloom = F.broadcast(marks.select(F.struct("*").alias(name)))
+    return rows.join(bloom, is_marked, "semi"), rows.join(bloom, is_marked, "anti")
