@@ -1,13 +1,13 @@
 """Line deduplication: every run of three lines stays where it first occurs in the corpus and goes elsewhere.
 
-Only hashes and line numbers are grouped. Each text is moved once, to meet the spans that are cut from it.
+Only hashes and line numbers are grouped. A text is moved at most once, to meet the spans that are cut from it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.documents import WHITE_SPACE, content, id_order, identity, let, sliding, unused_name, with_fields
-from clickwise.llm.groups import with_group_totals
+from clickwise.llm.groups import split_by_filter, with_group_totals
 from clickwise.llm.storage import stored
 
 _NO_SPANS = "CAST(array() AS array<struct<first: int, last: int>>)"
@@ -27,9 +27,11 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window needs at least one line")
-    name = unused_name(docs)
-    cuts = _later_spans(docs, window).select(F.struct("identity", "spans").alias(name))
-    joined = docs.join(cuts, identity() == F.col(name)["identity"], "left")
+    name, cuts = unused_name(docs), _later_spans(docs, window)
+    affected, untouched = split_by_filter(docs, identity(), cuts.select("identity"))
+    packed = cuts.select(F.struct("*").alias(name)).hint("merge")
+    joined = affected.join(packed, identity() == F.col(name)["identity"], "left")
+    joined = joined.unionByName(untouched, allowMissingColumns=True)
     spans = F.coalesce(F.col(name)["spans"], F.expr(_NO_SPANS))
     return with_fields(joined, let(_lines(), lambda lines: _cleaned(lines, spans))).drop(name)
 
@@ -44,7 +46,8 @@ def _later_spans(docs: DataFrame, window: int) -> DataFrame:
         _lines(), lambda line, number: F.struct(number.alias("number"), F.btrim(line, F.lit(WHITE_SPACE)).alias("line"))
     )
     windows = sliding(F.filter(numbered, lambda entry: entry["line"] != ""), window, _hashed_window)
-    occurrences = stored(docs.select(identity().alias("identity"), F.inline(windows)), "line-windows")
+    identified = docs.select(identity().alias("identity"), "text")
+    occurrences = stored(identified.select("identity", F.inline(windows)), "line-windows")
 
     position = F.struct(id_order(F.col("identity")).alias("document"), "first")
     totals = [F.min(position).alias("earliest"), F.count("*").alias("occurrences")]
@@ -77,9 +80,13 @@ def _merged(covered: Column) -> Column:
 
 
 def _cleaned(lines: Column, spans: Column) -> Column:
+    def between(start: Column, stop: Column) -> Column:
+        # Inside a lambda, ``slice`` would walk the whole array each time.
+        return F.transform(F.array_repeat(start, stop - start), lambda first, step: lines[first + step])
+
     starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["last"] + 1))
     stops = F.concat(spans["first"], F.array(F.size(lines)))
-    remaining = F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start)))
+    remaining = F.flatten(F.zip_with(starts, stops, between))
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["last"] - span["first"] + 1)
     return F.struct(
         F.when(F.size(spans) > 0, F.array_join(remaining, "\n")).otherwise(F.col("text")).alias("text"),
