@@ -9,14 +9,24 @@ import pyarrow.compute as pc
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Even runs of whole rows with about ``size`` bytes of text at most, plus the text that a run ends in."""
-    if len(texts):
-        ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    """Even runs of whole texts with about ``size`` bytes at most."""
+    return even_runs(pc.binary_length(texts).to_numpy(), size)
+
+
+def even_runs(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of rows whose lengths add up to about the same: ``size`` at most, plus the row that a run ends in."""
+    if len(lengths):
+        ends = np.cumsum(lengths + 1, dtype=np.int64)
         parts = -(-int(ends[-1]) // size)
         stops = np.searchsorted(ends, ends[-1] * np.arange(1, parts + 1) // parts) + 1
         yield from (slice(start, stop) for start, stop in pairwise([0, *np.unique(stops).tolist()]))
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has kept from earlier work, which a reused worker would otherwise hold for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last one stops."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

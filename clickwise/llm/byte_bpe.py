@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickwise.errors import InputError
 from clickwise.execution import parallelism
 from clickwise.llm import exchange
-from clickwise.llm.batches import as_lists, concatenated, from_bytes, offsets, raw_bytes
+from clickwise.llm.batches import as_lists, concatenated, even_runs, from_bytes, offsets, raw_bytes, release_memory
 from clickwise.llm.documents import content
 from clickwise.llm.exchange import Arrays, Tallies
 
@@ -29,7 +29,7 @@ Ranks = Mapping[bytes, int]
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 WORDS_PER_SHARD = 500_000
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -78,11 +78,15 @@ def encode(
         return [(found.value_lengths().to_numpy(), found.values.to_numpy()) for found in joined], [len(distinct)]
 
     def reassemble(doc_ids: pa.Array, block: Arrays, replies: list[Arrays]) -> pa.Table:
+        release_memory()
         words_per_text, positions, *words = block
         parts = [as_lists(ids, lengths) for lengths, ids in replies]
         ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-        place = np.argsort(np.argsort(exchange.hash_words(_from_arrays(*words)), kind="stable"))
-        return pa.table({"doc_id": doc_ids, "token_ids": concatenated(ids.take(place).take(positions), words_per_text)})
+        ids = ids.take(np.argsort(np.argsort(exchange.hash_words(_from_arrays(*words)), kind="stable")))
+        by_text = as_lists(positions, words_per_text)
+        runs = even_runs(words_per_text, _IDS_AT_ONCE)
+        encoded = [concatenated(ids.take(by_text[rows].flatten()), words_per_text[rows]) for rows in runs]
+        return pa.table({"doc_id": doc_ids, "token_ids": pa.chunked_array(encoded)})
 
     replies = exchange.ask_shards(blocks, ask, answer)
     return exchange.with_replies(blocks, replies, reassemble, "doc_id long, token_ids array<int>")
@@ -96,18 +100,18 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     by_id = {rank: token for token, rank in ranks.items()}
     table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
-    def join(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten(), offsets(lists.value_lengths().fill_null(0).to_numpy())
-        parts, byte_bounds = [np.zeros(0, np.uint8)], np.zeros_like(bounds)
-        for start in range(0, len(ids), _IDS_AT_ONCE):
-            tokens = table.take(ids.slice(start, _IDS_AT_ONCE))
-            if tokens.null_count:
-                raise ValueError("An id is null or not in the vocabulary")
-            data, token_bounds = raw_bytes(tokens)
-            parts.append(data)
-            byte_bounds += token_bounds.take(bounds - start, mode="clip")
-        decoded = from_bytes(np.concatenate(parts), byte_bounds, pa.binary())
-        return pc.if_else(lists.is_valid(), decoded, None) if lists.null_count else decoded
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            lengths = batch.value_lengths().fill_null(0).to_numpy()
+            for rows in even_runs(lengths, _IDS_AT_ONCE):
+                tokens = table.take(batch[rows].flatten())
+                if tokens.null_count:
+                    raise ValueError("An id is null or not in the vocabulary")
+                data, bounds = raw_bytes(tokens)
+                decoded = from_bytes(data, bounds[offsets(lengths[rows])], pa.binary())
+                yield pc.if_else(batch[rows].is_valid(), decoded, None)
+            del batch
+            release_memory()
 
     return F.arrow_udf(join, "binary")(token_ids)
 
