@@ -113,6 +113,7 @@ class WordMemo:
         new = encoded.dictionary[known:]
         computed = [self._compute(new[part]) for part in slices(new, self._step)]
         self._words, self._values = encoded.dictionary, pa.concat_arrays([self._values, *computed])
+        release_memory()
         return self._values.take(encoded.indices[known:])
 
     def _forget(self) -> None:

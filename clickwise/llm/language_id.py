@@ -37,7 +37,7 @@ LONGEST_AFFIX = 5
 
 _CHAINS_PER_STEP, _CHAIN_WORDS = 64, 48
 # Bytes of text times languages that are labelled at once.
-_WORK_AT_ONCE = 24 << 20
+_WORK_AT_ONCE = 12 << 20
 _RESULT = """
     lang_pred string, score double,
     lang_spans array<struct<lang: string, first_word: long, last_word: long, probability: double>>
