@@ -7,6 +7,8 @@ import numpy as np
 MAX_STEPS = 50
 TOLERANCE = 1e-4
 _ROWS_AT_ONCE = 8192
+# Just enough to keep the Newton step defined when no row is inside the margin.
+_BIAS_PENALTY = 1e-4
 
 # A loss, its slope and its curvature, as functions of each row's margin on the side of its class.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -36,17 +38,17 @@ def fit_logistic(features: np.ndarray, is_positive: np.ndarray, cost: float = 10
 
 
 def _minimise(features: np.ndarray, is_positive: np.ndarray, loss: Loss) -> np.ndarray:
-    """The weights, with the bias last, that minimise the summed loss plus half their squared length."""
-    signs = np.where(is_positive, 1.0, -1.0)
+    """The weights that minimise the summed loss plus half their squared length, and last the bias."""
+    signs, penalty = np.where(is_positive, 1.0, -1.0), np.append(np.ones(features.shape[1]), _BIAS_PENALTY)
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         losses, slopes, curvatures = loss(signs * (features @ point[:-1].astype(features.dtype) + point[-1]))
-        return losses.sum() + point @ point / 2, signs * slopes, curvatures
+        return losses.sum() + penalty @ point**2 / 2, signs * slopes, curvatures
 
     weights = np.zeros(features.shape[1] + 1)
     objective, slopes, curvatures = evaluate(weights)
     for _ in range(MAX_STEPS):
-        gradient, hessian, active = weights.copy(), np.eye(len(weights)), np.flatnonzero(slopes)
+        gradient, hessian, active = penalty * weights, np.diag(penalty), np.flatnonzero(slopes)
         for rows in np.array_split(active, len(active) // _ROWS_AT_ONCE + 1):
             inputs = np.column_stack([features[rows], np.ones(len(rows), features.dtype)])
             gradient += slopes[rows].astype(features.dtype) @ inputs

@@ -14,7 +14,7 @@ from clickwise.llm.batches import framed_code_points, mix, ranges, slices
 
 # One sortable integer holds a word's number, the hash of one of its subsequences, and the letters skipped.
 _HASH_BITS, _GAP_BITS = 44, 4
-_BYTES_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE = _BYTES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,10 @@ class SubsequenceKernel:
     decay: float = 0.7
     degree: int = 3
 
+    def __post_init__(self) -> None:
+        if self.length < 2 or not 0 <= self.max_gaps < 1 << _GAP_BITS or not 0 < self.decay <= 1 or self.degree < 1:
+            raise ValueError("Use a length from 2, 0 to 15 gaps, a decay above 0 and up to 1, and a degree from 1")
+
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors in sparse form: for each entry its word, the hash of its subsequence, and its weight."""
         points, owner = framed_code_points(words)
@@ -53,6 +57,8 @@ class Landmarks:
     """Words indexed by their subsequences, so that another word meets only those with which it shares one."""
 
     def __init__(self, kernel: SubsequenceKernel, words: pa.Array):
+        if len(words) > _WORDS_AT_ONCE:
+            raise ValueError(f"There may be at most {_WORDS_AT_ONCE} landmarks")
         self.kernel, self.words = kernel, words
         word, subsequence, weight = kernel.features(words)
         order = np.argsort(subsequence, kind="stable")

@@ -1,14 +1,14 @@
 """Toxicity by a support vector machine over sentences, with a subsequence string kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum of the string kernel over their pairs of words. A sentence's margin is thus a
-sum over its words, and a task evaluates each distinct word once. Marks inside a word are ignored, letters spaced out
+The kernel of two sentences is the sum of the string kernel over their pairs of distinct words. A sentence's margin
+is thus a sum over its words, and a task evaluates each word once. Marks inside a word are ignored, letters spaced out
 one by one are joined, and the kernel bridges inserted and missing letters.
 
-Sentences take their labels from their texts. Most sentences of a toxic text are harmless, so the machine is fitted
-several times, each time keeping only those that the last fit found worst (Andrews et al., 2002).
+Sentences take their labels from their texts. Most sentences of a toxic text are harmless, so only the worst ones
+count as toxic: first by their words' frequencies, and then by each fit in turn (Andrews et al., 2002).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,7 +29,9 @@ _SPACE_BETWEEN_SINGLE_LETTERS = r" (?=\p{L}(?![\p{L}\p{N}']))(?<=(?<!\S)\p{L} )"
 
 _LONGEST_TRAINING_SENTENCE = 1000
 _SENTENCES_AT_ONCE = 1000
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
+# A word leans towards toxic texts if it is this many times as frequent in them, and clearly so from this evidence on.
+_MIN_RATE_RATIO, _CLEAR_LEANING = 5, 9
 # Margins up to here are those of harmless sentences.
 _HARMLESS_MARGIN = -0.5
 _FINDINGS = "evidence double, n_sentences long, n_toxic_sentences long, worst_sentence string"
@@ -43,7 +45,7 @@ class ToxicitySpec:
     sentences_per_text: int = 30
     n_landmarks: int = 320
     kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 1.0
+    cost: float = 3.0
     rounds: int = 3
     seed: int = 0
 
@@ -96,6 +98,20 @@ def _sentences() -> Column:
     return F.regexp_extract_all(F.regexp_replace(content(), _SPACE_BETWEEN_SINGLE_LETTERS, ""), F.lit(_SENTENCE), 0)
 
 
+def _word_sets(
+    sentences: pa.Array, normalise: Callable[[pa.Array], pa.Array] = letters_only
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All distinct words, which of them each sentence has, one sentence after the other, and how many those are."""
+    written, sizes = split_words(sentences)
+    spellings = written.dictionary_encode()
+    words = normalise(spellings.dictionary).dictionary_encode()
+    numbers = words.indices.to_numpy()[spellings.indices.to_numpy()]
+    has_letter = (pc.binary_length(words.dictionary).to_numpy() > 0)[numbers]
+    pairs = np.sort((owners(sizes).astype(np.int64) << 32 | numbers)[has_letter])
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return words.dictionary, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(sizes))
+
+
 def _pooled(found: Column) -> list[Column]:
     return [F.log1p(found["evidence"]), F.log1p(found["n_sentences"])]
 
@@ -107,14 +123,13 @@ def _findings(model: ToxicityModel) -> Column:
         return pa.array(model.landmarks.similarities(words, model.weights))
 
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_letters = WordMemo(weigh)
-        by_word = WordMemo(lambda words: by_letters(letters_only(words)), step=_BYTES_AT_ONCE)
+        normalised, weighed = WordMemo(letters_only), WordMemo(weigh)
         for texts in batches:
             sentences, counts = texts.flatten(), texts.value_lengths().to_numpy().astype(np.int64)
             margins, text = np.full(len(sentences), model.bias), owners(counts)
             for part in slices(sentences, _BYTES_AT_ONCE):
-                words, sizes = split_words(sentences[part])
-                margins[part] += np.bincount(owners(sizes), by_word(words).to_numpy(), len(sizes))
+                words, numbers, sizes = _word_sets(sentences[part], normalised)
+                margins[part] += np.bincount(owners(sizes), weighed(words).to_numpy()[numbers], len(sizes))
             evidence = np.bincount(text, np.maximum(margins - _HARMLESS_MARGIN, 0), len(texts)).astype(float)
             toxic = np.flatnonzero(margins > 0)
             n_toxic = np.bincount(text[toxic], minlength=len(texts))
@@ -127,28 +142,29 @@ def _findings(model: ToxicityModel) -> Column:
 
 
 def _training_sentences(sample: DataFrame, spec: ToxicitySpec) -> pa.Table:
-    """Distinct sentences with ``label``, the ``rank`` of their text, and ``words``. Harmless anywhere is harmless."""
+    """Random sentences of each text, with its ``label`` and ``rank``."""
     short = F.filter(_sentences(), lambda sentence: F.length(sentence) <= _LONGEST_TRAINING_SENTENCE)
     shuffled = F.sort_array(F.transform(short, lambda sentence: F.struct(F.xxhash64(sentence), sentence.alias("text"))))
     chosen = F.explode(F.slice(shuffled["text"], 1, spec.sentences_per_text)).alias("sentence")
-    table = sample.select("label", "rank", chosen).toArrow()
+    return sample.select("label", "rank", chosen).toArrow()
+
+
+def _distinct_with_words(table: pa.Table) -> pa.Table:
+    """Each sentence once, with its ``words``. One that occurs in a harmless text is harmless."""
     table = table.sort_by([(name, "ascending") for name in table.column_names])
     table = table.take(pc.index_in(table["sentence"].unique(), table["sentence"]))
-
-    words, sizes = split_words(table["sentence"].combine_chunks())
-    letters = letters_only(words)
-    has_letter = pc.binary_length(letters).to_numpy() > 0
-    sizes = np.bincount(owners(sizes)[has_letter], minlength=len(table))
-    return table.append_column("words", as_lists(letters.filter(has_letter), sizes)).filter(sizes > 0)
+    words, numbers, sizes = _word_sets(table["sentence"].combine_chunks())
+    return table.append_column("words", as_lists(words.take(numbers), sizes)).filter(sizes > 0)
 
 
 def _fit_machine(table: pa.Table, spec: ToxicitySpec) -> ToxicityModel:
+    table = _distinct_with_words(table)
     sentences, text = table["words"].combine_chunks(), table["rank"].to_numpy()
     suspected = table["label"].to_numpy() == 1
     if suspected.all() or not suspected.any():
         return ToxicityModel(Landmarks(spec.kernel, pa.array([], pa.string())), np.zeros(0, np.float32), -1.0)
 
-    landmarks = _choose_landmarks(sentences, suspected, spec)
+    landmarks, leanings = _choose_landmarks(table["sentence"].combine_chunks(), suspected, spec)
     projection = landmarks.nystrom_map()
     features = np.empty((len(sentences), projection.shape[1]), np.float32)
     for start in range(0, len(sentences), _SENTENCES_AT_ONCE):
@@ -158,32 +174,42 @@ def _fit_machine(table: pa.Table, spec: ToxicitySpec) -> ToxicityModel:
         sums = np.add.reduceat(by_word, offsets(some.value_lengths().to_numpy())[:-1])
         features[start : start + len(some)] = sums @ projection
 
-    is_toxic = suspected
+    def blamed(scores: np.ndarray, enough: float) -> np.ndarray:
+        """In each toxic text the worst sentence, and all others that score high enough."""
+        worst = np.full(text.max() + 1, -np.inf)
+        np.maximum.at(worst, text[suspected], scores[suspected])
+        return suspected & (scores >= np.minimum(worst[text], enough))
+
+    is_toxic = blamed(leanings, _CLEAR_LEANING) & (leanings > 0)
     for _ in range(spec.rounds):
         weights, bias = fit_svm(features, is_toxic, spec.cost * (is_toxic | ~suspected))
-        margins = np.where(suspected, features @ weights + bias, -np.inf)
-        worst = np.full(text.max() + 1, -np.inf)
-        np.maximum.at(worst, text, margins)
-        is_toxic = suspected & (margins >= np.minimum(worst[text], 0.5))
+        is_toxic = blamed(features @ weights + bias, 0)
     return ToxicityModel(landmarks, projection @ weights, bias)
 
 
-def _choose_landmarks(sentences: pa.ListArray, suspected: np.ndarray, spec: ToxicitySpec) -> Landmarks:
-    """The words that lean most towards toxic texts, and the other words that are most easily mistaken for those."""
-    words, sizes = sentences.flatten().dictionary_encode(), sentences.value_lengths().to_numpy()
+def _choose_landmarks(sentences: pa.Array, suspected: np.ndarray, spec: ToxicitySpec) -> tuple[Landmarks, np.ndarray]:
+    """The words that lean most towards toxic texts and those most easily mistaken for them.
+
+    Also returns each sentence's highest leaning, which is a word's log-likelihood ratio against being no more
+    frequent in toxic texts than elsewhere.
+    """
+    written, sizes = split_words(sentences)
+    words = letters_only(written).dictionary_encode()
     numbers, n_words = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
     before = np.roll(numbers, 1)
     before[offsets(sizes)[:-1]] = n_words
     # A word counts once for each word that it follows, so near copies of a text add little.
     pairs, in_toxic = before * n_words + numbers, suspected.repeat(sizes)
-    toxic = np.bincount(np.unique(pairs[in_toxic]) % n_words, minlength=n_words)
-    harmless = np.bincount(np.unique(pairs[~in_toxic]) % n_words, minlength=n_words)
-    leaning = np.where(toxic / toxic.sum() > harmless / harmless.sum(), toxic / (harmless + 1), 0)
+    counts = np.stack([np.bincount(np.unique(pairs[in_toxic == side]) % n_words, minlength=n_words) for side in (0, 1)])
+    expected = np.outer(counts.sum(axis=1) / counts.sum(), counts.sum(axis=0))
+    excess = counts / expected
+    leaning = (counts * np.log(np.maximum(excess, 1e-9))).sum(axis=0) * (excess[1] > _MIN_RATE_RATIO * excess[0])
+
     order = np.argsort(-leaning, kind="stable")
     insults, others = np.split(order, [min(np.count_nonzero(leaning), spec.n_landmarks * 3 // 5)])
-
     likeness = Landmarks(spec.kernel, words.dictionary.take(insults)).similarities(
         words.dictionary.take(others), np.ones(len(insults), np.float32)
     )
-    confusable = others[np.argsort(-likeness * np.sqrt(harmless[others]), kind="stable")]
-    return Landmarks(spec.kernel, words.dictionary.take(np.concatenate([insults, confusable])[: spec.n_landmarks]))
+    confusable = others[np.argsort(-likeness * np.sqrt(counts[0, others]), kind="stable")]
+    chosen = words.dictionary.take(np.concatenate([insults, confusable])[: spec.n_landmarks])
+    return Landmarks(spec.kernel, chosen), np.maximum.reduceat(leaning[numbers], offsets(sizes)[:-1])
