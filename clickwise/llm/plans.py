@@ -21,6 +21,7 @@ from clickwise.llm.quality import rate_quality
 from clickwise.llm.simhash import SimHash, find_near_copies
 from clickwise.llm.token_blocks import read_documents, write_token_blocks
 from clickwise.llm.toxicity import score_toxicity, train_toxicity
+from clickwise.llm.training_sample import labelled_texts
 from clickwise.sources.tables import read_table, table_path
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -31,6 +32,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_WORDS = 50
+# The toxicity model draws its sample from the texts of at most this many labelled ids of either class.
+LABELS_PER_CLASS = 4000
 
 
 def load_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -100,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text for toxicity, learning from the labels of four fifths of them."""
     docs, held_out = load_documents(spark, data_dir), _in_fold(0, of=5)
     labels = read_table(spark, table_path(data_dir, "labels"), LABELS).where(~held_out)
-    scored = score_toxicity(docs, train_toxicity(docs.join(labels.distinct(), "doc_id")))
+    scored = score_toxicity(docs, train_toxicity(labelled_texts(docs, labels, "toxic", LABELS_PER_CLASS)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_toxic_sentences")
 
 

@@ -16,15 +16,30 @@ def sample_by_class(docs: DataFrame, label: str, per_class: int, seed: int) -> D
     """Up to ``per_class`` distinct texts of each class, as ``label``, ``text`` and a random ``rank`` from 1.
 
     Rows without a label or a text are left out. Texts are drawn by their hashes, so neither ids nor the order of
-    rows matter, and many copies of a text weigh no more than one. Only the texts below a hash threshold of their
-    class, about twice as many as are wanted, are shuffled and ranked.
+    rows matter, and many copies of a text weigh no more than one.
     """
-    texts = docs.select(F.col(label).alias("label"), content().alias("text")).where("label IS NOT NULL AND text != ''")
-    drawn = texts.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_HASH_RANGE)))
+    texts = docs.select(F.col(label).alias("label"), content().alias("text")).where("text != ''")
+    return stored(_draw_by_class(texts, "text", per_class, seed).repartition("rank"), "training-sample")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, seed: int = 0) -> DataFrame:
+    """``text`` and ``label`` for up to ``per_class`` random ids of each class in a separate table of ``labels``.
+
+    Only these ids are sent to the texts, so no text is shuffled to meet its label.
+    """
+    ids = _draw_by_class(labels.select(F.col(label).alias("label"), "doc_id"), "doc_id", per_class, seed)
+    found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    return stored(found.select("text", F.col("label").alias(label)), "labelled-texts")
+
+
+def _draw_by_class(rows: DataFrame, value: str, per_class: int, seed: int) -> DataFrame:
+    """Only the values below a hash threshold of their class, about twice as many as wanted, are shuffled and ranked."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), value), F.lit(_HASH_RANGE))
+    drawn = rows.where("label IS NOT NULL").withColumn("draw", draw)
     sizes = drawn.groupBy("label").agg(F.approx_count_distinct("draw")).limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
-        raise InputError(f"The column {label} has more than {MAX_CLASSES} values")
-    shares = F.create_map(*(F.lit(item) for value, size in sizes for item in (value, (2 * per_class + 20) / size)))
+        raise InputError(f"The labels have more than {MAX_CLASSES} values")
+    shares = F.create_map(*(F.lit(item) for label, size in sizes for item in (label, (2 * per_class + 20) / size)))
     chosen = drawn.where(F.col("draw") / _HASH_RANGE <= shares[F.col("label")] if sizes else F.lit(False)).distinct()
-    ranked = chosen.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", "text")))
-    return stored(ranked.where(F.col("rank") <= per_class).drop("draw").repartition("rank"), "training-sample")
+    ranked = chosen.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", value)))
+    return ranked.where(F.col("rank") <= per_class).drop("draw")
