@@ -88,7 +88,7 @@ def encode(
         encoded = [concatenated(ids.take(by_text[rows].flatten()), words_per_text[rows]) for rows in runs]
         return pa.table({"doc_id": doc_ids, "token_ids": pa.chunked_array(encoded)})
 
-    replies = exchange.ask_shards(blocks, ask, answer)
+    replies = exchange.ask_shards(blocks, [ask], answer, n_shards)
     return exchange.with_replies(blocks, replies, reassemble, "doc_id long, token_ids array<int>")
 
 

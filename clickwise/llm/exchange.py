@@ -7,6 +7,7 @@ no shard is hot. What one block says to one shard travels as one row of compress
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -16,19 +17,22 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from clickwise.execution import parallelism
+from clickwise.execution import default_settings, run_folder
 from clickwise.llm.batches import as_lists, slices
-from clickwise.llm.storage import stored_in_buckets
+from clickwise.llm.storage import LARGE_ROWS
+from clickwise.sources.buckets import default_buckets, read_buckets, write_buckets
 
 Arrays = Sequence[np.ndarray]
 # Small totals that are stored beside the arrays, for Spark to add up without unpacking anything.
 Tallies = Sequence[int]
+# Yields a block's request to each shard that it needs.
+Ask = Callable[[Arrays], Iterable[tuple[int, Arrays]]]
 
 # A task needs about twelve times this much memory. Larger blocks repeat fewer keys among them.
 BLOCK_BYTES = 16 << 20
 
 _BLOCKS = "block long, doc_ids array<long>, tallies array<long>, arrays array<binary>"
-_REQUESTS = "block long, shard long, arrays array<binary>"
+_REQUESTS = "block long, round long, shard int, arrays array<binary>"
 _REPLIES = f"{_REQUESTS}, tallies array<long>"
 
 
@@ -44,43 +48,50 @@ def store_blocks(docs: DataFrame, build: Callable[[pa.RecordBatch], tuple[Arrays
                 columns = [[next(numbers)], as_lists(rows["doc_id"], [len(rows)]), _longs([tallies]), _pack([arrays])]
                 yield pa.record_batch(columns, ["block", "doc_ids", "tallies", "arrays"])
 
-    return _stored_by_block(docs.mapInArrow(run, _BLOCKS), "word-blocks")
+    return _stored_by_block([docs.mapInArrow(run, _BLOCKS)], "word-blocks")
 
 
 def ask_shards(
     blocks: DataFrame,
-    ask: Callable[[Arrays], Iterable[tuple[int, Arrays]]],
+    rounds: Sequence[Ask],
     answer: Callable[[list[Arrays]], tuple[Iterable[Arrays], Tallies]],
+    n_shards: int,
 ) -> DataFrame:
-    """Store the replies to all blocks. ``ask`` yields a block's request to each shard, and ``answer`` gets all
-    requests to one shard and replies to them in their order. Each reply also carries the tallies of its shard."""
+    """Store the replies to all blocks, one round of requests after the other.
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``answer`` gets all requests to one shard and replies to them in their order. Each reply also carries the tallies
+    of its shard.
+    """
+
+    def send(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch["arrays"], strict=True):
-                requests = {shard: _pack([arrays]) for shard, arrays in ask(_unpack(packed))}
-                if requests:
-                    columns = [[block] * len(requests), list(requests), pa.concat_arrays(requests.values())]
-                    yield pa.record_batch(columns, ["block", "shard", "arrays"])
+                if requests := {shard: _pack([arrays]) for shard, arrays in rounds[number](_unpack(packed))}:
+                    sender = {"block": [block] * len(requests), "round": [number] * len(requests)}
+                    shards, arrays = pa.array(list(requests), pa.int32()), pa.concat_arrays(requests.values())
+                    yield pa.record_batch(sender | {"shard": shards, "arrays": arrays})
 
     def reply(requests: pa.Table) -> pa.Table:
         replies, tallies = answer([_unpack(packed) for packed in requests["arrays"]])
-        addressed = requests.select(["block", "shard"]).append_column("arrays", _pack(replies))
+        addressed = requests.drop_columns("arrays").append_column("arrays", _pack(replies))
         return addressed.append_column("tallies", _longs([tallies] * len(requests)))
 
-    requests = blocks.select("block", "arrays").mapInArrow(send, _REQUESTS)
-    replies = requests.groupBy("shard").applyInArrow(reply, _REPLIES)
-    return _stored_by_block(replies.repartition(_buckets(blocks), "block"), "shard-replies")
+    def exchanged(number: int) -> DataFrame:
+        requests = blocks.select("block", "arrays").mapInArrow(partial(send, number), _REQUESTS)
+        replies = requests.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(reply, _REPLIES)
+        return replies.repartition(default_buckets(blocks.sparkSession), "block")
+
+    return _stored_by_block([exchanged(number) for number in range(len(rounds))], "shard-replies")
 
 
 def with_replies(
     blocks: DataFrame, replies: DataFrame, use: Callable[[pa.Array, Arrays, list[Arrays]], pa.Table], schema: str
 ) -> DataFrame:
-    """The rows that ``use`` makes of each block's ids, its arrays and its replies in the order of their shards."""
+    """The rows that ``use`` makes of each block's ids, its arrays and its replies, ordered by round and shard."""
 
     def meet(block: pa.Table, answered: pa.Table) -> pa.Table:
-        in_order = [_unpack(packed) for packed in answered.sort_by("shard")["arrays"]]
-        return use(block["doc_ids"][0].values, _unpack(block["arrays"][0]), in_order)
+        in_order = answered.sort_by([("round", "ascending"), ("shard", "ascending")])["arrays"]
+        return use(block["doc_ids"][0].values, _unpack(block["arrays"][0]), list(map(_unpack, in_order)))
 
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(meet, schema)
 
@@ -104,13 +115,14 @@ def shard_parts(sorted_hashes: np.ndarray, n_shards: int) -> Iterator[tuple[int,
     return ((int(shards[start]), slice(start, stop)) for start, stop in pairwise(bounds))
 
 
-def _buckets(frame: DataFrame) -> int:
-    spark = frame.sparkSession
-    return min(parallelism(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-
-
-def _stored_by_block(frame: DataFrame, purpose: str) -> DataFrame:
-    return stored_in_buckets(frame, purpose, "block", _buckets(frame))
+def _stored_by_block(frames: Sequence[DataFrame], purpose: str) -> DataFrame:
+    """All rows of the frames, which are computed in turn so that only one of them occupies shuffle space."""
+    spark = frames[0].sparkSession
+    folder, buckets = run_folder(spark, purpose), default_buckets(spark)
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        for number, frame in enumerate(frames):
+            write_buckets(frame, f"{folder}/{number}", "block", buckets, **LARGE_ROWS)
+    return read_buckets(spark, f"{folder}/*", frames[0].schema.toDDL(), "block", buckets)
 
 
 def _longs(rows: Sequence[Tallies]) -> pa.Array:

@@ -6,6 +6,7 @@ word or context does not draw its continuations into one place.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickwise.execution import parallelism
 from clickwise.llm import exchange
-from clickwise.llm.batches import from_bytes, mix, offsets, owners, raw_bytes, split_words
+from clickwise.llm.batches import even_runs, from_bytes, mix, offsets, owners, raw_bytes, split_words
 from clickwise.llm.documents import content
 from clickwise.llm.exchange import Arrays, Tallies
 
@@ -39,8 +40,7 @@ class CountedBlock:
     def parts(self, n_tokens: int = 1 << 17) -> Iterator["CountedBlock"]:
         """The same documents in runs of about ``n_tokens``, which keeps arrays over their tokens small."""
         bounds = offsets(self.lengths)
-        firsts = np.flatnonzero(np.diff(bounds[:-1] // n_tokens, prepend=-1)).tolist()
-        for docs in map(slice, firsts, [*firsts[1:], len(self.lengths)]):
+        for docs in even_runs(self.lengths, n_tokens):
             ngrams = [numbers[bounds[docs.start] : bounds[docs.stop]] for numbers in self.ngrams]
             yield CountedBlock(self.doc_ids[docs], self.lengths[docs], self.is_training[docs], ngrams, self.totals)
 
@@ -74,7 +74,7 @@ class CountedCorpus:
         order = self.totals.order
 
         def attach_counts(doc_ids: pa.Array, block: Arrays, replies: list[Arrays]) -> pa.Table:
-            ngrams = [numbers for _, numbers in _distinct_ngrams(block, order)]
+            ngrams = [_distinct_ngrams(block, size + 1)[1] for size in range(order)]
             ends = np.cumsum([numbers.max() + 1 for numbers in ngrams])
             totals = np.split(np.concatenate([counts for (counts,) in replies]), ends[:-1])
             return use(CountedBlock(doc_ids, block[0], block[1], ngrams, totals))
@@ -95,18 +95,16 @@ def count_ngrams(
     blocks = exchange.store_blocks(texts, _tokenize, block_bytes)
     tallies = blocks.agg(*(F.sum(F.col("tallies")[index]) for index in range(3))).first()
     n_documents, n_tokens, n_all_tokens = (tally or 0 for tally in tallies)
-    # Each order has this many shards of its own.
-    n_shards = max(parallelism(docs.sparkSession) // order, n_all_tokens // NGRAMS_PER_SHARD) + 1
-
-    def ask(block: Arrays) -> Iterator[tuple[int, Arrays]]:
-        counted = np.repeat(block[1], block[0])
-        for level, (hashes, numbers) in enumerate(_distinct_ngrams(block, order)):
-            counts = _narrowed(np.bincount(numbers[counted], minlength=len(hashes)))
-            for shard, part in exchange.shard_parts(hashes, n_shards):
-                yield level * n_shards + shard, [np.diff(hashes[part], prepend=np.uint64(0)), counts[part]]
-
-    replies = exchange.ask_shards(blocks, ask, _add_up)
-    word_shards = replies.where(F.col("shard") < n_shards).select("shard", "tallies").distinct()
+    n_shards = max(parallelism(docs.sparkSession), n_all_tokens // NGRAMS_PER_SHARD)
+
+    def ask(size: int, block: Arrays) -> Iterator[tuple[int, Arrays]]:
+        hashes, numbers = _distinct_ngrams(block, size)
+        counts = _narrowed(np.bincount(numbers[np.repeat(block[1], block[0])], minlength=len(hashes)))
+        for shard, part in exchange.shard_parts(hashes, n_shards):
+            yield shard, [np.diff(hashes[part], prepend=np.uint64(0)), counts[part]]
+
+    replies = exchange.ask_shards(blocks, [partial(ask, size + 1) for size in range(order)], _add_up, n_shards)
+    word_shards = replies.where(F.col("round") == 0).select("shard", "tallies").distinct()
     n_distinct = word_shards.agg(F.sum(F.col("tallies")[0])).first()[0] or 0
     return CountedCorpus(blocks, replies, TrainingTotals(order, n_documents, n_tokens, n_distinct))
 
@@ -122,18 +120,18 @@ def _tokenize(rows: pa.RecordBatch) -> tuple[Arrays, Tallies]:
     return [lengths, is_training, exchange.hash_words(distinct), positions], tallies
 
 
-def _distinct_ngrams(block: Arrays, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 1: the sorted hashes of the block's n-grams, and which of them ends at each token."""
+def _distinct_ngrams(block: Arrays, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the block's n-grams of ``size`` tokens, and which of them ends at each token."""
     lengths, _, word_hashes, positions = block
-    hashes, numbers = _numbered(word_hashes)
-    numbers = numbers[positions]
-    yield hashes, numbers
-    for _ in range(1, order):
-        contexts = hashes[np.roll(numbers, 1)]
-        contexts[offsets(lengths)[:-1]] = _START
-        contexts = mix(contexts, word_hashes[positions])
-        hashes, numbers = _numbered(contexts)
-        yield hashes, numbers
+    if size == 1:
+        hashes, numbers = _numbered(word_hashes)
+        return hashes, numbers[positions]
+    hashes = word_hashes[positions]
+    for _ in range(1, size):
+        hashes = np.roll(hashes, 1)
+        hashes[offsets(lengths)[:-1]] = _START
+        hashes = mix(hashes, word_hashes[positions])
+    return _numbered(hashes)
 
 
 def _add_up(requests: list[Arrays]) -> tuple[list[Arrays], Tallies]:

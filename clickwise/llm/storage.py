@@ -1,7 +1,5 @@
 """Intermediate tables in the folder that all executors share, where they outlive any one of them."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from clickwise.execution import run_folder
@@ -21,14 +19,3 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def stored_in_buckets(frame: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
-    """Like ``stored``, for large rows. Two tables with the same buckets are joined on ``key`` without a shuffle."""
-    spark, name = frame.sparkSession, f"clickwise_{uuid.uuid4().hex}"
-    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=run_folder(spark, purpose), **LARGE_ROWS)
-    try:
-        return spark.table(name)
-    finally:
-        # The frame already holds the files' location and bucketing, so the catalog need not.
-        spark.sql(f"DROP TABLE {name}")
