@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickwise.execution import parallelism
 from clickwise.llm.components import EDGES, connected_components, stars
 from clickwise.llm.documents import content, fold_ascii, id_order, identity, keep_documents, let, sliding, words
 from clickwise.llm.groups import with_group_totals
@@ -98,7 +99,8 @@ def close_links(printed: DataFrame, spec: SimHash = SimHash()) -> DataFrame:
     masks = [(1 << stop) - (1 << start) - (1 << bit) for start, stop in pairwise(bounds) for bit in range(start, stop)]
     variants = [F.col("fingerprint").bitwiseAND(mask) for mask in np.array(masks, np.uint64).view(np.int64).tolist()]
 
-    distinct = printed.select("fingerprint").distinct()
+    # Left to itself, Spark would size the tasks by the few bytes that they read and not by the rows that they make.
+    distinct = printed.select("fingerprint").distinct().repartition(parallelism(printed.sparkSession))
     index = distinct.select("fingerprint", F.posexplode(F.array(*variants)).alias(*_SIGNATURE))
     crowded = stored(index.groupBy(*_SIGNATURE).count().where(F.col("count") > spec.max_joined), "crowded-signatures")
     joined = _joined_links(index.join(crowded, _SIGNATURE, "anti"), bounds, spec.max_distance)
