@@ -8,8 +8,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.documents import content, fold_ascii, id_order, identity, keep_documents
-from clickwise.llm.groups import split_by_filter, with_group_totals
+from clickwise.llm.documents import content, fold_ascii, id_order, identity
+from clickwise.llm.groups import keep_documents, split_by_filter, with_group_totals
 from clickwise.llm.storage import stored
 
 Keep = Literal["smallest", "largest"]
@@ -29,7 +29,7 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", fold_case: bool = Fals
 
 def drop_copies(docs: DataFrame, keep: Keep = "smallest", fold_case: bool = False, hash_bytes: int = 16) -> DataFrame:
     """The documents that ``find_copies`` keeps, with all their columns; exactly one row for each distinct text."""
-    return keep_documents(docs, _verdicts(docs, keep, fold_case, hash_bytes).where("kept"))
+    return keep_documents(docs, _verdicts(docs, keep, fold_case, hash_bytes))
 
 
 def _verdicts(docs: DataFrame, keep: Keep, fold_case: bool, hash_bytes: int) -> DataFrame:

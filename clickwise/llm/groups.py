@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.llm.documents import unused_name
+from clickwise.functions.sql import quoted
+from clickwise.llm.documents import identity, unused_name
+from clickwise.llm.storage import stored
 
 SALTS = 256
 # The filter is broadcast as rows of 64 bits, so there are at most two million of those.
@@ -42,3 +44,20 @@ def split_by_filter(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[Da
     is_marked = (F.col(name)["word"] == word) & (F.col(name)["bits"].bitwiseAND(mask) != 0)
     bloom = F.broadcast(marks.select(F.struct("*").alias(name)))
     return rows.join(bloom, is_marked, "semi"), rows.join(bloom, is_marked, "anti")
+
+
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of each document that is kept, given ``identity`` and ``kept`` for every row of ``docs``.
+
+    Only rows that may be dropped or repeated are shuffled, and repeats are thinned out before that. If their other
+    columns differ, those decide which one stays.
+    """
+    documents = verdicts.groupBy("identity").agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))
+    affected = stored(documents.where("NOT kept OR repeats > 1"), "verdicts")
+    doubtful, untouched = split_by_filter(docs, identity(), affected.select("identity"))
+
+    others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text")))
+    rows = doubtful.select(identity().alias("identity"), others.alias("others"), F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
+    judged = rows.withColumn("place", place).where("place = 1").join(affected.hint("merge"), "identity", "left")
+    return untouched.union(judged.where("kept IS NOT FALSE").select("row.*"))

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from clickwise.execution import parallelism
 from clickwise.llm.components import EDGES, connected_components, stars
-from clickwise.llm.documents import content, fold_ascii, id_order, identity, keep_documents, let, sliding, words
-from clickwise.llm.groups import with_group_totals
+from clickwise.llm.documents import content, fold_ascii, id_order, identity, let, sliding, words
+from clickwise.llm.groups import keep_documents, with_group_totals
 from clickwise.llm.storage import stored
 
 BITS = 64
@@ -59,7 +59,7 @@ def find_near_copies(docs: DataFrame, spec: SimHash = SimHash()) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, spec: SimHash = SimHash()) -> DataFrame:
     """The documents that ``find_near_copies`` keeps, with all their columns; exactly one row for each component."""
-    return keep_documents(docs, _verdicts(docs, spec).where("kept"))
+    return keep_documents(docs, _verdicts(docs, spec))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
