@@ -4,7 +4,7 @@ A word is described by its prefixes, suffixes and character n-grams, and by the
 Texts are labelled only as a whole, so the code-switched chains to learn from are spliced from runs of their words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,10 +150,13 @@ def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
     return with_fields(docs, F.arrow_udf(label, _RESULT)(content()))
 
 
-def keep_languages(docs: DataFrame, model: LanguageCrf, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, in whose text one known language holds at least ``min_score`` of the letters."""
+def keep_languages(
+    docs: DataFrame, model: LanguageCrf, min_score: float = 0.5, wanted: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose language has at least ``min_score`` and is ``wanted``, by default any."""
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
-    return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+    is_wanted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
+    return judged.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
 
 
 def _label_texts(texts: pa.Array, described: WordMemo, model: LanguageCrf) -> pa.StructArray:
