@@ -96,26 +96,28 @@ def mix(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
 
 
 class WordMemo:
-    """Applies a costly function of words once to each distinct word that a task meets.
+    """Applies a costly function of words once to each distinct word that it meets.
 
-    It starts afresh once it holds ``capacity`` bytes, which costs time but changes no result.
+    Beyond ``capacity`` bytes it forgets the half that came last, which holds the rarer words. No result changes.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], step: int = 1 << 17, capacity: int = 32 << 20):
         self._compute, self._step, self._capacity = compute, step, capacity
-        self._forget()
+        self._words = pa.array([], pa.string())
+        self._values = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._values.nbytes > self._capacity:
-            self._forget()
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        new = encoded.dictionary[known:]
+            earliest = slice(len(self._words) // 2)
+            self._words, self._values = self._words[earliest], self._values[earliest]
+        encoded = words.cast(pa.string()).dictionary_encode()
+        asked_as = pc.index_in(self._words, encoded.dictionary)
+        slots = np.full(len(encoded.dictionary), -1, np.int32)
+        slots[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
+
+        new = encoded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
         computed = [self._compute(new[part]) for part in slices(new, self._step)]
-        self._words, self._values = encoded.dictionary, pa.concat_arrays([self._values, *computed])
+        self._words, self._values = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._values, *computed])
         release_memory()
-        return self._values.take(encoded.indices[known:])
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._values = self._compute(self._words)
+        return self._values.take(slots).take(encoded.indices)

@@ -47,16 +47,18 @@ def write_token_blocks(
     """
     if not 0 < percentile <= 1 or not 0 <= end_id < 2**31:
         raise ValueError("The percentile must lie above 0 and at most at 1, and the end id must be a token id")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, shard, offset = None, TaskContext.get().partitionId(), 0
+        worker, shard, offset = shared.value, TaskContext.get().partitionId(), 0
+        if "encoder" not in worker:
+            worker["encoder"] = TextEncoder(worker["definition"])
         for batch in batches:
-            encoder = encoder or TextEncoder(definition)
             for part in slices(batch["text"], segment_bytes):
-                encoded = encoder(batch["text"][part])
+                encoded = worker["encoder"](batch["text"][part])
                 lengths = encoded.value_lengths().to_numpy().astype(np.int64)
                 ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
                 blocks, starts = pfor.encode(ids, percentile)

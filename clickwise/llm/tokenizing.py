@@ -1,7 +1,8 @@
 """Token ids from a file of the ``tokenizers`` library, at a fraction of the cost of encoding every text.
 
-A plain byte-level tokenizer never joins a character with the white space that follows it. Texts can thus be cut at
-those places, and the library is asked only once for each distinct piece. Other tokenizers get whole texts.
+A plain byte-level tokenizer never joins a character with the white space that follows it, nor a letter with a full
+stop or comma. Texts can thus be cut at those places, and the library is asked only once for each distinct piece.
+Other tokenizers get whole texts.
 """
 
 import json
@@ -68,11 +69,12 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Marks each space and line feed in UTF-8 bytes that certainly follows something other than white space."""
-    spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    """Marks bytes of UTF-8 text before which a token certainly ends, whatever stands further away."""
+    spaces, stops = np.flatnonzero((data == 0x20) | (data == 0x0A)), np.flatnonzero((data == 0x2C) | (data == 0x2E))
     last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # Outside ASCII, white space has two bytes and starts with C2, or has three and starts with E1 to E3.
     is_solid = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    lowered = data.take(stops - 1, mode="clip") | 0x20
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[is_solid]] = True
+    is_cut[spaces[is_solid]] = is_cut[stops[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
     return is_cut
