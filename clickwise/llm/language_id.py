@@ -61,8 +61,8 @@ class LanguageSpec:
 class LanguageCrf:
     """Weights by hashed feature and language, and by pair of languages; and each language's most frequent words."""
 
-    languages: list[str]
-    lexicons: list[pa.Array]
+    languages: Sequence[str]
+    lexicons: Sequence[Sequence[str]]
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -79,7 +79,7 @@ class LanguageCrf:
             numbers.append(first[wanted])
             features.append((hashes[wanted] % N_FEATURES).astype(np.intp) + len(self.lexicons))
         for language, lexicon in enumerate(self.lexicons):
-            numbers.append(np.flatnonzero(pc.is_in(words, lexicon)))
+            numbers.append(np.flatnonzero(pc.is_in(words, pa.array(lexicon, pa.string()))))
             features.append(np.full(len(numbers[-1]), language))
         return np.concatenate(numbers), np.concatenate(features)
 
@@ -205,10 +205,10 @@ def _training_passages(docs: DataFrame, spec: LanguageSpec) -> tuple[list[str],
     return languages.field("values").to_pylist(), passages, list(map(slice, bounds, bounds[1:]))
 
 
-def _most_frequent(words: pa.Array, limit: int) -> pa.Array:
+def _most_frequent(words: pa.Array, limit: int) -> list[str]:
     # A word seen once or twice would only let the fit recognise its own sample.
     counted = words.value_counts().sort("descending", "counts")[:limit]
-    return counted.filter(pc.greater(counted.field("counts"), 2)).field("values")
+    return counted.filter(pc.greater(counted.field("counts"), 2)).field("values").to_pylist()
 
 
 def _sum_rows(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:

@@ -1,8 +1,11 @@
-"""Intermediate tables in the folder that all executors share, where they outlive any one of them."""
+"""Intermediate tables, kept in the shared folder where they outlive any executor, and trained models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clickwise.errors import InputError
 from clickwise.execution import run_folder
+from clickwise.sources.files import read_note, write_note
+from clickwise.stages import pack, unpack
 
 # Rows of compressed megabytes: no second compression, and row groups that end after a few of them.
 LARGE_ROWS = {
@@ -19,3 +22,15 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def save_model(spark: SparkSession, model: object, path: str) -> None:
+    """Store a language or toxicity model as one JSON file, replacing an older one."""
+    write_note(spark, path, pack(model, path))
+
+
+def load_model(spark: SparkSession, path: str) -> object:
+    """The model that ``save_model`` stored."""
+    if (saved := read_note(spark, path)) is None:
+        raise InputError(f"There is no completely saved model at {path}")
+    return unpack(spark, saved, path)

@@ -3,8 +3,11 @@
 Two words are alike if they share subsequences of letters, and a subsequence counts less for each letter that it skips.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,17 +56,26 @@ class SubsequenceKernel:
         return word, keys & (1 << _HASH_BITS) - 1, weights / np.sqrt(np.bincount(word, weights**2))[word]
 
 
+class _Index(NamedTuple):
+    """For each subsequence its run of entries, and for each entry a landmark and its weight."""
+
+    subsequences: pa.Array
+    firsts: np.ndarray
+    counts: np.ndarray
+    landmarks: np.ndarray
+    weights: np.ndarray
+
+
+@dataclass(frozen=True)
 class Landmarks:
     """Words indexed by their subsequences, so that another word meets only those with which it shares one."""
 
-    def __init__(self, kernel: SubsequenceKernel, words: pa.Array):
-        if len(words) > _WORDS_AT_ONCE:
+    kernel: SubsequenceKernel
+    words: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if len(self.words) > _WORDS_AT_ONCE:
             raise ValueError(f"There may be at most {_WORDS_AT_ONCE} landmarks")
-        self.kernel, self.words = kernel, words
-        word, subsequence, weight = kernel.features(words)
-        order = np.argsort(subsequence, kind="stable")
-        self._known, self._firsts, self._counts = np.unique(subsequence[order], return_index=True, return_counts=True)
-        self._word, self._weight = word[order], weight[order]
 
     def similarities(self, words: pa.Array, projection: np.ndarray | None = None) -> np.ndarray:
         """The kernel, with a row for each word and a column for each landmark, times ``projection`` if given."""
@@ -72,18 +84,25 @@ class Landmarks:
 
     def nystrom_map(self) -> np.ndarray:
         """The projection after which dot products approximate the kernel (Williams and Seeger, 2001)."""
-        values, vectors = np.linalg.eigh(self.similarities(self.words).astype(np.float64))
+        values, vectors = np.linalg.eigh(self.similarities(pa.array(self.words, pa.string())).astype(np.float64))
         usable = values > 1e-4
         return (vectors[:, usable] / np.sqrt(values[usable])).astype(np.float32)
 
+    @cached_property
+    def _index(self) -> _Index:
+        word, subsequence, weight = self.kernel.features(pa.array(self.words, pa.string()))
+        order = np.argsort(subsequence, kind="stable")
+        distinct, firsts, counts = np.unique(subsequence[order], return_index=True, return_counts=True)
+        return _Index(pa.array(distinct), firsts, counts, word[order], weight[order])
+
     def _compare(self, words: pa.Array) -> np.ndarray:
-        word, subsequence, weight = self.kernel.features(words)
-        slots = pc.index_in(subsequence, pa.array(self._known)).fill_null(-1).to_numpy()
+        index, (word, subsequence, weight) = self._index, self.kernel.features(words)
+        slots = pc.index_in(subsequence, index.subsequences).fill_null(-1).to_numpy()
         shared = np.flatnonzero(slots >= 0)
-        counts = self._counts[slots[shared]]
-        hits = ranges(self._firsts[slots[shared]], counts)
-        cells = np.repeat(word[shared] * len(self.words), counts) + self._word[hits]
-        products = np.repeat(weight[shared], counts) * self._weight[hits]
+        counts = index.counts[slots[shared]]
+        hits = ranges(index.firsts[slots[shared]], counts)
+        cells = np.repeat(word[shared] * len(self.words), counts) + index.landmarks[hits]
+        products = np.repeat(weight[shared], counts) * index.weights[hits]
         cosines = np.bincount(cells, products, len(words) * len(self.words)).astype(np.float32)
         powers = cosines.copy()
         for _ in range(1, self.kernel.degree):

@@ -39,14 +39,18 @@ _FINDINGS = "evidence double, n_sentences long, n_toxic_sentences long, worst_se
 
 @dataclass(frozen=True)
 class ToxicitySpec:
-    """How to train. The fit sees at most ``sentences_per_text`` sentences of ``texts_per_class`` texts of a class."""
+    """How to train, and the bounds of the sample.
+
+    The machine sees at most ``sentences_per_text`` sentences of ``texts_per_class`` texts of each class. Its scores are
+    calibrated on at most twice as many whole texts.
+    """
 
     texts_per_class: int = 1500
     sentences_per_text: int = 30
     n_landmarks: int = 320
     kernel: SubsequenceKernel = SubsequenceKernel()
     cost: float = 3.0
-    rounds: int = 3
+    fits: int = 3
     seed: int = 0
 
 
@@ -113,7 +117,8 @@ def _word_sets(
 
 
 def _pooled(found: Column) -> list[Column]:
-    return [F.log1p(found["evidence"]), F.log1p(found["n_sentences"])]
+    """How much evidence a text holds and how densely. Both are 0 without any, so length alone never counts."""
+    return [F.log1p(found["evidence"]), F.sqrt(found["evidence"] / (found["n_sentences"] + 1))]
 
 
 def _findings(model: ToxicityModel) -> Column:
@@ -162,7 +167,7 @@ def _fit_machine(table: pa.Table, spec: ToxicitySpec) -> ToxicityModel:
     sentences, text = table["words"].combine_chunks(), table["rank"].to_numpy()
     suspected = table["label"].to_numpy() == 1
     if suspected.all() or not suspected.any():
-        return ToxicityModel(Landmarks(spec.kernel, pa.array([], pa.string())), np.zeros(0, np.float32), -1.0)
+        return ToxicityModel(Landmarks(spec.kernel, []), np.zeros(0, np.float32), -1.0)
 
     landmarks, leanings = _choose_landmarks(table["sentence"].combine_chunks(), suspected, spec)
     projection = landmarks.nystrom_map()
@@ -181,7 +186,7 @@ def _fit_machine(table: pa.Table, spec: ToxicitySpec) -> ToxicityModel:
         return suspected & (scores >= np.minimum(worst[text], enough))
 
     is_toxic = blamed(leanings, _CLEAR_LEANING) & (leanings > 0)
-    for _ in range(spec.rounds):
+    for _ in range(spec.fits):
         weights, bias = fit_svm(features, is_toxic, spec.cost * (is_toxic | ~suspected))
         is_toxic = blamed(features @ weights + bias, 0)
     return ToxicityModel(landmarks, projection @ weights, bias)
@@ -207,9 +212,9 @@ def _choose_landmarks(sentences: pa.Array, suspected: np.ndarray, spec: Toxicity
 
     order = np.argsort(-leaning, kind="stable")
     insults, others = np.split(order, [min(np.count_nonzero(leaning), spec.n_landmarks * 3 // 5)])
-    likeness = Landmarks(spec.kernel, words.dictionary.take(insults)).similarities(
+    likeness = Landmarks(spec.kernel, words.dictionary.take(insults).to_pylist()).similarities(
         words.dictionary.take(others), np.ones(len(insults), np.float32)
     )
     confusable = others[np.argsort(-likeness * np.sqrt(counts[0, others]), kind="stable")]
     chosen = words.dictionary.take(np.concatenate([insults, confusable])[: spec.n_landmarks])
-    return Landmarks(spec.kernel, chosen), np.maximum.reduceat(leaning[numbers], offsets(sizes)[:-1])
+    return Landmarks(spec.kernel, chosen.to_pylist()), np.maximum.reduceat(leaning[numbers], offsets(sizes)[:-1])

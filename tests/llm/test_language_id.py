@@ -9,6 +9,7 @@ import regex
 from clickwise.llm import plans
 from clickwise.llm.crf import forward_backward
 from clickwise.llm.language_id import LanguageSpec, identify_languages, keep_languages, train_language_crf
+from clickwise.llm.storage import load_model, save_model
 from clickwise.llm.training_sample import sample_by_class
 from tests.llm.corpus import LANGUAGES, documents, prose, remainder, table_rows
 from tests.support import assert_rows, rows_of
@@ -69,6 +70,12 @@ def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(odd, odd_docs,
     assert_rows(kept.select("doc_id", "SCORE"), [(row.doc_id, "mine") for row in found if row.score >= 0.9])
 
 
+def test_a_saved_model_labels_the_same(spark, odd_docs, model, tmp_path):
+    save_model(spark, model, str(tmp_path / "model.json"))
+    loaded = load_model(spark, str(tmp_path / "model.json"))
+    assert rows_of(identify_languages(odd_docs, loaded)) == rows_of(identify_languages(odd_docs, model))
+
+
 def test_training_depends_on_neither_ids_nor_the_order_of_rows(spark, odd, model):
     again = train_language_crf(documents(spark, [(0, text, lang) for _, text, lang, _ in reversed(odd)]))
     np.testing.assert_array_equal(again.weights, model.weights)

@@ -10,6 +10,7 @@ import pytest
 
 from clickwise.llm import plans
 from clickwise.llm.linear import fit_svm
+from clickwise.llm.storage import load_model, save_model
 from clickwise.llm.string_kernel import Landmarks, SubsequenceKernel
 from clickwise.llm.toxicity import score_toxicity, train_toxicity
 from clickwise.llm.training_sample import labelled_texts
@@ -62,13 +63,13 @@ def test_the_kernel_equals_an_enumeration_of_subsequences(settings):
     kernel = SubsequenceKernel(*settings)
     landmarks, others = ["nitwit", "banana", "ši", "a"], ["nitwit", "nixtwixt", "", "ananas", "ši😀ši", "a", "aaaaaaa"]
     expected = [[kernel_by_enumeration(kernel, word, landmark) for landmark in landmarks] for word in others]
-    found = Landmarks(kernel, pa.array(landmarks)).similarities(pa.array(others))
+    found = Landmarks(kernel, landmarks).similarities(pa.array(others))
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
 def test_nystrom_features_reproduce_the_kernel_with_any_landmark():
-    landmarks, others = Landmarks(SubsequenceKernel(), pa.array(INSULTS)), pa.array(["halfwit", "blockheads"])
-    ours, theirs = (landmarks.similarities(words, landmarks.nystrom_map()) for words in (others, landmarks.words))
+    landmarks, others = Landmarks(SubsequenceKernel(), INSULTS), pa.array(["halfwit", "blockheads"])
+    ours, theirs = (landmarks.similarities(words, landmarks.nystrom_map()) for words in (others, pa.array(INSULTS)))
     np.testing.assert_allclose(ours @ theirs.T, landmarks.similarities(others), atol=1e-5)
 
 
@@ -117,6 +118,12 @@ def test_odd_rows_are_all_harmless(odd, odd_docs, no_docs, model):
     assert score_toxicity(no_docs, model).collect() == []
 
 
+def test_a_saved_model_scores_the_same(spark, labelled, model, tmp_path):
+    save_model(spark, model, str(tmp_path / "model.json"))
+    loaded = load_model(spark, str(tmp_path / "model.json"))
+    assert score_toxicity(labelled, loaded).collect() == score_toxicity(labelled, model).collect()
+
+
 def test_training_does_not_depend_on_the_division_of_rows(labelled, model):
     again = train_toxicity(labelled.union(labelled).repartition(5))
     np.testing.assert_array_equal(again.weights, model.weights)
