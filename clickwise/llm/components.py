@@ -40,11 +40,11 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(list(stars(batch[0].to_numpy(), batch[1].to_numpy())), ["node", "root"])
 
-    return checkpointed(edges.mapInArrow(contract, EDGES).distinct().mapInArrow(contract, EDGES))
+    return checkpointed(edges.mapInArrow(shrink, EDGES).distinct().mapInArrow(shrink, EDGES))
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:

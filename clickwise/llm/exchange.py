@@ -32,7 +32,7 @@ Ask = Callable[[Arrays], Iterable[tuple[int, Arrays]]]
 BLOCK_BYTES = 16 << 20
 
 _BLOCKS = "block long, doc_ids array<long>, tallies array<long>, arrays array<binary>"
-_REQUESTS = "block long, round long, shard int, arrays array<binary>"
+_REQUESTS = "block long, wave long, shard int, arrays array<binary>"
 _REPLIES = f"{_REQUESTS}, tallies array<long>"
 
 
@@ -53,11 +53,11 @@ def store_blocks(docs: DataFrame, build: Callable[[pa.RecordBatch], tuple[Arrays
 
 def ask_shards(
     blocks: DataFrame,
-    rounds: Sequence[Ask],
+    waves: Sequence[Ask],
     answer: Callable[[list[Arrays]], tuple[Iterable[Arrays], Tallies]],
     n_shards: int,
 ) -> DataFrame:
-    """Store the replies to all blocks, one round of requests after the other.
+    """Store the replies to all blocks, one wave of requests after the other.
 
     ``answer`` gets all requests to one shard and replies to them in their order. Each reply also carries the tallies
     of its shard.
@@ -66,8 +66,8 @@ def ask_shards(
     def send(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch["arrays"], strict=True):
-                if requests := {shard: _pack([arrays]) for shard, arrays in rounds[number](_unpack(packed))}:
-                    sender = {"block": [block] * len(requests), "round": [number] * len(requests)}
+                if requests := {shard: _pack([arrays]) for shard, arrays in waves[number](_unpack(packed))}:
+                    sender = {"block": [block] * len(requests), "wave": [number] * len(requests)}
                     shards, arrays = pa.array(list(requests), pa.int32()), pa.concat_arrays(requests.values())
                     yield pa.record_batch(sender | {"shard": shards, "arrays": arrays})
 
@@ -81,16 +81,16 @@ def ask_shards(
         replies = requests.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(reply, _REPLIES)
         return replies.repartition(default_buckets(blocks.sparkSession), "block")
 
-    return _stored_by_block([exchanged(number) for number in range(len(rounds))], "shard-replies")
+    return _stored_by_block([exchanged(number) for number in range(len(waves))], "shard-replies")
 
 
 def with_replies(
     blocks: DataFrame, replies: DataFrame, use: Callable[[pa.Array, Arrays, list[Arrays]], pa.Table], schema: str
 ) -> DataFrame:
-    """The rows that ``use`` makes of each block's ids, its arrays and its replies, ordered by round and shard."""
+    """The rows that ``use`` makes of each block's ids, its arrays and its replies, ordered by wave and shard."""
 
     def meet(block: pa.Table, answered: pa.Table) -> pa.Table:
-        in_order = answered.sort_by([("round", "ascending"), ("shard", "ascending")])["arrays"]
+        in_order = answered.sort_by([("wave", "ascending"), ("shard", "ascending")])["arrays"]
         return use(block["doc_ids"][0].values, _unpack(block["arrays"][0]), list(map(_unpack, in_order)))
 
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(meet, schema)

@@ -104,7 +104,7 @@ def count_ngrams(
             yield shard, [np.diff(hashes[part], prepend=np.uint64(0)), counts[part]]
 
     replies = exchange.ask_shards(blocks, [partial(ask, size + 1) for size in range(order)], _add_up, n_shards)
-    word_shards = replies.where(F.col("round") == 0).select("shard", "tallies").distinct()
+    word_shards = replies.where(F.col("wave") == 0).select("shard", "tallies").distinct()
     n_distinct = word_shards.agg(F.sum(F.col("tallies")[0])).first()[0] or 0
     return CountedCorpus(blocks, replies, TrainingTotals(order, n_documents, n_tokens, n_distinct))
 

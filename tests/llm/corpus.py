@@ -42,7 +42,8 @@ def odd_rows() -> list[tuple]:
     shared = "\n".join(prose(rng, 6) for _ in range(5))
     texts = [
         *(None, "", " \t\r\n\v\f", "\n\n\n\n", "x", "12 34 !!", "One two three", "ONE TWO THREE", "one  two three "),
-        *("ÉCOLE İ ß K", "école i̇ ss k", "a b  c\u0085 d　 \n e\x1c f", "\0 nul\0", "😀 👩‍👩‍👧 ́"),
+        *("ÉCOLE İ ß \u212a", "école i\u0307 ss k", "a\u00a0b\u2003 c\u0085 d\u3000 \n e\x1c f"),
+        *("\0 nul\0", "😀 👩\u200d👩\u200d👧 \u0301"),
         *("it's  we'll I'M 'd   <|endoftext|> \n\n  x  ", "日本語のテキスト。", "a\na\na\na\na", "w " * 300),
         *(shared, f"{prose(rng, 9)}\n{shared}\n{prose(rng, 9)}", shared.replace("\n", " \r\n\n"), shared.upper()),
         *(prose(rng, 30_000), "ab" * 5000, "### $$$ <a> |" * 40),

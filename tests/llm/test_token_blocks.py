@@ -18,6 +18,8 @@ from clickwise.llm.tokenizing import TextEncoder
 from tests.llm.corpus import table_rows
 from tests.support import assert_rows
 
+AT_THE_CUTS = "  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000'sld1.,é¢あ😀"
+
 
 def load_tokenizer(name=plans.TOKENIZER_FILE):
     tokenizer = Tokenizer.from_file(plans.vocabulary_path(name))
@@ -63,7 +65,7 @@ def test_a_block_is_decoded_from_its_own_bytes_alone():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("  \n\n\t\r\x1c\x85\xa0   　'sld1.,é¢あ😀", max_size=30) | st.text(), max_size=6))
+@given(st.lists(st.text(AT_THE_CUTS, max_size=30) | st.text(), max_size=6))
 def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, library, texts):
     assert encoder(pa.array(texts, pa.string())).to_pylist() == [library(text) for text in texts]
 
