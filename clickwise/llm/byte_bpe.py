@@ -42,14 +42,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = exchange.BLOCK_BYTES
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = exchange.BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row. Each match of ``pattern`` is encoded on its own; no token is special.
 
+    ``round_trip`` adds what the ids stand for as ``decoded``, like ``decode`` but without a second Python worker.
+
     A null or empty text has no ids. Ids of documents are only passed on, so they may be null or tie, and repeats of
     a row are all returned. Other columns are ignored, and an empty table gives an empty result.
     """
-    splitter = regex.compile(pattern)
+    splitter, table = regex.compile(pattern), token_table(ranks)
     if splitter.groups:
         raise ValueError("The pattern must not capture groups")
 
@@ -86,36 +92,45 @@ def encode(
         by_text = as_lists(positions, words_per_text)
         runs = even_runs(words_per_text, _IDS_AT_ONCE)
         encoded = [concatenated(ids.take(by_text[rows].flatten()), words_per_text[rows]) for rows in runs]
-        return pa.table({"doc_id": doc_ids, "token_ids": pa.chunked_array(encoded)})
+        columns = {"doc_id": doc_ids, "token_ids": pa.chunked_array(encoded)}
+        if round_trip:
+            columns["decoded"] = pa.chunked_array([_join_bytes(lists, table) for lists in encoded])
+        return pa.table(columns)
 
-    replies = exchange.ask_shards(blocks, [ask], answer, n_shards)
-    return exchange.with_replies(blocks, replies, reassemble, "doc_id long, token_ids array<int>")
+    schema = "doc_id long, token_ids array<int>" + (", decoded binary" if round_trip else "")
+    return exchange.with_replies(blocks, exchange.ask_shards(blocks, [ask], answer, n_shards), reassemble, schema)
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for; null for a null array. A null or unknown id is an error.
 
-    The table of token bytes is as large as the vocabulary, so every task gets it and joins its ids without a shuffle.
+    The ``token_table`` is only as large as the vocabulary, so every task gets it and joins its ids without a shuffle.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    table = token_table(ranks)
 
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            for rows in even_runs(lengths, _IDS_AT_ONCE):
-                tokens = table.take(batch[rows].flatten())
-                if tokens.null_count:
-                    raise ValueError("An id is null or not in the vocabulary")
-                data, bounds = raw_bytes(tokens)
-                decoded = from_bytes(data, bounds[offsets(lengths[rows])], pa.binary())
-                yield pc.if_else(batch[rows].is_valid(), decoded, None)
-            del batch
-            release_memory()
+            for rows in even_runs(batch.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
+                yield _join_bytes(batch[rows], table)
 
     return F.arrow_udf(join, "binary")(token_ids)
 
 
+def token_table(ranks: Ranks) -> pa.Array:
+    """The bytes of every token, in the row that its id names."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _join_bytes(lists: pa.ListArray, table: pa.Array) -> pa.Array:
+    tokens = table.take(lists.flatten())
+    if tokens.null_count:
+        raise ValueError("An id is null or not in the vocabulary")
+    data, bounds = raw_bytes(tokens)
+    decoded = from_bytes(data, bounds[offsets(lists.value_lengths().fill_null(0).to_numpy())], pa.binary())
+    return pc.if_else(lists.is_valid(), decoded, None)
+
+
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one word: the neighbouring parts whose join has the lowest rank are merged, leftmost first.
 

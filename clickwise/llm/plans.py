@@ -109,17 +109,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, with digests of its ids and of the bytes that come back."""
-    ranks = byte_bpe.read_ranks(vocabulary_path(RANKS_FILE))
-    return with_token_digests(byte_bpe.encode(load_documents(spark, data_dir), ranks), ranks).drop("token_ids")
+    return encode_with_digests(load_documents(spark, data_dir)).drop("token_ids")
 
 
-def with_token_digests(encoded: DataFrame, ranks: byte_bpe.Ranks) -> DataFrame:
-    """Encoded documents with their number of ids, and the SHA-256 of those ids and of the bytes they decode to."""
-    return encoded.select(
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """Each row's ``token_ids`` with their number, their SHA-256, and that of the bytes which they decode to."""
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(vocabulary_path(RANKS_FILE)), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

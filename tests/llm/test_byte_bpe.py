@@ -23,8 +23,8 @@ def test_merging_equals_the_library(ranks, library_bpe, text):
 
 @pytest.mark.parametrize("block_bytes", [1, 1 << 20], ids=["a block for each text", "large blocks"])
 def test_odd_rows_equal_the_library_and_come_back_whole(odd, odd_docs, ranks, library_bpe, block_bytes):
-    found = encode(odd_docs, ranks, block_bytes=block_bytes).select("*", decode("token_ids", ranks))
-    assert_rows(found, [(doc_id, library_bpe(text), (text or "").encode()) for doc_id, text, *_ in odd])
+    found = encode(odd_docs, ranks, block_bytes=block_bytes, round_trip=True).select("*", decode("token_ids", ranks))
+    assert_rows(found, [(doc_id, library_bpe(text), *[(text or "").encode()] * 2) for doc_id, text, *_ in odd])
 
 
 def test_each_distinct_word_is_merged_once_in_the_whole_corpus(spark, odd, odd_docs, ranks, monkeypatch):
@@ -70,7 +70,7 @@ def test_decoding_passes_null_on_and_refuses_unknown_ids(spark, ranks, monkeypat
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, ranks, library_bpe):
     # Corrupted on purpose for the test.
     docs = documents(spark, [(1, "")]).selectExpr("doc_id", "CAST(X'61FF62' AS STRING) AS text")
-    assert_rows(encode(docs, ranks), [(1, library_bpe("a�b"))])
+    assert_rows(encode(docs, ranks), [(1, library_bpe("a\ufffdb"))])
 
 
 def test_an_empty_table_stays_empty(no_docs, ranks):
