@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.execution import run_folder
-from clickwise.llm import byte_bpe, plans
+from clickwise.llm import plans
 from clickwise.llm.exact_dedup import drop_copies
 from clickwise.llm.language_id import keep_languages, train_language_crf
 from clickwise.llm.mixing import mix_sources, repeat_copies
@@ -42,8 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every row's ``token_ids``, none for a null text, with digests of the ids and of the bytes they decode to."""
-    ranks = byte_bpe.read_ranks(plans.vocabulary_path(plans.RANKS_FILE))
-    return plans.with_token_digests(byte_bpe.encode(docs, ranks), ranks)
+    return plans.encode_with_digests(docs)
 
 
 STAGES = [
