@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from clickwise.errors import InputError
 from clickwise.execution import parallelism
 from clickwise.llm import exchange
-from clickwise.llm.batches import as_lists, concatenated, even_runs, from_bytes, offsets, raw_bytes, release_memory
+from clickwise.llm.batches import (
+    as_lists,
+    concatenated,
+    even_runs,
+    from_bytes,
+    offsets,
+    raw_bytes,
+    release_memory,
+    slices,
+)
 from clickwise.llm.documents import content
 from clickwise.llm.exchange import Arrays, Tallies
 
@@ -29,7 +38,8 @@ Ranks = Mapping[bytes, int]
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 WORDS_PER_SHARD = 500_000
-_IDS_AT_ONCE = 1 << 18
+# Bytes of text that are split, or ids that are assembled, in one go.
+_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,9 +70,15 @@ def encode(
         raise ValueError("The pattern must not capture groups")
 
     def cut(rows: pa.RecordBatch) -> tuple[Arrays, Tallies]:
-        by_text = [pa.array(splitter.findall(text.as_py()), pa.string()) for text in rows["text"]]
-        words, positions = exchange.numbered_words(pa.concat_arrays(by_text))
-        return [np.array([len(found) for found in by_text]), positions, *_to_arrays(words)], [len(words)]
+        counts = []
+
+        def split(texts: pa.Array) -> pa.Array:
+            found = [splitter.findall(text) for text in texts.to_pylist()]
+            counts.extend(map(len, found))
+            return pa.array(found, pa.list_(pa.string())).values
+
+        words, positions = exchange.numbered_words(split(rows["text"][part]) for part in slices(rows["text"], _AT_ONCE))
+        return [np.array(counts), positions, *_to_arrays(words)], [len(words)]
 
     texts = docs.select(F.col("doc_id").cast("long"), content().alias("text"))
     blocks = exchange.store_blocks(texts, cut, block_bytes)
@@ -90,7 +106,7 @@ def encode(
         ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
         ids = ids.take(np.argsort(np.argsort(exchange.hash_words(_from_arrays(*words)), kind="stable")))
         by_text = as_lists(positions, words_per_text)
-        runs = even_runs(words_per_text, _IDS_AT_ONCE)
+        runs = even_runs(words_per_text, _AT_ONCE)
         encoded = [concatenated(ids.take(by_text[rows].flatten()), words_per_text[rows]) for rows in runs]
         columns = {"doc_id": doc_ids, "token_ids": pa.chunked_array(encoded)}
         if round_trip:
@@ -110,7 +126,7 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
 
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in even_runs(batch.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
+            for rows in even_runs(batch.value_lengths().fill_null(0).to_numpy(), _AT_ONCE):
                 yield _join_bytes(batch[rows], table)
 
     return F.arrow_udf(join, "binary")(token_ids)

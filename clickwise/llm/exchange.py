@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from clickwise.execution import default_settings, run_folder
-from clickwise.llm.batches import as_lists, slices
-from clickwise.llm.storage import LARGE_ROWS
+from clickwise.llm.batches import as_lists, release_memory, slices
+from clickwise.llm.storage import LARGE_ROWS, small_batches
 from clickwise.sources.buckets import default_buckets, read_buckets, write_buckets
 
 Arrays = Sequence[np.ndarray]
@@ -47,8 +47,11 @@ def store_blocks(docs: DataFrame, build: Callable[[pa.RecordBatch], tuple[Arrays
                 arrays, tallies = build(rows)
                 columns = [[next(numbers)], as_lists(rows["doc_id"], [len(rows)]), _longs([tallies]), _pack([arrays])]
                 yield pa.record_batch(columns, ["block", "doc_ids", "tallies", "arrays"])
+                release_memory()
 
-    return _stored_by_block([docs.mapInArrow(run, _BLOCKS)], "word-blocks")
+    # Batches overshoot their limit by a row, and should still make just one block.
+    with small_batches(docs.sparkSession, size - size // 4):
+        return _stored_by_block([docs.mapInArrow(run, _BLOCKS)], "word-blocks")
 
 
 def ask_shards(
@@ -96,12 +99,13 @@ def with_replies(
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(meet, schema)
 
 
-def numbered_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def numbered_words(parts: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray]:
     """The distinct words and the number of the word at each position. Frequent words get the numbers that pack best."""
-    encoded = words.dictionary_encode()
-    numbers = encoded.indices.to_numpy()
-    by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
-    return encoded.dictionary.take(by_frequency), np.argsort(by_frequency).astype(np.uint32)[numbers]
+    encoded = pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks()
+    release_memory()
+    by_frequency = np.argsort(-np.bincount(encoded.indices), kind="stable")
+    numbers = pa.array(np.argsort(by_frequency), pa.uint32()).take(encoded.indices)
+    return encoded.dictionary.take(by_frequency), numbers.to_numpy()
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

@@ -114,7 +114,7 @@ def _tokenize(rows: pa.RecordBatch) -> tuple[Arrays, Tallies]:
     data, bounds = raw_bytes(words)
     # The end token is the empty word.
     ends = np.cumsum(words_per_text)
-    distinct, positions = exchange.numbered_words(from_bytes(data, np.insert(bounds, ends, bounds[ends])))
+    distinct, positions = exchange.numbered_words([from_bytes(data, np.insert(bounds, ends, bounds[ends]))])
     lengths, is_training = words_per_text + 1, rows["is_training"].to_numpy(zero_copy_only=False)
     tallies = [is_training.sum(), lengths[is_training].sum(), lengths.sum()]
     return [lengths, is_training, exchange.hash_words(distinct), positions], tallies

@@ -19,7 +19,7 @@ from clickwise.execution import parallelism
 from clickwise.llm.components import EDGES, connected_components, stars
 from clickwise.llm.documents import content, fold_ascii, id_order, identity, let, sliding, words
 from clickwise.llm.groups import keep_documents, with_group_totals
-from clickwise.llm.storage import stored
+from clickwise.llm.storage import small_batches, stored
 
 BITS = 64
 _SIGNATURE = ["wildcard", "variant"]
@@ -151,8 +151,10 @@ def _forest(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[np.
 
 
 def _verdicts(docs: DataFrame, spec: SimHash) -> DataFrame:
-    printed = stored(fingerprints(docs, spec.shingle_words), "fingerprints")
-    roots = stored(connected_components(close_links(printed, spec)).toDF("fingerprint", "root"), "components")
+    with small_batches(docs.sparkSession):
+        printed = stored(fingerprints(docs, spec.shingle_words), "fingerprints")
+        links = stored(close_links(printed, spec), "close-links")
+    roots = stored(connected_components(links).toDF("fingerprint", "root"), "components")
     # Both sides are stored tables, so Spark splits the partition of a fingerprint that very many rows share.
     placed = printed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     totals = [F.min(id_order(F.col("identity")))["identity"].alias("keeper"), F.count("*").alias("component_size")]

@@ -1,9 +1,11 @@
 """Intermediate tables, kept in the shared folder where they outlive any executor, and trained models."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.errors import InputError
-from clickwise.execution import run_folder
+from clickwise.execution import default_settings, run_folder
 from clickwise.sources.files import read_note, write_note
 from clickwise.stages import pack, unpack
 
@@ -24,6 +26,11 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> AbstractContextManager[None]:
+    """While this holds, Python workers get about ``size`` bytes at a time. Long rows would otherwise fill 64 MB."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
+
+
 def save_model(spark: SparkSession, model: object, path: str) -> None:
     """Store a language or toxicity model as one JSON file, replacing an older one."""
     write_note(spark, path, pack(model, path))

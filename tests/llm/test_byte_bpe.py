@@ -59,7 +59,7 @@ def test_the_query_matches_the_library(spark, medium_dir, library_bpe):
 
 
 def test_decoding_passes_null_on_and_refuses_unknown_ids(spark, ranks, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_IDS_AT_ONCE", 2)
+    monkeypatch.setattr(byte_bpe, "_AT_ONCE", 2)
     rows = [([ranks[b"a"], ranks[b"\xff"], ranks[b" the"]],), (None,), ([],), ([ranks[b"z"]] * 2,)]
     decoded = small_table(spark, rows, "ids array<int>").coalesce(1).select(decode("ids", ranks))
     assert [row[0] for row in decoded.collect()] == [b"a\xff the", None, b"", b"zz"]
