@@ -12,16 +12,18 @@ from clickwise.execution import checkpointed
 from clickwise.llm.groups import with_group_totals
 
 EDGES = "node long, root long"
+EDGES_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given links as two long columns: each ``node`` with the smallest one it reaches, its ``root``.
+    """Given stored links as two long columns: each ``node`` with the smallest one it reaches, its ``root``.
 
     Nodes that are their own root have no row. The number of steps grows with the logarithm of a component's size.
     """
-    edges, steps = _contracted(links), cycle([_large_star, _small_star])
+    n_tasks = links.count() // EDGES_PER_TASK + 1
+    edges, steps = _contracted(links, n_tasks), cycle([_large_star, _small_star])
     while not _is_finished(edges):
-        edges = _contracted(next(steps)(edges))
+        edges = _contracted(next(steps)(edges), n_tasks)
     return edges
 
 
@@ -39,12 +41,12 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[is_child], nodes[parent[is_child]]
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, n_tasks: int) -> DataFrame:
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(list(stars(batch[0].to_numpy(), batch[1].to_numpy())), ["node", "root"])
 
-    return checkpointed(edges.mapInArrow(shrink, EDGES).distinct().mapInArrow(shrink, EDGES))
+    return checkpointed(edges.distinct().coalesce(n_tasks).mapInArrow(shrink, EDGES))
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
