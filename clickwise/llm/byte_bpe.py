@@ -19,16 +19,7 @@ from pyspark.sql import functions as F
 from clickwise.errors import InputError
 from clickwise.execution import parallelism
 from clickwise.llm import exchange
-from clickwise.llm.batches import (
-    as_lists,
-    concatenated,
-    even_runs,
-    from_bytes,
-    offsets,
-    raw_bytes,
-    release_memory,
-    slices,
-)
+from clickwise.llm.batches import as_lists, concatenated, even_runs, from_bytes, offsets, raw_bytes, slices
 from clickwise.llm.documents import content
 from clickwise.llm.exchange import Arrays, Tallies
 
@@ -81,8 +72,8 @@ def encode(
         return [np.array(counts), positions, *_to_arrays(words)], [len(words)]
 
     texts = docs.select(F.col("doc_id").cast("long"), content().alias("text"))
-    blocks = exchange.store_blocks(texts, cut, block_bytes)
-    n_words = blocks.agg(F.sum(F.col("tallies")[0])).first()[0] or 0
+    store = exchange.store_blocks(texts, cut, block_bytes)
+    n_words = store.blocks().agg(F.sum(F.col("tallies")[0])).first()[0] or 0
     n_shards = max(parallelism(docs.sparkSession), n_words // WORDS_PER_SHARD)
 
     def ask(block: Arrays) -> Iterator[tuple[int, Arrays]]:
@@ -99,22 +90,20 @@ def encode(
         joined = (ids.take(words.indices) for words in asked.chunks)
         return [(found.value_lengths().to_numpy(), found.values.to_numpy()) for found in joined], [len(distinct)]
 
-    def reassemble(doc_ids: pa.Array, block: Arrays, replies: list[Arrays]) -> pa.Table:
-        release_memory()
+    def reassemble(doc_ids: pa.Array, block: Arrays, replies: list[Arrays]) -> Iterator[pa.RecordBatch]:
         words_per_text, positions, *words = block
         parts = [as_lists(ids, lengths) for lengths, ids in replies]
         ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
         ids = ids.take(np.argsort(np.argsort(exchange.hash_words(_from_arrays(*words)), kind="stable")))
         by_text = as_lists(positions, words_per_text)
-        runs = even_runs(words_per_text, _AT_ONCE)
-        encoded = [concatenated(ids.take(by_text[rows].flatten()), words_per_text[rows]) for rows in runs]
-        columns = {"doc_id": doc_ids, "token_ids": pa.chunked_array(encoded)}
-        if round_trip:
-            columns["decoded"] = pa.chunked_array([_join_bytes(lists, table) for lists in encoded])
-        return pa.table(columns)
+        for rows in even_runs(words_per_text, _AT_ONCE):
+            encoded = concatenated(ids.take(by_text[rows].flatten()), words_per_text[rows])
+            batch = pa.record_batch({"doc_id": doc_ids[rows], "token_ids": encoded})
+            yield batch.append_column("decoded", _join_bytes(encoded, table)) if round_trip else batch
 
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if round_trip else "")
-    return exchange.with_replies(blocks, exchange.ask_shards(blocks, [ask], answer, n_shards), reassemble, schema)
+    exchange.ask_shards(store, [ask], answer, n_shards)
+    return exchange.with_replies(store, reassemble, schema)
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:

@@ -7,6 +7,7 @@ no shard is hot. What one block says to one shard travels as one row of compress
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
 
@@ -15,10 +16,10 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.execution import default_settings, run_folder
-from clickwise.llm.batches import as_lists, release_memory, slices
+from clickwise.llm.batches import as_lists, offsets, release_memory, slices
 from clickwise.llm.storage import LARGE_ROWS, small_batches
 from clickwise.sources.buckets import default_buckets, read_buckets, write_buckets
 
@@ -27,6 +28,8 @@ Arrays = Sequence[np.ndarray]
 Tallies = Sequence[int]
 # Yields a block's request to each shard that it needs.
 Ask = Callable[[Arrays], Iterable[tuple[int, Arrays]]]
+# Yields rows, given a block's ids, its arrays, and its replies ordered by wave and shard.
+Use = Callable[[pa.Array, Arrays, list[Arrays]], Iterable[pa.RecordBatch]]
 
 # A task needs about twelve times this much memory. Larger blocks repeat fewer keys among them.
 BLOCK_BYTES = 16 << 20
@@ -36,7 +39,31 @@ _REQUESTS = "block long, wave long, shard int, arrays array<binary>"
 _REPLIES = f"{_REQUESTS}, tallies array<long>"
 
 
-def store_blocks(docs: DataFrame, build: Callable[[pa.RecordBatch], tuple[Arrays, Tallies]], size: int) -> DataFrame:
+@dataclass(frozen=True)
+class BlockStore:
+    """A shared folder with the blocks and each wave of replies. All are bucketed alike, and so read as one table."""
+
+    spark: SparkSession
+    folder: str
+    buckets: int
+
+    def blocks(self) -> DataFrame:
+        return self.read("blocks")
+
+    def replies(self, wave: int) -> DataFrame:
+        return self.read(f"replies-{wave}")
+
+    def read(self, part: str = "*") -> DataFrame:
+        schema = f"{_REPLIES}, doc_ids array<long>"
+        return read_buckets(self.spark, f"{self.folder}/{part}", schema, "block", self.buckets)
+
+    def write(self, part: str, rows: DataFrame) -> None:
+        """Store a part, and free the shuffle space that it took before the next one is computed."""
+        with default_settings(self.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            write_buckets(rows, f"{self.folder}/{part}", "block", self.buckets, **LARGE_ROWS)
+
+
+def store_blocks(docs: DataFrame, build: Callable[[pa.RecordBatch], tuple[Arrays, Tallies]], size: int) -> BlockStore:
     """Store what ``build`` makes of each run of documents with about ``size`` bytes of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,17 +76,20 @@ def store_blocks(docs: DataFrame, build: Callable[[pa.RecordBatch], tuple[Arrays
                 yield pa.record_batch(columns, ["block", "doc_ids", "tallies", "arrays"])
                 release_memory()
 
+    spark = docs.sparkSession
+    store = BlockStore(spark, run_folder(spark, "word-blocks"), default_buckets(spark))
     # Batches overshoot their limit by a row, and should still make just one block.
-    with small_batches(docs.sparkSession, size - size // 4):
-        return _stored_by_block([docs.mapInArrow(run, _BLOCKS)], "word-blocks")
+    with small_batches(spark, size - size // 4):
+        store.write("blocks", docs.mapInArrow(run, _BLOCKS))
+    return store
 
 
 def ask_shards(
-    blocks: DataFrame,
+    store: BlockStore,
     waves: Sequence[Ask],
     answer: Callable[[list[Arrays]], tuple[Iterable[Arrays], Tallies]],
     n_shards: int,
-) -> DataFrame:
+) -> None:
     """Store the replies to all blocks, one wave of requests after the other.
 
     ``answer`` gets all requests to one shard and replies to them in their order. Each reply also carries the tallies
@@ -75,37 +105,47 @@ def ask_shards(
                     yield pa.record_batch(sender | {"shard": shards, "arrays": arrays})
 
     def reply(requests: pa.Table) -> pa.Table:
+        release_memory()
         replies, tallies = answer([_unpack(packed) for packed in requests["arrays"]])
         addressed = requests.drop_columns("arrays").append_column("arrays", _pack(replies))
         return addressed.append_column("tallies", _longs([tallies] * len(requests)))
 
-    def exchanged(number: int) -> DataFrame:
-        requests = blocks.select("block", "arrays").mapInArrow(partial(send, number), _REQUESTS)
+    for number in range(len(waves)):
+        requests = store.blocks().select("block", "arrays").mapInArrow(partial(send, number), _REQUESTS)
         replies = requests.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(reply, _REPLIES)
-        return replies.repartition(default_buckets(blocks.sparkSession), "block")
+        store.write(f"replies-{number}", replies.repartition(store.buckets, "block"))
 
-    return _stored_by_block([exchanged(number) for number in range(len(waves))], "shard-replies")
 
+def with_replies(store: BlockStore, use: Use, schema: str) -> DataFrame:
+    """The rows that ``use`` makes of each block, passed on as they come. Nothing is shuffled."""
 
-def with_replies(
-    blocks: DataFrame, replies: DataFrame, use: Callable[[pa.Array, Arrays, list[Arrays]], pa.Table], schema: str
-) -> DataFrame:
-    """The rows that ``use`` makes of each block's ids, its arrays and its replies, ordered by wave and shard."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The block itself has no wave, and so comes last.
+        rows = pa.Table.from_batches(list(batches)).sort_by([("wave", "ascending"), ("shard", "ascending")])
+        *answers, block = map(_unpack, rows["arrays"])
+        release_memory()
+        yield from use(rows["doc_ids"][-1].values, block, answers)
 
-    def meet(block: pa.Table, answered: pa.Table) -> pa.Table:
-        in_order = answered.sort_by([("wave", "ascending"), ("shard", "ascending")])["arrays"]
-        return use(block["doc_ids"][0].values, _unpack(block["arrays"][0]), list(map(_unpack, in_order)))
-
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(meet, schema)
+    return store.read().drop("tallies").groupBy("block").applyInArrow(meet, schema)
 
 
 def numbered_words(parts: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words and the number of the word at each position. Frequent words get the numbers that pack best."""
-    encoded = pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks()
+    """The distinct words and the number of the word at each position. Frequent words get the numbers that pack best.
+
+    Each part is reduced to its own distinct words as it comes, so that all words are never spelled out at once.
+    """
+    local = [part.dictionary_encode() for part in parts]
+    merged = pa.concat_arrays([part.dictionary for part in local]).dictionary_encode()
+    counts = np.concatenate([np.bincount(part.indices.to_numpy()) for part in local])
+    by_frequency = np.argsort(-np.bincount(merged.indices.to_numpy(), counts), kind="stable")
+    numbers = np.argsort(by_frequency).astype(np.uint32)[merged.indices.to_numpy()]
     release_memory()
-    by_frequency = np.argsort(-np.bincount(encoded.indices), kind="stable")
-    numbers = pa.array(np.argsort(by_frequency), pa.uint32()).take(encoded.indices)
-    return encoded.dictionary.take(by_frequency), numbers.to_numpy()
+
+    firsts, bounds = offsets([len(part.dictionary) for part in local]), offsets([len(part) for part in local])
+    positions = np.empty(bounds[-1], np.uint32)
+    for part, first, (start, stop) in zip(local, firsts[:-1], pairwise(bounds), strict=True):
+        positions[start:stop] = numbers[first:][part.indices.to_numpy()]
+    return merged.dictionary.take(by_frequency), positions
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
@@ -119,16 +159,6 @@ def shard_parts(sorted_hashes: np.ndarray, n_shards: int) -> Iterator[tuple[int,
     return ((int(shards[start]), slice(start, stop)) for start, stop in pairwise(bounds))
 
 
-def _stored_by_block(frames: Sequence[DataFrame], purpose: str) -> DataFrame:
-    """All rows of the frames, which are computed in turn so that only one of them occupies shuffle space."""
-    spark = frames[0].sparkSession
-    folder, buckets = run_folder(spark, purpose), default_buckets(spark)
-    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        for number, frame in enumerate(frames):
-            write_buckets(frame, f"{folder}/{number}", "block", buckets, **LARGE_ROWS)
-    return read_buckets(spark, f"{folder}/*", frames[0].schema.toDDL(), "block", buckets)
-
-
 def _longs(rows: Sequence[Tallies]) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int64()))
 

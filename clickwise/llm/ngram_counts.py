@@ -65,21 +65,20 @@ class TrainingTotals:
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    blocks: DataFrame
-    replies: DataFrame
+    store: exchange.BlockStore
     totals: TrainingTotals
 
     def map_blocks(self, use: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """The rows that ``use`` makes of each block. Nothing is shuffled."""
         order = self.totals.order
 
-        def attach_counts(doc_ids: pa.Array, block: Arrays, replies: list[Arrays]) -> pa.Table:
+        def attach_counts(doc_ids: pa.Array, block: Arrays, replies: list[Arrays]) -> list[pa.RecordBatch]:
             ngrams = [_distinct_ngrams(block, size + 1)[1] for size in range(order)]
             ends = np.cumsum([numbers.max() + 1 for numbers in ngrams])
             totals = np.split(np.concatenate([counts for (counts,) in replies]), ends[:-1])
-            return use(CountedBlock(doc_ids, block[0], block[1], ngrams, totals))
+            return use(CountedBlock(doc_ids, block[0], block[1], ngrams, totals)).to_batches()
 
-        return exchange.with_replies(self.blocks, self.replies, attach_counts, schema)
+        return exchange.with_replies(self.store, attach_counts, schema)
 
 
 def count_ngrams(
@@ -92,8 +91,8 @@ def count_ngrams(
     texts = docs.select(
         F.col("doc_id").cast("long"), content().alias("text"), is_training.eqNullSafe(True).alias("is_training")
     )
-    blocks = exchange.store_blocks(texts, _tokenize, block_bytes)
-    tallies = blocks.agg(*(F.sum(F.col("tallies")[index]) for index in range(3))).first()
+    store = exchange.store_blocks(texts, _tokenize, block_bytes)
+    tallies = store.blocks().agg(*(F.sum(F.col("tallies")[index]) for index in range(3))).first()
     n_documents, n_tokens, n_all_tokens = (tally or 0 for tally in tallies)
     n_shards = max(parallelism(docs.sparkSession), n_all_tokens // NGRAMS_PER_SHARD)
 
@@ -103,10 +102,10 @@ def count_ngrams(
         for shard, part in exchange.shard_parts(hashes, n_shards):
             yield shard, [np.diff(hashes[part], prepend=np.uint64(0)), counts[part]]
 
-    replies = exchange.ask_shards(blocks, [partial(ask, size + 1) for size in range(order)], _add_up, n_shards)
-    word_shards = replies.where(F.col("wave") == 0).select("shard", "tallies").distinct()
+    exchange.ask_shards(store, [partial(ask, size + 1) for size in range(order)], _add_up, n_shards)
+    word_shards = store.replies(wave=0).select("shard", "tallies").distinct()
     n_distinct = word_shards.agg(F.sum(F.col("tallies")[0])).first()[0] or 0
-    return CountedCorpus(blocks, replies, TrainingTotals(order, n_documents, n_tokens, n_distinct))
+    return CountedCorpus(store, TrainingTotals(order, n_documents, n_tokens, n_distinct))
 
 
 def _tokenize(rows: pa.RecordBatch) -> tuple[Arrays, Tallies]:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
@@ -9,9 +10,10 @@ from pyspark import TaskContext
 
 from clickwise.llm import byte_bpe, plans
 from clickwise.llm.byte_bpe import SPLIT_PATTERN, decode, encode, merge_bytes
+from clickwise.llm.exchange import numbered_words
 from clickwise.sources.tables import small_table
 from tests.llm.corpus import documents, table_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 @settings(deadline=None, max_examples=300)
@@ -39,6 +41,19 @@ def test_each_distinct_word_is_merged_once_in_the_whole_corpus(spark, odd, odd_d
     assert merged.value == len({word for row in odd for word in regex.findall(SPLIT_PATTERN, row[1] or "")})
 
 
+@given(st.lists(st.lists(st.text("ab", max_size=2)), min_size=1))
+@settings(deadline=None)
+def test_words_are_numbered_by_frequency_across_parts(parts):
+    written = [word for part in parts for word in part]
+    words, positions = numbered_words(pa.array(part, pa.string()) for part in parts)
+    assert words.take(positions).to_pylist() == written
+    assert words.to_pylist() == sorted(dict.fromkeys(written), key=written.count, reverse=True)
+
+
+def test_positions_meet_their_ids_without_a_shuffle(odd_docs, ranks):
+    assert "Exchange" not in physical_plan(encode(odd_docs, ranks))
+
+
 def test_workers_that_die_change_nothing(odd, odd_docs, ranks, library_bpe, monkeypatch):
     def dying(word, ranks):
         if word == b" ka" and TaskContext.get().attemptNumber() == 0:
