@@ -6,6 +6,9 @@ import numpy as np
 
 from clickwise.llm.batches import offsets, ranges
 
+# Summing up a piece costs the cube of the number of labels for each item, which pays only for few labels.
+_MAX_LABELS_IN_PIECES = 32
+
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each item's probability of each label, and the expected number of each transition in all chains.
@@ -40,6 +43,49 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     return forward[place], flows * moves
 
 
+def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, piece_items: int = 256) -> np.ndarray:
+    """The probabilities of ``forward_backward``, without a step for every item of the longest chain.
+
+    Chains are cut into pieces, and the forward and backward messages first pass from piece to piece. Once those are
+    added to the scores of each piece's two ends, all pieces can be labelled side by side, and still exactly.
+    """
+    if len(transitions) > _MAX_LABELS_IN_PIECES:
+        return forward_backward(scores, lengths, transitions)[0]
+    n_pieces = -(-lengths // piece_items)
+    number = ranges(np.zeros_like(n_pieces), n_pieces)
+    sizes = np.minimum(lengths.repeat(n_pieces) - number * piece_items, piece_items)
+    moves = np.exp(transitions - transitions.max(), dtype=np.float64)
+    scores = scores - scores.max(axis=1, keepdims=True)
+    through = _path_weights(scores, sizes, moves)
+
+    entering, leaving = np.ones((2, len(sizes), len(moves)))
+    following = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number)))[1:-1]
+    for pieces in following:
+        message = np.einsum("pa,pab->pb", entering[pieces - 1], through[pieces - 1]) @ moves
+        entering[pieces] = message / message.sum(axis=1, keepdims=True)
+    for pieces in reversed(following):
+        message = np.einsum("pab,pb->pa", through[pieces], leaving[pieces]) @ moves.T
+        leaving[pieces - 1] = message / message.sum(axis=1, keepdims=True)
+
+    bounds = offsets(sizes)
+    scores[bounds[:-1]] += np.log(entering)
+    scores[bounds[1:] - 1] += np.log(leaving)
+    return forward_backward(scores, sizes, transitions)[0]
+
+
+def _path_weights(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For each chain, the share of its labellings' weight by their first and their last label."""
+    longest_first = np.argsort(-lengths, kind="stable")
+    starts, n_labels = offsets(lengths)[longest_first], len(moves)
+    paths = np.exp(scores[starts])[:, None] * np.eye(n_labels)
+    for step in range(1, lengths.max()):
+        going = slice(np.count_nonzero(lengths > step))
+        reached = (paths[going].reshape(-1, n_labels) @ moves).reshape(-1, n_labels, n_labels)
+        reached *= np.exp(scores[starts[going] + step])[:, None]
+        paths[going] = reached / reached.sum(axis=(1, 2), keepdims=True)
+    return paths[np.argsort(longest_first)]
+
+
 def _step_by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order with all first items, then all second ones and so on, longer chains first within each step.
 

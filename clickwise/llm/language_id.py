@@ -25,7 +25,7 @@ from clickwise.llm.batches import (
     slices,
     split_words,
 )
-from clickwise.llm.crf import forward_backward
+from clickwise.llm.crf import forward_backward, marginals
 from clickwise.llm.documents import content, with_fields
 from clickwise.llm.training_sample import sample_by_class
 
@@ -37,7 +37,7 @@ LONGEST_AFFIX = 5
 
 _CHAINS_PER_STEP, _CHAIN_WORDS = 64, 48
 # Bytes of text times languages that are labelled at once.
-_WORK_AT_ONCE = 12 << 20
+_WORK_AT_ONCE = 5 << 20
 _RESULT = """
     lang_pred string, score double,
     lang_spans array<struct<lang: string, first_word: long, last_word: long, probability: double>>
@@ -170,7 +170,7 @@ def _label_texts(texts: pa.Array, described: WordMemo, model: LanguageCrf) -> pa
     names, shares = pa.array([*model.languages, UNDETERMINED]), np.zeros((len(texts), len(model.languages) + 1))
     beliefs, lengths = np.zeros((0, 1)), np.bincount(text, minlength=len(texts))
     if len(rows):
-        beliefs, _ = forward_backward(rows[:, 1:], lengths, model.transitions)
+        beliefs = marginals(rows[:, 1:], lengths, model.transitions)
         letters = np.column_stack([np.bincount(text, belief * rows[:, 0], len(texts)) for belief in beliefs.T])
         shares[:, :-1] = letters / np.maximum(letters.sum(axis=1, keepdims=True), 1e-9)
 

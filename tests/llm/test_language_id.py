@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from clickwise.llm import plans
-from clickwise.llm.crf import forward_backward
+from clickwise.llm.crf import forward_backward, marginals
 from clickwise.llm.language_id import LanguageSpec, identify_languages, keep_languages, train_language_crf
 from clickwise.llm.storage import load_model, save_model
 from clickwise.llm.training_sample import sample_by_class
@@ -35,6 +35,18 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         np.testing.assert_allclose(found, expected)
 
 
+@pytest.mark.parametrize("piece_items", [1, 7, 256])
+@pytest.mark.parametrize("n_labels", [1, 4, 40])
+def test_cutting_chains_into_pieces_changes_no_probability(piece_items, n_labels):
+    rng, lengths = np.random.default_rng(0), np.array([7, 0, 1, 900, 256, 14, 257, 0])
+    # Weak scores and strong transitions let an item's label depend on items many pieces away.
+    scores = rng.normal(0, 0.1, (lengths.sum(), n_labels))
+    scores[::400] *= 1000
+    transitions = rng.normal(size=(n_labels, n_labels)) / 100 + 8 * np.eye(n_labels) + np.tri(n_labels)
+    expected, _ = forward_backward(scores, lengths, transitions)
+    np.testing.assert_allclose(marginals(scores, lengths, transitions, piece_items), expected, atol=1e-12)
+
+
 def test_code_switched_text_is_cut_where_the_language_changes(spark, model):
     rng = random.Random(1)
     text = f"{prose(rng, 20, 'ol')} 123 {prose(rng, 8, 'ži')} {prose(rng, 50, 'ka')}"
