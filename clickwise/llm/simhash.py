@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickwise.execution import parallelism
-from clickwise.llm.components import EDGES, connected_components, stars
+from clickwise.llm.components import EDGES, connected_components
 from clickwise.llm.documents import content, fold_ascii, id_order, identity, let, sliding, words
 from clickwise.llm.groups import keep_documents, with_group_totals
+from clickwise.llm.hamming import BITS, close_forest
 from clickwise.llm.storage import small_batches, stored
 
-BITS = 64
 _SIGNATURE = ["wildcard", "variant"]
-_COMPARISONS_AT_ONCE = 1 << 19
 _HASHES_AT_ONCE = 1 << 15
 
 
@@ -134,22 +133,12 @@ def _tiled_links(index: DataFrame, spec: SimHash) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(batch["left"], batch["right"], strict=True)
-            forests = [_forest(a.values.to_numpy(), b.values.to_numpy(), spec.max_distance) for a, b in tiles]
+            forests = [close_forest(a.values.to_numpy(), b.values.to_numpy(), spec.max_distance) for a, b in tiles]
             yield pa.record_batch([np.concatenate(ends) for ends in zip(*forests, strict=True)], ["node", "root"])
 
     return meetings.select("left", "right").mapInArrow(verify, EDGES)
 
 
-def _forest(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    nodes = roots = left[:0]
-    for some in np.array_split(left, len(left) * len(right) // _COMPARISONS_AT_ONCE + 1):
-        distances = np.bitwise_count((some[:, None] ^ right).view(np.uint64))
-        ours, theirs = np.nonzero((distances > 0) & (distances <= max_distance))
-        if len(ours):
-            nodes, roots = stars(np.concatenate([nodes, some[ours]]), np.concatenate([roots, right[theirs]]))
-    return nodes, roots
-
-
 def _verdicts(docs: DataFrame, spec: SimHash) -> DataFrame:
     with small_batches(docs.sparkSession):
         printed = stored(fingerprints(docs, spec.shingle_words), "fingerprints")

@@ -2,11 +2,13 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 import xxhash
 
 from clickwise.llm import plans
 from clickwise.llm.components import connected_components
+from clickwise.llm.hamming import candidates, close_forest
 from clickwise.llm.simhash import SimHash, close_links, drop_near_copies, find_near_copies
 from clickwise.sources.tables import small_table
 from tests.llm.corpus import fold, smallest, table_rows, words
@@ -81,6 +83,18 @@ def test_a_crowd_of_close_fingerprints_is_not_expanded_into_its_pairs(spark):
     assert len(groups([value for (value,) in crowd], links)) == 1 and len(links) < 64 * len(crowd)
 
 
+@pytest.mark.parametrize("segment", [0, -1 << 43], ids=["positive", "negative"])
+def test_a_chance_crowd_is_verified_in_few_comparisons_and_loses_no_link(segment):
+    rng = random.Random(0)
+    strangers = [segment | rng.getrandbits(43) for _ in range(1200)]
+    changed = [value ^ sum(1 << bit for bit in rng.sample(range(43), rng.randint(0, 6))) for value in strangers]
+    left, right = np.array(strangers), np.array(changed)
+    expected = [(a, b) for a in strangers for b in changed if (a ^ b).bit_count() <= 4]
+    links = zip(*(ends.tolist() for ends in close_forest(left, right, 4)), strict=True)
+    assert groups(strangers + changed, links) == groups(strangers + changed, expected)
+    assert sum(np.broadcast(*pairs).size for pairs in candidates(left, right, 4)) < left.size * right.size / 40
+
+
 def test_long_chains_and_large_stars_converge_across_tasks(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     nodes = random.Random(0).sample(range(-1000, 1000), 600)
