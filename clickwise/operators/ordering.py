@@ -16,7 +16,8 @@ from clickwise.functions.sql import aggregate, derive, names, over, quoted
 from clickwise.operators.sketches import merged_sketches, quantile_sketch, quantiles_of
 
 BANDS_PER_TASK = 4
-MAX_BANDS = 4096
+# Even the largest quantile sketch cannot place the edges of narrower bands.
+MAX_BANDS = 16_384
 MAX_WINDOW_ROWS = 200_000
 
 # One band of one group. The group's columns are packed into a struct, in which null equals null.
