@@ -22,6 +22,9 @@ from clickwise.llm.groups import keep_documents, with_group_totals
 from clickwise.llm.hamming import BITS, close_forest
 from clickwise.llm.storage import small_batches, stored
 
+# Up to this many crowded signatures are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_SIGNATURES = 100_000
+
 _SIGNATURE = ["wildcard", "variant"]
 _HASHES_AT_ONCE = 1 << 15
 
@@ -102,12 +105,14 @@ def close_links(printed: DataFrame, spec: SimHash = SimHash()) -> DataFrame:
     distinct = printed.select("fingerprint").distinct().repartition(parallelism(printed.sparkSession))
     index = distinct.select("fingerprint", F.posexplode(F.array(*variants)).alias(*_SIGNATURE))
     crowded = stored(index.groupBy(*_SIGNATURE).count().where(F.col("count") > spec.max_joined), "crowded-signatures")
+    # Spark expects the index to be as small as the fingerprints, and would broadcast it in any join without a hint.
+    crowded = crowded.hint("broadcast" if crowded.count() <= MAX_BROADCAST_SIGNATURES else "merge")
     joined = _joined_links(index.join(crowded, _SIGNATURE, "anti"), bounds, spec.max_distance)
     return joined.union(_tiled_links(index.join(crowded, _SIGNATURE), spec))
 
 
 def _joined_links(index: DataFrame, segment_starts: list[int], max_distance: int) -> DataFrame:
-    signed = index.select(F.struct(*_SIGNATURE).alias("signature"), "fingerprint")
+    signed = index.select(F.struct(*_SIGNATURE).alias("signature"), "fingerprint").hint("merge")
     pairs = signed.toDF("signature", "node").join(signed.toDF("signature", "root"), "signature")
     difference, wildcard = F.col("node").bitwiseXOR(F.col("root")), F.col("signature.wildcard")
     # Fingerprints that agree in a whole segment share all of its signatures; the first one reports them.

@@ -12,7 +12,7 @@ from clickwise.llm.hamming import candidates, close_forest
 from clickwise.llm.simhash import SimHash, close_links, drop_near_copies, find_near_copies
 from clickwise.sources.tables import small_table
 from tests.llm.corpus import fold, smallest, table_rows, words
-from tests.support import assert_rows
+from tests.support import assert_rows, broadcast_plans
 
 
 def fingerprint(text, size=4):
@@ -77,6 +77,15 @@ def test_signatures_lose_no_link_and_invent_none(spark, spec):
     assert groups(values, links) == groups(values, expected)
 
 
+@pytest.mark.parametrize("limit", [0, 10**5], ids=["many crowded signatures", "few crowded signatures"])
+def test_the_signature_index_is_never_broadcast(spark, setting, monkeypatch, limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    monkeypatch.setattr("clickwise.llm.simhash.MAX_BROADCAST_SIGNATURES", limit, raising=False)
+    links = close_links(spark.range(100).toDF("fingerprint"))
+    assert not any("posexplode" in plan for plan in broadcast_plans(links))
+    assert groups(range(100), links.collect()) == groups(range(100), close_pairs(range(100), 4))
+
+
 def test_a_crowd_of_close_fingerprints_is_not_expanded_into_its_pairs(spark):
     crowd = [((1 << a) | (1 << b),) for a, b in combinations(range(63), 2)]
     links = close_links(small_table(spark, crowd, "fingerprint long")).collect()

@@ -81,6 +81,16 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_plans(frame: DataFrame) -> list[str]:
+    """The part of the physical plan below each of its broadcasts."""
+    lines, found = physical_plan(frame).splitlines(), []
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for start in (place for place, line in enumerate(lines) if "BroadcastExchange" in line):
+        stop = next((place for place in range(start + 1, len(lines)) if depths[place] <= depths[start]), None)
+        found.append("\n".join(lines[start:stop]))
+    return found
+
+
 def network_inputs(encoder: FeatureEncoder, frame: DataFrame) -> tuple[list[str], np.ndarray]:
     """The ids in order, and the matrix that a network would see for them."""
     encoded = encoder.with_inputs(frame)
