@@ -4,10 +4,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from clickwise.llm import simhash
 from clickwise.sources.tables import write_parquet
 from tests.llm.corpus import fold, table_rows, words
 from tests.llm.test_simhash import by_brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, broadcast_plans
 
 
 def test_each_stage_decides_on_what_the_last_one_kept(spark, medium_dir, library_bpe, tmp_path):
@@ -40,3 +41,16 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, no_docs,
         assert len(result.collect()) == odd_docs.count()
     else:
         assert result.dtypes == odd_docs.dtypes and set() < set(result.collect()) < set(odd_docs.collect())
+
+
+def test_dropping_near_copies_broadcasts_no_signature_index(spark, odd_docs, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    broadcasts, store = [], simhash.stored
+
+    def noting(frame, purpose):
+        broadcasts.extend(broadcast_plans(frame))
+        return store(frame, purpose)
+
+    monkeypatch.setattr(simhash, "stored", noting)
+    corpus_pipeline.deduplicate_nearly(spark, odd_docs, "")
+    assert broadcasts and not any("posexplode" in plan for plan in broadcasts)
