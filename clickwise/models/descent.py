@@ -1,6 +1,5 @@
 """Continuing the training of a saved network by exact, full-batch gradient descent."""
 
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -9,12 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from clickwise.encoding.encoder import FeatureEncoder
-from clickwise.encoding.matrices import row_slices
 from clickwise.execution import parallelism
 from clickwise.functions.calendar import source_columns
 from clickwise.functions.sql import aggregate, quoted
-from clickwise.models.blocks import Block, RowBlocks, Sums
-from clickwise.models.network import Network, sigmoid, total_log_loss
+from clickwise.models.blocks import RowBlocks, loss_and_gradient
 from clickwise.models.saved import SavedNetwork
 from clickwise.operators.columns import labelled
 
@@ -48,7 +45,7 @@ def descend(
     listed, history = list(saved.places.values()), []
     with RowBlocks(encoder.with_inputs(spread), encoder.reader(), ["_clicks", "_rows"], np.float64) as blocks:
         for step_no in range(steps + 1):
-            (rows, loss, score_sum), gradient = blocks.sum(partial(_measure, network)) or ((0, 0, 0), None)
+            (rows, loss, score_sum), gradient = blocks.sum(partial(loss_and_gradient, network)) or ((0, 0, 0), None)
             if not rows:
                 break
             figures = loss / rows, score_sum / rows, np.linalg.norm(network.parameters)
@@ -56,14 +53,3 @@ def descend(
             if step_no < steps:
                 network.parameters[listed] -= step_size * gradient[listed] / rows
     return replace(saved, network=network), history
-
-
-def _measure(network: Network, partition: int, blocks: Iterator[Block]) -> Sums:
-    totals, gradient = np.zeros(3), np.zeros_like(network.parameters)
-    for inputs, columns in blocks:
-        for chosen in row_slices(columns.shape[1]):
-            clicks, rows = columns[:, chosen]
-            slope, log_odds = network.gradient(inputs(chosen), clicks, rows)
-            gradient += slope
-            totals += rows.sum(), total_log_loss(log_odds, clicks, rows), rows @ sigmoid(log_odds)
-    return [totals, gradient]
