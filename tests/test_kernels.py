@@ -7,6 +7,7 @@ import pytest
 
 from clickwise.encoding.matrices import MatrixReader
 from clickwise.encoding.slots import Coded, Indicators, Number
+from clickwise.models.network import Network, parameter_count
 
 
 def with_peak_bytes(action):
@@ -29,3 +30,13 @@ def test_packed_rows_are_expanded_without_a_second_matrix(dtype):
     expected = np.column_stack([m, n, wide.as_codes().codes[a], dense.codes[c], o]).astype(dtype)
     np.testing.assert_array_equal(matrix, expected, strict=True)
     assert peak < 1.3 * matrix.nbytes and expand(packed[:, :0]).shape == (0, 205)
+
+
+def test_a_sigmoid_layer_is_worked_out_in_place():
+    rng, sizes = np.random.default_rng(0), (3, 100, 1)
+    network, inputs = Network(sizes, "sigmoid", (1.0,), rng.normal(size=parameter_count(sizes))), rng.random((2000, 3))
+    (weights, biases), (last_weights, last_biases) = network.layers()
+    hidden = 1 / (1 + np.exp(-inputs @ weights - biases))
+    log_odds, peak = with_peak_bytes(lambda: network.log_odds(inputs))
+    np.testing.assert_allclose(log_odds, (hidden @ last_weights + last_biases).ravel(), atol=1e-12)
+    assert peak < 1.3 * hidden.nbytes
