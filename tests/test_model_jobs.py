@@ -15,6 +15,7 @@ from clickwise.jobs import release
 from clickwise.jobs.backtest import backtest_days
 from clickwise.jobs.imbalance import compare_remedies
 from clickwise.models.importance import rank_by_shuffling
+from clickwise.models.network import Network
 from clickwise.models.saved import load_model
 from clickwise.models.spec import NetworkSpec
 from clickwise.operators.columns import indexed_rows
@@ -141,6 +142,18 @@ def test_importance_equals_rescoring_under_the_same_permutation(spark, odd_dir):
             assert area == pytest.approx(auc(rows.click, model.network.scores(matrix).round(9)))
 
 
+def test_importance_scores_a_row_again_only_where_it_changes(spark, odd_dir, monkeypatch):
+    seen, scores = spark.sparkContext.accumulator(0), Network.scores
+
+    def counting(network, inputs):
+        seen.add(len(inputs))
+        return scores(network, inputs)
+
+    monkeypatch.setattr(Network, "scores", counting)
+    found = rank_by_shuffling(load_model(spark, odd_dir), load(spark, odd_dir, "impressions")).toPandas()
+    assert found.row_count[0] < seen.value <= found.row_count[0] + found.changed_rows.sum()
+
+
 def test_an_empty_log_ranks_the_sources_by_name(spark, empty_dir):
     found = explanation.permutation_importance(spark, empty_dir).orderBy("importance_rank").collect()
     assert [row[1:6] for row in found] == [(0, 0, None, None, None)] * len(found) and found == sorted(found)
