@@ -49,7 +49,8 @@ def backtest_days(
         )
         return write_parquet(scored, f"{folder}/predictions/{day}")
 
-    with cached(add_time_features(complete, ["event_date"], roles.hour)) as rows:
+    # Cached in order of date, so that each fit and each prediction skips the batches of other dates.
+    with cached(add_time_features(complete, ["event_date"], roles.hour).sortWithinPartitions("event_date")) as rows:
         parts = concurrently(spark, [partial(predict, rows, day) for day in _testable(rows, roles.label, dates)])
     nothing = rows.limit(0).selectExpr(*leading, "0L AS train_rows", "0D AS score", "0D AS baseline_score")
     predictions = reduce(DataFrame.union, parts, nothing)

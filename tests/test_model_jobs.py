@@ -11,7 +11,7 @@ import pytest
 
 from clickwise.encoding.feature_sets import OneHotFeatures
 from clickwise.errors import InputError
-from clickwise.jobs import release
+from clickwise.jobs import backtest, release
 from clickwise.jobs.backtest import backtest_days
 from clickwise.jobs.imbalance import compare_remedies
 from clickwise.models.importance import rank_by_shuffling
@@ -171,3 +171,15 @@ def test_one_hot_features_are_scaled_indicators_in_vectors_and_matrices_alike(sp
     np.testing.assert_allclose([row.features.toArray() for row in vectors], expected)
     with pytest.raises(InputError, match="too many to one-hot encode"):
         OneHotFeatures(max_values=5).fit(rows)
+
+
+def test_a_backtest_caches_its_rows_in_order_of_date(spark, small_dir, tmp_path, monkeypatch):
+    partitions, testable = [], backtest._testable
+
+    def noting(rows, *rest):
+        partitions.extend(rows.select("event_date").rdd.glom().collect())
+        return testable(rows, *rest)
+
+    monkeypatch.setattr(backtest, "_testable", noting)
+    backtest_days(spark, settings_for(small_dir, tmp_path), dates=[])
+    assert len(set(partitions[0])) > 1 and all(dates == sorted(dates) for dates in partitions)
