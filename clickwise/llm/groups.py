@@ -24,7 +24,9 @@ def with_group_totals(
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     groups = salted.groupBy(*keys).agg(*totals, F.collect_set("salt").alias("salt"))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+    # Both sides grow with the rows, and Spark's estimate leaves out the copies, so neither may be broadcast.
+    copies = groups.withColumn("salt", F.explode("salt")).hint("merge")
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
 def split_by_filter(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:

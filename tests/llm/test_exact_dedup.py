@@ -8,7 +8,7 @@ from clickwise.llm import groups
 from clickwise.llm.exact_dedup import drop_copies, find_copies
 from clickwise.llm.groups import with_group_totals
 from tests.llm.corpus import documents, fold
-from tests.support import assert_rows, largest_task_share
+from tests.support import assert_rows, broadcast_plans, largest_task_share
 
 
 def by_brute_force(rows, choose, normalise):
@@ -56,3 +56,11 @@ def test_a_group_with_half_of_all_rows_is_spread_over_tasks(spark, setting):
     sized = with_group_totals(rows, ["key"], [F.count("*").alias("size")], ["id"])
     assert largest_task_share(sized) < 0.2
     assert_rows(sized.groupBy("size").count(), [(1, 4000), (4000, 4000)])
+
+
+def test_neither_rows_nor_their_group_totals_are_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    rows = spark.range(900).selectExpr("id", "id % 300 AS key")
+    sized = with_group_totals(rows, ["key"], [F.count("*").alias("size")], ["id"])
+    assert [row.size for row in sized.collect()] == [3] * 900
+    assert broadcast_plans(sized) == []
