@@ -40,3 +40,15 @@ def test_a_sigmoid_layer_is_worked_out_in_place():
     log_odds, peak = with_peak_bytes(lambda: network.log_odds(inputs))
     np.testing.assert_allclose(log_odds, (hidden @ last_weights + last_biases).ravel(), atol=1e-12)
     assert peak < 1.3 * hidden.nbytes
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("activation", ["relu", "sigmoid"])
+@pytest.mark.parametrize("sizes", [(3, 100, 2), (3, 100, 5, 2), (3, 2)])
+def test_quick_log_odds_agree_and_hold_the_signals_of_few_rows(activation, sizes):
+    rng = np.random.default_rng(0)
+    network = Network(sizes, activation, (-1.0, 1.0), rng.normal(size=parameter_count(sizes)))
+    inputs = rng.normal(size=(10_000, 3)) * rng.choice([1, 1000], (10_000, 1))
+    log_odds, peak = with_peak_bytes(lambda: network.quick_log_odds(inputs))
+    np.testing.assert_allclose(log_odds, network.log_odds(inputs), rtol=1e-9, atol=1e-9)
+    assert peak < 0.3 * len(inputs) * 100 * inputs.itemsize
