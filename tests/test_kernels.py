@@ -7,7 +7,9 @@ import pytest
 
 from clickwise.encoding.matrices import MatrixReader
 from clickwise.encoding.slots import Coded, Indicators, Number
+from clickwise.models.adam import Learner
 from clickwise.models.network import Network, parameter_count
+from clickwise.models.spec import NetworkSpec
 
 
 def with_peak_bytes(action):
@@ -52,3 +54,17 @@ def test_quick_log_odds_agree_and_hold_the_signals_of_few_rows(activation, sizes
     log_odds, peak = with_peak_bytes(lambda: network.quick_log_odds(inputs))
     np.testing.assert_allclose(log_odds, network.log_odds(inputs), rtol=1e-9, atol=1e-9)
     assert peak < 0.3 * len(inputs) * 100 * inputs.itemsize
+
+
+def test_an_adam_step_equals_the_plain_formula_without_its_temporaries():
+    rng, spec = np.random.default_rng(0), NetworkSpec(hidden_layers=(200,), alpha=0.5, batch_size=4)
+    learner, inputs = Learner.start(spec, 200, 0.5, seed=0), rng.normal(size=(3, 200)).astype(np.float32)
+    clicks, row_weights = np.float32([0, 1, 1]), np.float32([1, 2, 2])
+    gradient = learner.network().gradient(inputs, clicks * row_weights, row_weights)[0]
+    for (slope, _), (weights, _) in zip(learner.network().layers(gradient), learner.network().layers(), strict=True):
+        slope += 3 * np.float32(spec.alpha / 200) * weights
+    mean, square = (1 - 0.9) * (gradient / 4), (1 - 0.999) * (gradient / 4) ** 2
+    moved = learner.state[0] - spec.step_size * (1 - 0.999) ** 0.5 / (1 - 0.9) * mean / (np.sqrt(square) + 1e-8)
+    _, peak = with_peak_bytes(lambda: learner.learn(inputs, clicks, row_weights))
+    np.testing.assert_array_equal(learner.state, [moved, mean, square])
+    assert peak < 4.6 * gradient.nbytes
