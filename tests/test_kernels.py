@@ -68,3 +68,16 @@ def test_an_adam_step_equals_the_plain_formula_without_its_temporaries():
     _, peak = with_peak_bytes(lambda: learner.learn(inputs, clicks, row_weights))
     np.testing.assert_array_equal(learner.state, [moved, mean, square])
     assert peak < 4.6 * gradient.nbytes
+
+
+def test_a_sigmoid_gradient_equals_the_plain_formula_and_needs_two_copies_of_the_layer():
+    rng, sizes = np.random.default_rng(0), (3, 100, 1)
+    network, inputs = Network(sizes, "sigmoid", (1.0,), rng.normal(size=parameter_count(sizes))), rng.random((2000, 3))
+    (weights, biases), (last_weights, last_biases) = network.layers()
+    clicks, hidden = rng.integers(0, 2, 2000), 1 / (1 + np.exp(-inputs @ weights - biases))
+    errors = 1 / (1 + np.exp(-hidden @ last_weights - last_biases)) - clicks[:, None]
+    blame = errors @ last_weights.T * hidden * (1 - hidden)
+    expected = np.concatenate([inputs.T @ blame, blame.sum(axis=0), hidden.T @ errors, errors.sum()], axis=None)
+    (gradient, _), peak = with_peak_bytes(lambda: network.gradient(inputs, clicks))
+    np.testing.assert_allclose(gradient, expected, atol=1e-9)
+    assert peak < 2.3 * hidden.nbytes
