@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
+from clickwise.encoding import matrices
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures
 from clickwise.errors import InputError
 from clickwise.execution import cached, timed
@@ -131,6 +132,23 @@ def test_every_row_of_a_sigmoid_fit_reaches_a_gradient(spark, prepared, monkeypa
     assert seen.value == 3 * 4000 and sum(fit.class_rows) == 4000
 
 
+def test_class_weights_do_not_keep_networks_from_sharing_their_batches(spark, prepared, monkeypatch):
+    expanded, expand = spark.sparkContext.accumulator(0), matrices._Expansion.__call__
+
+    def counting(expansion, packed, *rest):
+        expanded.add(packed.shape[1])
+        return expand(expansion, packed, *rest)
+
+    monkeypatch.setattr(matrices._Expansion, "__call__", counting)
+    specs = grid(replace(SMALL, max_iter=2), imbalance=["none", "weighted"])
+    [alone] = prepared.fit(specs[1:])
+    once = expanded.value
+    plain, weighted = prepared.fit(specs)
+    assert expanded.value == 2 * once > 0
+    np.testing.assert_array_equal(weighted.network.parameters, alone.network.parameters)
+    assert (weighted.network.parameters != plain.network.parameters).any()
+
+
 def test_the_batch_size_counts_however_few_the_rows(prepared):
     fits = prepared.fit(grid(SMALL, batch_size=[128, 256, 1024]))
     assert len({fit.network.parameters.tobytes() for fit in fits}) == 3
