@@ -81,3 +81,13 @@ def test_a_sigmoid_gradient_equals_the_plain_formula_and_needs_two_copies_of_the
     (gradient, _), peak = with_peak_bytes(lambda: network.gradient(inputs, clicks))
     np.testing.assert_allclose(gradient, expected, atol=1e-9)
     assert peak < 2.3 * hidden.nbytes
+
+
+@pytest.mark.parametrize("entries", [1, 3], ids=["numbers alone", "with indicators and codes"])
+def test_rows_are_centred_while_they_are_expanded(entries):
+    rng, dense = np.random.default_rng(0), Coded(["p", "q"], "c", ["x"], np.array([[1.0, 2.0], [3.0, 4.0]]))
+    layout = [Number("m", "m"), Indicators(["u", "v"], "a", ["u", "v"], rng.random(2)), dense][:entries]
+    packed = np.array([rng.normal(size=50), rng.integers(0, 3, 50), rng.integers(0, 2, 50)][:entries], np.float32)
+    expand = MatrixReader(layout).expander(np.float32)
+    centre = expand(packed).mean(axis=0)
+    np.testing.assert_array_equal(expand(packed, centre), expand(packed) - centre, strict=True)
