@@ -1,20 +1,28 @@
 """Continuing the training of a saved network by exact, full-batch gradient descent."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickwise.encoding.encoder import FeatureEncoder
+from clickwise.encoding.encoder import FeatureEncoder, input_columns
+from clickwise.encoding.matrices import SLICE_ROWS, row_slices
 from clickwise.execution import parallelism
 from clickwise.functions.calendar import source_columns
 from clickwise.functions.sql import aggregate, quoted
-from clickwise.models.blocks import RowBlocks, loss_and_gradient
+from clickwise.models.blocks import Block, NarrowBlock, NarrowBlocks, Sums, loss_and_gradient
+from clickwise.models.network import Network, sigmoid, total_log_loss
 from clickwise.models.saved import SavedNetwork
 from clickwise.operators.columns import labelled
 
+# Each task of each pass has a fixed cost, so it should work through up to about this many rows.
+TASK_ROWS = 2_000_000
+
 
 class Step(NamedTuple):
     """The model after ``step_no`` steps."""
@@ -35,17 +43,18 @@ def descend(
 ) -> tuple[SavedNetwork, list[Step]]:
     """Move the listed weights down the mean log loss of the labelled rows, leaving ``saved`` unchanged.
 
-    Rows with equal sources are merged into one weighted row before the first pass. Without labelled
-    rows no step is taken or reported.
+    Rows with equal sources are merged into one weighted row before the first pass, and sorted, so that what
+    neighbours share is worked out once for all of them. Without labelled rows no step is taken or reported.
     """
     sources = source_columns(encoder.sources(), encoder.hour)
     merged = aggregate(labelled(log, label), sources, {"_clicks": f"sum({quoted(label)})", "_rows": "count(*)"})
-    spread = merged.repartition(parallelism(log.sparkSession))
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    spread = _alike_together(merged, encoder).coalesce(cores * max(math.ceil(log.count() / cores / TASK_ROWS), 1))
     network = replace(saved.network, parameters=saved.network.parameters.copy())
     listed, history = list(saved.places.values()), []
-    with RowBlocks(encoder.with_inputs(spread), encoder.reader(), ["_clicks", "_rows"], np.float64) as blocks:
+    with NarrowBlocks(spread, encoder.reader(), ["_clicks", "_rows"]) as blocks:
         for step_no in range(steps + 1):
-            (rows, loss, score_sum), gradient = blocks.sum(partial(loss_and_gradient, network)) or ((0, 0, 0), None)
+            (rows, loss, score_sum), gradient = blocks.sum(partial(_narrow_gradient, network)) or ((0, 0, 0), None)
             if not rows:
                 break
             figures = loss / rows, score_sum / rows, np.linalg.norm(network.parameters)
@@ -53,3 +62,55 @@ def descend(
             if step_no < steps:
                 network.parameters[listed] -= step_size * gradient[listed] / rows
     return replace(saved, network=network), history
+
+
+def _alike_together(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """The rows with their inputs, sorted by their sets of indicators. A hash spreads a common combination."""
+    encoded = encoder.with_inputs(rows)
+    indicators = [name for name, slots in zip(input_columns(encoded), encoder.layout()) if len(slots.names) > 1]
+    order = [*indicators, F.xxhash64(*map(quoted, rows.columns))]
+    return encoded.repartitionByRange(parallelism(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
+def _narrow_gradient(network: Network, partition: int, blocks: Iterator[NarrowBlock]) -> Sums:
+    """``loss_and_gradient``, by a smaller network for each block, whose first biases take in the shared features."""
+    totals, gradient = np.zeros(3), np.zeros_like(network.parameters)
+    (weights, biases), (by_weight, _) = network.layers()[0], network.layers(gradient)[0]
+    later = network.parameters[weights.size + biases.size :]
+    for block, varying, shared in blocks:
+        own = weights[varying]
+        parameters = np.concatenate([own.ravel(), biases + shared @ weights[~varying], later])
+        narrow = replace(network, sizes=(len(own), *network.sizes[1:]), parameters=parameters)
+        if network.activation == "relu" and len(network.sizes) == 3:
+            figures, slope = _shallow_gradient(narrow, block)
+        else:
+            figures, slope = loss_and_gradient(narrow, partition, [block])
+        by_own, by_bias = narrow.layers(slope)[0]
+        by_weight[varying] += by_own
+        by_weight[~varying] += np.outer(shared, by_bias)
+        gradient[weights.size :] += slope[own.size :]
+        totals += figures
+    return [totals, gradient]
+
+
+def _shallow_gradient(network: Network, block: Block) -> Sums:
+    """``loss_and_gradient`` for a single layer of rectified units.
+
+    Such a unit is linear where it is active, so all its slopes follow from the inputs times the errors of those rows.
+    """
+    (weights, biases), (last_weights, last_biases) = network.layers()
+    first, direction = np.vstack([weights, biases]), last_weights @ network.readout
+    (clicks, rows), moments = block.columns, np.zeros_like(first)
+    log_odds, scores = np.full(len(rows), last_biases @ network.readout), np.empty(len(rows))
+    zeros = np.zeros((SLICE_ROWS, len(biases)))
+    for chosen in row_slices(len(rows)):
+        inputs = np.vstack([block.inputs(chosen).T, np.ones_like(rows[chosen])])
+        signals = inputs.T @ first
+        np.maximum(signals, zeros[: len(signals)], out=signals)
+        log_odds[chosen] += signals @ direction
+        inputs *= rows[chosen] * sigmoid(log_odds[chosen], out=scores[chosen]) - clicks[chosen]
+        np.copyto(signals, signals > 0)
+        moments += inputs @ signals
+    by_direction = np.append((moments * first).sum(axis=0), (rows * scores - clicks).sum())
+    totals = np.array([rows.sum(), total_log_loss(log_odds, clicks, rows), rows @ scores])
+    return [totals, np.append(moments * direction, np.outer(by_direction, network.readout))]

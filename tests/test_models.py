@@ -11,9 +11,9 @@ from clickwise.encoding import matrices
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures
 from clickwise.errors import InputError
 from clickwise.execution import cached, timed
-from clickwise.models import classifier, saved, training
+from clickwise.models import classifier, descent, saved, training
 from clickwise.models.adam import Learner
-from clickwise.models.blocks import RowBlocks
+from clickwise.models.blocks import Block, NarrowBlock, RowBlocks, loss_and_gradient
 from clickwise.models.classifier import ClickClassifier, ClickModel, TrainingSet
 from clickwise.models.descent import descend
 from clickwise.models.network import READOUTS, Network, parameter_count, total_log_loss
@@ -25,7 +25,7 @@ from clickwise.plans.shared_sql import LOG, saved_model_inputs
 from clickwise.plans.training_sql import REQUEST_BATCH_SCORING
 from clickwise.schema import ColumnRoles
 from clickwise.sources.tables import load
-from tests.support import assert_matches_sql, auc, fetch, physical_plan, rows_of
+from tests.support import assert_matches_sql, auc, fetch, network_inputs, physical_plan, rows_of
 
 TOY = ColumnRoles(target_encoded=("noise",), one_hot=("a", "b"), indexed=("a", "b"), numeric=("x",))
 SMALL = NetworkSpec(hidden_layers=(8,), step_size=0.05, max_iter=6, batch_size=64)
@@ -309,5 +309,44 @@ def test_descent_equals_finite_differences_on_the_listed_weights(spark, odd_dir)
         np.testing.assert_allclose(stored.weight, expected, atol=1e-7)
 
 
+def test_descent_works_out_once_what_neighbouring_rows_share(spark, medium_dir, setting, monkeypatch):
+    log, (encoder, original) = load(spark, medium_dir, "impressions"), saved.load_parts(spark, medium_dir)
+    clicks = log.where("click IN (0, 1)").orderBy("id").toPandas().click.to_numpy()
+    _, inputs = network_inputs(encoder, log.where("click IN (0, 1)"))
+    expected = original.network.parameters - 0.1 * original.network.gradient(inputs, clicks)[0] / len(clicks)
+    multiplied, gradient = spark.sparkContext.accumulator(0), descent._shallow_gradient
+
+    def counting(network, block):
+        multiplied.add(block.inputs(slice(None)).size)
+        return gradient(network, block)
+
+    monkeypatch.setattr(descent, "_shallow_gradient", counting)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    (refreshed, history), listed = descend(log, encoder, original, steps=1), list(original.places.values())
+    np.testing.assert_allclose(refreshed.network.parameters[listed], expected[listed], rtol=0, atol=1e-12)
+    assert 0 < multiplied.value < 0.4 * len(history) * inputs.size
+
+
+@pytest.mark.parametrize("sizes", [(4, 1), (4, 5, 1), (4, 5, 2), (4, 5, 3, 1)])
+@pytest.mark.parametrize("varying", [[True] * 4, [False] * 4, [False, True, False, True]])
+def test_shared_features_leave_the_gradient_of_any_network_as_it_is(sizes, varying):
+    rng, varying, readout = np.random.default_rng(0), np.array(varying), (-1.0, 1.0)[-sizes[-1] :]
+    network = Network(sizes, "relu", readout, rng.normal(size=parameter_count(sizes)))
+    inputs = np.where(varying, rng.normal(size=(1500, 4)), rng.normal(size=4))
+    columns = np.array([rng.integers(0, 3, 1500), rng.integers(2, 5, 1500)], float)
+    narrow = NarrowBlock(Block(inputs[:, varying].__getitem__, columns), varying, inputs[0, ~varying])
+    expected = loss_and_gradient(network, 0, [Block(inputs.__getitem__, columns)] * 2)
+    found = descent._narrow_gradient(network, 0, [narrow] * 2)
+    np.testing.assert_allclose(np.concatenate(found), np.concatenate(expected), rtol=1e-10, atol=1e-10)
+
+
+def test_descent_on_a_single_row_in_which_nothing_varies(spark, small_dir):
+    [key] = fetch(small_dir, "SELECT min(id) AS id FROM impressions WHERE click = 1").id
+    log = load(spark, small_dir, "impressions").where(f"id = '{key}'")
+    _, (before, after) = descend(log, *saved.load_parts(spark, small_dir), steps=1, step_size=0.001)
+    assert before.mean_score == pytest.approx(saved.load_model(spark, small_dir).transform(log).first().score)
+    assert after.log_loss < before.log_loss
+
+
 def test_refreshing_on_an_empty_log_reports_no_step(spark, empty_dir):
     assert plans.saved_model_refresh(spark, empty_dir).count() == 0
