@@ -10,6 +10,7 @@ from clickwise.encoding.slots import Coded, Indicators, Number
 from clickwise.models.adam import Learner
 from clickwise.models.network import Network, parameter_count
 from clickwise.models.spec import NetworkSpec
+from clickwise.models.surrogate import Neighbourhood, SurrogateSpec
 
 
 def with_peak_bytes(action):
@@ -91,3 +92,14 @@ def test_rows_are_centred_while_they_are_expanded(entries):
     expand = MatrixReader(layout).expander(np.float32)
     centre = expand(packed).mean(axis=0)
     np.testing.assert_array_equal(expand(packed, centre), expand(packed) - centre, strict=True)
+
+
+def test_a_further_surrogate_makes_no_copy_of_its_points_and_is_unaffected_by_the_last():
+    rng, sizes = np.random.default_rng(0), (70, 20, 1)
+    network, own = Network(sizes, "relu", (1.0,), rng.normal(0, 0.2, parameter_count(sizes))), rng.normal(size=70)
+    neighbourhood = Neighbourhood(network, rng.normal(size=70), rng.uniform(0.5, 2, 70), SurrogateSpec())
+    first = neighbourhood.fit(own, 0.6, 1)
+    neighbourhood.fit(-own, 0.9, 2)
+    again, peak = with_peak_bytes(lambda: neighbourhood.fit(own, 0.6, 1))
+    np.testing.assert_array_equal(again, first)
+    assert peak < 1.5 * neighbourhood.points(1).nbytes
