@@ -62,9 +62,12 @@ def compare_sample_with_full(
         train, test = split.where("split = 'train'"), split.where("split = 'test'")
         marked = mark_stratified_sample(train, "_drawn", None, sample_fraction, roles, seed, distinct_keys=True)
         scored = derive(marked, {"split": "IF(_drawn, 'sample', split)"}).drop("_drawn").union(test)
-        costs = {}
-        for name, part in {"sample": marked.where("_drawn"), "full": train}.items():
-            model, costs[name] = _fit_and_time(classifier, part, test)
+        models, costs = {}, {}
+        # A fit reads its rows several times, and should not have to pick the sample from all rows each time.
+        with cached(marked.where("_drawn")) as sample:
+            models["sample"], costs["sample"] = _fit_and_time(classifier, sample, test)
+        models["full"], costs["full"] = _fit_and_time(classifier, train, test)
+        for name, model in models.items():
             scored = model.transform(scored).withColumnRenamed("score", f"score_{name}").drop("prediction")
         columns = [quoted(roles.key), quoted(roles.label), "split", "score_sample", "score_full"]
         stored = write_parquet(scored.select(columns), f"{output}/scores")

@@ -11,6 +11,7 @@ from clickwise.encoding import matrices
 from clickwise.encoding.feature_sets import IndexedFeatures, MixedFeatures
 from clickwise.errors import InputError
 from clickwise.execution import cached, timed
+from clickwise.jobs.training import compare_sample_with_full
 from clickwise.models import classifier, descent, saved, training
 from clickwise.models.adam import Learner
 from clickwise.models.blocks import Block, NarrowBlock, RowBlocks, loss_and_gradient
@@ -217,6 +218,20 @@ def test_sparks_own_solver_is_fitted_once_for_all_step_sizes(spark, rows):
     np.testing.assert_allclose(prepared.model(fit).transform(rows).toPandas().score, expected, atol=1e-6)
 
 
+def test_a_sample_is_cached_for_its_fit_and_no_longer(rows, tmp_path, monkeypatch):
+    fitted, fit = [], ClickClassifier._fit
+
+    def noting(estimator, frame):
+        fitted.append((frame, frame.count(), frame.storageLevel.useMemory))
+        return fit(estimator, frame)
+
+    monkeypatch.setattr(ClickClassifier, "_fit", noting)
+    estimator = ClickClassifier(MixedFeatures(TOY), replace(SMALL, max_iter=1))
+    assert compare_sample_with_full(rows, estimator, 0.25, 0.2, str(tmp_path)).count() == 4000
+    (sample, sample_size, was_cached), (_, full_size, _) = fitted
+    assert (sample_size, full_size) == (800, 3200) and was_cached and not sample.storageLevel.useMemory
+
+
 def test_unusable_training_rows_are_refused(rows):
     with pytest.raises(InputError, match="no labelled rows"):
         ClickClassifier(MixedFeatures(TOY), SMALL).fit(rows.where("id < 0"))
