@@ -22,3 +22,28 @@ def test_cached_rows_come_back_exactly_from_about_a_byte_per_value(spark, dtype,
     with RowBlocks(frame, MatrixReader([Number(value, value) for value in values]), ["click"], dtype, joined) as blocks:
         np.testing.assert_array_equal(blocks.sum(whole)[0], expected, strict=True)
         assert blocks._blocks.map(lambda block: len(block.numbers)).sum() < 1.2 * expected.size
+
+
+def test_a_partition_is_put_in_order_across_its_batches_and_ties_keep_theirs(spark):
+    keyed = spark.range(0, 25_000, 1, 1).selectExpr("id", "xxhash64(id % 20000) AS place", f"id / 7 AS {_INPUT}0")
+    expected = keyed.orderBy("place", "id").drop("place").toPandas().to_numpy(np.float64)
+    with_an_empty_partition = keyed.union(keyed.where("place = 0"))
+
+    def whole(partition, blocks):
+        return [np.column_stack([block.columns.T, block.inputs(slice(None))]) for block in blocks] or None
+
+    reader = MatrixReader([Number("seventh", "id / 7")])
+    with RowBlocks(with_an_empty_partition, reader, ["id"], np.float64, joined=True, order="place") as blocks:
+        np.testing.assert_array_equal(blocks.sum(whole)[0], expected, strict=True)
+
+
+def test_the_sessions_limit_on_batch_bytes_is_respected_and_left_as_it_was(spark, setting):
+    limit, reader = "spark.sql.execution.arrow.maxBytesPerBatch", MatrixReader([Number("id", "id")])
+
+    def count_blocks():
+        with RowBlocks(spark.range(0, 5000, 1, 1).toDF(f"{_INPUT}0"), reader, [], np.float64) as blocks:
+            return blocks.sum(lambda partition, stored: [len(list(stored))])[0]
+
+    assert count_blocks() == 1 and spark.conf.get(limit, None) is None
+    setting(limit, "8000")
+    assert count_blocks() > 4 and spark.conf.get(limit) == "8000"

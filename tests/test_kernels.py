@@ -1,6 +1,7 @@
 """The arithmetic inside a task: the same numbers as the plain formulas, without their temporary copies."""
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -71,6 +72,57 @@ def test_an_adam_step_equals_the_plain_formula_without_its_temporaries():
     assert peak < 4.6 * gradient.nbytes
 
 
+def mostly_silent(output="logistic"):
+    """A learner in which only every tenth of 100 units can fire, and 1,050 rows with clicks and weights."""
+    rng, learner = np.random.default_rng(0), Learner.start(NetworkSpec(output=output), 12, 0.5, seed=0)
+    learner.network().layers()[0][1][np.arange(100) % 10 > 0] = -10
+    columns = rng.normal(size=(1050, 12)), rng.integers(0, 2, 1050), rng.uniform(0.5, 2, 1050)
+    return learner, *(column.astype(np.float32) for column in columns)
+
+
+def test_rows_are_not_multiplied_with_silent_units():
+    widths = []
+
+    class Watched(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *operands, **options):
+            result = getattr(ufunc, method)(*map(np.asarray, operands), **options)
+            if ufunc is np.matmul:
+                widths.append(result.shape[1])
+            return result
+
+    learner, inputs, clicks, row_weights = mostly_silent()
+    assert learner.learn(inputs.view(Watched), clicks, row_weights) == 6
+    assert len(widths) == 12 and max(widths) <= 16
+    assert learner.learn(inputs[:0], clicks[:0], row_weights[:0]) == 0
+
+
+@pytest.mark.parametrize("output", ["logistic", "softmax"])
+@pytest.mark.parametrize("case", ["stay silent", "all silent", "woken by momentum", "woken by a late row"])
+def test_leaving_out_silent_units_changes_no_step(output, case, monkeypatch):
+    learner, inputs, clicks, row_weights = mostly_silent(output)
+    network = learner.network()
+    (weights, biases), (_, bias_momentum) = network.layers()[0], network.layers(learner.state[1])[0]
+    if case == "all silent":
+        biases[:] = -10
+    elif case == "woken by momentum":
+        weights[:, 1], biases[1], bias_momentum[1], learner.state[2] = 0, -0.002, -1, 1
+    elif case == "woken by a late row":
+        inputs[900] = 100 * weights[:, 1]
+    plain, fired = replace(learner, state=learner.state.copy()), []
+    learner.learn(inputs, clicks, row_weights)
+
+    def of_all_units(whole, batches):
+        own_weights, own_biases = whole.layers()[0]
+        for batch in batches:
+            fired.append((batch.inputs @ own_weights[:, 1] + own_biases[1] > 0).any())
+            yield whole.gradient(*batch)[0]
+
+    monkeypatch.setattr("clickwise.models.adam.rectified_gradients", of_all_units)
+    plain.learn(inputs, clicks, row_weights)
+    assert not fired[0] and any(fired) == case.startswith("woken")
+    np.testing.assert_allclose(learner.state, plain.state, rtol=1e-5, atol=1e-7)
+
+
 def test_a_sigmoid_gradient_equals_the_plain_formula_and_needs_two_copies_of_the_layer():
     rng, sizes = np.random.default_rng(0), (3, 100, 1)
     network, inputs = Network(sizes, "sigmoid", (1.0,), rng.normal(size=parameter_count(sizes))), rng.random((2000, 3))

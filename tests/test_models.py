@@ -179,6 +179,18 @@ def test_rows_that_are_already_in_shards_are_not_shuffled_again(spark, small_dir
         assert "Exchange" not in physical_plan(frames[0]).partition("InMemoryTableScan")[0]
 
 
+def test_training_rows_are_not_sorted_before_they_are_packed(prepared, monkeypatch):
+    plans, start = [], RowBlocks.__init__
+
+    def noting(blocks, frame, *arguments, **options):
+        plans.append(physical_plan(frame))
+        start(blocks, frame, *arguments, **options)
+
+    monkeypatch.setattr(RowBlocks, "__init__", noting)
+    [fit] = prepared.fit([replace(SMALL, max_iter=1)])
+    assert "Sort " not in plans[0] and sum(fit.class_rows) == 3600
+
+
 def test_losing_the_cached_rows_between_epochs_changes_nothing(prepared, monkeypatch):
     [unbroken] = prepared.fit([SMALL])
     add_up = RowBlocks.sum
